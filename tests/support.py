@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import datetime as dt
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
+from itertools import count
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame
 
 from tollbook.plain_sql import statement
@@ -115,3 +118,30 @@ def _same(a, b) -> bool:
     if isinstance(a, float) and isinstance(b, float):
         return math.isclose(a, b, rel_tol=1e-14) or (math.isnan(a) and math.isnan(b))
     return a == b
+
+
+def write_files(folder: Path, contents: dict[str, bytes]) -> list[Path]:
+    for name, data in contents.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(data)
+    return [folder / name for name in contents]
+
+
+class Interrupted(Exception):
+    """Stands for the loss of the process at a chosen step."""
+
+
+@contextmanager
+def interrupted_after(owner: object, step: str, calls: int = 1) -> Iterator[None]:
+    """Expect the block to be stopped right after the given number of calls of ``owner.step``."""
+    original, made = getattr(owner, step), count(1)
+
+    def stopping(*args, **kwargs):
+        result = original(*args, **kwargs)
+        if next(made) == calls:
+            raise Interrupted("Interrupted on purpose")
+        return result
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="Interrupted on purpose"):
+        patch.setattr(owner, step, stopping)
+        yield

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tollbook.functions.fields import record_bytes
+
 
 def sums(*names: str) -> list[Column]:
     """The sum of each named column, under its own name."""
@@ -12,8 +14,8 @@ def sums(*names: str) -> list[Column]:
 
 
 def traffic_totals() -> list[Column]:
-    """``requests`` and ``bytes_count`` of records that have a ``bytes`` column."""
-    return [F.count("*").alias("requests"), F.sum("bytes").alias("bytes_count")]
+    """``requests`` and ``bytes_count`` of a group of records."""
+    return [F.count("*").alias("requests"), F.sum(record_bytes()).alias("bytes_count")]
 
 
 def or_zero(value: Column | str) -> Column:

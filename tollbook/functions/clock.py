@@ -60,5 +60,5 @@ def midnight(day: dt.date) -> int:
 
 
 def date_of(second: int) -> dt.date:
-    """The UTC day of an epoch second, as a Python date."""
-    return EPOCH_DAY + dt.timedelta(days=int(second / DAY))
+    """The UTC day of an epoch second as a Python date; the last day of 9999 for any later second."""
+    return EPOCH_DAY + dt.timedelta(days=int(min(second, END_OF_YEAR_9999 - 1) / DAY))

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tollbook.functions import fields
-from tollbook.functions.aggregates import least_frequent, most_frequent, or_zero, sums
+from tollbook.functions.aggregates import least_frequent, most_frequent, or_zero, sums, traffic_totals
 from tollbook.functions.clock import fits_64_bits
 
 # The operations in report order, each with the fields of its result and their types.
@@ -70,7 +70,7 @@ def tally(records: DataFrame, by: Sequence[str] = (), operations: Sequence[str]
         groups = rows.groupingSets([[*by, "client_ip"], [*by, "epoch_second"]], *keys)
     else:
         groups = rows.groupBy(*keys)
-    return groups.agg(F.count("*").alias("requests"), F.sum(fields.record_bytes()).alias("bytes_count"))
+    return groups.agg(*traffic_totals())
 
 
 def merge_tallies(tallies: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -117,9 +117,7 @@ def requests_per_client(records: DataFrame) -> DataFrame:
 
 def traffic_per_second(records: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """``(epoch_second, requests, bytes_count)`` for every occupied second, within each group of ``by``."""
-    return records.groupBy(*by, fields.epoch_second().alias("epoch_second")).agg(
-        F.count("*").alias("requests"), F.sum(fields.record_bytes()).alias("bytes_count")
-    )
+    return records.groupBy(*by, fields.epoch_second().alias("epoch_second")).agg(*traffic_totals())
 
 
 def _needs_clients(operations: Sequence[str]) -> bool:

@@ -18,16 +18,10 @@ def with_computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(value)))
 
 
-def with_bytes(records: DataFrame) -> DataFrame:
-    """Add ``bytes``, the bytes exchanged."""
-    return records.withColumn("bytes", fields.record_bytes())
-
-
 def dated(records: DataFrame) -> DataFrame:
-    """The records of the years 1970 to 9999, with ``epoch_second``, ``log_day`` and ``bytes``."""
+    """The records of the years 1970 to 9999, with ``epoch_second`` and ``log_day``."""
     second = fields.epoch_second()
-    derived = {"epoch_second": second, "log_day": day_of(second), "bytes": fields.record_bytes()}
-    return records.where(is_dated(F.col("ts"))).withColumns(derived)
+    return records.where(is_dated(F.col("ts"))).withColumns({"epoch_second": second, "log_day": day_of(second)})
 
 
 def with_host(records: DataFrame) -> DataFrame:

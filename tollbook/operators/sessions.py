@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tollbook.functions.aggregates import sums
 from tollbook.functions.clock import MINUTE, slot_number
+from tollbook.functions.fields import record_bytes
 
 SESSION_GAP = 30 * MINUTE
 
@@ -23,7 +24,7 @@ def as_spans(records: DataFrame) -> DataFrame:
     second = F.col("epoch_second")
     one = F.lit(1).cast("bigint")
     return records.withColumns(
-        {"start_second": second, "end_second": second, "requests": one, "bytes_count": F.col("bytes")}
+        {"start_second": second, "end_second": second, "requests": one, "bytes_count": record_bytes()}
     )
 
 

@@ -9,7 +9,7 @@ from tollbook.functions.aggregates import traffic_totals
 from tollbook.operators.metrics import requests_per_client
 from tollbook.operators.ordered import with_place
 from tollbook.operators.parse import parse_lines
-from tollbook.operators.records import dated, with_bytes
+from tollbook.operators.records import dated
 from tollbook.sources.tables import read_table
 from tollbook.sources.workspace import materialize
 
@@ -43,7 +43,7 @@ def top_clients_per_day(spark: SparkSession, data_dir: str, top: int = 10) -> Da
 
 def rank_by_bytes(records: DataFrame) -> DataFrame:
     """All clients in order of bytes, with running totals, ranked in parallel ranges."""
-    clients = materialize(with_bytes(records).groupBy("client_ip").agg(*traffic_totals()))
+    clients = materialize(records.groupBy("client_ip").agg(*traffic_totals()))
     total = clients.agg(F.sum("bytes_count")).scalar()
     ranked = with_place(clients, [F.desc("bytes_count"), "client_ip"], running_bytes=(F.sum, F.col("bytes_count")))
     return ranked.withColumn("running_share", F.try_divide("running_bytes", total))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tollbook.functions.aggregates import sums
 from tollbook.functions.clock import HOUR, day_of
-from tollbook.functions.fields import ABSENT, signed_in_user
+from tollbook.functions.fields import ABSENT, record_bytes, signed_in_user
 from tollbook.operators.graphs import connected_components
 from tollbook.operators.joins import with_group_totals
 from tollbook.operators.ordered import with_overlapping_blocks
@@ -29,7 +29,7 @@ def charge_to_users(records: DataFrame, memory: int = SESSION_GAP) -> DataFrame:
     seconds = records.groupBy("client_ip", second).agg(
         F.min(user).alias("user_name"),
         F.count_if(anonymous).alias("requests"),
-        F.sum(F.when(anonymous, F.col("bytes"))).alias("bytes_count"),
+        F.sum(F.when(anonymous, record_bytes())).alias("bytes_count"),
     )
     so_far = Window.partitionBy("client_ip", "block").orderBy(second)
     sign_in = F.last(F.when(~anonymous, F.struct(second, user)), ignorenulls=True).over(so_far)
@@ -46,7 +46,7 @@ def charge_to_users(records: DataFrame, memory: int = SESSION_GAP) -> DataFrame:
             "bytes_count",
         )
     )
-    named = records.where(~anonymous).select(user, "log_day", F.lit(1), F.lit(0), "bytes")
+    named = records.where(~anonymous).select(user, "log_day", F.lit(1), F.lit(0), record_bytes())
     return inferred.union(named).groupBy(user, "log_day").agg(*sums("requests", "inferred_requests", "bytes_count"))
 
 

@@ -11,7 +11,7 @@ from tollbook.functions.clock import HOUR, slot_start
 from tollbook.operators.domain_rules import with_domain_rule
 from tollbook.operators.joins import without_keys
 from tollbook.operators.parse import parse_lines
-from tollbook.operators.records import dated, having_host, with_bytes, with_host
+from tollbook.operators.records import dated, having_host, with_host
 from tollbook.sources.tables import read_table
 
 _DIRECT = "DIRECT/"
@@ -21,7 +21,7 @@ def traffic_by_host(records: DataFrame) -> DataFrame:
     """For each host: totals, the share and bytes served from the cache, and the busiest client."""
     hit = F.col("response_code").contains("HIT")
     return (
-        with_bytes(having_host(records))
+        having_host(records)
         .groupBy("host", "client_ip")
         .agg(
             *traffic_totals(),

@@ -9,7 +9,7 @@ from tollbook.functions import fields
 from tollbook.functions.aggregates import or_zero, sums, traffic_totals
 from tollbook.functions.clock import HOUR
 from tollbook.operators.percentiles import exact_percentiles
-from tollbook.operators.records import dated, with_bytes, with_computed_once
+from tollbook.operators.records import dated, with_computed_once
 from tollbook.operators.sessions import as_spans, fold_slots
 from tollbook.sources.tables import read_table
 from tollbook.sources.workspace import materialize
@@ -28,8 +28,7 @@ def break_down(records: DataFrame) -> DataFrame:
         "media_type": fields.media_type(),
     }
     return (
-        with_bytes(records)
-        .withColumns(dimensions)
+        records.withColumns(dimensions)
         .groupBy(*dimensions, "client_ip")
         .agg(*traffic_totals())
         .cube(*dimensions)

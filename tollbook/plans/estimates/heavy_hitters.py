@@ -28,12 +28,11 @@ def find_heavy_hitters(records: DataFrame, columns: Sequence[str], one_in: int =
         F.count("*").alias("total"),
         *(F.call_function("approx_top_k_accumulate", name, counters).alias(name) for name in columns),
     )
-    merged = partial.agg(
-        *sums("total"), *(F.call_function("approx_top_k_combine", name, counters).alias(name) for name in columns)
-    )
     leaders = F.call_function("approx_top_k_estimate", "sketch", F.lit(2 * one_in))
     return (
-        merged.unpivot("total", list(columns), "field_name", "sketch")
+        partial.unpivot("total", list(columns), "field_name", "sketch")
+        .groupBy("field_name")
+        .agg(*sums("total"), F.call_function("approx_top_k_combine", "sketch", counters).alias("sketch"))
         .select("field_name", "total", F.inline(leaders))
         .where(4 * one_in * F.col("count") >= 3 * F.col("total"))
         .select("field_name", F.col("item").alias("field_value"), F.col("count").alias("approx_requests"))

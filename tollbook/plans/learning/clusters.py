@@ -42,7 +42,8 @@ def cluster_clients(records: DataFrame, kinds: int = 5) -> DataFrame:
     Counts enter as ``ln(1 + x)``, and all four measures are standardized.
     """
     profiles = materialize(usage_profiles(records))
-    if profiles.isEmpty():
+    clients, different = profiles.agg(F.count("*"), F.count_distinct(*profiles.drop("client_ip").columns)).first()
+    if different < 2:
         return profiles.withColumn("cluster_no", F.lit(0))
 
     measures = [F.log1p("requests"), F.log1p("host_count"), F.log1p("active_hours"), F.col("error_share")]
@@ -50,10 +51,11 @@ def cluster_clients(records: DataFrame, kinds: int = 5) -> DataFrame:
     scaler = StandardScaler(inputCol="measures", outputCol="features", withMean=True).fit(measured)
     points = scaler.transform(measured)
 
-    models = []
+    models, variance = [], (clients - 1) * scaler.std.numNonzeros()
     for seed in range(_STARTS):
-        models.append(KMeans(k=kinds, seed=seed, maxIter=100, tol=0.01, predictionCol="cluster_no").fit(points))
-        variance = (profiles.count() - 1) * scaler.std.numNonzeros()
+        # The block solver fails when there are fewer different points than clusters.
+        k_means = KMeans(k=kinds, seed=seed, maxIter=100, tol=0.01, solver="row", predictionCol="cluster_no")
+        models.append(k_means.fit(points))
         if models[-1].summary.trainingCost <= _GOOD_ENOUGH * variance:
             break
     best = min(models, key=lambda model: model.summary.trainingCost)

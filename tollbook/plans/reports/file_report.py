@@ -143,8 +143,8 @@ def _attempt(spark: SparkSession, paths: Paths, operations: Iterable[str], quara
 
     try:
         lines = read_lines(spark, paths)
-        tallies = tally(classify_lines(lines), ["reason"], operations)
-        # At most five rows: one for the valid lines and one for each reason.
+        # Rejected lines are tallied in second 0 of their reason's own group, so at most five rows result.
+        tallies = tally(classify_lines(lines).fillna(0, "ts"), ["reason"], operations)
         rows = summarize(tallies, ["reason"], operations, totals=["requests"]).collect()
         if quarantine:
             reject_lines(lines).write.parquet(str(quarantine))

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from tollbook.functions.addresses import cidr_length, ipv4_number, network_bits
 from tollbook.functions.aggregates import most_frequent, sums, traffic_totals
-from tollbook.operators.records import with_bytes
 from tollbook.sources.tables import read_table
 
 
@@ -29,8 +28,7 @@ def traffic_by_network(records: DataFrame, networks: DataFrame) -> DataFrame:
     lengths = F.lit(blocks.agg(F.collect_set("length")).first()[0]).cast("array<int>")
 
     clients = (
-        with_bytes(records)
-        .groupBy("client_ip")
+        records.groupBy("client_ip")
         .agg(*traffic_totals())
         .withColumn("address", ipv4_number(F.col("client_ip")))
         .withColumn("length", F.explode_outer(F.when(F.col("address").isNotNull(), lengths)))

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tollbook.functions.aggregates import traffic_totals
-from tollbook.operators.records import with_bytes
 from tollbook.sources.storage import escape_glob
 from tollbook.sources.tables import read_table
 from tollbook.sources.workspace import output_folder
@@ -30,4 +29,4 @@ def sample_whole_clients(
     sample = sample_clients(read_table(spark, data_dir, "log_entries"), fraction)
     sample.write.parquet(path)
     stored = spark.read.schema(sample.schema).parquet(escape_glob(path))
-    return with_bytes(stored).groupBy("client_ip").agg(*traffic_totals())
+    return stored.groupBy("client_ip").agg(*traffic_totals())

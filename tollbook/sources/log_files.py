@@ -125,7 +125,7 @@ def _expand(pattern: str) -> list[str]:
     for part in pattern[len(base) :].split("/"):
         try:
             levels = [file_access.list_folder(folder, recursive=False) for folder in folders]
-        except FileNotFoundError:
+        except (FileNotFoundError, NotADirectoryError):
             return []
         files = _named_like(part, (file.file_path for found, _ in levels for file in found))
         folders = _named_like(part, (folder for _, found in levels for folder in found))

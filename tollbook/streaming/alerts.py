@@ -45,7 +45,7 @@ def rate_alert_writer(lines: DataFrame, output_dir: str, limit: int = 60) -> Dat
         slots = HourlyLog(spark, f"{output_dir}/slots", _SLOTS)
         records = dated(parse_lines(unseen_lines(batch, batch_id, seen)))
         slot = slot_start("epoch_second", SLIDE).alias("slot")
-        with cached(records.select("line_id", "hour_start", "client_ip", slot, "bytes")) as new:
+        with cached(records.select("line_id", "hour_start", "client_ip", slot, "header_size", "response_size")) as new:
             by_event_hour = new.withColumn("hour_start", slot_start("slot", HOUR))
             nearby = {hour + shift for hour in hours_in(by_event_hour) for shift in (-HOUR, 0, HOUR)}
             slots.append(by_event_hour.groupBy("hour_start", "client_ip", "slot").agg(*traffic_totals()), batch_id)

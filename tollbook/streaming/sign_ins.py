@@ -52,7 +52,7 @@ def user_session_writer(records: DataFrame, output_dir: str, gap: int = SESSION_
             table.add(merged.unionByName(withdrawn).withColumn("end_day", day_of("end_second")), batch_id, _COUNTERS)
 
     named = dated(records).where(F.col("user_name") != fields.ABSENT)
-    return batch_writer(named.select("user_name", "epoch_second", "bytes"), output_dir, handle)
+    return batch_writer(named.select("user_name", "epoch_second", "header_size", "response_size"), output_dir, handle)
 
 
 def _reachable_sessions(table: PartitionedTable, spans: DataFrame, gap: int) -> DataFrame:
