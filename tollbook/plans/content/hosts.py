@@ -26,7 +26,7 @@ def traffic_by_host(records: DataFrame) -> DataFrame:
         .agg(
             *traffic_totals(),
             F.count_if(hit).alias("hits"),
-            F.sum(F.when(hit, F.col("bytes")).otherwise(0)).alias("hit_bytes"),
+            F.sum(F.when(hit, fields.record_bytes()).otherwise(0)).alias("hit_bytes"),
         )
         .groupBy("host")
         .agg(
