@@ -26,6 +26,8 @@ FIELDS = (
     "response_type",
 )
 
+# How nearly all lines begin: ten tokens between plain spaces, with numbers too short to overflow.
+_REGULAR = r"\A[0-9]{1,18}\.[0-9]+ +[0-9]{1,18} \S+ \S+ [0-9]{1,18} \S+ \S+ \S+ \S+ \S+(?: |\z)"
 _DECIMAL = r"\A[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+\z"
 _INTEGER = r"\A[+-]?+[0-9]++\z"
 _NUMBERS = {
@@ -53,10 +55,16 @@ def classify_lines(lines: DataFrame) -> DataFrame:
 
 
 def _tokenize(lines: DataFrame) -> DataFrame:
-    rows = with_computed_once(lines, "_tokens", F.regexp_extract_all("line", F.lit(r"\S+"), 0))
+    """A regular line costs one match and a plain split; only the others are examined token by token."""
+    regular = F.col("_regular")
+    at_spaces = F.array_remove(F.split("line", " "), "")
+    rows = with_computed_once(lines, "_regular", F.col("line").rlike(_REGULAR))
+    rows = with_computed_once(
+        rows, "_tokens", F.when(regular, at_spaces).otherwise(F.regexp_extract_all("line", F.lit(r"\S+"), 0))
+    )
     for name, (pattern, data_type) in _NUMBERS.items():
         # A failing cast throws inside the JVM, which would make files in a foreign format very slow.
-        number = F.when(_token(name).rlike(pattern), _token(name).try_cast(data_type))
+        number = F.when(regular | _token(name).rlike(pattern), _token(name).try_cast(data_type))
         rows = with_computed_once(rows, name, number)
     return rows
 
