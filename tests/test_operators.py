@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests import brute_force
 from tests.support import assert_rows
-from tollbook.operators import graphs
+from tollbook.operators import graphs, page_rank
 from tollbook.operators.joins import tiled_join, with_group_totals
 from tollbook.operators.ordered import with_place, with_previous, with_running, with_sliding_sums
 from tollbook.operators.percentiles import exact_percentiles
@@ -117,7 +117,7 @@ def test_distances_have_no_limit(spark, monkeypatch):
 
 
 def test_page_rank_with_a_sharded_hub_dead_ends_and_a_closed_loop(spark, monkeypatch):
-    monkeypatch.setattr(graphs, "_EDGES_PER_SHARD", 8)
+    monkeypatch.setattr(page_rank, "_EDGES_PER_SHARD", 8)
     edges = [(0, n, n) for n in range(1, 40)] + [(n, n + 1, 1) for n in range(20, 41)] + [(41, 40, 3), (5, 0, 2)]
-    scores = graphs.page_rank(spark.createDataFrame(edges, "source int, target int, weight int"))
+    scores = page_rank.page_rank(spark.createDataFrame(edges, "source int, target int, weight int"))
     assert dict(scores.collect()) == pytest.approx(brute_force.exact_page_rank(edges), rel=0.01)

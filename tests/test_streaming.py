@@ -5,6 +5,7 @@ import json
 import random
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests import brute_force
 from tests.support import (
@@ -20,7 +21,6 @@ from tests.support import (
     write_files,
 )
 from tollbook.cli import main
-from tollbook.sources import partitioned
 from tollbook.sources.partitioned import PartitionedTable
 from tollbook.streaming.alerts import stream_blocked_requests, stream_rate_alerts
 from tollbook.streaming.folder import folder_report_writer, report_on_folder, watch_folder
@@ -33,24 +33,24 @@ from tollbook.streaming.totals import stream_client_totals, stream_events_per_se
 @pytest.mark.parametrize(
     ("job", "table", "writes"),
     [
-        (stream_parse_to_table, "log_lines", 2),
-        (stream_events_per_second, "log_lines", 1),
-        (stream_client_totals, "log_lines", 1),
+        (stream_parse_to_table, "log_lines", 1),
+        (stream_events_per_second, "log_lines", 2),
+        (stream_client_totals, "log_lines", 3),
         (stream_rate_alerts, "log_lines", 3),
         (stream_blocked_requests, "log_lines", 1),
-        (stream_hourly_report, "log_entries", 2),
-        (stream_user_sessions, "log_entries", 1),
-        (stream_login_retries, "log_entries", 2),
+        (stream_hourly_report, "log_entries", 3),
+        (stream_user_sessions, "log_entries", 2),
+        (stream_login_retries, "log_entries", 3),
     ],
 )
-def test_shuffled_batches_that_fail_after_their_first_and_their_last_write(spark, awkward, tmp_path, job, table, writes):
+def test_shuffled_batches_that_fail_after_their_first_and_last_write(spark, awkward, tmp_path, job, table, writes):
     rows = table_rows(awkward, table)
     random.Random(5).shuffle(rows)
     feed, state = add_rows(tmp_path / "feed", domain_rules=table_rows(awkward, "domain_rules")), tmp_path / "state"
 
     job(spark, add_rows(feed, **{table: rows[0::3]}), state)
     for part, failing_write in [(1, 1), (2, writes)]:
-        with interrupted_after(partitioned, "overwrite_partitions", failing_write):
+        with interrupted_after(DataFrameWriter, "parquet", failing_write):
             job(spark, add_rows(feed, **{table: rows[part::3]}), state)
         assert_matches_sql(job(spark, feed, state), feed, job.__name__)
 

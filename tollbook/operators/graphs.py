@@ -1,4 +1,4 @@
-"""Graph algorithms as repeated joins. Each runs until its own exact stopping test is met.
+"""Components and distances in a graph, as repeated joins that run until nothing changes.
 
 State between steps is a written table on shared storage, so plans stay short and a lost executor
 costs only the step that was running.
@@ -13,10 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tollbook.operators.joins import with_group_totals
-from tollbook.sources.workspace import cached, materialize
+from tollbook.sources.workspace import LoopState, materialize
 
-_EDGES_PER_SHARD = 100_000
-_STEPS_PER_CHECK = 4
 _LAYERS_PER_UNION = 32
 
 
@@ -29,15 +27,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     node, root, low = F.col("node"), F.col("root"), F.col("low")
     downward = edges.select(F.greatest("source", "target").alias("node"), F.least("source", "target").alias("root"))
-    links = materialize(downward.where(node != root).distinct())
+    state = LoopState()
+    links = state.store(downward.where(node != root).distinct())
     while not _is_star_forest(links):
         # Large star: each node points its larger neighbours at the smallest node that it sees.
         seen = with_group_totals(_both_ways(links), ["node"], "root", low=(F.min, F.least(node, root)))
-        links = materialize(seen.where(root > node).select(root.alias("node"), low.alias("root")).distinct())
+        links = state.store(seen.where(root > node).select(root.alias("node"), low.alias("root")).distinct())
         # Small star: each node points itself and its smaller neighbours at the smallest of them.
         seen = with_group_totals(links, ["node"], "root", low=(F.min, root))
         moved = F.when(root == low, node).otherwise(root)
-        links = materialize(seen.select(moved.alias("node"), low.alias("root")).distinct())
+        links = state.store(seen.select(moved.alias("node"), low.alias("root")).distinct())
     return links
 
 
@@ -75,55 +74,3 @@ def hop_distances(edges: DataFrame, seeds: DataFrame) -> DataFrame:
 
 def _union(frames: list[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
-
-
-def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.01) -> DataFrame:
-    """``(node, score)`` for distinct weighted ``(source, target, weight)`` edges; scores add up to 1.
-
-    The scores are proportional to the solution of ``x = base + damping * inflow(x)``, in which nodes
-    without outgoing edges need no special care. Any ``x`` solves that equation exactly for its own
-    per-node ``base = x - damping * inflow(x)``, and solutions grow with ``base``. So once these implied
-    bases differ by a factor of at most ``1 + tolerance``, every score is within ``tolerance`` of its
-    converged value.
-    """
-    one = F.lit(1)
-    totals = with_group_totals(
-        materialize(edges), ["source"], "target", leaving=(F.sum, F.col("weight")), degree=(F.sum, one)
-    ).withColumn("shards", F.ceil(F.col("degree") / _EDGES_PER_SHARD))
-    links = materialize(
-        totals.select(
-            F.col("source").alias("node"),
-            F.pmod(F.xxhash64("target"), F.col("shards")).alias("shard"),
-            "shards",
-            "target",
-            (damping * F.col("weight") / F.col("leaving")).alias("share"),
-        )
-    )
-    ends = links.select("node", "shards").union(links.select("target", one))
-    nodes = materialize(ends.groupBy("node").agg(F.max("shards").alias("shards")))
-
-    ranks, base = nodes.withColumn("rank", F.lit(1.0)), 1 - damping
-    with cached(links.drop("shards").repartition("node", "shard")) as placed:
-        while True:
-            for _ in range(_STEPS_PER_CHECK - 1):
-                ranks = _rank_step(placed, ranks, nodes.withColumn("rank", F.lit(0.0)), base)
-            ranks = materialize(ranks)
-            ranks = materialize(_rank_step(placed, ranks, ranks, base))
-            implied = base + F.col("before") - F.col("rank")
-            low, high, base, total = ranks.agg(F.min(implied), F.max(implied), F.avg(implied), F.sum("rank")).first()
-            if total is None or high <= low * (1 + tolerance):
-                return ranks.select("node", (F.col("rank") / F.lit(total)).alias("score"))
-
-
-def _rank_step(links: DataFrame, ranks: DataFrame, nodes: DataFrame, base: float) -> DataFrame:
-    """Pass ``ranks`` along the links once. The ``rank`` that ``nodes`` carry is kept as ``before``."""
-    copies = ranks.select("node", "rank", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)).alias("shard"))
-    flows = links.join(copies, ["node", "shard"]).select(
-        F.col("target").alias("node"), (F.col("rank") * F.col("share")).alias("flow")
-    )
-    own = nodes.select("node", "shards", F.col("rank").alias("before"), F.lit(base).alias("flow"))
-    return (
-        own.unionByName(flows, allowMissingColumns=True)
-        .groupBy("node")
-        .agg(F.max("shards").alias("shards"), F.max("before").alias("before"), F.sum("flow").alias("rank"))
-    )

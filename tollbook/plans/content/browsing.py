@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from tollbook.functions import fields
 from tollbook.functions.clock import slot_number
-from tollbook.operators.graphs import page_rank
 from tollbook.operators.joins import with_group_totals
 from tollbook.operators.ordered import with_previous
+from tollbook.operators.page_rank import page_rank
 from tollbook.operators.records import dated, having_host
 from tollbook.operators.sessions import SESSION_GAP
 from tollbook.sources.tables import read_table
@@ -48,7 +48,7 @@ def host_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rank_hosts(records: DataFrame) -> DataFrame:
     """``(host, score)``: the PageRank of each host in the graph of moves, accurate to 1%."""
-    edges = find_moves(records).groupBy("from_host", "to_host").count().toDF("source", "target", "weight")
+    edges = find_moves(records).select("from_host", "to_host", F.lit(1)).toDF("source", "target", "weight")
     return page_rank(edges).withColumnRenamed("node", "host")
 
 

@@ -28,6 +28,10 @@ Paths = str | PathLike | Iterable[str | PathLike]
 # The most bytes of one file that a single task both reads and parses.
 RANGE_BYTES = 128 * 2**20
 
+# Spark's text reader spends longer on listing and opening files of this size than on reading them.
+_TINY_BYTES = 2**16
+_MANY_FILES = 32
+
 # Names that Spark's text reader passes over in silence.
 _SKIPPED_BY_SPARK = re.compile(r"/\.|/_(?![^/]*=)|\._COPYING_(/|$)")
 # Names on which it fails, lists erratically or applies a codec other than gzip.
@@ -38,14 +42,15 @@ def read_lines(spark: SparkSession, paths: Paths) -> DataFrame:
     """The lines of files, folders (with all below them) and patterns; a path given twice counts twice.
 
     All paths are checked before anything is read. Files go through Spark's own text reader, except
-    those that it would skip or misread for their names, which tasks open by themselves.
+    those that it would skip or misread for their names and folders of many tiny files. Tasks open
+    these by themselves.
 
     Raises:
         FileNotFoundError: if a path does not exist and, as a pattern, matches nothing.
     """
     roots, left_over = [], []
     for root, files in _resolve(spark, paths):
-        if any(_needs_own_reader(file) for file in files) or _SKIPPED_BY_SPARK.search(root):
+        if _are_many_and_tiny(files) or any(map(_needs_own_reader, files)) or _SKIPPED_BY_SPARK.search(root):
             left_over += files
         else:
             roots.append(root)
@@ -144,6 +149,10 @@ def _is_large_gzip(file: LogFile) -> bool:
     return file_access.is_packed(file.file_path) and file.file_size > RANGE_BYTES
 
 
+def _are_many_and_tiny(files: list[LogFile]) -> bool:
+    return len(files) > _MANY_FILES and sum(file.file_size for file in files) < len(files) * _TINY_BYTES
+
+
 def _needs_own_reader(file: LogFile) -> bool:
     return _is_large_gzip(file) or bool(_MISREAD_BY_SPARK.search(file_access.split_uri(file.file_path)[1]))
 

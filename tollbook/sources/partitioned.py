@@ -69,13 +69,17 @@ class PartitionedTable:
         if not chosen:
             return no_rows(self.spark, self.schema)
         folders = [self.path] if chosen == stored else [self._folder(value) for value in sorted(chosen)]
-        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        return reader.parquet(*map(escape_glob, folders)).select(*self._columns)
+        return self._scan(*map(escape_glob, folders))
+
+    def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Add a batch's rows in folders of their own, so that repeating the batch doubles nothing.
 
-    def append(self, rows: DataFrame, batch_id: int) -> None:
-        """Add a batch's rows in folders of their own, so that repeating the batch doubles nothing."""
-        batch = self._arranged(rows.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
+        Tasks write the rows where they hold them, without a shuffle. Returns the rows as stored.
+        """
+        batch = rows.withColumn("batch_id", F.lit(batch_id).cast("bigint")).select(*self._columns)
         overwrite_partitions(batch, self.path, self.partition_by, "batch_id")
+        written = f"{escape_glob(self.path)}/{self.partition_by}=*/batch_id={batch_id}"
+        return self._scan(written) if StoragePath(self.spark, written).matches_any() else self.read([])
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows``, which must not come from this table, the content of their partitions."""
@@ -98,11 +102,15 @@ class PartitionedTable:
         if self.has_merged(batch_id):
             return
         staged = OwnFolder(self.spark, f"{self.path}/_staged")
-        with cached(changes):
-            touched = self.partitions_of(changes) if self.partitions() else []
-            merged = self._arranged(combine(self.read(touched), changes))
-            merged.write.partitionBy(self.partition_by).parquet(staged.path)
-        intent = {"batch_id": batch_id, "folder": staged.name, "touched": touched}
+        if self.partitions():
+            with cached(changes):
+                touched = self.partitions_of(changes)
+                self._stage(combine(self.read(touched), changes), staged)
+        else:
+            touched = []
+            self._stage(combine(self.read(), changes), staged)
+        emptied = sorted(set(touched) - set(self._partitions_in(staged.path)))
+        intent = {"batch_id": batch_id, "folder": staged.name, "emptied": emptied}
         self._file("_latest_merge.json").write_text(json.dumps(intent))
         self._publish(**intent)
         staged.remove()
@@ -135,15 +143,24 @@ class PartitionedTable:
             self._publish(**intent)
         return self._receipt(batch_id).exists()
 
-    def _publish(self, batch_id: int | str, folder: str, touched: list[str]) -> None:
+    def _stage(self, rows: DataFrame, folder: OwnFolder) -> None:
+        self._arranged(rows).write.partitionBy(self.partition_by).parquet(folder.path)
+
+    def _publish(self, batch_id: int | str, folder: str, emptied: list[str]) -> None:
+        """New partitions are moved into place. The others are copied over the old, which can be done again."""
         staged = f"{self.path}/_staged/{folder}"
-        filled = self._partitions_in(staged)
-        if filled:
+        for value in sorted(set(self._partitions_in(staged)) - set(self.partitions())):
+            StoragePath(self.spark, f"{staged}/{self.partition_by}={value}").move_to(self._folder(value))
+        if self._partitions_in(staged):
             rows = self.spark.read.schema(self.schema).parquet(escape_glob(staged))
             overwrite_partitions(rows, self.path, self.partition_by)
-        self.replace_with_nothing(set(touched) - set(filled))
+        self.replace_with_nothing(emptied)
         self._receipt(batch_id).write_text("")
 
+    def _scan(self, *patterns: str) -> DataFrame:
+        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
+        return reader.parquet(*patterns).select(*self._columns)
+
     @property
     def _columns(self) -> list[str]:
         return StructType.fromDDL(self.schema).fieldNames()

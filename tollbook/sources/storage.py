@@ -35,6 +35,15 @@ class StoragePath:
             return []
         return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path))
 
+    def matches_any(self) -> bool:
+        """Whether anything exists that this path matches as a pattern."""
+        return bool(self._fs.globStatus(self._path))
+
+    def move_to(self, target: str) -> None:
+        """Rename this file or folder to a ``target`` that does not exist yet."""
+        if not self._fs.rename(self._path, self._hadoop.Path(target)):
+            raise OSError(f"Could not move {self.qualified()} to {target}")
+
     def read_text(self) -> str:
         stream = self._fs.open(self._path)
         try:

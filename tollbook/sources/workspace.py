@@ -37,11 +37,25 @@ def materialize(rows: DataFrame) -> DataFrame:
     pass over the logs. It also gives the planner the table's true size, so the table is broadcast
     only if it is below ``spark.sql.autoBroadcastJoinThreshold``.
     """
-    spark = rows.sparkSession
-    folder = OwnFolder(spark, f"{shared_root(spark)}/tollbook/intermediate")
-    rows.write.parquet(folder.path)
-    folder.remove_at_exit()
-    return spark.read.schema(rows.schema).parquet(escape_glob(folder.path))
+    return LoopState().store(rows)
+
+
+class LoopState:
+    """The table that an iteration works on. Only its latest version takes up shared storage."""
+
+    def __init__(self):
+        self._folder: OwnFolder | None = None
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Like :func:`materialize`; what the call before returned can no longer be read afterwards."""
+        spark = rows.sparkSession
+        folder = OwnFolder(spark, f"{shared_root(spark)}/tollbook/intermediate")
+        rows.write.parquet(folder.path)
+        folder.remove_at_exit()
+        if self._folder:
+            self._folder.remove()
+        self._folder = folder
+        return spark.read.schema(rows.schema).parquet(escape_glob(folder.path))
 
 
 @contextmanager

@@ -6,20 +6,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tollbook.functions.aggregates import sums, traffic_totals
+from tollbook.functions.aggregates import sums
 from tollbook.functions.clock import HOUR, MINUTE, day_of, slot_start
+from tollbook.functions.fields import record_bytes
 from tollbook.operators.domain_rules import with_domain_rule
 from tollbook.operators.parse import parse_lines
 from tollbook.operators.records import dated, having_host
 from tollbook.sources.partitioned import PartitionedTable
 from tollbook.sources.tables import read_table, stream_table
 from tollbook.sources.workspace import cached, output_folder
-from tollbook.streaming.batches import HourlyLog, batch_writer, catch_up, hours_in, unseen_lines
+from tollbook.streaming.batches import HourlyLog, batch_writer, catch_up, unseen_lines
 
 WINDOW = MINUTE
 SLIDE = 10
 
-_SLOTS = "client_ip string, slot bigint, requests bigint, bytes_count bigint"
+_REQUESTS = "line_id bigint, client_ip string, slot bigint, bytes_count bigint"
 _BLOCKED = (
     "line_id bigint, proxy string, client_ip string, user_name string, host string, "
     "response_code string, rule_id bigint"
@@ -35,36 +36,56 @@ def rate_alerts(spark: SparkSession, output_dir: str) -> PartitionedTable:
 def rate_alert_writer(lines: DataFrame, output_dir: str, limit: int = 60) -> DataStreamWriter:
     """Alert on each client with ``limit`` or more requests in a minute that slides in steps of ten seconds.
 
-    Resent rows are dropped and the others counted in ten-second slots. The windows that a batch adds
-    to are summed anew from the stored slots, so late lines raise alerts and update those raised.
+    Requests are logged by ten-second slot. The windows that a batch adds to are summed anew from that
+    log, each ``line_id`` once, so late lines raise alerts and update those raised, and resent rows do not.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        seen = HourlyLog(spark, f"{output_dir}/seen", "line_id bigint")
-        slots = HourlyLog(spark, f"{output_dir}/slots", _SLOTS)
-        records = dated(parse_lines(unseen_lines(batch, batch_id, seen)))
-        slot = slot_start("epoch_second", SLIDE).alias("slot")
-        with cached(records.select("line_id", "hour_start", "client_ip", slot, "header_size", "response_size")) as new:
-            by_event_hour = new.withColumn("hour_start", slot_start("slot", HOUR))
-            nearby = {hour + shift for hour in hours_in(by_event_hour) for shift in (-HOUR, 0, HOUR)}
-            slots.append(by_event_hour.groupBy("hour_start", "client_ip", "slot").agg(*traffic_totals()), batch_id)
-            seen.append(new, batch_id)
-        raised = _changed_windows(slots.read(nearby), batch_id).where(F.col("requests") >= limit)
-        rate_alerts(spark, output_dir).upsert(raised, batch_id, ["client_ip", "window_start"])
-
-    return batch_writer(lines.select("line_id", "received_at", "line"), output_dir, handle)
-
-
-def _changed_windows(slots: DataFrame, batch_id: int) -> DataFrame:
-    """The totals of the windows that hold a slot of this batch."""
+        log = HourlyLog(batch.sparkSession, f"{output_dir}/requests", _REQUESTS)
+        new = log.append(batch, batch_id)
+        earlier = _sharing_a_window(log.earlier(new, batch_id, neighbours=True), new)
+        windows = _full_windows(new.unionByName(earlier), limit)
+        raised = windows.where(F.col("batch_id") == batch_id).drop("batch_id")
+        rate_alerts(batch.sparkSession, output_dir).upsert(raised, batch_id, ["client_ip", "window_start"])
+
+    requests = dated(parse_lines(lines)).select(
+        "line_id",
+        "client_ip",
+        slot_start("epoch_second", SLIDE).alias("slot"),
+        record_bytes().alias("bytes_count"),
+        slot_start("epoch_second", HOUR).alias("hour_start"),
+    )
+    return batch_writer(requests, output_dir, handle)
+
+
+def _sharing_a_window(requests: DataFrame, slots: DataFrame) -> DataFrame:
+    """The requests that lie in some window together with one of the same client's ``slots``."""
+    nearby = F.array(*(F.col("slot") + shift for shift in range(SLIDE - WINDOW, WINDOW, SLIDE)))
+    reached = slots.select("client_ip", "slot").distinct().withColumn("slot", F.explode(nearby))
+    return requests.join(reached, ["client_ip", "slot"], "left_semi")
+
+
+def _full_windows(requests: DataFrame, limit: int) -> DataFrame:
+    """The windows with ``limit`` or more different lines, each with the last batch that added to it.
+
+    Such a window has a slot with its share of the limit, so only the surroundings of those slots are
+    freed of repeats and copied to their windows.
+    """
+    busy = requests.groupBy("client_ip", "slot").count().where(F.col("count") * (WINDOW // SLIDE) >= limit)
+    latest = F.max("batch_id").alias("batch_id")
     starts = F.array(*(F.col("slot") - earlier for earlier in range(0, WINDOW, SLIDE)))
-    in_windows = slots.withColumn("window_start", F.explode(starts))
-    window = ["client_ip", "window_start"]
-    added = in_windows.where(F.col("batch_id") == batch_id)
-    before = in_windows.where(F.col("batch_id") < batch_id).join(added.select(*window), window, "left_semi")
-    totals = added.unionByName(before).groupBy(*window).agg(*sums("requests", "bytes_count"))
-    return totals.withColumn("log_day", day_of("window_start"))
+    return (
+        _sharing_a_window(requests, busy)
+        .groupBy("line_id", "client_ip", "slot", "bytes_count")
+        .agg(F.min("batch_id").alias("batch_id"))
+        .groupBy("client_ip", "slot")
+        .agg(F.count("*").alias("requests"), *sums("bytes_count"), latest)
+        .withColumn("window_start", F.explode(starts))
+        .groupBy("client_ip", "window_start")
+        .agg(*sums("requests", "bytes_count"), latest)
+        .where(F.col("requests") >= limit)
+        .withColumn("log_day", day_of("window_start"))
+    )
 
 
 def stream_rate_alerts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,11 +27,6 @@ def catch_up(writer: DataStreamWriter) -> None:
         query.stop()
 
 
-def hours_in(rows: DataFrame) -> set[int]:
-    """The distinct ``hour_start`` values of one micro-batch."""
-    return set(rows.agg(F.collect_set("hour_start")).first()[0])
-
-
 class HourlyLog:
     """An append-only table of rows with an ``hour_start``, stored by day and batch.
 
@@ -39,15 +34,20 @@ class HourlyLog:
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str):
-        self.table = PartitionedTable(
-            spark, path, f"{schema}, hour_start bigint, day date, batch_id bigint", "day"
-        )
+        self.table = PartitionedTable(spark, path, f"{schema}, hour_start bigint, day date, batch_id bigint", "day")
 
-    def append(self, rows: DataFrame, batch_id: int) -> None:
-        self.table.append(rows.withColumn("day", day_of("hour_start")), batch_id)
+    def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Store a batch, and return its rows as stored, which are cheap to read again."""
+        return self.table.append(rows.withColumn("day", day_of("hour_start")), batch_id)
 
-    def read(self, hours: Collection[int]) -> DataFrame:
-        return self.table.read(map(date_of, hours)).where(F.col("hour_start").isin(sorted(hours)))
+    def earlier(self, rows: DataFrame, batch_id: int, neighbours: bool = False) -> DataFrame:
+        """What the batches before stored in the hours of ``rows`` and, if asked, in the hours next to them."""
+        if batch_id == 0:
+            return self.table.read([])
+        shifts = (-HOUR, 0, HOUR) if neighbours else (0,)
+        hours = sorted({hour + shift for hour in rows.agg(F.collect_set("hour_start")).first()[0] for shift in shifts})
+        stored = self.table.read(map(date_of, hours))
+        return stored.where(F.col("hour_start").isin(hours) & (F.col("batch_id") < batch_id))
 
 
 def unseen_lines(lines: DataFrame, batch_id: int, *logs: HourlyLog) -> DataFrame:
@@ -57,8 +57,6 @@ def unseen_lines(lines: DataFrame, batch_id: int, *logs: HourlyLog) -> DataFrame
     """
     lines = lines.withColumn("hour_start", slot_start(F.unix_seconds("received_at"), HOUR))
     unseen = lines.dropDuplicates(["line_id"])
-    hours = hours_in(lines) if batch_id > 0 else set()
     for log in logs:
-        earlier = log.read(hours).where(F.col("batch_id") < batch_id)
-        unseen = without_keys(unseen, earlier, ["line_id"])
+        unseen = without_keys(unseen, log.earlier(lines, batch_id), ["line_id"])
     return unseen

@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tollbook.functions import fields
+from tollbook.functions.clock import day_of
 from tollbook.operators.parse import classify_lines
+from tollbook.sources.partitioned import overwrite_partitions
 from tollbook.sources.tables import RECORD_SCHEMA, stream_table
-from tollbook.sources.workspace import cached, output_folder
+from tollbook.sources.workspace import output_folder
 from tollbook.streaming.batches import HourlyLog, batch_writer, catch_up, unseen_lines
 
 _ORIGIN = "line_id bigint, proxy string, received_at timestamp"
@@ -18,21 +20,29 @@ _ORIGIN = "line_id bigint, proxy string, received_at timestamp"
 def feed_tables(spark: SparkSession, output_dir: str) -> tuple[HourlyLog, HourlyLog]:
     """The typed records and the quarantine, both divided by day of arrival."""
     return (
-        HourlyLog(spark, f"{output_dir}/records", f"{_ORIGIN}, {RECORD_SCHEMA}"),
-        HourlyLog(spark, f"{output_dir}/quarantine", f"{_ORIGIN}, line string, reason string"),
+        HourlyLog(spark, f"{output_dir}/lines/table=records", f"{_ORIGIN}, {RECORD_SCHEMA}"),
+        HourlyLog(spark, f"{output_dir}/lines/table=quarantine", f"{_ORIGIN}, line string, reason string"),
     )
 
 
 def feed_table_writer(lines: DataFrame, output_dir: str) -> DataStreamWriter:
-    """Store each ``line_id`` once: as a typed record if valid, else in the quarantine with its reason."""
+    """Store each ``line_id`` once: as a typed record if valid, else in the quarantine with its reason.
+
+    One write fills both tables, so a batch is shuffled once, parsed once and never cached.
+    """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        records, quarantine = feed_tables(batch.sparkSession, output_dir)
-        classified = classify_lines(unseen_lines(batch, batch_id, records, quarantine))
+        unseen = unseen_lines(batch, batch_id, *feed_tables(batch.sparkSession, output_dir))
         valid = F.isnull("reason")
-        with cached(classified.withColumn("line", F.when(~valid, F.col("line")))) as rows:
-            records.append(rows.where(valid), batch_id)
-            quarantine.append(rows.where(~valid), batch_id)
+        rows = classify_lines(unseen).withColumns(
+            {
+                "line": F.when(~valid, F.col("line")),
+                "table": F.when(valid, "records").otherwise("quarantine"),
+                "day": day_of("hour_start"),
+                "batch_id": F.lit(batch_id),
+            }
+        )
+        overwrite_partitions(rows, f"{output_dir}/lines", "table", "day", "batch_id")
 
     return batch_writer(lines, output_dir, handle)
 

@@ -16,13 +16,14 @@ from tollbook.operators.sessions import SESSION_GAP, as_spans, fold_slots, merge
 from tollbook.sources.partitioned import PartitionedTable
 from tollbook.sources.tables import stream_table
 from tollbook.sources.workspace import cached, output_folder
-from tollbook.streaming.batches import HourlyLog, batch_writer, catch_up, hours_in
+from tollbook.streaming.batches import HourlyLog, batch_writer, catch_up
 
 RETRY_WITHIN = 10
 
 _COUNTERS = ["requests", "bytes_count"]
 _ATTEMPTS = "client_ip string, url string, ts double, user_name string"
 _BLOCK = 5 * MINUTE
+_BLOCK_KEY = ["client_ip", "url", "block"]
 
 
 def user_sessions(spark: SparkSession, output_dir: str) -> PartitionedTable:
@@ -88,9 +89,9 @@ def login_retry_writer(records: DataFrame, output_dir: str) -> DataStreamWriter:
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         log = HourlyLog(batch.sparkSession, f"{output_dir}/attempts", _ATTEMPTS)
-        log.append(batch.distinct(), batch_id)
-        nearby = {hour + shift for hour in hours_in(batch) for shift in (-HOUR, 0, HOUR)}
-        answers = _pair_challenges(log.read(nearby), batch_id)
+        new = log.append(batch, batch_id)
+        arrived, earlier = map(_in_blocks, (new, log.earlier(new, batch_id, neighbours=True)))
+        answers = _pair_challenges(arrived.unionByName(_in_blocks_of(earlier, arrived)))
         login_challenges(batch.sparkSession, output_dir).upsert(answers, batch_id, ["client_ip", "url", "challenge_ts"])
 
     challenged = fields.status().eqNullSafe(HTTPStatus.PROXY_AUTHENTICATION_REQUIRED.value)
@@ -108,21 +109,26 @@ def login_retry_writer(records: DataFrame, output_dir: str) -> DataStreamWriter:
     return batch_writer(attempts, output_dir, handle)
 
 
-def _pair_challenges(attempts: DataFrame, batch_id: int) -> DataFrame:
-    """Answer the challenges, which have no ``user_name``, in the blocks that this batch has a row in."""
-    challenge = F.isnull("user_name")
-    # A retry early in a block may answer a challenge at the end of the block before.
-    reach = F.when(challenge, 0).otherwise(-RETRY_WITHIN)
+def _in_blocks(attempts: DataFrame) -> DataFrame:
+    """A retry early in a block also goes to the block before, where it may answer a challenge."""
+    reach = F.when(F.isnull("user_name"), 0).otherwise(-RETRY_WITHIN)
     placed = with_overlapping_blocks(attempts.withColumn("epoch_second", fields.epoch_second()), _BLOCK, reach)
-    block = ["client_ip", "url", "block"]
-    challenged = placed.where(challenge).select(*block).distinct()
-    touched = placed.where(F.col("batch_id") == batch_id).join(challenged, block).select(*block).distinct()
+    return placed.select(*_BLOCK_KEY, "ts", "user_name")
+
+
+def _in_blocks_of(attempts: DataFrame, others: DataFrame) -> DataFrame:
+    return attempts.join(others.select(*_BLOCK_KEY).distinct(), _BLOCK_KEY, "left_semi")
+
 
-    backward = Window.partitionBy(*block).orderBy(F.desc("ts"))
+def _pair_challenges(attempts: DataFrame) -> DataFrame:
+    """Answer the challenges, which have no ``user_name``. Blocks without one are dropped before sorting."""
+    challenge = F.isnull("user_name")
+    backward = Window.partitionBy(*_BLOCK_KEY).orderBy(F.desc("ts"))
     retry = F.min(F.when(~challenge, F.struct("ts", "user_name"))).over(backward)
     answer = F.when(F.col("retry.ts") - F.col("ts") <= RETRY_WITHIN, F.col("retry"))
     return (
-        placed.join(touched, block)
+        _in_blocks_of(attempts, attempts.where(challenge))
+        .distinct()
         .withColumn("retry", retry)
         .where(challenge)
         .select(
@@ -131,9 +137,8 @@ def _pair_challenges(attempts: DataFrame, batch_id: int) -> DataFrame:
             F.col("ts").alias("challenge_ts"),
             answer["ts"].alias("retry_ts"),
             answer["user_name"].alias("user_name"),
-            day_of("epoch_second").alias("log_day"),
+            day_of(fields.epoch_second()).alias("log_day"),
         )
-        .distinct()
     )
 
 

@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tollbook.functions import fields
-from tollbook.functions.aggregates import sums
+from tollbook.functions.aggregates import traffic_totals
 from tollbook.functions.clock import HOUR, day_of, slot_start
 from tollbook.operators.metrics import (
     METRIC_SCHEMA,
@@ -21,8 +20,8 @@ from tollbook.operators.parse import parse_lines
 from tollbook.operators.records import dated
 from tollbook.sources.partitioned import PartitionedTable, bucket_of
 from tollbook.sources.tables import stream_table
-from tollbook.sources.workspace import cached, output_folder
-from tollbook.streaming.batches import HourlyLog, batch_writer, catch_up, hours_in
+from tollbook.sources.workspace import materialize, output_folder
+from tollbook.streaming.batches import HourlyLog, batch_writer, catch_up
 
 
 def second_series(spark: SparkSession, output_dir: str) -> PartitionedTable:
@@ -55,22 +54,23 @@ def client_totals(spark: SparkSession, output_dir: str) -> PartitionedTable:
 
 
 def client_totals_writer(lines: DataFrame, output_dir: str) -> DataStreamWriter:
-    """Upsert each batch's clients. The latest request is the one with the largest ``ts``, not the last to come."""
+    """Upsert the clients whose totals a batch changed; the state store holds one small row for each client.
 
-    def fold(rows: DataFrame) -> DataFrame:
-        latest = F.min(F.struct((-F.col("last_ts")).alias("age"), "last_url"))
-        totals = rows.groupBy("client_ip").agg(
-            *sums("requests", "bytes_count"), (-latest["age"]).alias("last_ts"), latest["last_url"].alias("last_url")
-        )
-        return totals.withColumn("bucket", bucket_of("client_ip"))
+    The latest request is the one with the largest ``ts``, not the last to come.
+    """
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        requests = parse_lines(batch).withColumnsRenamed({"ts": "last_ts", "url": "last_url"})
-        changes = fold(requests.withColumns({"requests": F.lit(1), "bytes_count": fields.record_bytes()}))
-        table = client_totals(batch.sparkSession, output_dir)
-        table.merge(changes, batch_id, lambda stored, new: fold(stored.unionByName(new)))
+    def handle(changed: DataFrame, batch_id: int) -> None:
+        table = client_totals(changed.sparkSession, output_dir)
+        # A stateful batch must be read in full, also when it is replayed and the table needs none of it.
+        table.upsert(materialize(changed).withColumn("bucket", bucket_of("client_ip")), batch_id, ["client_ip"])
 
-    return batch_writer(lines.select("line"), output_dir, handle)
+    latest = F.min(F.struct((-F.col("ts")).alias("age"), "url"))
+    totals = (
+        parse_lines(lines)
+        .groupBy("client_ip")
+        .agg(*traffic_totals(), (-latest["age"]).alias("last_ts"), latest["url"].alias("last_url"))
+    )
+    return batch_writer(totals, output_dir, handle).outputMode("update")
 
 
 def stream_client_totals(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -94,10 +94,9 @@ def hourly_report_writer(records: DataFrame, output_dir: str) -> DataStreamWrite
     def handle(batch: DataFrame, batch_id: int) -> None:
         hour = ["hour_start"]
         log = HourlyLog(batch.sparkSession, f"{output_dir}/tallies", TALLY_SCHEMA)
-        with cached(tally(dated(batch).withColumn("hour_start", slot_start("epoch_second", HOUR)), hour)) as new:
-            touched = hours_in(new)
-            log.append(new, batch_id)
-        revised = summarize(merge_tallies(log.read(touched), hour), hour, totals=["requests"])
+        new = log.append(tally(dated(batch).withColumn("hour_start", slot_start("epoch_second", HOUR)), hour), batch_id)
+        tallies = merge_tallies(new.unionByName(log.earlier(new, batch_id)), hour)
+        revised = summarize(tallies, hour, totals=["requests"])
         by_month = revised.withColumn("month", F.trunc(day_of("hour_start"), "month"))
         hourly_report(batch.sparkSession, output_dir).upsert(by_month, batch_id, hour)
 
