@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import datetime as dt
+import io
 import math
 from collections.abc import Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from itertools import count
 from pathlib import Path
 
@@ -120,6 +121,12 @@ def _same(a, b) -> bool:
     return a == b
 
 
+def plan_of(result: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()
+
+
 def write_files(folder: Path, contents: dict[str, bytes]) -> list[Path]:
     for name, data in contents.items():
         (folder / name).parent.mkdir(parents=True, exist_ok=True)

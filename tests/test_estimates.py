@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_rows, sql_rows
+from tollbook.functions import aggregates
 from tollbook.plans.estimates import heavy_hitters
 from tollbook.plans.estimates.distincts import (
     DailyClientSketches,
@@ -81,7 +82,7 @@ def test_heavy_hitters(spark, data_dir):
 
 
 def test_heavy_hitters_among_more_values_than_counters(spark, monkeypatch):
-    monkeypatch.setattr(heavy_hitters, "_SKETCHES_PER_MERGE", 2)
+    monkeypatch.setattr(aggregates, "_TASKS_PER_GROUP", 2)
     skewed = F.floor(F.pow(F.lit(10**9), F.pmod(F.xxhash64("id"), F.lit(10**6)) / 10**6))
     records = spark.range(0, 300_000, 1, 4).select(
         F.concat(F.lit("é"), skewed).alias("client_ip"), F.expr("if(id < 300, 'early', string(id))").alias("url")

@@ -8,7 +8,7 @@ from itertools import combinations
 import pytest
 
 from tests import brute_force
-from tests.support import add_rows, assert_rows, at, interrupted_after, line, table_rows, write_files
+from tests.support import add_rows, assert_rows, at, interrupted_after, line, plan_of, table_rows, write_files
 from tollbook import OPERATIONS, list_files
 from tollbook.operators.metrics import METRIC_COLUMNS
 from tollbook.plans.quality.files import file_quality_audit, find_overlaps, overlapping_files
@@ -17,6 +17,7 @@ from tollbook.plans.reports.request_batch import analyze_request_batch
 from tollbook.plans.upkeep.daily_table import DailyLogTable, load_daily_table
 from tollbook.plans.upkeep.running_report import FIRST_RUN_AT, RunningReport, incremental_report
 from tollbook.sources import partitioned
+from tollbook.sources.ledger import FileLedger
 from tollbook.sources.partitioned import PartitionedTable
 from tollbook.sources.tables import read_table
 
@@ -125,6 +126,14 @@ def test_a_stopped_load_is_not_finished_without_its_files(spark, awkward, tmp_pa
         table.load(files.where("file_path <> 'a/access.log'"))
 
 
+def test_the_bytes_of_earlier_deliveries_are_not_scanned_again(spark, awkward, tmp_path):
+    files, ledger, plans = read_table(spark, awkward, "log_files"), FileLedger(spark, str(tmp_path)), []
+    for offered in (files.where(files["delivered_at"] < FIRST_RUN_AT), files):
+        ledger.take_new(offered, lambda lines, intake_no: plans.append(plan_of(lines)))
+    assert "GreaterThanOrEqual(delivered_at,2024-03-11" in plans[1]
+    assert "Join" not in plans[1]
+
+
 def test_incremental_report(spark, data_dir):
     files = brute_force.lines_by_file(data_dir)
     early = [row["file_path"] for row in table_rows(data_dir, "log_files") if row["delivered_at"] < FIRST_RUN_AT]

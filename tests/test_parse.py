@@ -88,7 +88,9 @@ def test_status_of_a_response_code(spark):
     [
         ("  ", "<blank>"),
         (SQUID_LINE[:60], "<decimal> <int> <ip> <result> <int> <method> <word>"),
-        (line(5, response_size="-"), "<decimal> <int> <ip> <result> - <method> <url> - <route> <type>"),
+        (line(5, response_size="-"), "<decimal> <int> <ip> <result> - <method> <url> <user> <route> <type>"),
+        ("GET /a ann NONE/- -", "<method> <url> <user> <route> <type>"),
+        ("10.0.0.1 - - [08/03/2024:12:12:45 +0000]", "<ip> - <user> <time>"),
         ("nan 1,024 18446744073709551615", "nan <grouped-number> <long-int>"),
         ("1.5\u00a02", "<decimal> <odd-space> <int>"),
         ("2024/03/13 10:00:45| worker 7 gave up on 2001:db8::1", "<time> <word> <int> <word> <ip>"),

@@ -2,6 +2,7 @@
 
 import gzip
 import json
+import os
 import random
 
 import pytest
@@ -24,6 +25,7 @@ from tollbook.cli import main
 from tollbook.sources.partitioned import PartitionedTable
 from tollbook.streaming.alerts import stream_blocked_requests, stream_rate_alerts
 from tollbook.streaming.folder import folder_report_writer, report_on_folder, watch_folder
+from tollbook.streaming.health import stream_proxy_health
 from tollbook.streaming.ingest import stream_parse_to_table
 from tollbook.streaming.sign_ins import stream_login_retries, stream_user_sessions
 from tollbook.streaming.silence import stream_silent_proxy_alerts
@@ -85,6 +87,35 @@ def test_the_sixtieth_line_raises_an_alert_but_a_resent_one_does_not(spark, tmp_
     assert_rows(deliver([59]), [("10.0.0.1", MONDAY - 30, 60, 6060)])
 
 
+def test_state_is_saved_when_a_replayed_batch_finds_the_table_up_to_date(spark, tmp_path):
+    def deliver(*times):
+        rows = [{"line_id": 0, "received_at": at(MONDAY), "line": line(ts)} for ts in times]
+        return stream_client_totals(spark, add_rows(tmp_path / "feed", log_lines=rows), tmp_path / "state")
+
+    with interrupted_after(PartitionedTable, "upsert"):
+        deliver(5, 9)
+    assert_rows(deliver(7), [("10.0.0.1", 3, 303, 9, "http://a.test/")])
+
+
+def test_an_open_hour_of_proxy_health_is_revised_and_a_closed_one_stays(spark, tmp_path):
+    def deliver(arrival, text):
+        rows = [{"line_id": 0, "proxy": None, "received_at": at(MONDAY + arrival), "line": text}]
+        return stream_proxy_health(spark, add_rows(tmp_path / "feed", log_lines=rows), tmp_path / "state")
+
+    first_hour = ("-", MONDAY, 2, 1, 1, 0, 1)
+    deliver(61, line(MONDAY, response_code="TCP_MISS/503"))
+    assert_rows(deliver(0, "cut off"), [first_hour])
+    assert_rows(deliver(360_000, line(MONDAY + 360_061)), [first_hour, ("-", MONDAY + 360_000, 1, 0, 0, 1, 0)])
+
+
+def test_a_file_counts_however_old_it_is_when_it_arrives(spark, tmp_path):
+    rows = [{"line_id": 0, "received_at": at(MONDAY), "line": line(MONDAY)}]
+    feed = add_rows(tmp_path / "feed", log_lines=rows)
+    stream_events_per_second(spark, feed, tmp_path / "state")
+    os.utime(f"{add_rows(feed, log_lines=rows)}/log_lines.parquet/part-1.parquet", (MONDAY, MONDAY))
+    assert_rows(stream_events_per_second(spark, feed, tmp_path / "state"), [(MONDAY, 2, 202)])
+
+
 def test_a_watched_folder_survives_a_stop(spark, awkward, tmp_path):
     contents = [(row["file_path"], row["file_bytes"]) for row in table_rows(awkward, "log_files")]
     inbox, state = tmp_path / "inbox", str(tmp_path / "state")

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from tollbook.functions.fields import record_bytes
 
+_TASKS_PER_GROUP = 512
+
 
 def sums(*names: str) -> list[Column]:
     """The sum of each named column, under its own name."""
@@ -18,6 +20,11 @@ def traffic_totals() -> list[Column]:
     return [F.count("*").alias("requests"), F.sum(record_bytes()).alias("bytes_count")]
 
 
+def task_group() -> Column:
+    """A grouping key for merging sketches in two levels, so that no task has to read those of all others."""
+    return F.floor(F.spark_partition_id() / _TASKS_PER_GROUP).alias("task_group")
+
+
 def or_zero(value: Column | str) -> Column:
     """``value``, with 0 in place of null."""
     return F.coalesce(value, F.lit(0))

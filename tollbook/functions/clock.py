@@ -44,6 +44,11 @@ def day_of(second: Column | str) -> Column:
     return F.date_from_unix_date(slot_number(second, DAY).try_cast("int"))
 
 
+def month_of(second: Column | str) -> Column:
+    """The first day of the UTC month of a dated second."""
+    return F.trunc(day_of(second), "month")
+
+
 def hour_of_day(second: Column | str) -> Column:
     """The UTC hour, 0 to 23, of a dated second."""
     return (slot_number(second, HOUR) % 24).cast("int")

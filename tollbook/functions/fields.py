@@ -34,6 +34,22 @@ def status() -> Column:
     return F.when(digits.rlike(_STATUS), digits.cast("int"))
 
 
+def cache_result() -> Column:
+    """What the proxy did with the request: the ``TCP_MISS`` of ``TCP_MISS/200``, or else ``unknown``."""
+    name = F.substring_index("response_code", "/", 1)
+    return F.when(F.col("response_code").contains("/") & (name != ""), name).otherwise("unknown")
+
+
+def was_hit() -> Column:
+    """Whether the answer came from the cache; null without a ``response_code``."""
+    return F.col("response_code").contains("HIT")
+
+
+def was_denied() -> Column:
+    """Whether the proxy refused the request; null without a ``response_code``."""
+    return F.col("response_code").contains("DENIED")
+
+
 def host() -> Column:
     """The lower-cased host of ``url``, without scheme, user or port; null if it has none."""
     name = F.lower(F.regexp_extract("url", _HOST, 1))

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tollbook.operators.joins import with_group_totals
-from tollbook.sources.workspace import LoopState, cached, materialize
+from tollbook.sources.workspace import LoopState, materialize
 
 _EDGES_PER_SHARD = 100_000
 _STEPS_PER_BLEND = 8
@@ -39,21 +39,21 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.01)
     iterates = [F.col(f"x{step}") for step in range(_STEPS_PER_BLEND + 1)]
     changes = [after - before for before, after in zip(iterates, iterates[1:])]
     state = LoopState()
-    with cached(links.drop("shards").repartition(*keys)) as placed:
-        while True:
-            for step in range(_STEPS_PER_BLEND):
-                ranks = _step(placed, ranks, keys, step)
-            ranks = state.store(ranks)
-            weights = _calmest_blend(ranks, changes)
-            blend, change = _weighted(iterates[:-1], weights), _weighted(changes, weights)
-            low, high, total, gain = ranks.agg(
-                F.min(1 - change), F.max(1 - change), F.sum(blend), F.sum(F.abs(changes[-1]) - F.abs(change))
-            ).first()
-            if 0 < high <= low * (1 + tolerance):
-                return ranks.select("node", (blend / total).alias("score"))
-            # Plain steps always shrink the summed change, so going on from the better of the two must end.
-            onward = _weighted(iterates[1:], weights) if gain > 0 else iterates[-1]
-            ranks = ranks.select("node", "shards", onward.alias("x0"))
+    while True:
+        # The steps of one blend form one query, in which all of them reuse one shuffle of the links.
+        for step in range(_STEPS_PER_BLEND):
+            ranks = _step(links.drop("shards"), ranks, keys, step)
+        ranks = state.store(ranks)
+        weights = _calmest_blend(ranks, changes)
+        blend, change = _weighted(iterates[:-1], weights), _weighted(changes, weights)
+        low, high, total, gain = ranks.agg(
+            F.min(1 - change), F.max(1 - change), F.sum(blend), F.sum(F.abs(changes[-1]) - F.abs(change))
+        ).first()
+        if 0 < high <= low * (1 + tolerance):
+            return ranks.select("node", (blend / total).alias("score"))
+        # Plain steps always shrink the summed change, so going on from the better of the two must end.
+        onward = _weighted(iterates[1:], weights) if gain > 0 else iterates[-1]
+        ranks = ranks.select("node", "shards", onward.alias("x0"))
 
 
 def _links(edges: DataFrame, damping: float) -> DataFrame:

@@ -8,10 +8,9 @@ from pyspark.sql import functions as F
 from tollbook.functions import fields
 from tollbook.functions.aggregates import most_frequent, sums, traffic_totals
 from tollbook.functions.clock import HOUR, slot_start
-from tollbook.operators.domain_rules import with_domain_rule
 from tollbook.operators.joins import without_keys
 from tollbook.operators.parse import parse_lines
-from tollbook.operators.records import dated, having_host, with_host
+from tollbook.operators.records import dated, having_host
 from tollbook.sources.tables import read_table
 
 _DIRECT = "DIRECT/"
@@ -19,7 +18,7 @@ _DIRECT = "DIRECT/"
 
 def traffic_by_host(records: DataFrame) -> DataFrame:
     """For each host: totals, the share and bytes served from the cache, and the busiest client."""
-    hit = F.col("response_code").contains("HIT")
+    hit = fields.was_hit()
     return (
         having_host(records)
         .groupBy("host", "client_ip")
@@ -45,27 +44,10 @@ def host_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return traffic_by_host(read_table(spark, data_dir, "log_entries"))
 
 
-def traffic_by_category(records: DataFrame, rules: DataFrame) -> DataFrame:
-    """Requests, distinct clients and bytes by day and by the category of the host's rule."""
-    category = F.coalesce("category", F.lit("uncategorized")).alias("category")
-    return (
-        with_domain_rule(with_host(dated(records)), rules)
-        .groupBy("log_day", category, "client_ip")
-        .agg(*traffic_totals())
-        .groupBy("log_day", "category")
-        .agg(*sums("requests"), F.count("*").alias("client_count"), *sums("bytes_count"))
-    )
-
-
-def category_usage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily traffic by site category, using the most specific entry of the domain list."""
-    return traffic_by_category(read_table(spark, data_dir, "log_entries"), read_table(spark, data_dir, "domain_rules"))
-
-
 def find_error_hours(records: DataFrame, fewest_errors: int = 5) -> DataFrame:
     """The hours in which server errors made half or more of a host's answers, with its share otherwise."""
     requests, errors = F.col("requests"), F.col("errors")
-    affected = F.when(F.floor(fields.status() / 100) == 5, F.col("client_ip")).alias("affected")
+    affected = F.when(fields.status().between(500, 599), F.col("client_ip")).alias("affected")
     hours = (
         having_host(dated(records))
         .groupBy("host", slot_start("epoch_second", HOUR).alias("hour_start"), affected)

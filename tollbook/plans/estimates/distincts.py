@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tollbook.functions.aggregates import sums
+from tollbook.functions.aggregates import sums, task_group
 from tollbook.functions.fields import ABSENT
 from tollbook.operators.records import dated
 from tollbook.sources.partitioned import PartitionedTable
@@ -24,8 +24,12 @@ def _sketch(column: str, counts: Column) -> Column:
     return F.theta_sketch_agg(F.when(counts, F.xxhash64(column)), _LOG2_ENTRIES)
 
 
+def _union(sketches: Column | str) -> Column:
+    return F.theta_union_agg(sketches, _LOG2_ENTRIES)
+
+
 def _estimate(sketches: Column | str) -> Column:
-    return F.theta_sketch_estimate(F.theta_union_agg(sketches, _LOG2_ENTRIES))
+    return F.theta_sketch_estimate(_union(sketches))
 
 
 def _client_summary() -> list[Column]:
@@ -36,7 +40,7 @@ def estimate_distincts(records: DataFrame) -> DataFrame:
     """Distinct clients, users and URLs of each day and, under a null ``log_day``, of all days together."""
     days = (
         dated(records)
-        .groupBy("log_day")
+        .groupBy("log_day", task_group())
         .agg(
             *_client_summary(),
             _sketch("user_name", F.col("user_name") != ABSENT).alias("users"),
@@ -60,7 +64,8 @@ class DailyClientSketches:
 
     def store(self, records: DataFrame) -> None:
         """Summarize whole days of records, in place of any earlier summaries of those days."""
-        self.table.replace(dated(records).groupBy("log_day").agg(*_client_summary()))
+        parts = dated(records).groupBy("log_day", task_group()).agg(*_client_summary())
+        self.table.replace(parts.groupBy("log_day").agg(*sums("requests"), _union("clients").alias("clients")))
 
     def rolling_clients(self) -> DataFrame:
         """For each stored day: the requests and clients of the last 7 days, and the clients of the last 28."""

@@ -7,24 +7,22 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tollbook.functions.aggregates import sums
+from tollbook.functions.aggregates import sums, task_group
 from tollbook.operators.parse import parse_lines
 from tollbook.sources.tables import read_table
 
 # A frequent-items sketch errs by at most 3.5 / counters of all records.
 _COUNTERS_PER_SHARE = 16
-_SKETCHES_PER_MERGE = 512
 
 
 def find_heavy_hitters(records: DataFrame, columns: Sequence[str], one_in: int = 1000) -> DataFrame:
     """``(field_name, field_value, approx_requests)`` for the values in at least one in ``one_in`` records.
 
     Counts are off by less than a quarter of that threshold, so every such value is reported and none
-    that is half as frequent. Each task keeps one sketch per column, and the sketches are merged in two
-    levels, so that no task has to read those of all others.
+    that is half as frequent. Each task keeps one sketch per column.
     """
     counters = F.lit(_COUNTERS_PER_SHARE * one_in)
-    partial = records.groupBy(F.floor(F.spark_partition_id() / _SKETCHES_PER_MERGE)).agg(
+    partial = records.groupBy(task_group()).agg(
         F.count("*").alias("total"),
         *(F.call_function("approx_top_k_accumulate", name, counters).alias(name) for name in columns),
     )

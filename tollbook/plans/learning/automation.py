@@ -26,7 +26,7 @@ def traffic_features(records: DataFrame) -> DataFrame:
         "at_night": ~hour_of_day("epoch_second").between(6, 19),
         "at_weekend": is_weekend("log_day"),
         "failed": fields.status() >= 400,
-        "cached": F.col("response_code").contains("HIT"),
+        "cached": fields.was_hit(),
         "posted": F.upper("http_method") == "POST",
         "tunnelled": F.upper("http_method") == "CONNECT",
         "with_query": F.col("url").contains("?"),

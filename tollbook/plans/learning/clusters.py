@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tollbook.functions import fields
-from tollbook.functions.aggregates import sums
 from tollbook.functions.clock import HOUR, slot_number
 from tollbook.operators.records import dated, with_host
 from tollbook.sources.tables import read_table
@@ -22,16 +21,19 @@ _GOOD_ENOUGH = 0.4
 
 def usage_profiles(records: DataFrame) -> DataFrame:
     """For each client: requests, distinct hosts, distinct hours, and the share of 4xx and 5xx answers."""
+    # Every record is counted once by its host and once by its hour, so sums are taken over the hours only.
+    requests, errors = (F.sum(F.when(F.isnotnull("hour"), F.col(name))) for name in ("requests", "errors"))
     return (
         with_host(dated(records))
-        .groupBy("client_ip", "host", slot_number("epoch_second", HOUR).alias("hour"))
-        .agg(F.count("*").alias("requests"), F.count_if(fields.status().between(400, 599)).alias("errors"))
+        .withColumns({"hour": slot_number("epoch_second", HOUR), "failed": fields.status().between(400, 599)})
+        .groupingSets([["client_ip", "host"], ["client_ip", "hour"]], "client_ip", "host", "hour")
+        .agg(F.count("*").alias("requests"), F.count_if("failed").alias("errors"))
         .groupBy("client_ip")
         .agg(
-            *sums("requests"),
-            F.count_distinct("host").alias("host_count"),
-            F.count_distinct("hour").alias("active_hours"),
-            (F.sum("errors") / F.sum("requests")).alias("error_share"),
+            requests.alias("requests"),
+            F.count("host").alias("host_count"),
+            F.count("hour").alias("active_hours"),
+            (errors / requests).alias("error_share"),
         )
     )
 

@@ -27,6 +27,13 @@ _TOKEN_KINDS = {
     "<type>": r"(?i)(?:text|image|audio|video|font|application|multipart)/.*+",
     "<word>": r"(?i)(?!(?:nan|inf|infinity)\z)\p{L}[\p{L}\p{M}\d_.\\@-]*+",
 }
+# Differences between shapes that tell of no fault, each with what replaces it.
+_SAME_SHAPE = {
+    r"(<word>|<time>) (?=\1)": "",
+    r"(?<=<url> |\A<ip> - )(?:<word>|-)(?!\S)": "<user>",
+    r"(?<=<route> )-(?!\S)": "<type>",
+    r"\A\z": "<blank>",
+}
 
 
 def count_by_reason(lines: DataFrame) -> DataFrame:
@@ -54,7 +61,7 @@ def rejected_lines(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def line_shape(line: Column) -> Column:
-    """A whole line with each token replaced by its kind, such as ``<ip> - - <time> <method> <url>``.
+    """A whole line with each token replaced by its kind, such as ``<ip> - <user> <time> <method> <url>``.
 
     Tokens of no known kind stay, with digits masked, because they are what tells formats apart. Runs
     of words or of time parts count as one, and white space that does not separate fields is named.
@@ -66,8 +73,10 @@ def line_shape(line: Column) -> Column:
 
     visible = F.regexp_replace(line, r"[\p{Z}\p{C}&&\S]+", " <odd-space> ")
     kinds = F.transform(F.regexp_extract_all(visible, F.lit(r"\S+"), 0), kind)
-    shape = F.regexp_replace(F.array_join(kinds, " "), r"(<word>|<time>) (?=\1)", "")
-    return F.regexp_replace(shape, r"\A\z", "<blank>")
+    shape = F.array_join(kinds, " ")
+    for pattern, replacement in _SAME_SHAPE.items():
+        shape = F.regexp_replace(shape, pattern, replacement)
+    return shape
 
 
 def group_by_shape(lines: DataFrame) -> DataFrame:

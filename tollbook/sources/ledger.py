@@ -41,13 +41,25 @@ class FileLedger:
         return resumed + self._process(files, last + 1, process)
 
     def _process(self, files: DataFrame, intake_no: int, process: Callable[[DataFrame, int], None]) -> int:
-        paths = self._files.read([intake_no])
-        offered = files.select("file_path", F.lit(True).alias("offered"))
-        gone = F.when(F.isnull("offered"), F.col("file_path"))
-        count, missing = paths.join(offered, "file_path", "left").agg(F.count("*"), F.min(gone)).first()
+        """An archive is read from the intake's first delivery on, so the bytes of older files stay on disk."""
+        paths, taken = self._files.read([intake_no]), F.col("intake_no").isNotNull()
+        delivered_at = F.col("delivered_at") if "delivered_at" in files.columns else F.timestamp_micros(F.lit(0))
+        offered, delivery = files.select("file_path", F.unix_micros(delivered_at).alias("micros")), F.col("micros")
+        count, missing, since, others_until = (
+            paths.join(offered, "file_path", "full")
+            .agg(
+                F.count_if(taken),
+                F.min(F.when(delivery.isNull(), F.col("file_path"))),
+                F.min(F.when(taken, delivery)),
+                F.max(F.when(~taken, delivery)),
+            )
+            .first()
+        )
         if missing is not None:
             raise FileNotFoundError(f"{missing} belongs to an unfinished run but is no longer on offer")
-        process(file_lines(files, only=paths), intake_no)
+        recent = files.where(delivered_at >= F.timestamp_micros(F.lit(since)))
+        among_others = others_until is not None and others_until >= since
+        process(file_lines(recent, only=paths if among_others else None), intake_no)
         self._note(intake_no, finished=True)
         return count
 

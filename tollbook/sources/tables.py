@@ -23,6 +23,8 @@ SCHEMAS = {
 
 # A backlog is worked off in micro-batches of this much Parquet for each core of the cluster.
 BATCH_BYTES_PER_CORE = 256 * 2**20
+# By default Spark ignores an arriving file whose modification time is a week behind the newest.
+_ANY_AGE = "36500d"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -33,6 +35,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table as a stream that also picks up files added later."""
     batch_bytes = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes)
+    reader = spark.readStream.schema(SCHEMAS[name]).options(maxBytesPerTrigger=batch_bytes, maxFileAge=_ANY_AGE)
     # The file source refuses the plain path of a single file, but accepts a pattern that matches it.
     return reader.parquet(f"{escape_glob(data_dir)}/{{{name}.parquet}}")

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tollbook.functions.aggregates import sums
 from tollbook.functions.clock import HOUR, MINUTE, day_of, slot_start
-from tollbook.functions.fields import record_bytes
+from tollbook.functions.fields import record_bytes, was_denied
 from tollbook.operators.domain_rules import with_domain_rule
 from tollbook.operators.parse import parse_lines
 from tollbook.operators.records import dated, having_host
@@ -102,7 +102,7 @@ def blocked_request_alerts(spark: SparkSession, output_dir: str) -> HourlyLog:
 
 def blocked_request_writer(lines: DataFrame, rules: DataFrame, output_dir: str) -> DataStreamWriter:
     """Append, once each, the requests whose host's rule says to block and which were not denied."""
-    served = parse_lines(lines).where(~F.col("response_code").contains("DENIED"))
+    served = parse_lines(lines).where(~was_denied())
     offending = with_domain_rule(having_host(served), rules).where("blocked").drop("line")
 
     def handle(batch: DataFrame, batch_id: int) -> None:

@@ -1,8 +1,8 @@
-"""What the streaming jobs share: their writer, running to the end, and a history that is cheap to look up."""
+"""What the streaming jobs share: their writers, running to the end, and a history that is cheap to look up."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from tollbook.functions.clock import HOUR, date_of, day_of, slot_start
 from tollbook.operators.joins import without_keys
 from tollbook.sources.partitioned import PartitionedTable
+from tollbook.sources.workspace import cached
 
 
 def batch_writer(stream: DataFrame, output_dir: str, handle: Callable[[DataFrame, int], None]) -> DataStreamWriter:
@@ -18,6 +19,20 @@ def batch_writer(stream: DataFrame, output_dir: str, handle: Callable[[DataFrame
     return stream.writeStream.foreachBatch(handle).option("checkpointLocation", f"{output_dir}/checkpoint")
 
 
+def upsert_writer(
+    aggregates: DataFrame, output_dir: str, table: Callable[[SparkSession, str], PartitionedTable], key: Sequence[str]
+) -> DataStreamWriter:
+    """Keep ``table(spark, output_dir)`` equal to a streaming aggregation, by storing the rows that change."""
+
+    def handle(changed: DataFrame, batch_id: int) -> None:
+        with cached(changed):
+            # State is saved only if the batch is read in full, also when a replay finds the table up to date.
+            if changed.count():
+                table(changed.sparkSession, output_dir).upsert(changed, batch_id, key)
+
+    return batch_writer(aggregates, output_dir, handle).outputMode("update")
+
+
 def catch_up(writer: DataStreamWriter) -> None:
     """Process all that has arrived since the last run, then stop."""
     query = writer.trigger(availableNow=True).start()

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tollbook.functions.aggregates import traffic_totals
-from tollbook.functions.clock import HOUR, day_of, slot_start
+from tollbook.functions.clock import HOUR, month_of, slot_start
 from tollbook.operators.metrics import (
     METRIC_SCHEMA,
     TALLY_SCHEMA,
@@ -20,8 +20,8 @@ from tollbook.operators.parse import parse_lines
 from tollbook.operators.records import dated
 from tollbook.sources.partitioned import PartitionedTable, bucket_of
 from tollbook.sources.tables import stream_table
-from tollbook.sources.workspace import materialize, output_folder
-from tollbook.streaming.batches import HourlyLog, batch_writer, catch_up
+from tollbook.sources.workspace import output_folder
+from tollbook.streaming.batches import HourlyLog, batch_writer, catch_up, upsert_writer
 
 
 def second_series(spark: SparkSession, output_dir: str) -> PartitionedTable:
@@ -58,19 +58,14 @@ def client_totals_writer(lines: DataFrame, output_dir: str) -> DataStreamWriter:
 
     The latest request is the one with the largest ``ts``, not the last to come.
     """
-
-    def handle(changed: DataFrame, batch_id: int) -> None:
-        table = client_totals(changed.sparkSession, output_dir)
-        # A stateful batch must be read in full, also when it is replayed and the table needs none of it.
-        table.upsert(materialize(changed).withColumn("bucket", bucket_of("client_ip")), batch_id, ["client_ip"])
-
     latest = F.min(F.struct((-F.col("ts")).alias("age"), "url"))
     totals = (
         parse_lines(lines)
         .groupBy("client_ip")
         .agg(*traffic_totals(), (-latest["age"]).alias("last_ts"), latest["url"].alias("last_url"))
+        .withColumn("bucket", bucket_of("client_ip"))
     )
-    return batch_writer(totals, output_dir, handle).outputMode("update")
+    return upsert_writer(totals, output_dir, client_totals, ["client_ip"])
 
 
 def stream_client_totals(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -97,7 +92,7 @@ def hourly_report_writer(records: DataFrame, output_dir: str) -> DataStreamWrite
         new = log.append(tally(dated(batch).withColumn("hour_start", slot_start("epoch_second", HOUR)), hour), batch_id)
         tallies = merge_tallies(new.unionByName(log.earlier(new, batch_id)), hour)
         revised = summarize(tallies, hour, totals=["requests"])
-        by_month = revised.withColumn("month", F.trunc(day_of("hour_start"), "month"))
+        by_month = revised.withColumn("month", month_of("hour_start"))
         hourly_report(batch.sparkSession, output_dir).upsert(by_month, batch_id, hour)
 
     return batch_writer(records.select("ts", "client_ip", "header_size", "response_size"), output_dir, handle)
