@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from tests import brute_force
 from tests.support import assert_rows
 from tollbook.operators import graphs, page_rank
-from tollbook.operators.joins import tiled_join, with_group_totals
-from tollbook.operators.ordered import with_place, with_previous, with_running, with_sliding_sums
+from tollbook.operators.joins import having_keys, tiled_join, with_group_totals
+from tollbook.operators.ordered import with_even_blocks, with_place, with_previous, with_running, with_sliding_sums
 from tollbook.operators.percentiles import exact_percentiles
 from tollbook.operators.sessions import merge_sessions
 
@@ -61,6 +61,20 @@ def test_places_run_on_across_ranges_that_split_a_tie(spark, rows):
     assert_rows(placed, rows.select("*", F.row_number().over(ranking), F.sum("value").over(ranking)).collect())
 
 
+def test_even_blocks_keep_the_order_and_split_a_flood(spark):
+    times = spark.range(30_000).selectExpr("if(id % 3 = 0, 5000 + id / 1e6, id) AS ts")
+    blocks = with_even_blocks(times, F.col("ts")).groupBy("block").agg(F.min("ts"), F.max("ts"), F.count("*"))
+    _, firsts, lasts, sizes = zip(*sorted(blocks.collect()))
+    assert all(last < first for last, first in zip(lasts, firsts[1:]))
+    assert max(sizes) <= 30_000 / 2 / spark.sparkContext.defaultParallelism
+
+
+def test_rows_having_keys(rows):
+    others = rows.where("value > 6")
+    expected = rows.join(others, ["key", "value"], "left_semi").select(*rows.columns)
+    assert_rows(having_keys(rows, others, ["key", "value"]), expected.collect())
+
+
 def test_group_totals(rows):
     keyed = rows.dropna()
     result = with_group_totals(keyed, ["key"], "epoch_second", total=(F.sum, F.col("value")))

@@ -16,7 +16,7 @@ from tollbook.sources import partitioned
 from tollbook.sources.partitioned import PartitionedTable
 from tollbook.sources.storage import StoragePath
 from tollbook.sources.tables import read_table
-from tollbook.sources.workspace import materialize, shared_root
+from tollbook.sources.workspace import LoopState, materialize, shared_root, short_lived_results
 
 COUNTS = "name string, n bigint, part int"
 
@@ -61,6 +61,14 @@ def test_a_merge_stopped_with_a_partition_half_replaced_loses_nothing(table, ste
     assert_rows(table.read(), [("a", 6, 1), ("b", 2, 1), ("c", 1, 2)])
 
 
+def test_a_merge_stopped_between_two_new_partitions_is_finished(table):
+    changes = [("a", 1, 1), ("c", -1, 2), ("d", 1, 3), ("e", 1, 4)]
+    with interrupted_after(StoragePath, "move_to"):
+        add(table, 1, *changes)
+    add(table, 1, *changes)
+    assert_rows(table.read(), [("a", 2, 1), ("b", 1, 1), ("d", 1, 3), ("e", 1, 4)])
+
+
 @pytest.mark.parametrize("job", [client_registry_upsert, restate_late_days, compact_old_entries])
 def test_running_an_upkeep_job_again_changes_nothing(spark, awkward, tmp_path, job):
     job(spark, awkward, tmp_path)
@@ -108,6 +116,24 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert all(shared_root(spark).removeprefix("file:") in path for path in stored.inputFiles())
 
 
+def exists(spark, stored):
+    return StoragePath(spark, stored.inputFiles()[0]).exists()
+
+
+def test_a_loop_keeps_only_its_latest_state(spark):
+    state = LoopState()
+    first = state.store(spark.range(5))
+    assert state.store(first.where("id > 1")).count() == 3
+    assert not exists(spark, first)
+
+
+def test_only_the_results_made_inside_a_block_end_with_it(spark):
+    lasting = materialize(spark.range(5))
+    with short_lived_results():
+        brief = materialize(lasting)
+    assert exists(spark, lasting) and not exists(spark, brief)
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

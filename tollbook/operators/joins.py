@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tollbook.operators.ordered import Fold
+from tollbook.session import shuffle_width
 from tollbook.sources.workspace import materialize
 
 
@@ -50,7 +51,7 @@ def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], tile_rows
     sizes = right.groupBy(*keys).agg(F.ceil(F.count("*") / tile_rows).alias("_tiles"))
     crowded = materialize(sizes.where(F.col("_tiles") > 1))
     tiles = F.coalesce("_tiles", F.lit(1))
-    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_width(left.sparkSession)
 
     def spread(rows: DataFrame, tile) -> DataFrame:
         tiled = rows.join(crowded, list(keys), "left").withColumn("_tile", tile).drop("_tiles")
@@ -61,6 +62,17 @@ def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], tile_rows
     return copied.join(cut.hint("merge"), [*keys, "_tile"]).drop("_tile")
 
 
+def having_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose ``keys`` occur in ``others``.
+
+    The distinct keys are stored first, so Spark knows their size. If they are few, it broadcasts them and
+    ``rows`` stay where they are; if not, the join has the shape in which adaptive execution splits hot keys.
+    """
+    if rows.isEmpty():
+        return rows
+    return rows.join(materialize(others.select(*keys).distinct()), list(keys), "left_semi").select(*rows.columns)
+
+
 def without_keys(rows: DataFrame, known: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose ``keys`` do not occur in ``known``, in which they must be unique.
 

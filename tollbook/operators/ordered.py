@@ -1,14 +1,19 @@
 """Order-dependent calculations that never sort a whole key in one task.
 
 A plain window over a gateway's address sends a third of the log to one task. Here each key's rows are
-cut into *blocks*, contiguous stretches of the sort order such as hours. Blocks are worked in parallel,
-and only a row or two from each passes through a window over the whole key.
+cut into *blocks*, contiguous stretches of the sort order. Blocks are worked in parallel, and only a row
+or two from each passes through a window over the whole key.
+
+Where a key has one row per second at most, hours or days will do as blocks. Finer rows need blocks that
+follow the data, since a flood can put a third of the log into one minute: see :func:`with_even_blocks`.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,6 +23,21 @@ from tollbook.sources.workspace import materialize
 
 Fold = tuple[Callable[[str], Column], Column]
 
+_BLOCKS_PER_CORE = 4
+
+
+def with_even_blocks(rows: DataFrame, position: Column) -> DataFrame:
+    """Add a ``block`` number that never decreases as ``position`` grows, with about as many rows in each.
+
+    The boundaries are quantiles, a few for each core, which cost one more pass over that one column.
+    """
+    blocks = _BLOCKS_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism
+    placed = rows.withColumn("_position", position.cast("double"))
+    cuts = placed.approxQuantile("_position", [block / blocks for block in range(1, blocks)], 0.5 / blocks)
+    splits = [-math.inf, *sorted(set(cuts) or {0.0}), math.inf]
+    cut = Bucketizer(splits=splits, inputCol="_position", outputCol="block").transform(placed)
+    return cut.select(*rows.columns, F.col("block").cast("int"))
+
 
 def with_running(
     rows: DataFrame, keys: Sequence[str], block: Column, order: Sequence[Column | str], **folds: Fold

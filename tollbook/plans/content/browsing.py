@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tollbook.functions import fields
-from tollbook.functions.clock import slot_number
 from tollbook.operators.joins import with_group_totals
-from tollbook.operators.ordered import with_previous
+from tollbook.operators.ordered import with_even_blocks, with_previous
 from tollbook.operators.page_rank import page_rank
 from tollbook.operators.records import dated, having_host
 from tollbook.operators.sessions import SESSION_GAP
@@ -18,13 +17,11 @@ from tollbook.sources.workspace import materialize
 
 def find_moves(records: DataFrame, longest_pause: int = SESSION_GAP) -> DataFrame:
     """``(client_ip, from_host, to_host)`` for each two consecutive HTML page views on different hosts."""
-    pages = dated(records).where(fields.media_type() == "text/html")
-    views = having_host(pages).select("client_ip", "ts", "host").distinct()
-    second = fields.epoch_second()
-    block = slot_number(second, SESSION_GAP)
-    pause = second - F.col("from_ts").cast("bigint")
+    pages = with_even_blocks(dated(records).where(fields.media_type() == "text/html"), F.col("ts"))
+    views = having_host(pages).select("client_ip", "block", "ts", "host").distinct()
+    pause = fields.epoch_second() - F.col("from_ts").cast("bigint")
     return (
-        with_previous(views, ["client_ip"], block, ["ts", "host"], from_host="host", from_ts="ts")
+        with_previous(views, ["client_ip"], F.col("block"), ["ts", "host"], from_host="host", from_ts="ts")
         .where((F.col("from_host") != F.col("host")) & (pause <= longest_pause))
         .select("client_ip", "from_host", F.col("host").alias("to_host"))
     )

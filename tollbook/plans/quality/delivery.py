@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tollbook.functions.aggregates import or_zero, sums
 from tollbook.functions.clock import DAY, MINUTE, slot_number
 from tollbook.operators.joins import join_null_safe
-from tollbook.operators.ordered import with_running
+from tollbook.operators.ordered import with_even_blocks, with_running
 from tollbook.operators.parse import parse_lines
 from tollbook.operators.percentiles import exact_percentiles
 from tollbook.operators.records import dated
@@ -58,13 +58,13 @@ def measure_delivery_lag(records: DataFrame, slack: int = MINUTE) -> DataFrame:
     A record is overtaken if one more than ``slack`` seconds newer arrived before it.
     """
     second, requests = F.col("epoch_second"), F.col("requests")
-    arrived = F.unix_seconds("received_at")
     counted = dated(records).groupBy("proxy", "received_at", second).agg(F.count("*").alias("requests"))
-    arrivals = materialize(counted).withColumn("lag", arrived - second)
+    arrivals = materialize(counted).withColumn("lag", F.unix_seconds("received_at") - second)
 
     # Within one instant the oldest come first, so records that arrive together overtake none.
     order = ["received_at", second]
-    ordered = with_running(arrivals, ["proxy"], slot_number(arrived, MINUTE), order, newest=(F.max, second))
+    blocks = with_even_blocks(arrivals, F.unix_micros("received_at"))
+    ordered = with_running(blocks, ["proxy"], F.col("block"), order, newest=(F.max, second))
     totals = ordered.groupBy("proxy").agg(
         *sums("requests"),
         F.min("lag").alias("lag_min"),

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from tollbook.functions import fields
 from tollbook.functions.aggregates import sums
-from tollbook.functions.clock import MINUTE, slot_number
-from tollbook.operators.ordered import with_running
+from tollbook.functions.clock import MINUTE
+from tollbook.operators.ordered import with_even_blocks, with_running
 from tollbook.operators.records import dated
 from tollbook.sources.tables import read_table
 from tollbook.sources.workspace import materialize
@@ -16,8 +16,6 @@ from tollbook.sources.workspace import materialize
 # Unauthorized, Forbidden, and Proxy Authentication Required.
 REFUSALS = (401, 403, 407)
 
-_BLOCK = 30 * MINUTE
-
 
 def find_refused_runs(records: DataFrame, shortest: int = 5, follow_up: int = MINUTE) -> DataFrame:
     """Each client's unbroken runs of at least ``shortest`` refusals, numbered in time order.
@@ -26,7 +24,7 @@ def find_refused_runs(records: DataFrame, shortest: int = 5, follow_up: int = MI
     At equal ``ts``, refusals come first. A run is identified by the accepted request that ends it,
     which a running minimum carries backward in time.
     """
-    second = fields.epoch_second()
+    second, block = fields.epoch_second(), F.col("block")
     refused = F.coalesce(fields.status().isin(*REFUSALS), F.lit(False))
     instants = materialize(
         dated(records)
@@ -35,15 +33,20 @@ def find_refused_runs(records: DataFrame, shortest: int = 5, follow_up: int = MI
         .agg(F.count_if("refused").alias("attempts"), F.bool_or(~F.col("refused")).alias("accepted"))
     )
     next_accepted = (F.min, F.when(F.col("accepted"), F.col("ts")))
+    blocks = with_even_blocks(instants, F.col("ts"))
     runs = materialize(
-        with_running(instants, ["client_ip"], -slot_number(second, _BLOCK), [F.desc("ts")], ended_by=next_accepted)
+        with_running(blocks, ["client_ip"], -block, [F.desc("ts")], ended_by=next_accepted)
         .where(F.col("attempts") > 0)
         .groupBy("client_ip", "ended_by")
-        .agg(F.min(second).alias("start_second"), F.max(second).alias("end_second"), *sums("attempts"))
+        .agg(
+            F.min(second).alias("start_second"),
+            F.max(second).alias("end_second"),
+            *sums("attempts"),
+            F.min(block).alias("block"),
+        )
         .where(F.col("attempts") >= shortest)
     )
-    order = [F.asc_nulls_last("ended_by")]
-    numbered = with_running(runs, ["client_ip"], slot_number("start_second", _BLOCK), order, run_no=(F.sum, F.lit(1)))
+    numbered = with_running(runs, ["client_ip"], block, [F.asc_nulls_last("ended_by")], run_no=(F.sum, F.lit(1)))
     soon_after = F.col("ended_by").cast("bigint") - F.col("end_second") <= follow_up
     got_through = F.coalesce(soon_after, F.lit(False)).alias("got_through")
     return numbered.select("client_ip", "run_no", "start_second", "end_second", "attempts", got_through)

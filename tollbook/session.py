@@ -1,4 +1,4 @@
-"""A Spark session for the command line. The library itself works with any session."""
+"""A Spark session for the command line, and what the library asks of any session."""
 
 from __future__ import annotations
 
@@ -6,6 +6,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     # Split a skewed join even where that costs the next step its own shuffle.
@@ -19,3 +21,8 @@ SETTINGS = {
 def get_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """The running session, or a new one. Master and resources come from ``spark-submit`` or ``settings``."""
     return SparkSession.builder.appName("tollbook").config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def shuffle_width(spark: SparkSession) -> int:
+    """Partitions for a shuffle that adaptive execution cannot size: as set in the session, or one per core."""
+    return int(spark.conf.get(SHUFFLE_PARTITIONS, None) or spark.sparkContext.defaultParallelism)

@@ -7,11 +7,14 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tollbook.sources.storage import OwnFolder, escape_glob
 
+_short_lived: ContextVar[list[OwnFolder] | None] = ContextVar("short_lived", default=None)
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder that all executors share. Only a local session may leave it unset."""
@@ -51,13 +54,29 @@ class LoopState:
         spark = rows.sparkSession
         folder = OwnFolder(spark, f"{shared_root(spark)}/tollbook/intermediate")
         rows.write.parquet(folder.path)
-        folder.remove_at_exit()
+        if (folders := _short_lived.get()) is None:
+            folder.remove_at_exit()
+        else:
+            folders.append(folder)
         if self._folder:
             self._folder.remove()
         self._folder = folder
         return spark.read.schema(rows.schema).parquet(escape_glob(folder.path))
 
 
+@contextmanager
+def short_lived_results() -> Iterator[None]:
+    """Remove what is materialized inside a ``with`` block when it ends, as a long-running job must."""
+    folders: list[OwnFolder] = []
+    outer = _short_lived.set(folders)
+    try:
+        yield
+    finally:
+        _short_lived.reset(outer)
+        for folder in folders:
+            folder.remove()
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` for the actions inside a ``with`` block; lost blocks are recomputed."""

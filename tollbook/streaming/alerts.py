@@ -10,6 +10,7 @@ from tollbook.functions.aggregates import sums
 from tollbook.functions.clock import HOUR, MINUTE, day_of, slot_start
 from tollbook.functions.fields import record_bytes, was_denied
 from tollbook.operators.domain_rules import with_domain_rule
+from tollbook.operators.joins import having_keys
 from tollbook.operators.parse import parse_lines
 from tollbook.operators.records import dated, having_host
 from tollbook.sources.partitioned import PartitionedTable
@@ -62,7 +63,7 @@ def _sharing_a_window(requests: DataFrame, slots: DataFrame) -> DataFrame:
     """The requests that lie in some window together with one of the same client's ``slots``."""
     nearby = F.array(*(F.col("slot") + shift for shift in range(SLIDE - WINDOW, WINDOW, SLIDE)))
     reached = slots.select("client_ip", "slot").distinct().withColumn("slot", F.explode(nearby))
-    return requests.join(reached, ["client_ip", "slot"], "left_semi")
+    return having_keys(requests, reached, ["client_ip", "slot"])
 
 
 def _full_windows(requests: DataFrame, limit: int) -> DataFrame:
@@ -76,8 +77,8 @@ def _full_windows(requests: DataFrame, limit: int) -> DataFrame:
     starts = F.array(*(F.col("slot") - earlier for earlier in range(0, WINDOW, SLIDE)))
     return (
         _sharing_a_window(requests, busy)
-        .groupBy("line_id", "client_ip", "slot", "bytes_count")
-        .agg(F.min("batch_id").alias("batch_id"))
+        .groupBy("line_id")
+        .agg(*(F.min(name).alias(name) for name in ("client_ip", "slot", "bytes_count", "batch_id")))
         .groupBy("client_ip", "slot")
         .agg(F.count("*").alias("requests"), *sums("bytes_count"), latest)
         .withColumn("window_start", F.explode(starts))
@@ -91,7 +92,7 @@ def _full_windows(requests: DataFrame, limit: int) -> DataFrame:
 def stream_rate_alerts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """An alert whenever a client makes 60 or more requests within a sliding minute."""
     output_dir = output_folder(spark, output_dir, "rate_alerts")
-    catch_up(rate_alert_writer(stream_table(spark, data_dir, "log_lines"), output_dir))
+    catch_up(spark, rate_alert_writer(stream_table(spark, data_dir, "log_lines"), output_dir))
     return rate_alerts(spark, output_dir).read().drop("log_day")
 
 
@@ -117,5 +118,5 @@ def stream_blocked_requests(spark: SparkSession, data_dir: str, output_dir: str
     """An alert for each request to a blocked domain that a proxy let through."""
     output_dir = output_folder(spark, output_dir, "blocked_requests")
     lines, rules = stream_table(spark, data_dir, "log_lines"), read_table(spark, data_dir, "domain_rules")
-    catch_up(blocked_request_writer(lines, rules, output_dir))
+    catch_up(spark, blocked_request_writer(lines, rules, output_dir))
     return blocked_request_alerts(spark, output_dir).table.read().drop("hour_start", "day", "batch_id")

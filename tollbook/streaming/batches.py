@@ -6,17 +6,23 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tollbook.functions.clock import HOUR, date_of, day_of, slot_start
 from tollbook.operators.joins import without_keys
+from tollbook.session import SHUFFLE_PARTITIONS, shuffle_width
 from tollbook.sources.partitioned import PartitionedTable
-from tollbook.sources.workspace import cached
+from tollbook.sources.workspace import cached, short_lived_results
 
 
 def batch_writer(stream: DataFrame, output_dir: str, handle: Callable[[DataFrame, int], None]) -> DataStreamWriter:
     """The checkpoint lies beside the tables, since their batch numbers mean nothing without it."""
-    return stream.writeStream.foreachBatch(handle).option("checkpointLocation", f"{output_dir}/checkpoint")
+
+    def handle_and_tidy(batch: DataFrame, batch_id: int) -> None:
+        with short_lived_results():
+            handle(batch, batch_id)
+
+    return stream.writeStream.foreachBatch(handle_and_tidy).option("checkpointLocation", f"{output_dir}/checkpoint")
 
 
 def upsert_writer(
@@ -33,9 +39,23 @@ def upsert_writer(
     return batch_writer(aggregates, output_dir, handle).outputMode("update")
 
 
-def catch_up(writer: DataStreamWriter) -> None:
+def start(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
+    """Start a stream with one partition for each core, unless the session names a number.
+
+    Adaptive execution cannot merge partitions of state, and each of them writes files in every batch.
+    """
+    if spark.conf.get(SHUFFLE_PARTITIONS, None):
+        return writer.start()
+    spark.conf.set(SHUFFLE_PARTITIONS, shuffle_width(spark))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.unset(SHUFFLE_PARTITIONS)
+
+
+def catch_up(spark: SparkSession, writer: DataStreamWriter) -> None:
     """Process all that has arrived since the last run, then stop."""
-    query = writer.trigger(availableNow=True).start()
+    query = start(spark, writer.trigger(availableNow=True))
     try:
         query.awaitTermination()
     finally:

@@ -14,6 +14,7 @@ from tollbook.plans.upkeep.running_report import RunningReport
 from tollbook.sources.file_access import LogFile, list_folder
 from tollbook.sources.log_files import absolute_path
 from tollbook.sources.storage import StoragePath
+from tollbook.sources.workspace import materialize
 from tollbook.streaming.batches import batch_writer, catch_up
 
 
@@ -66,12 +67,14 @@ def folder_report_writer(files: DataFrame, output_dir: str) -> DataStreamWriter:
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        RunningReport(batch.sparkSession, output_dir).update(batch)
+        # A listing is stored, or else each step of the update would list the folder again.
+        offered = batch if "file_bytes" in batch.columns else materialize(batch)
+        RunningReport(batch.sparkSession, output_dir).update(offered)
 
     return batch_writer(files, output_dir, handle)
 
 
 def report_on_folder(spark: SparkSession, folder: str, output_dir: str) -> DataFrame:
     """Take in whatever has arrived in ``folder`` since the last run, and return the report's metrics."""
-    catch_up(folder_report_writer(watch_folder(spark, folder), output_dir))
+    catch_up(spark, folder_report_writer(watch_folder(spark, folder), output_dir))
     return read_report(spark, RunningReport(spark, output_dir).report_path)

@@ -58,5 +58,5 @@ def proxy_health_writer(
 def stream_proxy_health(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Live hourly counts of each proxy's lines, and of those that are malformed, late, early or server errors."""
     output_dir = output_folder(spark, output_dir, "proxy_health")
-    catch_up(proxy_health_writer(stream_table(spark, data_dir, "log_lines"), output_dir))
+    catch_up(spark, proxy_health_writer(stream_table(spark, data_dir, "log_lines"), output_dir))
     return proxy_health(spark, output_dir).read().drop("month")

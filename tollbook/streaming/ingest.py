@@ -50,7 +50,7 @@ def feed_table_writer(lines: DataFrame, output_dir: str) -> DataStreamWriter:
 def stream_parse_to_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the feed exactly once, without resent rows, and count what is stored by proxy and outcome."""
     output_dir = output_folder(spark, output_dir, "feed_table")
-    catch_up(feed_table_writer(stream_table(spark, data_dir, "log_lines"), output_dir))
+    catch_up(spark, feed_table_writer(stream_table(spark, data_dir, "log_lines"), output_dir))
     records, quarantine = (log.table.read() for log in feed_tables(spark, output_dir))
     return (
         records.select("proxy", F.lit("loaded").alias("outcome"), fields.record_bytes().alias("bytes"))

@@ -4,26 +4,27 @@ from __future__ import annotations
 
 from http import HTTPStatus
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tollbook.functions import fields
 from tollbook.functions.clock import HOUR, MINUTE, date_of, day_of, slot_start
-from tollbook.operators.ordered import with_overlapping_blocks
+from tollbook.operators.joins import having_keys
+from tollbook.operators.ordered import with_even_blocks, with_overlapping_blocks, with_running
 from tollbook.operators.records import dated
 from tollbook.operators.sessions import SESSION_GAP, as_spans, fold_slots, merge_sessions
 from tollbook.sources.partitioned import PartitionedTable
 from tollbook.sources.tables import stream_table
-from tollbook.sources.workspace import cached, output_folder
+from tollbook.sources.workspace import cached, materialize, output_folder
 from tollbook.streaming.batches import HourlyLog, batch_writer, catch_up
 
 RETRY_WITHIN = 10
 
 _COUNTERS = ["requests", "bytes_count"]
 _ATTEMPTS = "client_ip string, url string, ts double, user_name string"
-_BLOCK = 5 * MINUTE
-_BLOCK_KEY = ["client_ip", "url", "block"]
+_PERIOD = 5 * MINUTE
+_EXCHANGE = ["client_ip", "url", "period"]
 
 
 def user_sessions(spark: SparkSession, output_dir: str) -> PartitionedTable:
@@ -70,7 +71,7 @@ def _reachable_sessions(table: PartitionedTable, spans: DataFrame, gap: int) ->
 def stream_user_sessions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each signed-in user's browsing sessions, tracked live and across addresses."""
     output_dir = output_folder(spark, output_dir, "user_sessions")
-    catch_up(user_session_writer(stream_table(spark, data_dir, "log_entries"), output_dir))
+    catch_up(spark, user_session_writer(stream_table(spark, data_dir, "log_entries"), output_dir))
     return user_sessions(spark, output_dir).read().drop("end_day")
 
 
@@ -90,8 +91,8 @@ def login_retry_writer(records: DataFrame, output_dir: str) -> DataStreamWriter:
     def handle(batch: DataFrame, batch_id: int) -> None:
         log = HourlyLog(batch.sparkSession, f"{output_dir}/attempts", _ATTEMPTS)
         new = log.append(batch, batch_id)
-        arrived, earlier = map(_in_blocks, (new, log.earlier(new, batch_id, neighbours=True)))
-        answers = _pair_challenges(arrived.unionByName(_in_blocks_of(earlier, arrived)))
+        arrived, earlier = map(_in_periods, (new, log.earlier(new, batch_id, neighbours=True)))
+        answers = _pair_challenges(arrived.unionByName(having_keys(earlier, arrived, _EXCHANGE)))
         login_challenges(batch.sparkSession, output_dir).upsert(answers, batch_id, ["client_ip", "url", "challenge_ts"])
 
     challenged = fields.status().eqNullSafe(HTTPStatus.PROXY_AUTHENTICATION_REQUIRED.value)
@@ -109,27 +110,22 @@ def login_retry_writer(records: DataFrame, output_dir: str) -> DataStreamWriter:
     return batch_writer(attempts, output_dir, handle)
 
 
-def _in_blocks(attempts: DataFrame) -> DataFrame:
-    """A retry early in a block also goes to the block before, where it may answer a challenge."""
+def _in_periods(attempts: DataFrame) -> DataFrame:
+    """A retry early in a ``period`` also goes to the one before, where it may answer a challenge."""
     reach = F.when(F.isnull("user_name"), 0).otherwise(-RETRY_WITHIN)
-    placed = with_overlapping_blocks(attempts.withColumn("epoch_second", fields.epoch_second()), _BLOCK, reach)
-    return placed.select(*_BLOCK_KEY, "ts", "user_name")
-
-
-def _in_blocks_of(attempts: DataFrame, others: DataFrame) -> DataFrame:
-    return attempts.join(others.select(*_BLOCK_KEY).distinct(), _BLOCK_KEY, "left_semi")
+    placed = with_overlapping_blocks(attempts.withColumn("epoch_second", fields.epoch_second()), _PERIOD, reach)
+    return placed.withColumnRenamed("block", "period").select(*_EXCHANGE, "ts", "user_name")
 
 
 def _pair_challenges(attempts: DataFrame) -> DataFrame:
-    """Answer the challenges, which have no ``user_name``. Blocks without one are dropped before sorting."""
+    """Answer the challenges, which have no ``user_name``, by carrying each retry backward in time."""
     challenge = F.isnull("user_name")
-    backward = Window.partitionBy(*_BLOCK_KEY).orderBy(F.desc("ts"))
-    retry = F.min(F.when(~challenge, F.struct("ts", "user_name"))).over(backward)
+    near_challenges = materialize(having_keys(attempts, attempts.where(challenge), _EXCHANGE))
+    blocks = with_even_blocks(near_challenges, F.col("ts")).distinct()
+    next_retry = (F.min, F.when(~challenge, F.struct("ts", "user_name")))
     answer = F.when(F.col("retry.ts") - F.col("ts") <= RETRY_WITHIN, F.col("retry"))
     return (
-        _in_blocks_of(attempts, attempts.where(challenge))
-        .distinct()
-        .withColumn("retry", retry)
+        with_running(blocks, _EXCHANGE, -F.col("block"), [F.desc("ts"), challenge], retry=next_retry)
         .where(challenge)
         .select(
             "client_ip",
@@ -145,5 +141,5 @@ def _pair_challenges(attempts: DataFrame) -> DataFrame:
 def stream_login_retries(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each proxy login challenge with the signed-in retry that followed it, or with none."""
     output_dir = output_folder(spark, output_dir, "login_retries")
-    catch_up(login_retry_writer(stream_table(spark, data_dir, "log_entries"), output_dir))
+    catch_up(spark, login_retry_writer(stream_table(spark, data_dir, "log_entries"), output_dir))
     return login_challenges(spark, output_dir).read().drop("log_day")

@@ -104,7 +104,7 @@ def silence_writer(lines: DataFrame, output_dir: str) -> DataStreamWriter:
 def stream_silent_proxy_alerts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """One alert for each time a proxy sent nothing for over ten minutes: ``open``, or ``cleared`` and when."""
     output_dir = output_folder(spark, output_dir, "silent_proxies")
-    catch_up(silence_writer(stream_table(spark, data_dir, "log_lines"), output_dir))
+    catch_up(spark, silence_writer(stream_table(spark, data_dir, "log_lines"), output_dir))
     raised, cleared = (
         F.max(F.when(F.col("event") == event, F.col("event_second"))) for event in ("raised", "cleared")
     )

@@ -43,7 +43,7 @@ def second_series_writer(lines: DataFrame, output_dir: str) -> DataStreamWriter:
 def stream_events_per_second(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """A live series of requests and bytes per second of event time."""
     output_dir = output_folder(spark, output_dir, "second_series")
-    catch_up(second_series_writer(stream_table(spark, data_dir, "log_lines"), output_dir))
+    catch_up(spark, second_series_writer(stream_table(spark, data_dir, "log_lines"), output_dir))
     return second_series(spark, output_dir).read().drop("log_day")
 
 
@@ -71,7 +71,7 @@ def client_totals_writer(lines: DataFrame, output_dir: str) -> DataStreamWriter:
 def stream_client_totals(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Live request and byte totals for every client address, with its latest request."""
     output_dir = output_folder(spark, output_dir, "client_totals")
-    catch_up(client_totals_writer(stream_table(spark, data_dir, "log_lines"), output_dir))
+    catch_up(spark, client_totals_writer(stream_table(spark, data_dir, "log_lines"), output_dir))
     last_second = F.col("last_ts").cast("bigint").alias("last_second")
     stored = client_totals(spark, output_dir).read()
     return stored.select("client_ip", "requests", "bytes_count", last_second, "last_url")
@@ -101,5 +101,5 @@ def hourly_report_writer(records: DataFrame, output_dir: str) -> DataStreamWrite
 def stream_hourly_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The four metrics for each hour of event time, revised whenever late records arrive."""
     output_dir = output_folder(spark, output_dir, "hourly_report")
-    catch_up(hourly_report_writer(stream_table(spark, data_dir, "log_entries"), output_dir))
+    catch_up(spark, hourly_report_writer(stream_table(spark, data_dir, "log_entries"), output_dir))
     return hourly_report(spark, output_dir).read().drop("month")
