@@ -107,7 +107,29 @@ def test_a_job_can_be_run_by_name(spark, realistic, tmp_path):
     assert_matches_sql(spark.read.parquet(str(tmp_path / "days")), realistic, "daily_report")
 
 
-@pytest.mark.parametrize("arguments", [["no_such_job"], ["daily_report", "--state", "somewhere"]])
+@pytest.mark.parametrize(
+    ("job", "setting", "check"),
+    [
+        ("top_clients_per_day", "top=2", "max(place) = 2"),
+        ("analyze_entries", "operations=bytes,eps", "max(size(array(*))) = 4"),
+        ("hourly_load_forecast", "first_day=1970-01-02", "min(hour_start) = 86400"),
+        ("automated_client_scores", "hold_out_from=2020-01-01T00:00Z", "every(split_name <> 'train')"),
+    ],
+)
+def test_a_job_takes_its_settings(spark, realistic, tmp_path, job, setting, check):
+    assert main(["run", job, "--data", realistic, "--set", setting, "--result", str(tmp_path / "result")]) == 0
+    assert spark.read.parquet(str(tmp_path / "result")).selectExpr(check).first()[0]
+
+
+@pytest.mark.parametrize(
+    "arguments",
+    [
+        ["no_such_job"],
+        ["daily_report", "--state", "somewhere"],
+        ["daily_report", "--set", "top=2"],
+        ["top_clients_per_day", "--set", "top=many"],
+    ],
+)
 def test_a_wrong_job_request_is_a_usage_error(empty, arguments):
     with pytest.raises(SystemExit, match="2"):
         main(["run", *arguments, "--data", empty])

@@ -12,6 +12,7 @@ from tests.brute_force import split_lines
 from tests.support import assert_rows, table_rows, write_files
 from tollbook import file_lines, list_files, read_lines
 from tollbook.sources import file_access, log_files
+from tollbook.sources.listing import absolute_path
 from tollbook.sources.tables import read_table
 
 PIECES = [b"\n", b"\r", b"\r\n", b"a", b"b c", b"\x00", b"\xef\xbb\xbf", "é€😀\u2028\x85".encode()]
@@ -76,6 +77,22 @@ def test_a_file_that_cannot_be_unpacked_fails_the_read(spark, tmp_path, name, da
         read_lines(spark, write_files(tmp_path, {name: data})).collect()
 
 
+def test_files_on_a_file_system_that_only_the_cluster_knows(spark, tmp_path):
+    write_files(tmp_path, {"a/x [1].log": b"1\n", "a/deep/y.log.gz": gzip.compress(b"2\n"), "b/z.log": b"3\n"})
+    spark.sparkContext._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.fleet.link./logs", tmp_path.as_uri())
+    logs = "viewfs://fleet/logs"
+    x, y, z = (f"{logs}/a/x [1].log", "1"), (f"{logs}/a/deep/y.log.gz", "2"), (f"{logs}/b/z.log", "3")
+    assert_rows(read_lines(spark, [f"{logs}/a", f"{logs}/*/*.log"]), [x, y, x, z])
+    assert_rows(list_files(spark, f"{logs}/b"), [(z[0], 2)])
+    with pytest.raises(FileNotFoundError):
+        read_lines(spark, f"{logs}/b/z.log/*")
+
+
+def test_a_folder_of_many_tiny_files_reads_like_its_files(spark, tmp_path):
+    files = write_files(tmp_path, {f"{n % 3}/{n}.log": b"line %d\r\n" % n for n in range(50)})
+    assert_rows(read_lines(spark, [tmp_path, *files]), expected_lines(files * 2))
+
+
 def test_checksum_files_are_no_logs(spark, tmp_path):
     spark.range(3).selectExpr("string(id)").write.text(str(tmp_path / "written"))
     assert_rows(read_lines(spark, tmp_path).select("line"), [("0",), ("1",), ("2",)])
@@ -111,4 +128,4 @@ def test_byte_ranges_hold_each_line_exactly_once(tmp_path_factory, pieces, step,
     ],
 )
 def test_paths_resolve_against_the_default_file_system(path, working_dir, absolute):
-    assert log_files.absolute_path(path, working_dir) == absolute
+    assert absolute_path(path, working_dir) == absolute

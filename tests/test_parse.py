@@ -1,5 +1,8 @@
 """Parsing of single lines. The malformed lines here are made up for the tests."""
 
+import re
+from itertools import product
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -29,6 +32,16 @@ def test_white_space_and_further_tokens_do_not_matter(spark):
     assert_rows(parse_lines(frame(spark, variants)).drop("line"), [SQUID_FIELDS] * 4)
 
 
+def test_one_unusual_separator_anywhere_in_a_regular_line(spark):
+    tokens = [*SQUID_LINE.split(), "more"]
+    variants = [
+        " ".join(tokens[:place]) + separator + " ".join(tokens[place:])
+        for place in range(len(tokens) + 1)
+        for separator in ("\t", "\n", "  ", " \r")
+    ]
+    assert_rows(parse_lines(frame(spark, variants)).drop("line"), [SQUID_FIELDS] * len(variants))
+
+
 def test_numbers_keep_their_sign_and_all_64_bits(spark):
     cases = {
         with_numbers("-0.5", "+7", "007"): (-0.5, 7, 7),
@@ -78,6 +91,16 @@ def test_host_of_a_url(spark):
     assert_rows(frame(spark, cases, "url").select("url", fields.host()), cases.items())
 
 
+def test_the_host_pattern_agrees_with_cutting_step_by_step(spark):
+    def cut(url):
+        authority = re.split("[/?#]", re.sub(r"\A[A-Za-z]+://", "", url))[0]
+        return re.sub(r":[0-9]+\Z", "", authority.rpartition("@")[2]) or None
+
+    urls = ["".join(parts) for parts in product(["", "a", "1", ":", "@", "/", "://"], repeat=5)]
+    urls += [piece * 20_000 for piece in ("a:", "a@", ":1", "a")]
+    assert_rows(frame(spark, urls, "url").select("url", fields.host()), zip(urls, map(cut, urls)))
+
+
 def test_status_of_a_response_code(spark):
     cases = {"TCP_MISS/200": 200, "407": 407, "A/B/000": 0, **dict.fromkeys(["X407", "A/4070", "200/-", "200\n", None])}
     assert_rows(frame(spark, cases, "response_code").select("response_code", fields.status()), cases.items())

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import argparse
+import datetime as dt
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from py4j.protocol import Py4JJavaError
 
@@ -22,6 +23,15 @@ _METRIC_HELP = {
     "eps": "highest, mean and lowest number of events per second",
     "bytes": "the sum of header and response sizes",
 }
+# How the value of a job's setting is read, by the type of its default.
+_SETTING_TYPES = {
+    str: str,
+    int: int,
+    float: float,
+    tuple: lambda text: text.split(","),
+    dt.date: dt.date.fromisoformat,
+    dt.datetime: lambda text: dt.datetime.strptime(text, "%Y-%m-%dT%H:%M%z"),
+}
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -35,7 +45,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tollbook", description="Analyze web-proxy access logs with Spark.")
     commands = parser.add_subparsers(required=True)
 
-    def command(name: str, handler) -> argparse.ArgumentParser:
+    def command(name: str, handler: Callable[[argparse.Namespace], int]) -> argparse.ArgumentParser:
         subparser = commands.add_parser(name, help=handler.__doc__, description=handler.__doc__)
         subparser.set_defaults(command=handler, fail=subparser.error)
         return subparser
@@ -60,6 +70,9 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--state", metavar="FOLDER", help="where a job that stores tables keeps them between runs")
     run.add_argument("--result", metavar="FOLDER", help="a new folder for the result; the default is a preview")
     run.add_argument("--format", choices=["parquet", "json", "csv"], default="parquet", help="of the result")
+    run.add_argument(
+        "--set", action="append", default=[], dest="settings", metavar="NAME=VALUE", help="a setting of the job"
+    )
     return parser
 
 
@@ -86,9 +99,10 @@ def _watch(arguments: argparse.Namespace) -> int:
 
 
 def _list_jobs(arguments: argparse.Namespace) -> int:
-    """List the jobs that run on the input tables."""
+    """List the jobs that run on the input tables, with their settings."""
     for name, job in jobs().items():
-        print(f"{name:28}{inspect.getdoc(job).splitlines()[0]}")
+        settings = "".join(f" [{setting}]" for setting in _defaults(job))
+        print(f"{name:28}{inspect.getdoc(job).splitlines()[0]}{settings}")
     return 0
 
 
@@ -98,9 +112,23 @@ def _run(arguments: argparse.Namespace) -> int:
     options = {"output_dir": arguments.state} if arguments.state else {}
     if options and "output_dir" not in inspect.signature(job).parameters:
         arguments.fail(f"{arguments.job} stores no tables, so it takes no --state")
+    for setting in arguments.settings:
+        name, _, text = setting.partition("=")
+        if name not in _defaults(job):
+            arguments.fail(f"{arguments.job} has no setting named {name}")
+        try:
+            options[name] = _SETTING_TYPES[type(_defaults(job)[name])](text)
+        except ValueError as error:
+            arguments.fail(f"{name}: {error}")
     result = job(get_session(), arguments.data, **options)
     if arguments.result:
         result.write.save(arguments.result, arguments.format, header=True)
     else:
         result.show(truncate=60)
     return 0
+
+
+def _defaults(job: Callable) -> dict[str, object]:
+    """A job's settings: its parameters that have a default of a type that the command line can read."""
+    parameters = inspect.signature(job).parameters.values()
+    return {parameter.name: parameter.default for parameter in parameters if type(parameter.default) in _SETTING_TYPES}

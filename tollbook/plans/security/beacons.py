@@ -5,42 +5,53 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tollbook.functions.clock import DAY, slot_number
-from tollbook.operators.ordered import with_previous
 from tollbook.operators.percentiles import nearest_rank
 from tollbook.operators.records import dated, having_host
 from tollbook.sources.tables import read_table
 
+_PAIR = ["client_ip", "host"]
+
 
 def find_steady_callers(records: DataFrame, fewest_gaps: int = 10, shortest_beat: int = 10) -> DataFrame:
     """Each client and host where four fifths of the gaps between calls are within a tenth of their median.
 
-    The median is exact. It comes from a histogram of gap lengths, and since different gaps add up to
-    at most the log's duration, a year of calls gives fewer than 8,000 lengths.
+    The median is exact, and comes from a histogram of gap lengths.
     """
-    pair = ["client_ip", "host"]
-    second, gap, median = F.col("epoch_second"), F.col("gap"), F.col("median_gap")
-    calls = having_host(dated(records)).select(*pair, second).distinct()
-    histogram = (
-        with_previous(calls, pair, slot_number(second, DAY), ["epoch_second"], previous="epoch_second")
-        .where(F.col("previous").isNotNull())
-        .groupBy(*pair, (second - F.col("previous")).alias("gap"))
-        .count()
-    )
-    gaps = Window.partitionBy(*pair)
+    gap, median, gaps = F.col("gap"), F.col("median_gap"), Window.partitionBy(*_PAIR)
     past_middle = F.col("position") >= nearest_rank(50, F.col("gap_count"))
     return (
-        histogram.withColumn("position", F.sum("count").over(gaps.orderBy(gap)))
+        _gap_histogram(having_host(dated(records)))
+        .withColumn("position", F.sum("count").over(gaps.orderBy(gap)))
         .withColumn("gap_count", F.sum("count").over(gaps))
         .where(F.col("gap_count") >= fewest_gaps)
         .withColumn("median_gap", F.min(F.when(past_middle, gap)).over(gaps))
         .where((median >= shortest_beat) & (10 * F.abs(gap - median) <= median))
-        .groupBy(*pair, "gap_count", median)
+        .groupBy(*_PAIR, "gap_count", median)
         .agg(F.sum("count").alias("steady_gaps"))
         .where(5 * F.col("steady_gaps") >= 4 * F.col("gap_count"))
     )
 
 
+def _gap_histogram(calls: DataFrame) -> DataFrame:
+    """How often each ``gap`` lies between a client's distinct seconds at a host; a length may have several rows.
+
+    Each day is put in order by itself. Its different gaps add up to a day at most, so it leaves fewer
+    than 420 rows, and only those meet the other days to find the gap before its first call.
+    """
+    second = F.col("epoch_second")
+    previous = F.lag(second).over(Window.partitionBy(*_PAIR, "log_day").orderBy(second))
+    before = Window.partitionBy(*_PAIR).orderBy("first").rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        calls.select(*_PAIR, "log_day", second)
+        .distinct()
+        .withColumn("gap", second - previous)
+        .groupBy(*_PAIR, "log_day", "gap")
+        .agg(F.count("*").alias("count"), F.min(second).alias("first"), F.max(second).alias("last"))
+        .select(*_PAIR, F.coalesce("gap", F.col("first") - F.max("last").over(before)).alias("gap"), "count")
+        .dropna(subset="gap")
+    )
+
+
 def periodic_clients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clients that call one host at a steady beat, as pollers and malware do."""
     return find_steady_callers(read_table(spark, data_dir, "log_entries"))

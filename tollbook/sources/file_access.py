@@ -47,24 +47,18 @@ def locate(path: str) -> tuple[arrow_fs.FileSystem, str]:
     return file_system, base.rstrip("/") + rest
 
 
-def list_folder(folder: str, recursive: bool) -> tuple[list[LogFile], list[str]]:
-    """The files and the folders under ``folder``, without Hadoop's checksum files."""
+def files_below(folder: str) -> list[LogFile]:
+    """All log files in ``folder`` and in the folders below it."""
     file_system, inner = locate(folder)
-    entries = file_system.get_file_info(arrow_fs.FileSelector(inner, recursive=recursive))
-    found = {folder.rstrip("/") + entry.path[len(inner.rstrip("/")) :]: entry for entry in entries}
-    checksums = {"{}/.{}.crc".format(*path.rsplit("/", 1)) for path in found}
-    files = [LogFile(path, entry.size) for path, entry in found.items() if entry.is_file]
-    folders = [path for path, entry in found.items() if entry.type == arrow_fs.FileType.Directory]
-    return sorted(file for file in files if file.file_path not in checksums), sorted(folders)
-
-
-def files_at(path: str) -> list[LogFile] | None:
-    """The file at ``path``, or all files below it if it is a folder; None if nothing is there."""
-    file_system, inner = locate(path)
-    entry = file_system.get_file_info(inner)
-    if entry.type == arrow_fs.FileType.Directory:
-        return list_folder(path, recursive=True)[0]
-    return [LogFile(path, entry.size)] if entry.is_file else None
+    entries = file_system.get_file_info(arrow_fs.FileSelector(inner, recursive=True))
+    base, start = folder.rstrip("/"), len(inner.rstrip("/"))
+    return without_checksums([LogFile(base + entry.path[start:], entry.size) for entry in entries if entry.is_file])
+
+
+def without_checksums(files: list[LogFile]) -> list[LogFile]:
+    """The files in order, apart from the ``.name.crc`` that Hadoop writes beside a file ``name``."""
+    checksums = {"{}/.{}.crc".format(*file.file_path.rsplit("/", 1)) for file in files}
+    return sorted(file for file in files if file.file_path not in checksums)
 
 
 def stored_blocks(file_path: str, file_bytes: bytes) -> Iterator[str]:

@@ -6,13 +6,10 @@ leading byte-order mark dropped. Lines end at LF, CRLF or CR. No file is skipped
 
 from __future__ import annotations
 
-import posixpath
 import re
 from collections import Counter, defaultdict
-from collections.abc import Iterable, Iterator
-from fnmatch import fnmatchcase
+from collections.abc import Callable, Iterator
 from functools import partial, reduce
-from os import PathLike
 from pathlib import PurePosixPath
 
 import pyarrow as pa
@@ -21,9 +18,8 @@ from pyspark.sql import functions as F
 
 from tollbook.sources import file_access
 from tollbook.sources.file_access import LogFile
-from tollbook.sources.storage import StoragePath, escape_glob
-
-Paths = str | PathLike | Iterable[str | PathLike]
+from tollbook.sources.listing import Paths, is_local, resolve
+from tollbook.sources.storage import escape_glob
 
 # The most bytes of one file that a single task both reads and parses.
 RANGE_BYTES = 128 * 2**20
@@ -42,15 +38,16 @@ def read_lines(spark: SparkSession, paths: Paths) -> DataFrame:
     """The lines of files, folders (with all below them) and patterns; a path given twice counts twice.
 
     All paths are checked before anything is read. Files go through Spark's own text reader, except
-    those that it would skip or misread for their names and folders of many tiny files. Tasks open
-    these by themselves.
+    those that it would skip or misread for their names, very large gzip files, and local folders of many
+    tiny files. Tasks open these through PyArrow.
 
     Raises:
         FileNotFoundError: if a path does not exist and, as a pattern, matches nothing.
     """
     roots, left_over = [], []
-    for root, files in _resolve(spark, paths):
-        if _are_many_and_tiny(files) or any(map(_needs_own_reader, files)) or _SKIPPED_BY_SPARK.search(root):
+    for root, files in resolve(spark, paths):
+        faster_by_tasks = is_local(root) and _are_many_and_tiny(files)
+        if faster_by_tasks or any(map(_needs_own_reader, files)) or _SKIPPED_BY_SPARK.search(root):
             left_over += files
         else:
             roots.append(root)
@@ -65,7 +62,7 @@ def read_lines(spark: SparkSession, paths: Paths) -> DataFrame:
 
 def list_files(spark: SparkSession, paths: Paths) -> DataFrame:
     """``(file_path, file_size)`` of each distinct file that ``paths`` name, as in :func:`read_lines`."""
-    return _listing(spark, sorted({file for _, files in _resolve(spark, paths) for file in files}))
+    return _listing(spark, sorted({file for _, files in resolve(spark, paths) for file in files}))
 
 
 def file_lines(files: DataFrame, only: DataFrame | None = None) -> DataFrame:
@@ -97,50 +94,6 @@ def archive_lines(files: DataFrame, only: DataFrame | None = None, mark_unreadab
     return _split_blocks(blocks)
 
 
-def absolute_path(path: str | PathLike, working_dir: str) -> str:
-    """A bare absolute path for a local file, and ``scheme://authority/path`` for any other."""
-    path, working_dir = (re.sub(r"^file:/+", "file:///", str(text)) for text in (path, working_dir))
-    root, rest = file_access.split_uri(path)
-    if not root:
-        root, base = file_access.split_uri(working_dir)
-        rest = posixpath.join(base, rest)
-    return root.removeprefix("file://") + posixpath.normpath("/" + rest.lstrip("/"))
-
-
-def _resolve(spark: SparkSession, paths: Paths) -> Iterator[tuple[str, list[LogFile]]]:
-    """Each file or folder that ``paths`` name, with its files. An existing name is never a pattern."""
-    working_dir = StoragePath(spark, ".").qualified()
-    for given in [paths] if isinstance(paths, str | PathLike) else paths:
-        path = absolute_path(given, working_dir)
-        if str(given) and (files := file_access.files_at(path)) is not None:
-            yield path, files
-        elif matches := _expand(path):
-            yield from ((match, file_access.files_at(match)) for match in matches)
-        else:
-            raise FileNotFoundError(f"No such log file or folder: {given}")
-
-
-def _expand(pattern: str) -> list[str]:
-    """The existing paths that match a shell pattern, found one level at a time."""
-    wildcard = re.search(r"[*?\[]", pattern)
-    if not wildcard:
-        return []
-    base = pattern[: pattern.rindex("/", 0, wildcard.start()) + 1]
-    files, folders = [], [base]
-    for part in pattern[len(base) :].split("/"):
-        try:
-            levels = [file_access.list_folder(folder, recursive=False) for folder in folders]
-        except (FileNotFoundError, NotADirectoryError):
-            return []
-        files = _named_like(part, (file.file_path for found, _ in levels for file in found))
-        folders = _named_like(part, (folder for _, found in levels for folder in found))
-    return files + folders
-
-
-def _named_like(pattern: str, paths: Iterable[str]) -> list[str]:
-    return [path for path in paths if fnmatchcase(posixpath.basename(path), pattern)]
-
-
 def _restricted(files: DataFrame, only: DataFrame | None) -> DataFrame:
     return files if only is None else files.join(only, "file_path", "left_semi")
 
@@ -203,7 +156,7 @@ def _listed_lines(files: DataFrame, total_bytes: int, any_large_gzip: bool) -> D
     return _split_blocks(blocks)
 
 
-def _decode(files: DataFrame, blocks_of, mark_unreadable: bool) -> DataFrame:
+def _decode(files: DataFrame, blocks_of: Callable[..., Iterator[str]], mark_unreadable: bool) -> DataFrame:
     decode = partial(file_access.decode_batches, blocks_of=blocks_of, mark_unreadable=mark_unreadable)
     return files.mapInArrow(decode, file_access.BLOCK_SCHEMA)
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -30,11 +31,18 @@ class StoragePath:
         return self._fs.exists(self._path)
 
     def child_names(self) -> list[str]:
-        """The names directly inside this folder; none if it does not exist."""
-        if not self.exists():
+        """The names directly inside this folder; none if there is no such folder."""
+        if not self._fs.isDirectory(self._path):
             return []
         return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path))
 
+    def file_sizes(self) -> Iterator[tuple[str, int]]:
+        """This file, or each file below this folder, as its path within the file system and its size."""
+        statuses = self._fs.listFiles(self._path, True)
+        while statuses.hasNext():
+            status = statuses.next()
+            yield status.getPath().toUri().getPath(), status.getLen()
+
     def matches_any(self) -> bool:
         """Whether anything exists that this path matches as a pattern."""
         return bool(self._fs.globStatus(self._path))

@@ -11,8 +11,8 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tollbook.plans.reports.file_report import read_report
 from tollbook.plans.upkeep.running_report import RunningReport
-from tollbook.sources.file_access import LogFile, list_folder
-from tollbook.sources.log_files import absolute_path
+from tollbook.sources.file_access import LogFile, files_below
+from tollbook.sources.listing import absolute_path
 from tollbook.sources.storage import StoragePath
 from tollbook.sources.workspace import materialize
 from tollbook.streaming.batches import batch_writer, catch_up
@@ -43,14 +43,14 @@ class _ListingReader(DataSourceStreamReader):
         return {"fingerprint": ""}
 
     def latestOffset(self) -> dict:
-        files, _ = list_folder(self._folder, recursive=True)
+        files = files_below(self._folder)
         return {"fingerprint": hashlib.sha256("\0".join(file.file_path for file in files).encode()).hexdigest()}
 
     def partitions(self, start: dict, end: dict) -> list[InputPartition]:
         return [InputPartition(self._folder)]
 
     def read(self, partition: InputPartition) -> Iterator[LogFile]:
-        yield from list_folder(partition.value, recursive=True)[0]
+        yield from files_below(partition.value)
 
 
 def watch_folder(spark: SparkSession, folder: str) -> DataFrame:
