@@ -16,7 +16,8 @@ DAY = 86_400
 GATEWAY = "172.16.0.9"
 CLIENTS = [
     *(f"10.0.{n // 4}.{n * 37 % 256}" for n in range(12)),
-    *["-", "010.0.0.1", "10.0.0.256", "10.0.0", "::ffff:10.0.0.1", "2001:DB8::1", "2001:db8::1", "\uff5e", "\U0001f600"],
+    *["-", "010.0.0.1", "10.0.0.256", "10.0.0"],
+    *["::ffff:10.0.0.1", "2001:DB8::1", "2001:db8::1", "\uff5e", "\U0001f600"],
 ]
 USERS = ["-", "-", "-", None, "ann", "Ann", "bo", "CORP\\bo", "zoë"]
 CODES = ["TCP_MISS/200"] * 5 + [
@@ -37,7 +38,7 @@ NOT_TIMES = [math.nan, math.inf, -math.inf, 1e30, 2.0**63]
 
 BAD_LINES = [
     *["", " \t ", "too short", line(MONDAY).rsplit(" ", 1)[0] + " ", line(MONDAY).replace(" ", "\u00a0", 1)],
-    *(line(MONDAY).replace(f"{MONDAY}.0", ts) for ts in ["nan", "inf", "1e30", "1e999", "9223372036854775807", ".", "x"]),
+    *(line(MONDAY).replace(f"{MONDAY}.0", ts) for ts in ["nan", "inf", "1e30", "1e999", str(2**63 - 1), ".", "x"]),
     *(line(MONDAY, header_size=size) for size in ["-", "7.0", "1,024", "+", 2**63]),
     *(line(MONDAY, response_size=size) for size in ["-", "12.5", "1e3", 2**64 - 1]),
     '10.0.0.1 - - [08/03/2024:12:12:45 +0000] "GET http://a.test/ HTTP/1.1" 200 437',
@@ -181,10 +182,13 @@ def _labels(rng: random.Random) -> list[dict]:
 
 def _networks() -> list[dict]:
     blocks = [
-        *["10.0.1.77/24", "10.0.1.0/24", "10.0.0.0/8", "10.0.0.0/16", "10.0.0.37/32", "010.005.000.000/29", "128.0.0.0/1"],
+        *["10.0.1.77/24", "10.0.1.0/24", "10.0.0.0/8", "10.0.0.0/16"],
+        *["10.0.0.37/32", "010.005.000.000/29", "128.0.0.0/1"],
         *["10.0.2.0/33", "10.0.2.0", "10.0.2.0/", "10.0.256.0/24", "10.0.2.0/24/1", "2001:db8::/32", "junk", None],
     ]
-    return [{"network_id": 99 - n, "cidr": cidr, "site": f"site {n}" if n % 3 else None} for n, cidr in enumerate(blocks)]
+    return [
+        {"network_id": 99 - n, "cidr": cidr, "site": f"site {n}" if n % 3 else None} for n, cidr in enumerate(blocks)
+    ]
 
 
 def _rules() -> list[dict]:

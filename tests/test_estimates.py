@@ -38,7 +38,12 @@ def test_daily_distincts(spark, data_dir):
     records = sql_rows(data_dir, "dated_entries")
     groups = grouped(records, "log_day") | ({(None,): records} if records else {})
     expected = {
-        day: (len(rows), near(distinct(rows, "client_ip")), *(near(distinct(rows, c, ["-"])) for c in ("user_name", "url")))
+        day: (
+            len(rows),
+            near(distinct(rows, "client_ip")),
+            near(distinct(rows, "user_name", ["-"])),
+            near(distinct(rows, "url", ["-"])),
+        )
         for (day,), rows in groups.items()
     }
     assert {row[0]: row[1:] for row in approx_daily_distincts(spark, data_dir).collect()} == expected

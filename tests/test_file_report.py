@@ -3,12 +3,14 @@
 import gzip
 import json
 import re
+from pathlib import Path
 
 import pytest
 
 from tests import brute_force
 from tests.support import assert_matches_sql, assert_rows, line, table_rows, write_files
 from tollbook import analyze_paths, run_report
+from tollbook.catalog import jobs
 from tollbook.cli import main
 from tollbook.plans.reports.file_report import read_report, read_report_fields
 
@@ -80,7 +82,7 @@ def test_an_unreadable_file_fails_the_run_but_leaves_a_report(logs, tmp_path, ou
     write_files(tmp_path, {"broken.log.gz": FIRST, "_broken.log.gz": FIRST})
     code, report = report_command([*logs, tmp_path / name], output, "--eps")
     assert (code, report["status_code"], report["operations"], report["result"]) == (1, 500, ["eps"], {})
-    assert name in report["message"]
+    assert name in report["message"] and "\n" not in report["message"]
 
 
 def test_an_unwritable_report_is_a_failure(logs, tmp_path):
@@ -138,3 +140,8 @@ def test_a_wrong_job_request_is_a_usage_error(empty, arguments):
 def test_jobs_are_listed_with_their_purpose(capsys):
     assert main(["jobs"]) == 0
     assert re.search(r"^total_bytes +The bytes exchanged", capsys.readouterr().out, re.MULTILINE)
+
+
+def test_the_guide_lists_every_job():
+    guide = (Path(__file__).parent.parent / "docs" / "jobs.md").read_text()
+    assert sorted(re.findall(r"^\| \[`(\w+)`]", guide, re.MULTILINE)) == sorted(jobs())

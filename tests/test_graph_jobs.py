@@ -38,7 +38,8 @@ def test_malware_contact_distance(spark, data_dir):
     rules = sorted(table_rows(data_dir, "domain_rules"), key=lambda rule: (-len(rule["domain_name"]), rule["rule_id"]))
 
     def category(host):
-        return next((rule["category"] for rule in rules if f".{host}".endswith(f".{rule['domain_name'].lower()}")), None)
+        matches = (rule for rule in rules if f".{host}".endswith(f".{rule['domain_name'].lower()}"))
+        return next((rule["category"] for rule in matches), None)
 
     seeds = {host for host in audience if category(host) == "malware"}
     edges = [(("host", host), ("client", ip)) for host, ip in contacts if host in seeds or audience[host] <= 10]

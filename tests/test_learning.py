@@ -95,7 +95,8 @@ def test_one_class_teaches_nothing(spark, realistic):
 def test_the_forecast_has_every_hour_with_its_actual_requests(spark, data_dir):
     actual = Counter(row["epoch_second"] // HOUR * HOUR for row in sql_rows(data_dir, "dated_entries"))
     forecast = hourly_load_forecast(spark, data_dir).where("predicted_requests BETWEEN 0 AND 1e9")
-    assert_rows(forecast.drop("predicted_requests"), [(hour, actual[hour]) for hour in range(START, START + WEEK, HOUR)])
+    expected = [(hour, actual[hour]) for hour in range(START, START + WEEK, HOUR)]
+    assert_rows(forecast.drop("predicted_requests"), expected)
 
 
 def test_the_forecast_beats_a_flat_one_without_seeing_the_week(spark, large):

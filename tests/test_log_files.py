@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.brute_force import split_lines
-from tests.support import assert_rows, table_rows, write_files
+from tests.support import assert_rows, plan_of, table_rows, write_files
 from tollbook import file_lines, list_files, read_lines
 from tollbook.sources import file_access, log_files
 from tollbook.sources.listing import absolute_path
@@ -42,7 +42,10 @@ def test_invalid_bytes_and_mixed_endings_read_alike_in_both_readers(spark, tmp_p
 
 @pytest.mark.parametrize(
     "name",
-    ["at-10:00.log", "_day=1/a.log", "day=1/a.log", "a.log._COPYING_", "_metadata", "a.bz2", "{a,b}*?\\.log", "ü%41.log"],
+    [
+        *["at-10:00.log", "_day=1/a.log", "day=1/a.log", "a.log._COPYING_"],
+        *["_metadata", "a.bz2", "{a,b}*?\\.log", "ü%41.log"],
+    ],
 )
 def test_no_name_hides_a_file_or_doubles_it(spark, tmp_path, name):
     files = write_files(tmp_path, {name: b"one\n", "other.log": b"two\n"})
@@ -100,9 +103,21 @@ def test_checksum_files_are_no_logs(spark, tmp_path):
 
 def test_large_files_are_shared_among_tasks(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(log_files, "RANGE_BYTES", 100)
+    monkeypatch.setattr(log_files, "SMALLEST_SHARE", 100)
     data = b"".join(random.Random(4).choices(PIECES, k=1500))
     files = write_files(tmp_path, {"_large.log": data, "large.log.gz": gzip.compress(data)})
     assert_rows(read_lines(spark, tmp_path), expected_lines(files))
+    assert_rows(file_lines(list_files(spark, tmp_path)), expected_lines(files))
+
+
+def test_only_a_gzip_file_that_outweighs_the_others_is_shuffled(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(log_files, "SMALLEST_SHARE", 1)
+    packed = gzip.compress(b"line\n")
+    files = write_files(tmp_path, {f"{n}.log.gz": packed for n in range(spark.sparkContext.defaultParallelism)})
+    assert "Exchange" not in plan_of(read_lines(spark, files))
+    files += write_files(tmp_path, {"heavy.log.gz": packed * 1000})
+    assert "Exchange" in plan_of(read_lines(spark, files))
+    assert_rows(read_lines(spark, files), expected_lines(files))
 
 
 @settings(deadline=None, max_examples=300, database=None)

@@ -12,7 +12,9 @@ from tollbook import classify_lines, parse_lines, reject_lines
 from tollbook.functions import fields
 from tollbook.plans.quality.rejects import line_shape, rejected_line_patterns, rejected_lines
 
-SQUID_LINE = "1709510494.307    162 10.39.160.5 TCP_MISS/200 1173 GET http://a.test/i.gif? ann DIRECT/192.0.2.7 image/gif"
+SQUID_LINE = (
+    "1709510494.307    162 10.39.160.5 TCP_MISS/200 1173 GET http://a.test/i.gif? ann DIRECT/192.0.2.7 image/gif"
+)
 SQUID_FIELDS = (
     *(1709510494.307, 162, "10.39.160.5", "TCP_MISS/200", 1173),
     *("GET", "http://a.test/i.gif?", "ann", "DIRECT/192.0.2.7", "image/gif"),

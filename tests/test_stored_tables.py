@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_matches_sql, assert_rows, interrupted_after
 from tollbook.plans.upkeep.registry import client_registry_upsert
 from tollbook.plans.upkeep.restatement import DailyFigures, restate_late_days
-from tollbook.plans.upkeep.retention import compact_old_entries
+from tollbook.plans.upkeep.retention import TieredLog, compact_old_entries
 from tollbook.plans.upkeep.sampling import sample_clients, sample_whole_clients
 from tollbook.sources import partitioned
 from tollbook.sources.partitioned import PartitionedTable
@@ -55,7 +55,7 @@ def test_a_partition_whose_rows_cancel_out_is_left_empty(table):
 def test_a_merge_stopped_with_a_partition_half_replaced_loses_nothing(table, step):
     with interrupted_after(*step):
         add(table, 1, ("a", 5, 1))
-    table.replace_with_nothing(["1"])
+    table.read([]).drop("part").write.mode("overwrite").parquet(f"{table.path}/part=1")
     add(table, 2, ("b", 1, 1))
     add(table, 1, ("a", 5, 1))
     assert_rows(table.read(), [("a", 6, 1), ("b", 2, 1), ("c", 1, 2)])
@@ -76,9 +76,10 @@ def test_running_an_upkeep_job_again_changes_nothing(spark, awkward, tmp_path, j
 
 
 @pytest.mark.parametrize("earlier_cutoff", [dt.date(2024, 2, 10), dt.date(2024, 2, 28)])
-def test_another_cutoff_moves_days_between_the_tiers(spark, awkward, tmp_path, earlier_cutoff):
-    compact_old_entries(spark, awkward, tmp_path, keep_from=earlier_cutoff)
+def test_another_cutoff_gives_new_tiers_and_leaves_the_old(spark, awkward, tmp_path, earlier_cutoff):
+    earlier = compact_old_entries(spark, awkward, tmp_path, keep_from=earlier_cutoff).collect()
     assert_matches_sql(compact_old_entries(spark, awkward, tmp_path), awkward, "compact_old_entries")
+    assert_rows(TieredLog(spark, str(tmp_path), earlier_cutoff).contents(), earlier)
 
 
 def test_only_days_with_late_records_are_restated(spark, tmp_path):

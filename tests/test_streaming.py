@@ -67,6 +67,16 @@ def test_a_late_record_joins_two_sessions_and_leaves_no_outdated_row(spark, tmp_
     assert spark.read.parquet(str(tmp_path / "state" / "sessions")).count() == 1
 
 
+def test_a_stray_time_leaves_the_sessions_of_other_days_alone(spark, tmp_path):
+    def deliver(*times):
+        feed = add_rows(tmp_path / "feed", log_entries=[entry(ts, user_name="ann") for ts in times])
+        sessions = stream_user_sessions(spark, feed, tmp_path / "state").count()
+        return sessions, list((tmp_path / "state" / "sessions" / "end_day=2024-02-05").iterdir())
+
+    _, files = deliver(MONDAY)
+    assert deliver(7, MONDAY + 5 * 86_400) == (3, files)
+
+
 def test_a_challenge_is_unanswered_until_its_retry_arrives_from_the_next_day(spark, tmp_path):
     def deliver(ts, **changes):
         feed = add_rows(tmp_path / "feed", log_entries=[entry(MONDAY + ts, **changes)])

@@ -65,9 +65,9 @@ def hop_distances(edges: DataFrame, seeds: DataFrame) -> DataFrame:
         if layers[-1].isEmpty():
             return _union(layers)
         reached = arcs.join(layers[-1], F.col("source") == F.col("node"), "left_semi")
-        nodes = reached.select(F.col("target").alias("node")).distinct()
-        fresh = nodes.join(_union(layers[-2:]), "node", "left_anti")
-        layers.append(materialize(fresh.withColumn("hops", F.lit(hops))))
+        nearby = _union([reached.select(F.col("target").alias("node"), F.lit(hops).alias("hops")), *layers[-2:]])
+        nearest = nearby.groupBy("node").agg(F.min("hops").alias("hops"))
+        layers.append(materialize(nearest.where(F.col("hops") == hops)))
         if len(layers) > _LAYERS_PER_UNION:
             layers[:-2] = [materialize(_union(layers[:-2]))]
 

@@ -1 +1 @@
-"""Load over time, for sizing proxies and links: percentiles, rolling rates, bursts and anomalies."""
+"""Load over time, for sizing proxies and links: percentiles, rolling rates, bursts, seats and anomalies."""

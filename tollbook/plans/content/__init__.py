@@ -1 +1 @@
-"""What is requested: methods and media types, hosts and their categories, caching, and browsing paths."""
+"""What is requested: methods and media types, hosts and their categories, caching, trends and browsing paths."""

@@ -69,13 +69,13 @@ def rank_unusual_days(records: DataFrame, fewest_other_days: int = 3) -> DataFra
     }
     # Six decimals hide the noise of summing in another order, so that every run ranks alike.
     scores = {f"{name}_score": F.round(part, 6) for name, part in parts.items()}
-    strongest = F.greatest(*(F.struct(F.col(f"{name}_score").alias("score"), F.lit(name).alias("name")) for name in parts))
+    named = [F.struct(F.col(f"{name}_score").alias("score"), F.lit(name).alias("name")) for name in parts]
     scored = (
         daily_habits(records)
         .withColumn("other_days", F.count("*").over(history) - 1)
         .where(others >= max(fewest_other_days, 1))
         .withColumns({"usual_requests": F.round(F.exp(usual(volume)), 2), **scores})
-        .withColumns({"score": F.round(sum(map(F.col, scores)), 6), "main_reason": strongest["name"]})
+        .withColumns({"score": F.round(sum(map(F.col, scores)), 6), "main_reason": F.greatest(*named)["name"]})
     )
     return with_place(scored, [F.desc("score"), "client_ip", "log_day"]).select("place", *scored.columns)
 

@@ -1 +1 @@
-"""How far the logs can be trusted: rejected lines, repeats, overlapping files, gaps and late delivery."""
+"""How far the logs can be trusted: rejected and repaired lines, repeats, overlapping files, gaps and late delivery."""

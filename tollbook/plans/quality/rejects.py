@@ -53,7 +53,10 @@ def reject_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rejected_lines(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write every line of the feed that cannot be parsed to a quarantine, with the cause, and list them."""
+    """Write every line of the feed that cannot be parsed to a quarantine, with the cause, and list them.
+
+    Each run needs an ``output_dir`` of its own, as an earlier quarantine is never replaced.
+    """
     path = f"{output_folder(spark, output_dir, 'rejected_lines')}/quarantine"
     rejected = reject_lines(read_table(spark, data_dir, "log_lines").drop("received_at"))
     rejected.write.parquet(path)

@@ -12,6 +12,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 import logging
+import re
 import time
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass
@@ -63,7 +64,7 @@ class Report:
 
     @classmethod
     def of_failure(cls, status: HTTPStatus, error: Exception, operations: Sequence[str], started: float) -> Report:
-        return cls(status.value, str(error), _elapsed(started), list(operations), {})
+        return cls(status.value, _describe(error), _elapsed(started), list(operations), {})
 
     @property
     def succeeded(self) -> bool:
@@ -161,5 +162,11 @@ def _attempt(spark: SparkSession, paths: Paths, operations: Iterable[str], quara
     return Report.of_metrics(metrics, operations, started, note)
 
 
+def _describe(error: Exception) -> str:
+    """The messages of an error and of its causes, without the stack traces in which Spark wraps them."""
+    messages = re.findall(r"(?:Exception|Error): (.+)", str(error))
+    return "; ".join(dict.fromkeys(messages)) or str(error)
+
+
 def _elapsed(started: float) -> str:
     return str(dt.timedelta(seconds=time.monotonic() - started))

@@ -49,7 +49,10 @@ def answer_requests(requests: DataFrame, files: DataFrame) -> DataFrame:
 
 
 def analyze_request_batch(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Serve all requested report runs, store a JSON response for each, and list statuses and metrics."""
+    """Serve all requested report runs, store a JSON response for each, and list statuses and metrics.
+
+    Each batch needs an ``output_dir`` of its own, as earlier responses are never replaced.
+    """
     path = f"{output_folder(spark, output_dir, 'request_batch')}/responses"
     requests, files = (read_table(spark, data_dir, name) for name in ("analysis_requests", "log_files"))
     answer_requests(requests, files).write.json(path, ignoreNullFields=True)

@@ -21,27 +21,25 @@ _SUMMARIES = "client_ip string, requests bigint, bytes_count bigint, log_day dat
 
 
 class TieredLog:
-    """A table of daily ``summaries`` per client, and a table of ``raw`` records, both divided by day."""
+    """Daily ``summaries`` per client before ``keep_from``, and all other records ``raw``; both divided by day.
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.summaries = PartitionedTable(spark, f"{path}/summary", _SUMMARIES, "log_day")
-        self.raw = PartitionedTable(spark, f"{path}/raw", f"{RECORD_SCHEMA}, log_day date", "log_day")
+    Each cutoff has a folder of its own. Neither the input nor the tables of another cutoff are touched,
+    so they can be compared with the new ones before someone decides to drop them.
+    """
 
-    def compact(self, records: DataFrame, keep_from: dt.date) -> None:
-        """Summarize the days before ``keep_from`` and store all other records, undated ones too, whole.
+    def __init__(self, spark: SparkSession, path: str, keep_from: dt.date):
+        self._keep_from = keep_from
+        self.summaries = PartitionedTable(spark, f"{path}/{keep_from}/summary", _SUMMARIES, "log_day")
+        self.raw = PartitionedTable(spark, f"{path}/{keep_from}/raw", f"{RECORD_SCHEMA}, log_day date", "log_day")
 
-        ``records`` holds whole days and is left untouched. Running again with another cutoff moves
-        days from one tier to the other.
-        """
+    def compact(self, records: DataFrame) -> None:
+        """Store whole days of ``records`` in their tiers. Undated records stay raw."""
         ts = F.col("ts")
-        expired = (ts >= 0) & (ts < midnight(keep_from))
+        expired = (ts >= 0) & (ts < midnight(self._keep_from))
         old = dated(records.where(expired)).groupBy("log_day", "client_ip").agg(*traffic_totals())
         by_day = records.withColumn("log_day", F.when(is_dated(ts), day_of(fields.epoch_second())))
         self.summaries.replace(old)
         self.raw.replace(by_day.where(~expired))
-        if set(self.summaries.partitions()) & set(self.raw.partitions()):
-            self.raw.replace_with_nothing(self.raw.partitions_of(by_day.where(expired)))
-            self.summaries.replace_with_nothing(self.raw.partitions_of(by_day.where(~expired)))
 
     def contents(self) -> DataFrame:
         """Stored rows, and the requests and bytes that they stand for, by ``tier`` and day."""
@@ -58,6 +56,6 @@ def compact_old_entries(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, keep_from: dt.date = KEEP_FROM
 ) -> DataFrame:
     """Store old records as daily counts per client and recent ones whole, and describe what is stored."""
-    log = TieredLog(spark, output_folder(spark, output_dir, "tiered_log"))
-    log.compact(read_table(spark, data_dir, "log_entries"), keep_from)
+    log = TieredLog(spark, output_folder(spark, output_dir, "tiered_log"), keep_from)
+    log.compact(read_table(spark, data_dir, "log_entries"))
     return log.contents()

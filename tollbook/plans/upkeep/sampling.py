@@ -24,7 +24,11 @@ def sample_clients(records: DataFrame, fraction: float, seed: int = 0) -> DataFr
 def sample_whole_clients(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, fraction: float = 0.1
 ) -> DataFrame:
-    """Write a repeatable tenth of the clients with all their records, and give each one's totals."""
+    """Write a repeatable tenth of the clients with all their records, and give each one's totals.
+
+    The sample is a ``log_entries`` table in ``output_dir``, where other jobs can read it. A table that is
+    already there is never replaced; the job fails instead.
+    """
     path = f"{output_folder(spark, output_dir, 'client_sample')}/log_entries.parquet"
     sample = sample_clients(read_table(spark, data_dir, "log_entries"), fraction)
     sample.write.parquet(path)

@@ -11,18 +11,25 @@ from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator
 from functools import partial, reduce
 from pathlib import PurePosixPath
+from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tollbook.functions.aggregates import or_zero
 from tollbook.sources import file_access
 from tollbook.sources.file_access import LogFile
 from tollbook.sources.listing import Paths, is_local, resolve
 from tollbook.sources.storage import escape_glob
 
-# The most bytes of one file that a single task both reads and parses.
+# The most bytes of a plain file that one task reads, and the least that are worth a task of their own.
 RANGE_BYTES = 128 * 2**20
+SMALLEST_SHARE = 4 * 2**20
+# About how many bytes of log text a byte of gzip data holds.
+_PACKING = 8
+# A row holds 2 GiB at most, so no file is more than a quarter of a table with this many splits.
+_EVEN_SPLITS = 64
 
 # Spark's text reader spends longer on listing and opening files of this size than on reading them.
 _TINY_BYTES = 2**16
@@ -34,29 +41,49 @@ _SKIPPED_BY_SPARK = re.compile(r"/\.|/_(?![^/]*=)|\._COPYING_(/|$)")
 _MISREAD_BY_SPARK = re.compile(r":|/_(common_)?metadata|(?i:\.(bz2|deflate|gzip|lz4|snappy|zstd?))$")
 
 
+class _Volume(NamedTuple):
+    """The estimated bytes of text in some files, and in the largest gzip file among them."""
+
+    total: int
+    largest_packed: int
+
+    @classmethod
+    def of(cls, files: list[LogFile]) -> _Volume:
+        packed = [file.file_size * _PACKING for file in files if file_access.is_packed(file.file_path)]
+        plain = [file.file_size for file in files if not file_access.is_packed(file.file_path)]
+        return cls(sum(packed) + sum(plain), max(packed, default=0))
+
+    def per_core(self, spark: SparkSession) -> int:
+        return max(self.total // spark.sparkContext.defaultParallelism, SMALLEST_SHARE)
+
+    def is_uneven(self, spark: SparkSession) -> bool:
+        return self.largest_packed > self.per_core(spark)
+
+
 def read_lines(spark: SparkSession, paths: Paths) -> DataFrame:
     """The lines of files, folders (with all below them) and patterns; a path given twice counts twice.
 
     All paths are checked before anything is read. Files go through Spark's own text reader, except
-    those that it would skip or misread for their names, very large gzip files, and local folders of many
-    tiny files. Tasks open these through PyArrow.
+    those that it would skip or misread for their names, and local folders of many tiny files; tasks open
+    these through PyArrow. One task unpacks each gzip file. Only if such a file holds more than a core's
+    share of the input is the text dealt out over all cores before it is parsed.
 
     Raises:
         FileNotFoundError: if a path does not exist and, as a pattern, matches nothing.
     """
-    roots, left_over = [], []
+    roots, scanned, left_over = [], [], []
     for root, files in resolve(spark, paths):
-        faster_by_tasks = is_local(root) and _are_many_and_tiny(files)
-        if faster_by_tasks or any(map(_needs_own_reader, files)) or _SKIPPED_BY_SPARK.search(root):
-            left_over += files
-        else:
+        if _suits_text_reader(root, files):
             roots.append(root)
-            left_over += [file for file in files if _SKIPPED_BY_SPARK.search(file.file_path)]
+            for file in files:
+                (left_over if _SKIPPED_BY_SPARK.search(file.file_path) else scanned).append(file)
+        else:
+            left_over += files
     scans = [_scan_text(spark, layer) for layer in _disjoint_layers(roots)]
+    if _Volume.of(scanned).is_uneven(spark):
+        scans = [scan.repartition(spark.sparkContext.defaultParallelism) for scan in scans]
     if left_over or not scans:
-        large = any(_is_large_gzip(file) for file in left_over)
-        size = sum(file.file_size for file in left_over)
-        scans.append(_listed_lines(_listing(spark, left_over), size, large))
+        scans.append(_listed_lines(_listing(spark, left_over), _Volume.of(left_over)))
     return reduce(DataFrame.unionByName, scans)
 
 
@@ -74,9 +101,9 @@ def file_lines(files: DataFrame, only: DataFrame | None = None) -> DataFrame:
     if "file_bytes" in files.columns:
         return archive_lines(files, only)
     files = _restricted(files, only)
-    large = F.col("file_path").ilike("%.gz") & (F.col("file_size") > RANGE_BYTES)
-    size, any_large = files.agg(F.sum("file_size"), F.bool_or(large)).first()
-    return _listed_lines(files, size or 0, bool(any_large))
+    unpacked = F.when(_is_packed(), F.col("file_size") * _PACKING)
+    volume = files.agg(or_zero(F.sum(F.coalesce(unpacked, "file_size"))), or_zero(F.max(unpacked))).first()
+    return _listed_lines(files, _Volume(*volume))
 
 
 def archive_lines(files: DataFrame, only: DataFrame | None = None, mark_unreadable: bool = False) -> DataFrame:
@@ -89,7 +116,7 @@ def archive_lines(files: DataFrame, only: DataFrame | None = None, mark_unreadab
     files = files.select("file_path", "file_bytes")
     blocks = _decode(_restricted(files, only), file_access.stored_blocks, mark_unreadable)
     cores = files.sparkSession.sparkContext.defaultParallelism
-    if files.rdd.getNumPartitions() <= 2 * cores:
+    if files.rdd.getNumPartitions() <= max(2 * cores, _EVEN_SPLITS):
         blocks = blocks.repartition(cores, "file_path", "block_no")
     return _split_blocks(blocks)
 
@@ -98,16 +125,14 @@ def _restricted(files: DataFrame, only: DataFrame | None) -> DataFrame:
     return files if only is None else files.join(only, "file_path", "left_semi")
 
 
-def _is_large_gzip(file: LogFile) -> bool:
-    return file_access.is_packed(file.file_path) and file.file_size > RANGE_BYTES
-
+def _is_packed() -> Column:
+    return F.col("file_path").ilike("%.gz")
 
-def _are_many_and_tiny(files: list[LogFile]) -> bool:
-    return len(files) > _MANY_FILES and sum(file.file_size for file in files) < len(files) * _TINY_BYTES
 
-
-def _needs_own_reader(file: LogFile) -> bool:
-    return _is_large_gzip(file) or bool(_MISREAD_BY_SPARK.search(file_access.split_uri(file.file_path)[1]))
+def _suits_text_reader(root: str, files: list[LogFile]) -> bool:
+    many_and_tiny = len(files) > _MANY_FILES and sum(file.file_size for file in files) < len(files) * _TINY_BYTES
+    misread = any(_MISREAD_BY_SPARK.search(file_access.split_uri(file.file_path)[1]) for file in files)
+    return not (misread or _SKIPPED_BY_SPARK.search(root) or (many_and_tiny and is_local(root)))
 
 
 def _disjoint_layers(roots: list[str]) -> list[list[str]]:
@@ -135,25 +160,22 @@ def _listing(spark: SparkSession, files: list[LogFile]) -> DataFrame:
     return spark.createDataFrame(pa.Table.from_pylist([file._asdict() for file in files], schema))
 
 
-def _listed_lines(files: DataFrame, total_bytes: int, any_large_gzip: bool) -> DataFrame:
-    """Read plain files in byte ranges. A large gzip file is unpacked by one task but parsed by many."""
-    tasks = max(files.sparkSession.sparkContext.defaultParallelism, total_bytes // RANGE_BYTES)
-    size = F.col("file_size")
-    step = F.when(F.col("file_path").ilike("%.gz"), size).otherwise(RANGE_BYTES)
-    ranges = (
-        files.where(size > 0)
-        .withColumn("start", F.explode(F.sequence(F.lit(0), size - 1, step)))
-        .select("file_path", "start", (F.col("start") + step).alias("end"))
-    )
+def _listed_lines(files: DataFrame, volume: _Volume) -> DataFrame:
+    """Read plain files in byte ranges. An oversized gzip file is unpacked by one task but parsed by many."""
+    spark = files.sparkSession
+    tasks = max(spark.sparkContext.defaultParallelism, volume.total // RANGE_BYTES)
+    size, share = F.col("file_size"), volume.per_core(spark)
+    step = F.when(_is_packed(), size).otherwise(min(share, RANGE_BYTES))
 
-    def read(chosen: DataFrame) -> DataFrame:
-        return _decode(chosen.repartition(tasks), file_access.range_blocks, mark_unreadable=False)
+    def read(chosen: Column) -> DataFrame:
+        starts = files.where(chosen & (size > 0)).withColumn("start", F.explode(F.sequence(F.lit(0), size - 1, step)))
+        ranges = starts.select("file_path", "start", (F.col("start") + step).alias("end"))
+        return _decode(ranges.repartition(tasks), file_access.range_blocks, mark_unreadable=False)
 
-    large = F.col("end") - F.col("start") > RANGE_BYTES
-    blocks = read(ranges.where(~large))
-    if any_large_gzip:
-        blocks = blocks.unionByName(read(ranges.where(large)).repartition(tasks, "file_path", "block_no"))
-    return _split_blocks(blocks)
+    if not volume.is_uneven(spark):
+        return _split_blocks(read(F.lit(True)))
+    oversized = _is_packed() & (size * _PACKING > share)
+    return _split_blocks(read(~oversized).unionByName(read(oversized).repartition(tasks, "file_path", "block_no")))
 
 
 def _decode(files: DataFrame, blocks_of: Callable[..., Iterator[str]], mark_unreadable: bool) -> DataFrame:

@@ -85,12 +85,6 @@ class PartitionedTable:
         """Make ``rows``, which must not come from this table, the content of their partitions."""
         overwrite_partitions(self._arranged(rows), self.path, self.partition_by)
 
-    def replace_with_nothing(self, partitions: Iterable[str]) -> None:
-        """Leave the given partitions without rows."""
-        for value in sorted(set(partitions) & set(self.partitions())):
-            empty = no_rows(self.spark, self.schema).drop(self.partition_by)
-            empty.write.mode("overwrite").parquet(self._folder(value))
-
     def merge(
         self, changes: DataFrame, batch_id: int | str, combine: Callable[[DataFrame, DataFrame], DataFrame]
     ) -> None:
@@ -154,7 +148,8 @@ class PartitionedTable:
         if self._partitions_in(staged):
             rows = self.spark.read.schema(self.schema).parquet(escape_glob(staged))
             overwrite_partitions(rows, self.path, self.partition_by)
-        self.replace_with_nothing(emptied)
+        for value in emptied:
+            self.read([]).drop(self.partition_by).write.mode("overwrite").parquet(self._folder(value))
         self._receipt(batch_id).write_text("")
 
     def _scan(self, *patterns: str) -> DataFrame:

@@ -40,7 +40,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     pass over the logs. It also gives the planner the table's true size, so the table is broadcast
     only if it is below ``spark.sql.autoBroadcastJoinThreshold``.
     """
-    return LoopState().store(rows)
+    return _round_trip(rows)[0]
 
 
 class LoopState:
@@ -51,17 +51,22 @@ class LoopState:
 
     def store(self, rows: DataFrame) -> DataFrame:
         """Like :func:`materialize`; what the call before returned can no longer be read afterwards."""
-        spark = rows.sparkSession
-        folder = OwnFolder(spark, f"{shared_root(spark)}/tollbook/intermediate")
-        rows.write.parquet(folder.path)
-        if (folders := _short_lived.get()) is None:
-            folder.remove_at_exit()
-        else:
-            folders.append(folder)
-        if self._folder:
-            self._folder.remove()
-        self._folder = folder
-        return spark.read.schema(rows.schema).parquet(escape_glob(folder.path))
+        outdated = self._folder
+        stored, self._folder = _round_trip(rows)
+        if outdated:
+            outdated.remove()
+        return stored
+
+
+def _round_trip(rows: DataFrame) -> tuple[DataFrame, OwnFolder]:
+    spark = rows.sparkSession
+    folder = OwnFolder(spark, f"{shared_root(spark)}/tollbook/intermediate")
+    rows.write.parquet(folder.path)
+    if (folders := _short_lived.get()) is None:
+        folder.remove_at_exit()
+    else:
+        folders.append(folder)
+    return spark.read.schema(rows.schema).parquet(escape_glob(folder.path)), folder
 
 
 @contextmanager

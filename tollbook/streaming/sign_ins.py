@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+import heapq
+from functools import reduce
 from http import HTTPStatus
+from itertools import chain, pairwise
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tollbook.functions import fields
-from tollbook.functions.clock import HOUR, MINUTE, date_of, day_of, slot_start
+from tollbook.functions.clock import DAY, HOUR, MINUTE, date_of, day_of, slot_start
 from tollbook.operators.joins import having_keys
 from tollbook.operators.ordered import with_even_blocks, with_overlapping_blocks, with_running
 from tollbook.operators.records import dated
@@ -22,6 +26,7 @@ from tollbook.streaming.batches import HourlyLog, batch_writer, catch_up
 RETRY_WITHIN = 10
 
 _COUNTERS = ["requests", "bytes_count"]
+_SKIPPED_GAPS = 15
 _ATTEMPTS = "client_ip string, url string, ts double, user_name string"
 _PERIOD = 5 * MINUTE
 _EXCHANGE = ["client_ip", "url", "period"]
@@ -58,14 +63,22 @@ def user_session_writer(records: DataFrame, output_dir: str, gap: int = SESSION_
 
 
 def _reachable_sessions(table: PartitionedTable, spans: DataFrame, gap: int) -> DataFrame:
-    """The stored sessions that come within ``gap`` of the time that their user's new ``spans`` cover."""
-    earliest = spans.agg(F.min("start_second")).first()[0]
-    days = [day for day in table.partitions() if earliest is not None and day >= str(date_of(earliest - gap))]
-    reach = spans.groupBy("user_name").agg(
-        (F.min("start_second") - gap).alias("since"), (F.max("end_second") + gap).alias("until")
-    )
-    within = (F.col("end_second") >= F.col("since")) & (F.col("start_second") <= F.col("until"))
-    return table.read(days).join(reach, "user_name").where(within).select(*spans.columns)
+    """The stored sessions of the same users that come within ``gap`` of the days of the new ``spans``.
+
+    The widest gaps between those days are left out of the scan, so that one stray timestamp does not have
+    the whole table read and rewritten.
+    """
+    days = sorted(spans.agg(F.collect_set(slot_start("start_second", DAY))).first()[0])
+    if not days:
+        return spans
+    skipped = sorted(heapq.nlargest(_SKIPPED_GAPS, pairwise(days), key=lambda pair: pair[1] - pair[0]))
+    ends = [days[0], *chain(*skipped), days[-1]]
+    near = [
+        (F.col("end_second") >= first - gap) & (F.col("start_second") <= last + DAY + 2 * gap)
+        for first, last in zip(ends[::2], ends[1::2])
+    ]
+    stored = table.read(day for day in table.partitions() if day >= str(date_of(days[0] - gap)))
+    return stored.where(reduce(or_, near)).join(spans, "user_name", "left_semi").select(*spans.columns)
 
 
 def stream_user_sessions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
