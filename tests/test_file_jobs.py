@@ -9,7 +9,7 @@ import pytest
 
 from tests import brute_force
 from tests.support import add_rows, assert_rows, at, interrupted_after, line, plan_of, table_rows, write_files
-from tollbook import OPERATIONS, list_files
+from tollbook import OPERATIONS, analyze, list_files
 from tollbook.operators.metrics import METRIC_COLUMNS
 from tollbook.plans.quality.files import file_quality_audit, find_overlaps, overlapping_files
 from tollbook.plans.reports.file_report import read_report
@@ -107,6 +107,15 @@ def test_loading_stores_every_line_once_however_often_it_runs(spark, data_dir, t
         assert_rows(load_daily_table(spark, data_dir, tmp_path), stored_by_outcome(data_dir))
 
 
+def test_files_loaded_by_path_can_be_reported_on_by_day(spark, tmp_path):
+    texts = [line(5, "a"), line(86_400, "b"), line(86_401, "b"), "cut off"]
+    write_files(tmp_path / "logs", {"1.log.gz": gzip.compress("\n".join(texts).encode())})
+    table = DailyLogTable(spark, str(tmp_path / "table"))
+    assert [table.load(list_files(spark, tmp_path / "logs")) for _ in range(2)] == [1, 0]
+    report = analyze(table.records.read(["1970-01-02"]), by=["log_day"])
+    assert_rows(report, [(at(86_400).date(), *brute_force.four_metrics(texts[1:]))])
+
+
 @pytest.mark.parametrize("step", [(PartitionedTable, "replace"), (DailyLogTable, "_write")], ids=["listed", "written"])
 def test_a_stopped_load_is_finished_by_the_next_although_more_files_have_come(spark, awkward, tmp_path, step):
     files, table = read_table(spark, awkward, "log_files"), DailyLogTable(spark, str(tmp_path))

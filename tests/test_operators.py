@@ -130,6 +130,12 @@ def test_distances_have_no_limit(spark, monkeypatch):
     assert_rows(found, brute_force.distances(edges, seeds).items())
 
 
+def test_page_rank_along_a_long_chain_where_blending_gains_little(spark):
+    edges = [(n, n + 1, 1) for n in range(60)] + [(n, 0, 1) for n in range(100, 400)] + [(60, 60, 1), (3, 4, 2)]
+    scores = page_rank.page_rank(spark.createDataFrame(edges, "source int, target int, weight int"))
+    assert dict(scores.collect()) == pytest.approx(brute_force.exact_page_rank(edges), rel=0.01)
+
+
 def test_page_rank_with_a_sharded_hub_dead_ends_and_a_closed_loop(spark, monkeypatch):
     monkeypatch.setattr(page_rank, "_EDGES_PER_SHARD", 8)
     edges = [(0, n, n) for n in range(1, 40)] + [(n, n + 1, 1) for n in range(20, 41)] + [(41, 40, 3), (5, 0, 2)]

@@ -22,7 +22,11 @@ from tests.support import (
     write_files,
 )
 from tollbook.cli import main
+from tollbook.session import SHUFFLE_PARTITIONS
+from tollbook.sources import tables
 from tollbook.sources.partitioned import PartitionedTable
+from tollbook.sources.storage import StoragePath
+from tollbook.sources.workspace import shared_root
 from tollbook.streaming.alerts import stream_blocked_requests, stream_rate_alerts
 from tollbook.streaming.folder import folder_report_writer, report_on_folder, watch_folder
 from tollbook.streaming.health import stream_proxy_health
@@ -57,6 +61,32 @@ def test_shuffled_batches_that_fail_after_their_first_and_last_write(spark, awkw
         assert_matches_sql(job(spark, feed, state), feed, job.__name__)
 
 
+@pytest.mark.parametrize("job", [stream_rate_alerts, stream_proxy_health, stream_silent_proxy_alerts])
+def test_a_backlog_is_worked_off_in_batches_that_leave_nothing_behind(spark, realistic, tmp_path, monkeypatch, job):
+    rows = sorted(table_rows(realistic, "log_lines"), key=lambda row: row["received_at"])
+    for part in range(3):
+        feed = add_rows(tmp_path / "feed", log_lines=rows[part * len(rows) // 3 : (part + 1) * len(rows) // 3])
+        os.utime(f"{feed}/log_lines.parquet/part-{part}.parquet", (MONDAY + part, MONDAY + part))
+    intermediate = StoragePath(spark, f"{shared_root(spark)}/tollbook/intermediate")
+    in_one_batch, before = job(spark, feed).collect(), intermediate.child_names()
+
+    monkeypatch.setattr(tables, "BATCH_BYTES_PER_CORE", 1)
+    assert_rows(job(spark, feed, tmp_path / "state"), in_one_batch)
+    assert in_one_batch and (tmp_path / "state" / "checkpoint" / "commits" / "2").exists()
+    assert intermediate.child_names() == before
+
+
+def test_state_has_one_partition_per_core_if_the_session_names_no_number(spark, awkward, tmp_path):
+    configured = spark.conf.get(SHUFFLE_PARTITIONS)
+    spark.conf.unset(SHUFFLE_PARTITIONS)
+    try:
+        stream_client_totals(spark, awkward, tmp_path)
+        assert spark.conf.get(SHUFFLE_PARTITIONS, None) is None
+    finally:
+        spark.conf.set(SHUFFLE_PARTITIONS, configured)
+    assert len(list(tmp_path.glob("checkpoint/state/0/[0-9]*"))) == spark.sparkContext.defaultParallelism
+
+
 def test_a_late_record_joins_two_sessions_and_leaves_no_outdated_row(spark, tmp_path):
     def deliver(*times):
         feed = add_rows(tmp_path / "feed", log_entries=[entry(MONDAY + ts, user_name="ann") for ts in times])

@@ -24,14 +24,19 @@ from tollbook.sources.workspace import materialize
 Fold = tuple[Callable[[str], Column], Column]
 
 _BLOCKS_PER_CORE = 4
+# Keeps each task's quantile summary to a few hundred kilobytes.
+_MOST_BLOCKS = 4096
 
 
 def with_even_blocks(rows: DataFrame, position: Column) -> DataFrame:
     """Add a ``block`` number that never decreases as ``position`` grows, with about as many rows in each.
 
     The boundaries are quantiles, a few for each core, which cost one more pass over that one column.
+
+    Args:
+        position: a number that is never null or NaN.
     """
-    blocks = _BLOCKS_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism
+    blocks = min(_BLOCKS_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism, _MOST_BLOCKS)
     placed = rows.withColumn("_position", position.cast("double"))
     cuts = placed.approxQuantile("_position", [block / blocks for block in range(1, blocks)], 0.5 / blocks)
     splits = [-math.inf, *sorted(set(cuts) or {0.0}), math.inf]

@@ -16,7 +16,10 @@ from tollbook.sources.workspace import cached, short_lived_results
 
 
 def batch_writer(stream: DataFrame, output_dir: str, handle: Callable[[DataFrame, int], None]) -> DataStreamWriter:
-    """The checkpoint lies beside the tables, since their batch numbers mean nothing without it."""
+    """A writer that calls ``handle(batch, batch_id)`` and then drops that batch's intermediate results.
+
+    The checkpoint lies beside the tables, since their batch numbers mean nothing without it.
+    """
 
     def handle_and_tidy(batch: DataFrame, batch_id: int) -> None:
         with short_lived_results():
@@ -92,6 +95,7 @@ def unseen_lines(lines: DataFrame, batch_id: int, *logs: HourlyLog) -> DataFrame
     """
     lines = lines.withColumn("hour_start", slot_start(F.unix_seconds("received_at"), HOUR))
     unseen = lines.dropDuplicates(["line_id"])
-    for log in logs:
-        unseen = without_keys(unseen, log.earlier(lines, batch_id), ["line_id"])
+    with cached(lines.select("hour_start").distinct()) as hours:
+        for log in logs:
+            unseen = without_keys(unseen, log.earlier(hours, batch_id), ["line_id"])
     return unseen
