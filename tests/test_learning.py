@@ -136,6 +136,14 @@ def test_planted_departures_rank_first_with_their_reason(spark):
     assert ranked.where("client_ip = 'newcomer' OR (place > 3 AND score > 0.2)").isEmpty()
 
 
+def test_a_surge_ranks_above_a_stray_timestamp(spark):
+    def usual_week(client_ip):
+        return [entry(MONDAY + day * DAY, client_ip) for day in range(7) for _ in range(100)]
+
+    records = [*usual_week("stray"), entry(7, "stray"), *usual_week("surge"), *[entry(MONDAY, "surge")] * 900]
+    assert_rows(rank_unusual_days(frame(spark, records)).where("place = 1").select("client_ip"), [("surge",)])
+
+
 def test_unusual_days_cover_every_day_of_the_clients_with_a_history(spark, data_dir):
     expected = []
     for client_ip, rows in by_client(data_dir).items():

@@ -1,4 +1,4 @@
-"""The four metrics over typed records."""
+"""The four metrics over typed records. The malformed input here is made up for the tests."""
 
 import math
 from itertools import combinations

@@ -1,4 +1,4 @@
-"""Plans stay lean, and no hot key sends its rows to one task."""
+"""Plans stay lean, and no hot key sends its rows to one task. The flood here is made up for the tests."""
 
 import json
 import random

@@ -1,4 +1,7 @@
-"""Streams give the batch answer whatever the arrival order, the batch boundaries and the failures."""
+"""Streams give the batch answer whatever the arrival order, the batch boundaries and the failures.
+
+The user names and malformed lines here are made up for the tests.
+"""
 
 import gzip
 import json

@@ -4,7 +4,8 @@ Each day is compared with the same client's other active days, so it never vouch
 ``score`` is the sum of three parts, each near 0 on an ordinary day and near 1 on a striking one:
 
 * ``volume_score``: how far the logarithm of its requests lies from the usual, in standard deviations,
-  divided by four. It has no upper limit.
+  divided by four. It has no upper limit. A drop counts a quarter as much as a rise, since a day with
+  hardly any requests is mostly a day off or a stray timestamp.
 * ``hours_score``: how much more than usual of its activity fell at times of day otherwise idle.
 * ``hosts_score``: how much more than usual of its hosts were not visited on any other day.
 """
@@ -24,6 +25,7 @@ from tollbook.sources.tables import read_table
 _PRIOR_VARIANCE = 1.0
 _PRIOR_ITEMS = 3
 _STRIKING_DEVIATIONS = 4
+_DROP_WEIGHT = 0.25
 
 
 def daily_habits(records: DataFrame) -> DataFrame:
@@ -62,8 +64,9 @@ def rank_unusual_days(records: DataFrame, fewest_other_days: int = 3) -> DataFra
 
     volume = F.log("requests")
     variance = usual(volume * volume) - usual(volume) ** 2 + _PRIOR_VARIANCE / others
+    rise = (volume - usual(volume)) / F.sqrt(variance) / _STRIKING_DEVIATIONS
     parts = {
-        "volume": F.abs(volume - usual(volume)) / F.sqrt(variance) / _STRIKING_DEVIATIONS,
+        "volume": F.abs(rise) * F.when(rise < 0, _DROP_WEIGHT).otherwise(1),
         "hours": excess_share("unusual_hours", "active_hours"),
         "hosts": excess_share("unusual_hosts", "host_count"),
     }

@@ -64,6 +64,7 @@ class Report:
 
     @classmethod
     def of_failure(cls, status: HTTPStatus, error: Exception, operations: Sequence[str], started: float) -> Report:
+        """A report with an empty result, whose message tells what went wrong."""
         return cls(status.value, _describe(error), _elapsed(started), list(operations), {})
 
     @property

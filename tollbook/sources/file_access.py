@@ -24,11 +24,14 @@ _PROBE_BYTES = 2**16
 
 
 class LogFile(NamedTuple):
+    """A file's absolute path or URI, and its size on disk."""
+
     file_path: str
     file_size: int
 
 
 def is_packed(file_path: str) -> bool:
+    """Whether the name says that the file holds gzip data."""
     return file_path.lower().endswith(".gz")
 
 

@@ -54,9 +54,11 @@ class _Volume(NamedTuple):
         return cls(sum(packed) + sum(plain), max(packed, default=0))
 
     def per_core(self, spark: SparkSession) -> int:
+        """The text that each core parses if the work is spread evenly."""
         return max(self.total // spark.sparkContext.defaultParallelism, SMALLEST_SHARE)
 
     def is_uneven(self, spark: SparkSession) -> bool:
+        """Whether one gzip file, which cannot be split, would hold up all other cores."""
         return self.largest_packed > self.per_core(spark)
 
 

@@ -36,6 +36,8 @@ class LogFolderSource(DataSource):
 
 
 class _ListingReader(DataSourceStreamReader):
+    """An offset only tells listings apart. A replayed batch may list more files, which the ledger allows for."""
+
     def __init__(self, folder: str):
         self._folder = folder
 
