@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import io
 import math
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager, redirect_stdout
 from itertools import count
 from pathlib import Path
@@ -14,7 +14,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from tollbook.plain_sql import statement
 from tollbook.sources.tables import SCHEMAS
@@ -138,17 +138,38 @@ class Interrupted(Exception):
     """Stands for the loss of the process at a chosen step."""
 
 
+_INTERRUPTION = "Interrupted on purpose"
+
+
 @contextmanager
-def interrupted_after(owner: object, step: str, calls: int = 1) -> Iterator[None]:
-    """Expect the block to be stopped right after the given number of calls of ``owner.step``."""
+def _stopping_after(owner: object, step: str, calls: int) -> Iterator[None]:
     original, made = getattr(owner, step), count(1)
 
     def stopping(*args, **kwargs):
         result = original(*args, **kwargs)
         if next(made) == calls:
-            raise Interrupted("Interrupted on purpose")
+            raise Interrupted(_INTERRUPTION)
         return result
 
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="Interrupted on purpose"):
+    with pytest.MonkeyPatch.context() as patch:
         patch.setattr(owner, step, stopping)
         yield
+
+
+@contextmanager
+def interrupted_after(owner: object, step: str, calls: int = 1) -> Iterator[None]:
+    """Expect the block to be stopped right after the given number of calls of ``owner.step``."""
+    with _stopping_after(owner, step, calls), pytest.raises(Exception, match=_INTERRUPTION):
+        yield
+
+
+def interrupt_after_each_write(run: Callable[[], object]) -> int:
+    """Stop ``run`` after its first write, then after its second, and so on until it finishes; count the stops."""
+    for stops in count():
+        try:
+            with _stopping_after(DataFrameWriter, "parquet", stops + 1):
+                run()
+            return stops
+        except Exception as error:
+            if _INTERRUPTION not in str(error):
+                raise

@@ -9,7 +9,6 @@ import os
 import random
 
 import pytest
-from pyspark.sql import DataFrameWriter
 
 from tests import brute_force
 from tests.support import (
@@ -19,6 +18,7 @@ from tests.support import (
     assert_rows,
     at,
     entry,
+    interrupt_after_each_write,
     interrupted_after,
     line,
     table_rows,
@@ -40,27 +40,27 @@ from tollbook.streaming.totals import stream_client_totals, stream_events_per_se
 
 
 @pytest.mark.parametrize(
-    ("job", "table", "writes"),
+    ("job", "table"),
     [
-        (stream_parse_to_table, "log_lines", 1),
-        (stream_events_per_second, "log_lines", 2),
-        (stream_client_totals, "log_lines", 3),
-        (stream_rate_alerts, "log_lines", 3),
-        (stream_blocked_requests, "log_lines", 1),
-        (stream_hourly_report, "log_entries", 3),
-        (stream_user_sessions, "log_entries", 2),
-        (stream_login_retries, "log_entries", 3),
+        (stream_parse_to_table, "log_lines"),
+        (stream_events_per_second, "log_lines"),
+        (stream_client_totals, "log_lines"),
+        (stream_rate_alerts, "log_lines"),
+        (stream_blocked_requests, "log_lines"),
+        (stream_hourly_report, "log_entries"),
+        (stream_user_sessions, "log_entries"),
+        (stream_login_retries, "log_entries"),
     ],
 )
-def test_shuffled_batches_that_fail_after_their_first_and_last_write(spark, awkward, tmp_path, job, table, writes):
+def test_shuffled_batches_that_fail_after_each_of_their_writes(spark, awkward, tmp_path, job, table):
     rows = table_rows(awkward, table)
     random.Random(5).shuffle(rows)
     feed, state = add_rows(tmp_path / "feed", domain_rules=table_rows(awkward, "domain_rules")), tmp_path / "state"
 
     job(spark, add_rows(feed, **{table: rows[0::3]}), state)
-    for part, failing_write in [(1, 1), (2, writes)]:
-        with interrupted_after(DataFrameWriter, "parquet", failing_write):
-            job(spark, add_rows(feed, **{table: rows[part::3]}), state)
+    for part in (1, 2):
+        add_rows(feed, **{table: rows[part::3]})
+        assert interrupt_after_each_write(lambda: job(spark, feed, state)) > 0
         assert_matches_sql(job(spark, feed, state), feed, job.__name__)
 
 
