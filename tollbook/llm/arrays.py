@@ -33,6 +33,22 @@ def owners(offsets: np.ndarray) -> np.ndarray:
     return np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
 
 
+def sums(values: np.ndarray, offsets: np.ndarray, dtype=np.float64) -> np.ndarray:
+    """The sum of each list; 0 for an empty one."""
+    filled = np.diff(offsets) > 0
+    totals = np.zeros(len(filled), dtype)
+    totals[filled] = np.add.reduceat(values, offsets[:-1][filled], dtype=dtype)
+    return totals
+
+
+def look_up(ordered: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All pairs of a position in ``wanted`` and one in the sorted ``ordered`` that hold the same value."""
+    first, end = (np.searchsorted(ordered, wanted, side) for side in ("left", "right"))
+    offsets = offsets_of(end - first)
+    asker = owners(offsets)
+    return asker, np.arange(offsets[-1]) + (first - offsets[:-1])[asker]
+
+
 def run_bounds(values: np.ndarray) -> np.ndarray:
     """The offsets of the runs of equal neighbours."""
     if not len(values):

@@ -8,20 +8,11 @@ from pyspark.sql import functions as F
 from tollbook.sources.storage import escape_glob
 from tollbook.sources.workspace import materialize
 
-SCHEMAS = {
-    "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
-    "labels": "doc_id bigint, quality int, toxic int",
-    "benchmark": "item_id bigint, text string",
-    "embeddings": "vec_id bigint, embedding array<float>, label int",
-    "pages": "page_id bigint, url string, html string",
-    "conversations": "conv_id bigint, turn bigint, role string, text string",
-}
-
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def read_corpus(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One of the tables of :data:`SCHEMAS`, from the Parquet file or folder ``<name>.parquet``."""
+    """A table such as ``documents`` or ``pages``, from the Parquet file or folder ``<name>.parquet``."""
     return spark.read.parquet(f"{escape_glob(data_dir)}/{name}.parquet")
 
 
@@ -48,3 +39,11 @@ def store(rows: DataFrame) -> DataFrame:
 def lottery(purpose: str, *keys: Column | str) -> Column:
     """A number in [0, 1) fixed by ``keys``, so that a task that runs again draws the same rows."""
     return F.shiftrightunsigned(F.xxhash64(F.lit(purpose), *keys), 11) / float(2**53)
+
+
+def bounded_sample(rows: DataFrame, limit: int, *keys: str) -> DataFrame:
+    """All ``rows``, or ``limit`` of them drawn by their ``keys``, in an order that the keys fix."""
+    draw = lottery("sample", *keys)
+    # Thinning first spares every task from offering ``limit`` rows of its own.
+    chance = (2 * limit + 100) / max(rows.count(), 1)
+    return rows.where(draw < chance).orderBy(draw).limit(limit)

@@ -68,6 +68,10 @@ class RollingHash:
         """The hash of the ``widths`` words from each of ``starts``; it does not depend on where they stand."""
         return (self._prefixes[starts + widths] - self._prefixes[starts]) * self._rewind[starts]
 
+    def everywhere(self, width: int) -> np.ndarray:
+        """The hashes of all runs of ``width`` words, by start."""
+        return (self._prefixes[width:] - self._prefixes[:-width]) * self._rewind[:-width]
+
 
 def _powers(base: int, count: int) -> np.ndarray:
     return np.cumprod(np.full(count, base, np.uint64))
