@@ -2,6 +2,8 @@
 
 import gzip
 import random
+import re
+import uuid
 from pathlib import Path
 
 import pytest
@@ -23,6 +25,14 @@ def expected_lines(files):
     return [(str(path), text) for path in files for text in split_lines(path.name, path.read_bytes())]
 
 
+@pytest.fixture
+def remote(spark, tmp_path):
+    """The test's folder on a file system that only Hadoop knows."""
+    table = f"t{uuid.uuid4().hex}"
+    spark.sparkContext._jsc.hadoopConfiguration().set(f"fs.viewfs.mounttable.{table}.link./logs", tmp_path.as_uri())
+    return f"viewfs://{table}/logs"
+
+
 def test_every_reader_gives_the_same_lines_whatever_the_names(spark, data_dir, tmp_path):
     archive = {row["file_path"]: row["file_bytes"] for row in table_rows(data_dir, "log_files")}
     files = write_files(tmp_path, archive)
@@ -34,10 +44,10 @@ def test_every_reader_gives_the_same_lines_whatever_the_names(spark, data_dir, t
     assert_rows(file_lines(read_table(spark, data_dir, "log_files")), relative)
 
 
-def test_invalid_bytes_and_mixed_endings_read_alike_in_both_readers(spark, tmp_path):
+def test_invalid_bytes_and_mixed_endings_read_alike_on_every_file_system(spark, tmp_path, remote):
     data = b"".join(random.Random(3).choices(PIECES + BROKEN, k=4000))
-    files = write_files(tmp_path, {"seen.log": data, "_hidden.log": data})
-    assert_rows(read_lines(spark, tmp_path), expected_lines(files))
+    expected = expected_lines(write_files(tmp_path, {"a.log": data}))
+    assert_rows(read_lines(spark, [tmp_path, remote]), expected + [(f"{remote}/a.log", text) for _, text in expected])
 
 
 @pytest.mark.parametrize(
@@ -91,14 +101,48 @@ def test_files_on_a_file_system_that_only_the_cluster_knows(spark, tmp_path):
         read_lines(spark, f"{logs}/b/z.log/*")
 
 
+@pytest.mark.parametrize("name", ["_a.log", "deep/.a.log", "_deep/a.log", "a.log.bz2"])
+def test_a_name_that_spark_would_skip_or_misread_is_refused_there(spark, tmp_path, remote, name):
+    write_files(tmp_path, {"b.log": b"1\n", "_SUCCESS": b""})
+    assert read_lines(spark, remote).count() == 1
+    write_files(tmp_path, {name: b"2\n"})
+    with pytest.raises(OSError, match=name.split("/")[0]):
+        read_lines(spark, remote)
+
+
+def test_calls_into_the_jvm_do_not_grow_with_the_files(spark, tmp_path, remote, monkeypatch):
+    client, sent = spark.sparkContext._gateway._gateway_client, []
+    send = client.send_command
+    monkeypatch.setattr(client, "send_command", lambda text, **options: sent.append(text[0]) or send(text, **options))
+
+    def calls(files):
+        write_files(tmp_path, {f"{n % 3}/{n}.log": b"1\n" for n in range(files)})
+        sent.clear()
+        assert list_files(spark, [tmp_path, remote]).count() == 2 * files
+        return sent.count("c")
+
+    assert 0 < calls(3) >= calls(300)
+
+
+@pytest.mark.parametrize("neighbours", [0, 40])
+def test_padded_gzip_reads_alike_whatever_its_name_and_neighbours(spark, tmp_path, neighbours):
+    padded = gzip.compress(b"1\n") + bytes(512)
+    files = write_files(
+        tmp_path, {"a.log.gz": padded, "_b.log.GZ": padded, **{f"{n}.log": b"" for n in range(neighbours)}}
+    )
+    assert_rows(read_lines(spark, tmp_path), expected_lines(files))
+
+
 def test_a_folder_of_many_tiny_files_reads_like_its_files(spark, tmp_path):
     files = write_files(tmp_path, {f"{n % 3}/{n}.log": b"line %d\r\n" % n for n in range(50)})
     assert_rows(read_lines(spark, [tmp_path, *files]), expected_lines(files * 2))
 
 
-def test_checksum_files_are_no_logs(spark, tmp_path):
+def test_checksum_files_are_reported_and_skipped_but_a_log_of_such_a_name_is_read(spark, tmp_path, caplog):
+    write_files(tmp_path, {"a.log": b"3\n", ".a.log.crc": b"4\n"})
     spark.range(3).selectExpr("string(id)").write.text(str(tmp_path / "written"))
-    assert_rows(read_lines(spark, tmp_path).select("line"), [("0",), ("1",), ("2",)])
+    assert_rows(read_lines(spark, tmp_path).select("line"), "01234")
+    assert "Hadoop checksum files" in caplog.text
 
 
 def test_large_files_are_shared_among_tasks(spark, tmp_path, monkeypatch):
@@ -111,12 +155,15 @@ def test_large_files_are_shared_among_tasks(spark, tmp_path, monkeypatch):
 
 
 def test_only_a_gzip_file_that_outweighs_the_others_is_shuffled(spark, tmp_path, monkeypatch):
+    def shuffles_text(lines):
+        return re.search(r"Exchange\nInput .*\b(text|line)#", plan_of(lines))
+
     monkeypatch.setattr(log_files, "SMALLEST_SHARE", 1)
     packed = gzip.compress(b"line\n")
     files = write_files(tmp_path, {f"{n}.log.gz": packed for n in range(spark.sparkContext.defaultParallelism)})
-    assert "Exchange" not in plan_of(read_lines(spark, files))
+    assert not shuffles_text(read_lines(spark, files))
     files += write_files(tmp_path, {"heavy.log.gz": packed * 1000})
-    assert "Exchange" in plan_of(read_lines(spark, files))
+    assert shuffles_text(read_lines(spark, files))
     assert_rows(read_lines(spark, files), expected_lines(files))
 
 

@@ -1,4 +1,4 @@
-"""Listing, unpacking and decoding of log files, for use inside Spark tasks.
+"""Opening, unpacking and decoding of log files, for use inside Spark tasks.
 
 Python only turns bytes into blocks of whole lines. Splitting and parsing stay in the JVM.
 """
@@ -10,7 +10,7 @@ import io
 import re
 import zlib
 from collections.abc import Callable, Iterable, Iterator
-from typing import BinaryIO, NamedTuple
+from typing import BinaryIO
 
 import pyarrow as pa
 from pyarrow import fs as arrow_fs
@@ -21,13 +21,7 @@ BLOCK_CHARS = 2**20
 _URI = re.compile(r"(?P<root>[A-Za-z][A-Za-z0-9+.-]*://[^/]*)(?P<path>.*)", re.DOTALL)
 _LINE_END = re.compile(rb"\r\n?|\n")
 _PROBE_BYTES = 2**16
-
-
-class LogFile(NamedTuple):
-    """A file's absolute path or URI, and its size on disk."""
-
-    file_path: str
-    file_size: int
+_CHECKSUM_HEADER = b"crc\0"
 
 
 def is_packed(file_path: str) -> bool:
@@ -50,18 +44,23 @@ def locate(path: str) -> tuple[arrow_fs.FileSystem, str]:
     return file_system, base.rstrip("/") + rest
 
 
-def files_below(folder: str) -> list[LogFile]:
-    """All log files in ``folder`` and in the folders below it."""
-    file_system, inner = locate(folder)
-    entries = file_system.get_file_info(arrow_fs.FileSelector(inner, recursive=True))
-    base, start = folder.rstrip("/"), len(inner.rstrip("/"))
-    return without_checksums([LogFile(base + entry.path[start:], entry.size) for entry in entries if entry.is_file])
+def is_reachable(path: str) -> bool:
+    """Whether PyArrow knows the file system of a path, and has the libraries and credentials for it."""
+    try:
+        file_system, inner = locate(path)
+        file_system.get_file_info(inner)
+    except (OSError, pa.ArrowException):
+        return not split_uri(path)[0]
+    return True
 
 
-def without_checksums(files: list[LogFile]) -> list[LogFile]:
-    """The files in order, apart from the ``.name.crc`` that Hadoop writes beside a file ``name``."""
-    checksums = {"{}/.{}.crc".format(*file.file_path.rsplit("/", 1)) for file in files}
-    return sorted(file for file in files if file.file_path not in checksums)
+def is_checksum(file_path: str) -> bool:
+    """Whether a file is, by name and by content, the ``.name.crc`` that Hadoop writes beside a file."""
+    if not re.search(r"/\.[^/]+\.crc\Z", file_path):
+        return False
+    file_system, inner = locate(file_path)
+    with file_system.open_input_file(inner) as file:
+        return file.read(len(_CHECKSUM_HEADER)) == _CHECKSUM_HEADER
 
 
 def stored_blocks(file_path: str, file_bytes: bytes) -> Iterator[str]:

@@ -1,24 +1,45 @@
-"""From the paths that a user gives to the log files that they name, hidden ones included.
+"""From the paths that a user gives to a table of the log files that they name, hidden ones included.
 
-Remote paths are listed through Hadoop, with the cluster's own settings. Local ones are listed directly,
-which is much faster and also copes with colons in names.
+Folders are listed inside tasks, through PyArrow. A first task descends until it has a folder for every core;
+those are then dealt out and listed in full. The listing stays a DataFrame throughout.
 """
 
 from __future__ import annotations
 
+import logging
 import os
 import posixpath
 import re
+from collections import deque
 from collections.abc import Iterable, Iterator
 from fnmatch import fnmatchcase
+from functools import partial
 
-from pyspark.sql import SparkSession
+import pyarrow as pa
+from pyarrow.fs import FileSelector, FileType
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from tollbook.sources.file_access import LogFile, files_below, split_uri, without_checksums
+from tollbook.sources.file_access import is_checksum, locate, split_uri
 from tollbook.sources.storage import StoragePath
+from tollbook.sources.workspace import materialize
 
 Paths = str | os.PathLike | Iterable[str | os.PathLike]
 
+_log = logging.getLogger(__name__)
+
+# An entry without a size has yet to be looked at; ``pattern`` has a wildcard for each level below it.
+_ENTRY = pa.schema(
+    {
+        "given": pa.int64(),
+        "file_path": pa.string(),
+        "pattern": pa.list_(pa.string()),
+        "file_size": pa.int64(),
+        "kind": pa.string(),
+    }
+)
+
 
 def absolute_path(path: str | os.PathLike, working_dir: str) -> str:
     """A bare absolute path for a local file, and ``scheme://authority/path`` for any other."""
@@ -30,54 +51,93 @@ def absolute_path(path: str | os.PathLike, working_dir: str) -> str:
     return root.removeprefix("file://") + posixpath.normpath("/" + rest.lstrip("/"))
 
 
-def is_local(path: str) -> bool:
-    """Whether a result of :func:`absolute_path` lies on a disk or a mount that every machine has."""
-    return path.startswith("/")
+def absolute_paths(spark: SparkSession, paths: Paths) -> list[str]:
+    """One path or several, resolved against the session's default file system."""
+    paths = [paths] if isinstance(paths, str | os.PathLike) else list(paths)
+    if "" in paths:
+        raise missing_path("''")
+    working_dir = StoragePath(spark, ".").qualified()
+    return [absolute_path(path, working_dir) for path in paths]
+
 
+def missing_path(path: str) -> FileNotFoundError:
+    return FileNotFoundError(f"No such log file or folder: {path}")
 
-def resolve(spark: SparkSession, paths: Paths) -> Iterator[tuple[str, list[LogFile]]]:
-    """Each file or folder that ``paths`` name, with its files. An existing name is never a pattern.
+
+def find_files(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """A stored table with ``(file_path, file_size)`` for each time that absolute ``paths`` name a file.
+
+    An existing name is never a pattern. Hadoop's checksum files are left out, with a line in the log.
 
     Raises:
         FileNotFoundError: if a path does not exist and, as a shell pattern, matches nothing.
     """
-    working_dir = StoragePath(spark, ".").qualified()
-    for given in [paths] if isinstance(paths, str | os.PathLike) else paths:
-        path = absolute_path(given, working_dir)
-        if str(given) and (files := _files_at(spark, path)) is not None:
-            yield path, files
-        elif matches := _expand(spark, path):
-            yield from resolve(spark, matches)
-        else:
-            raise FileNotFoundError(f"No such log file or folder: {given}")
-
-
-def _files_at(spark: SparkSession, path: str) -> list[LogFile] | None:
-    """The file at ``path``, or all files below it if it is a folder; None if nothing is there."""
-    if not is_local(path):
-        remote, (root, _) = StoragePath(spark, path), split_uri(path)
-        if not remote.exists():
-            return None
-        return without_checksums([LogFile(root + inner, size) for inner, size in remote.file_sizes()])
-    if os.path.isdir(path):
-        return files_below(path)
-    return [LogFile(path, os.path.getsize(path))] if os.path.lexists(path) else None
-
-
-def _expand(spark: SparkSession, pattern: str) -> list[str]:
-    """The existing paths that match a shell pattern, found one level at a time."""
-    wildcard = re.search(r"[*?\[]", pattern)
+    starts = pa.Table.from_pylist([_start(given, path) for given, path in enumerate(paths)], _ENTRY)
+    found = materialize(_walk(spark.createDataFrame(starts)))
+    matched, checksums = found.agg(F.collect_set("given"), F.count_if(F.col("kind") == "checksum")).first()
+    if unmatched := set(range(len(paths))) - set(matched):
+        raise missing_path(paths[min(unmatched)])
+    if checksums:
+        _log.warning("Skipped %d Hadoop checksum files.", checksums)
+    return _logs(found)
+
+
+def files_below(folders: DataFrame) -> DataFrame:
+    """``(file_path, file_size)`` of the log files below the ``file_path`` of each row of a table or a stream."""
+    return _logs(_walk(folders.select("file_path")))
+
+
+def _logs(entries: DataFrame) -> DataFrame:
+    return entries.where(F.col("kind") == "log").select("file_path", "file_size")
+
+
+def _start(given: int, path: str) -> dict:
+    file_system, inner = locate(path)
+    if file_system.get_file_info(inner).type != FileType.NotFound:
+        return {"given": given, "file_path": path}
+    wildcard = re.search(r"[*?\[]", path)
     if not wildcard:
-        return []
-    base = pattern[: pattern.rindex("/", 0, wildcard.start())]
-    matches = [base]
-    for part in pattern[len(base) + 1 :].split("/"):
-        matches = [f"{path}/{name}" for path in matches for name in _names_in(spark, path) if fnmatchcase(name, part)]
-    return matches
-
-
-def _names_in(spark: SparkSession, path: str) -> list[str]:
-    folder = f"{path}/"
-    if not is_local(folder):
-        return StoragePath(spark, folder).child_names()
-    return sorted(os.listdir(folder)) if os.path.isdir(folder) else []
+        raise missing_path(path)
+    cut = path.rindex("/", 0, wildcard.start()) + 1
+    return {"given": given, "file_path": path[:cut], "pattern": path[cut:].split("/")}
+
+
+def _walk(starts: DataFrame) -> DataFrame:
+    tasks, schema = starts.sparkSession.sparkContext.defaultParallelism, from_arrow_schema(_ENTRY)
+    branches = starts.mapInArrow(partial(_descend, until_waiting=tasks), schema)
+    return branches.repartition(tasks, "file_path").mapInArrow(_descend, schema)
+
+
+def _descend(batches: Iterator[pa.RecordBatch], until_waiting: float = float("inf")) -> Iterator[pa.RecordBatch]:
+    """Look at entries breadth first, and pass on those that still wait once there are enough of them."""
+    for batch in batches:
+        waiting, entries = deque(), batch.to_pylist()
+        while True:
+            waiting += [entry for entry in entries if entry.get("file_size") is None]
+            if known := [entry for entry in entries if entry.get("file_size") is not None]:
+                yield pa.RecordBatch.from_pylist(known, _ENTRY)
+            if not waiting or len(waiting) > until_waiting:
+                break
+            entries = list(_look_at(waiting.popleft()))
+        if waiting:
+            yield pa.RecordBatch.from_pylist(list(waiting), _ENTRY)
+
+
+def _look_at(entry: dict) -> Iterator[dict]:
+    """A file itself, or what a folder directly holds that fits the pattern."""
+    given, path, pattern = entry.get("given"), entry["file_path"], entry.get("pattern") or []
+    file_system, inner = locate(path)
+    itself = file_system.get_file_info(inner)
+    named = [] if pattern else [(path, itself)]
+    if itself.type == FileType.Directory:
+        if not pattern:
+            yield {"given": given, "file_path": path, "file_size": 0, "kind": "folder"}
+        children = file_system.get_file_info(FileSelector(inner))
+        fitting = (info for info in children if not pattern or fnmatchcase(info.base_name, pattern[0]))
+        named = [(f"{path.rstrip('/')}/{info.base_name}", info) for info in fitting]
+    for name, info in named:
+        if info.type == FileType.Directory:
+            yield {"given": given, "file_path": name, "pattern": pattern[1:]}
+        elif info.is_file and not pattern[1:]:
+            kind = "checksum" if is_checksum(name) else "log"
+            yield {"given": given, "file_path": name, "file_size": info.size, "kind": kind}

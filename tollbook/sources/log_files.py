@@ -1,27 +1,23 @@
 """Plain and gzip log files as DataFrames of ``(file_path, line)``.
 
 A name ending in ``.gz``, in any case, is unpacked. Text is UTF-8 with invalid bytes replaced and a
-leading byte-order mark dropped. Lines end at LF, CRLF or CR. No file is skipped for its name.
+leading byte-order mark dropped. Lines end at LF, CRLF or CR. No file is skipped for its name alone.
 """
 
 from __future__ import annotations
 
-import re
-from collections import Counter, defaultdict
+from collections import defaultdict
 from collections.abc import Callable, Iterator
 from functools import partial, reduce
-from pathlib import PurePosixPath
 from typing import NamedTuple
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tollbook.functions.aggregates import or_zero
 from tollbook.sources import file_access
-from tollbook.sources.file_access import LogFile
-from tollbook.sources.listing import Paths, is_local, resolve
-from tollbook.sources.storage import escape_glob
+from tollbook.sources.hadoop_files import hadoop_lines, hadoop_listing
+from tollbook.sources.listing import Paths, absolute_paths, find_files
 
 # The most bytes of a plain file that one task reads, and the least that are worth a task of their own.
 RANGE_BYTES = 128 * 2**20
@@ -31,15 +27,6 @@ _PACKING = 8
 # A row holds 2 GiB at most, so no file is more than a quarter of a table with this many splits.
 _EVEN_SPLITS = 64
 
-# Spark's text reader spends longer on listing and opening files of this size than on reading them.
-_TINY_BYTES = 2**16
-_MANY_FILES = 32
-
-# Names that Spark's text reader passes over in silence.
-_SKIPPED_BY_SPARK = re.compile(r"/\.|/_(?![^/]*=)|\._COPYING_(/|$)")
-# Names on which it fails, lists erratically or applies a codec other than gzip.
-_MISREAD_BY_SPARK = re.compile(r":|/_(common_)?metadata|(?i:\.(bz2|deflate|gzip|lz4|snappy|zstd?))$")
-
 
 class _Volume(NamedTuple):
     """The estimated bytes of text in some files, and in the largest gzip file among them."""
@@ -47,12 +34,6 @@ class _Volume(NamedTuple):
     total: int
     largest_packed: int
 
-    @classmethod
-    def of(cls, files: list[LogFile]) -> _Volume:
-        packed = [file.file_size * _PACKING for file in files if file_access.is_packed(file.file_path)]
-        plain = [file.file_size for file in files if not file_access.is_packed(file.file_path)]
-        return cls(sum(packed) + sum(plain), max(packed, default=0))
-
     def per_core(self, spark: SparkSession) -> int:
         """The text that each core parses if the work is spread evenly."""
         return max(self.total // spark.sparkContext.defaultParallelism, SMALLEST_SHARE)
@@ -65,33 +46,20 @@ class _Volume(NamedTuple):
 def read_lines(spark: SparkSession, paths: Paths) -> DataFrame:
     """The lines of files, folders (with all below them) and patterns; a path given twice counts twice.
 
-    All paths are checked before anything is read. Files go through Spark's own text reader, except
-    those that it would skip or misread for their names, and local folders of many tiny files; tasks open
-    these through PyArrow. One task unpacks each gzip file. Only if such a file holds more than a core's
-    share of the input is the text dealt out over all cores before it is parsed.
+    All paths are checked before anything is read. Tasks list and open the files through PyArrow, plain ones in
+    ranges of bytes. One task unpacks each gzip file; only if such a file holds more than a core's share of the
+    input is its text dealt out over all cores before it is parsed. A file system that PyArrow does not reach is
+    left to :mod:`tollbook.sources.hadoop_files`.
 
     Raises:
         FileNotFoundError: if a path does not exist and, as a pattern, matches nothing.
     """
-    roots, scanned, left_over = [], [], []
-    for root, files in resolve(spark, paths):
-        if _suits_text_reader(root, files):
-            roots.append(root)
-            for file in files:
-                (left_over if _SKIPPED_BY_SPARK.search(file.file_path) else scanned).append(file)
-        else:
-            left_over += files
-    scans = [_scan_text(spark, layer) for layer in _disjoint_layers(roots)]
-    if _Volume.of(scanned).is_uneven(spark):
-        scans = [scan.repartition(spark.sparkContext.defaultParallelism) for scan in scans]
-    if left_over or not scans:
-        scans.append(_listed_lines(_listing(spark, left_over), _Volume.of(left_over)))
-    return reduce(DataFrame.unionByName, scans)
+    return _by_file_system(spark, paths, file_lines, hadoop_lines)
 
 
 def list_files(spark: SparkSession, paths: Paths) -> DataFrame:
     """``(file_path, file_size)`` of each distinct file that ``paths`` name, as in :func:`read_lines`."""
-    return _listing(spark, sorted({file for _, files in resolve(spark, paths) for file in files}))
+    return _by_file_system(spark, paths, lambda files: files, hadoop_listing).distinct()
 
 
 def file_lines(files: DataFrame, only: DataFrame | None = None) -> DataFrame:
@@ -131,35 +99,24 @@ def _is_packed() -> Column:
     return F.col("file_path").ilike("%.gz")
 
 
-def _suits_text_reader(root: str, files: list[LogFile]) -> bool:
-    many_and_tiny = len(files) > _MANY_FILES and sum(file.file_size for file in files) < len(files) * _TINY_BYTES
-    misread = any(_MISREAD_BY_SPARK.search(file_access.split_uri(file.file_path)[1]) for file in files)
-    return not (misread or _SKIPPED_BY_SPARK.search(root) or (many_and_tiny and is_local(root)))
-
-
-def _disjoint_layers(roots: list[str]) -> list[list[str]]:
-    """Separate repeated and nested paths, since one recursive scan reads each file only once."""
-    seen: Counter[PurePosixPath] = Counter()
-    layers = defaultdict(list)
-    for root in sorted(roots):
-        path = PurePosixPath(root)
-        layers[sum(seen[enclosing] for enclosing in (path, *path.parents))].append(root)
-        seen[path] += 1
-    return list(layers.values())
-
-
-def _scan_text(spark: SparkSession, roots: list[str]) -> DataFrame:
-    reader = spark.read.options(recursiveFileLookup=True, ignoreCorruptFiles=False, ignoreMissingFiles=False)
-    uri = F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B"))
-    return reader.text([escape_glob(root if "://" in root else f"file:{root}") for root in roots]).select(
-        F.regexp_replace(F.url_decode(uri), "^file:/+", "/").alias("file_path"),
-        F.make_valid_utf8("value").alias("line"),
-    )
-
-
-def _listing(spark: SparkSession, files: list[LogFile]) -> DataFrame:
-    schema = pa.schema([("file_path", pa.string()), ("file_size", pa.int64())])
-    return spark.createDataFrame(pa.Table.from_pylist([file._asdict() for file in files], schema))
+def _by_file_system(
+    spark: SparkSession,
+    paths: Paths,
+    from_listing: Callable[[DataFrame], DataFrame],
+    from_hadoop: Callable[[SparkSession, str], DataFrame],
+) -> DataFrame:
+    by_root = defaultdict(list)
+    for path in absolute_paths(spark, paths):
+        by_root[file_access.split_uri(path)[0]].append(path)
+    reached, parts = [], []
+    for own in by_root.values():
+        if file_access.is_reachable(own[0]):
+            reached += own
+        else:
+            parts += [from_hadoop(spark, path) for path in own]
+    if reached or not parts:
+        parts.append(from_listing(find_files(spark, reached)))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def _listed_lines(files: DataFrame, volume: _Volume) -> DataFrame:

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -36,17 +35,17 @@ class StoragePath:
             return []
         return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path))
 
-    def file_sizes(self) -> Iterator[tuple[str, int]]:
-        """This file, or each file below this folder, as its path within the file system and its size."""
-        statuses = self._fs.listFiles(self._path, True)
-        while statuses.hasNext():
-            status = statuses.next()
-            yield status.getPath().toUri().getPath(), status.getLen()
-
     def matches_any(self) -> bool:
         """Whether anything exists that this path matches as a pattern."""
         return bool(self._fs.globStatus(self._path))
 
+    def first_filled_match(self, name_pattern: str) -> str | None:
+        """The first match of this pattern whose name also fits ``name_pattern`` and that holds any bytes."""
+        for status in self._fs.globStatus(self._path, self._hadoop.GlobFilter(name_pattern)) or []:
+            if self._fs.getContentSummary(status.getPath()).getLength():
+                return status.getPath().toString()
+        return None
+
     def move_to(self, target: str) -> None:
         """Rename this file or folder to a ``target`` that does not exist yet."""
         if not self._fs.rename(self._path, self._hadoop.Path(target)):

@@ -2,64 +2,28 @@
 
 from __future__ import annotations
 
-import hashlib
-from collections.abc import Iterator
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tollbook.plans.reports.file_report import read_report
 from tollbook.plans.upkeep.running_report import RunningReport
-from tollbook.sources.file_access import LogFile, files_below
-from tollbook.sources.listing import absolute_path
+from tollbook.sources.listing import absolute_paths, files_below, missing_path
 from tollbook.sources.storage import StoragePath
 from tollbook.sources.workspace import materialize
 from tollbook.streaming.batches import batch_writer, catch_up
 
 
-class LogFolderSource(DataSource):
-    """A stream that yields a folder's listing whenever the set of files in it changes.
+def watch_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """A stream with a listing of ``folder`` and all below it in each batch. Files must be moved in whole.
 
-    Spark's own file source cannot be used, as it skips names that start with ``_`` or ``.``.
+    Spark's own file source cannot be used, as it skips names that start with ``_`` or ``.``. Here the source is a
+    mere tick for each trigger, so an offset costs nothing, and tasks share the listing among them.
     """
-
-    @classmethod
-    def name(cls) -> str:
-        return "tollbook_log_folder"
-
-    def schema(self) -> str:
-        return "file_path string, file_size bigint"
-
-    def streamReader(self, schema) -> DataSourceStreamReader:
-        return _ListingReader(self.options["folder"])
-
-
-class _ListingReader(DataSourceStreamReader):
-    """An offset only tells listings apart. A replayed batch may list more files, which the ledger allows for."""
-
-    def __init__(self, folder: str):
-        self._folder = folder
-
-    def initialOffset(self) -> dict:
-        return {"fingerprint": ""}
-
-    def latestOffset(self) -> dict:
-        files = files_below(self._folder)
-        return {"fingerprint": hashlib.sha256("\0".join(file.file_path for file in files).encode()).hexdigest()}
-
-    def partitions(self, start: dict, end: dict) -> list[InputPartition]:
-        return [InputPartition(self._folder)]
-
-    def read(self, partition: InputPartition) -> Iterator[LogFile]:
-        yield from files_below(partition.value)
-
-
-def watch_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """A stream of listings of ``folder`` and all below it. Files must be moved in whole, not written there."""
-    spark.dataSource.register(LogFolderSource)
-    folder = absolute_path(folder, StoragePath(spark, ".").qualified())
-    return spark.readStream.format(LogFolderSource.name()).option("folder", folder).load()
+    if not StoragePath(spark, folder).exists():
+        raise missing_path(folder)
+    ticks = spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
+    return files_below(ticks.select(F.lit(absolute_paths(spark, folder)[0]).alias("file_path")))
 
 
 def folder_report_writer(files: DataFrame, output_dir: str) -> DataStreamWriter:
