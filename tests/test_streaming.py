@@ -7,6 +7,7 @@ import gzip
 import json
 import os
 import random
+import time
 
 import pytest
 
@@ -27,7 +28,7 @@ from tests.support import (
 from tollbook.cli import main
 from tollbook.session import SHUFFLE_PARTITIONS
 from tollbook.sources import tables
-from tollbook.sources.partitioned import PartitionedTable
+from tollbook.sources.layered import LayeredTable
 from tollbook.sources.storage import StoragePath
 from tollbook.sources.workspace import shared_root
 from tollbook.streaming.alerts import stream_blocked_requests, stream_rate_alerts
@@ -47,6 +48,8 @@ from tollbook.streaming.totals import stream_client_totals, stream_events_per_se
         (stream_client_totals, "log_lines"),
         (stream_rate_alerts, "log_lines"),
         (stream_blocked_requests, "log_lines"),
+        (stream_proxy_health, "log_lines"),
+        (stream_silent_proxy_alerts, "log_lines"),
         (stream_hourly_report, "log_entries"),
         (stream_user_sessions, "log_entries"),
         (stream_login_retries, "log_entries"),
@@ -65,8 +68,10 @@ def test_shuffled_batches_that_fail_after_each_of_their_writes(spark, awkward, t
 
 
 @pytest.mark.parametrize("job", [stream_rate_alerts, stream_proxy_health, stream_silent_proxy_alerts])
-def test_a_backlog_is_worked_off_in_batches_that_leave_nothing_behind(spark, realistic, tmp_path, monkeypatch, job):
-    rows = sorted(table_rows(realistic, "log_lines"), key=lambda row: row["received_at"])
+def test_a_backlog_split_by_proxy_is_worked_off_in_batches_that_leave_nothing_behind(
+    spark, realistic, tmp_path, monkeypatch, job
+):
+    rows = sorted(table_rows(realistic, "log_lines"), key=lambda row: row["proxy"] or "")
     for part in range(3):
         feed = add_rows(tmp_path / "feed", log_lines=rows[part * len(rows) // 3 : (part + 1) * len(rows) // 3])
         os.utime(f"{feed}/log_lines.parquet/part-{part}.parquet", (MONDAY + part, MONDAY + part))
@@ -135,12 +140,12 @@ def test_state_is_saved_when_a_replayed_batch_finds_the_table_up_to_date(spark,
         rows = [{"line_id": 0, "received_at": at(MONDAY), "line": line(ts)} for ts in times]
         return stream_client_totals(spark, add_rows(tmp_path / "feed", log_lines=rows), tmp_path / "state")
 
-    with interrupted_after(PartitionedTable, "upsert"):
+    with interrupted_after(LayeredTable, "add"):
         deliver(5, 9)
     assert_rows(deliver(7), [("10.0.0.1", 3, 303, 9, "http://a.test/")])
 
 
-def test_an_open_hour_of_proxy_health_is_revised_and_a_closed_one_stays(spark, tmp_path):
+def test_an_hour_of_proxy_health_is_revised_however_late(spark, tmp_path):
     def deliver(arrival, text):
         rows = [{"line_id": 0, "proxy": None, "received_at": at(MONDAY + arrival), "line": text}]
         return stream_proxy_health(spark, add_rows(tmp_path / "feed", log_lines=rows), tmp_path / "state")
@@ -149,6 +154,7 @@ def test_an_open_hour_of_proxy_health_is_revised_and_a_closed_one_stays(spark, t
     deliver(61, line(MONDAY, response_code="TCP_MISS/503"))
     assert_rows(deliver(0, "cut off"), [first_hour])
     assert_rows(deliver(360_000, line(MONDAY + 360_061)), [first_hour, ("-", MONDAY + 360_000, 1, 0, 0, 1, 0)])
+    assert_rows(deliver(5, line(MONDAY)).where(f"hour_start = {MONDAY}"), [("-", MONDAY, 3, 1, 1, 0, 1)])
 
 
 def test_a_file_counts_however_old_it_is_when_it_arrives(spark, tmp_path):
@@ -165,7 +171,7 @@ def test_a_watched_folder_survives_a_stop(spark, awkward, tmp_path):
     inbox.mkdir()
     assert_rows(report_on_folder(spark, inbox, state), [brute_force.four_metrics([])])
     write_files(inbox, dict(contents[:3]))
-    with interrupted_after(PartitionedTable, "merge"):
+    with interrupted_after(LayeredTable, "add"):
         report_on_folder(spark, inbox, state)
     write_files(inbox, dict(contents[3:]))
     assert main(["watch", str(inbox), "--state", state]) == 0
@@ -176,12 +182,14 @@ def test_a_watched_folder_survives_a_stop(spark, awkward, tmp_path):
 def test_a_running_watcher_replaces_the_report_as_files_arrive(spark, tmp_path):
     (inbox := tmp_path / "inbox").mkdir()
     deliveries = write_files(tmp_path, {"1.log": line(1).encode(), ".2.log.gz": gzip.compress(line(2).encode())})
+    report = tmp_path / "state" / "report.json"
     query = folder_report_writer(watch_folder(spark, inbox), str(tmp_path / "state")).start()
     try:
         for count, file in enumerate(deliveries, 1):
             (inbox / file.name).hardlink_to(file)
-            query.processAllAvailable()
-            assert json.loads((tmp_path / "state" / "report.json").read_text())["result"]["MFIP"]["count"] == count
+            deadline = time.monotonic() + 120
+            while not (report.exists() and json.loads(report.read_text())["result"]["MFIP"].get("count") == count):
+                assert time.monotonic() < deadline and not query.awaitTermination(1)
     finally:
         query.stop()
 
@@ -194,6 +202,8 @@ def test_a_silent_proxy_is_alerted_while_silent_and_cleared_when_it_resumes(spar
     assert deliver(("quiet", 1000), ("busy", 1000), ("busy", 1600), (None, 0)).isEmpty()
     assert_rows(deliver(("busy", 2200)), [("quiet", 1000, 1600, None, None, "open")])
     assert_rows(deliver(("quiet", 2500), ("busy", 2500)), [("quiet", 1000, 1600, 2500, 1500, "cleared")])
+    assert_rows(deliver(("quiet", 1600)), [("quiet", 1600, 2200, 2500, 900, "cleared")])
+    assert deliver(("quiet", 2000)).isEmpty()
 
 
 def test_silent_proxy_alerts_agree_with_the_gaps_in_arrival_times(spark, data_dir):

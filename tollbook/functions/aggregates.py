@@ -15,6 +15,11 @@ def sums(*names: str) -> list[Column]:
     return [F.sum(name).alias(name) for name in names]
 
 
+def latest_totals(*names: str) -> list[Column]:
+    """The named columns of a total's newest version, which is known by the first: a count that only grows."""
+    return [F.max(F.struct(*names))[name].alias(name) for name in names]
+
+
 def traffic_totals() -> list[Column]:
     """``requests`` and ``bytes_count`` of a group of records."""
     return [F.count("*").alias("requests"), F.sum(record_bytes()).alias("bytes_count")]

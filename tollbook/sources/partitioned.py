@@ -11,7 +11,7 @@ from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from urllib.parse import quote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -20,12 +20,6 @@ from tollbook.sources.storage import OwnFolder, StoragePath, escape_glob
 from tollbook.sources.workspace import cached
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-_BUCKETS = 16
-
-
-def bucket_of(key: str) -> Column:
-    """A stable partition value for tables that have no day. A bucket may hold any number of files."""
-    return F.pmod(F.xxhash64(key), F.lit(_BUCKETS)).cast("int")
 
 
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
@@ -42,7 +36,7 @@ def overwrite_partitions(rows: DataFrame, path: str, *partition_by: str) -> None
 
 @dataclass(frozen=True)
 class PartitionedTable:
-    """A table at ``path``, divided by one column of few values: a day, a number or a bucket.
+    """A table at ``path``, divided by one column of few values: a day, a month or a number.
 
     Args:
         schema: all columns, in DDL. A table written with :meth:`append` includes ``batch_id bigint``.

@@ -3,8 +3,7 @@
 Each ``*_writer`` takes a stream and an output folder, and returns a ``DataStreamWriter`` to start with
 any trigger. Each ``stream_*`` function runs one over all that has arrived, and returns the result.
 
-Log lines come up to days late and must still count, so no watermark on their own time could ever release
-state. Jobs by event time therefore keep history in partitioned tables: a micro-batch reads and rewrites
-only the stretches of time that it touches. Jobs by client or by arrival time use the state store. Every
-write is tied to the batch number, so a batch that is replayed after a failure changes nothing twice.
+Log lines come up to days late, a backlog comes in any order, and all of it must count, so no job has a watermark.
+History is kept in stored tables instead, of which a micro-batch reads only the stretches of time that it touches.
+Every write is tied to the batch number, so a batch that is replayed after a failure changes nothing twice.
 """

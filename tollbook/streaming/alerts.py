@@ -6,86 +6,82 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tollbook.functions.aggregates import sums
-from tollbook.functions.clock import HOUR, MINUTE, day_of, slot_start
+from tollbook.functions.aggregates import latest_totals, sums
+from tollbook.functions.clock import MINUTE, slot_number, slot_start
 from tollbook.functions.fields import record_bytes, was_denied
 from tollbook.operators.domain_rules import with_domain_rule
 from tollbook.operators.joins import having_keys
 from tollbook.operators.parse import parse_lines
 from tollbook.operators.records import dated, having_host
-from tollbook.sources.partitioned import PartitionedTable
+from tollbook.sources.layered import LayeredTable
 from tollbook.sources.tables import read_table, stream_table
-from tollbook.sources.workspace import cached, output_folder
-from tollbook.streaming.batches import HourlyLog, batch_writer, catch_up, unseen_lines
+from tollbook.sources.workspace import cached, materialize, output_folder
+from tollbook.streaming.batches import HourlyLog, batch_writer, catch_up, is_among, times_in, unseen_lines
 
 WINDOW = MINUTE
 SLIDE = 10
 
-_REQUESTS = "line_id bigint, client_ip string, slot bigint, bytes_count bigint"
+_COUNTERS = ("requests", "bytes_count")
+_SLOTS = "minute bigint, client_ip string, slot bigint, requests bigint, bytes_count bigint"
 _BLOCKED = (
     "line_id bigint, proxy string, client_ip string, user_name string, host string, "
     "response_code string, rule_id bigint"
 )
 
 
-def rate_alerts(spark: SparkSession, output_dir: str) -> PartitionedTable:
-    """One alert for each client and window, divided by day."""
-    schema = "client_ip string, window_start bigint, requests bigint, bytes_count bigint, log_day date"
-    return PartitionedTable(spark, f"{output_dir}/alerts", schema, "log_day")
+def rate_alerts(spark: SparkSession, output_dir: str) -> LayeredTable:
+    """One alert for each client and window."""
+    schema = "client_ip string, window_start bigint, requests bigint, bytes_count bigint"
+    return LayeredTable(spark, f"{output_dir}/alerts", schema, ["window_start", "client_ip"], latest_totals(*_COUNTERS))
 
 
 def rate_alert_writer(lines: DataFrame, output_dir: str, limit: int = 60) -> DataStreamWriter:
     """Alert on each client with ``limit`` or more requests in a minute that slides in steps of ten seconds.
 
-    Requests are logged by ten-second slot. The windows that a batch adds to are summed anew from that
-    log, each ``line_id`` once, so late lines raise alerts and update those raised, and resent rows do not.
+    Resent rows are dropped on entry, and the others added to each client's sums by ten-second slot. The windows
+    that a batch adds to are summed anew from those slots, so late lines raise alerts and update those raised.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        log = HourlyLog(batch.sparkSession, f"{output_dir}/requests", _REQUESTS)
-        new = log.append(batch, batch_id)
-        earlier = _sharing_a_window(log.earlier(new, batch_id, neighbours=True), new)
-        windows = _full_windows(new.unionByName(earlier), limit)
-        raised = windows.where(F.col("batch_id") == batch_id).drop("batch_id")
-        rate_alerts(batch.sparkSession, output_dir).upsert(raised, batch_id, ["client_ip", "window_start"])
+        spark, key = batch.sparkSession, ["minute", "client_ip", "slot"]
+        seen = HourlyLog(spark, f"{output_dir}/seen", "line_id bigint")
+        slots = LayeredTable(spark, f"{output_dir}/slots", _SLOTS, key, sums(*_COUNTERS))
+        with cached(batch):
+            requests = materialize(unseen_lines(batch, batch_id, seen))
+        seen.append(requests, batch_id)
+        new = requests.select(*key, F.lit(1).alias("requests"), "bytes_count")
+        slots.add(new, batch_id)
+        rate_alerts(spark, output_dir).add(_full_windows(_around(slots.unfolded(), new), new, limit), batch_id)
 
     requests = dated(parse_lines(lines)).select(
         "line_id",
+        "received_at",
         "client_ip",
+        slot_number("epoch_second", WINDOW).alias("minute"),
         slot_start("epoch_second", SLIDE).alias("slot"),
         record_bytes().alias("bytes_count"),
-        slot_start("epoch_second", HOUR).alias("hour_start"),
     )
     return batch_writer(requests, output_dir, handle)
 
 
-def _sharing_a_window(requests: DataFrame, slots: DataFrame) -> DataFrame:
-    """The requests that lie in some window together with one of the same client's ``slots``."""
-    nearby = F.array(*(F.col("slot") + shift for shift in range(SLIDE - WINDOW, WINDOW, SLIDE)))
-    reached = slots.select("client_ip", "slot").distinct().withColumn("slot", F.explode(nearby))
-    return having_keys(requests, reached, ["client_ip", "slot"])
-
+def _around(slots: DataFrame, new: DataFrame) -> DataFrame:
+    """The same clients' slots in the minutes of the ``new`` requests and in those next to them."""
+    minute = F.col("minute")
+    reached = new.select("client_ip", F.explode(F.array(minute - 1, minute, minute + 1)).alias("minute"))
+    return having_keys(slots.where(is_among("minute", times_in(reached, "minute"))), reached, ["client_ip", "minute"])
 
-def _full_windows(requests: DataFrame, limit: int) -> DataFrame:
-    """The windows with ``limit`` or more different lines, each with the last batch that added to it.
 
-    Such a window has a slot with its share of the limit, so only the surroundings of those slots are
-    freed of repeats and copied to their windows.
-    """
-    busy = requests.groupBy("client_ip", "slot").count().where(F.col("count") * (WINDOW // SLIDE) >= limit)
-    latest = F.max("batch_id").alias("batch_id")
+def _full_windows(slots: DataFrame, new: DataFrame, limit: int) -> DataFrame:
+    """The windows with ``limit`` or more requests in ``slots`` that hold one of the ``new`` requests."""
+    marks = new.select("client_ip", "slot", F.lit(True).alias("changed"))
     starts = F.array(*(F.col("slot") - earlier for earlier in range(0, WINDOW, SLIDE)))
     return (
-        _sharing_a_window(requests, busy)
-        .groupBy("line_id")
-        .agg(*(F.min(name).alias(name) for name in ("client_ip", "slot", "bytes_count", "batch_id")))
-        .groupBy("client_ip", "slot")
-        .agg(F.count("*").alias("requests"), *sums("bytes_count"), latest)
+        slots.unionByName(marks, allowMissingColumns=True)
         .withColumn("window_start", F.explode(starts))
         .groupBy("client_ip", "window_start")
-        .agg(*sums("requests", "bytes_count"), latest)
-        .where(F.col("requests") >= limit)
-        .withColumn("log_day", day_of("window_start"))
+        .agg(*sums(*_COUNTERS), F.bool_or("changed").alias("changed"))
+        .where(F.col("changed") & (F.col("requests") >= limit))
+        .drop("changed")
     )
 
 
@@ -93,7 +89,7 @@ def stream_rate_alerts(spark: SparkSession, data_dir: str, output_dir: str | Non
     """An alert whenever a client makes 60 or more requests within a sliding minute."""
     output_dir = output_folder(spark, output_dir, "rate_alerts")
     catch_up(spark, rate_alert_writer(stream_table(spark, data_dir, "log_lines"), output_dir))
-    return rate_alerts(spark, output_dir).read().drop("log_day")
+    return rate_alerts(spark, output_dir).read()
 
 
 def blocked_request_alerts(spark: SparkSession, output_dir: str) -> HourlyLog:

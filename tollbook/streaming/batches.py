@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -28,20 +28,6 @@ def batch_writer(stream: DataFrame, output_dir: str, handle: Callable[[DataFrame
     return stream.writeStream.foreachBatch(handle_and_tidy).option("checkpointLocation", f"{output_dir}/checkpoint")
 
 
-def upsert_writer(
-    aggregates: DataFrame, output_dir: str, table: Callable[[SparkSession, str], PartitionedTable], key: Sequence[str]
-) -> DataStreamWriter:
-    """Keep ``table(spark, output_dir)`` equal to a streaming aggregation, by storing the rows that change."""
-
-    def handle(changed: DataFrame, batch_id: int) -> None:
-        with cached(changed):
-            # State is saved only if the batch is read in full, also when a replay finds the table up to date.
-            if changed.count():
-                table(changed.sparkSession, output_dir).upsert(changed, batch_id, key)
-
-    return batch_writer(aggregates, output_dir, handle).outputMode("update")
-
-
 def start(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
     """Start a stream with one partition for each core, unless the session names a number.
 
@@ -78,14 +64,24 @@ class HourlyLog:
         """Store a batch, and return its rows as stored, which are cheap to read again."""
         return self.table.append(rows.withColumn("day", day_of("hour_start")), batch_id)
 
-    def earlier(self, rows: DataFrame, batch_id: int, neighbours: bool = False) -> DataFrame:
-        """What the batches before stored in the hours of ``rows`` and, if asked, in the hours next to them."""
+    def earlier(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """What the batches before stored in the hours of ``rows``."""
         if batch_id == 0:
             return self.table.read([])
-        shifts = (-HOUR, 0, HOUR) if neighbours else (0,)
-        hours = sorted({hour + shift for hour in rows.agg(F.collect_set("hour_start")).first()[0] for shift in shifts})
+        hours = times_in(rows, "hour_start")
         stored = self.table.read(map(date_of, hours))
-        return stored.where(F.col("hour_start").isin(hours) & (F.col("batch_id") < batch_id))
+        return stored.where(is_among("hour_start", hours) & (F.col("batch_id") < batch_id))
+
+
+def times_in(rows: DataFrame, column: str) -> list[int]:
+    """The hours or other stretches of time that a batch touches, for a filter that reaches the stored files."""
+    return sorted(rows.agg(F.collect_set(column)).first()[0])
+
+
+def is_among(column: str, values: Iterable[int]) -> Column:
+    """Like ``isin``, which would take a call into the JVM for each of thousands of values."""
+    listed = ", ".join(f"{value:d}L" for value in values)
+    return F.expr(f"{column} IN ({listed})") if listed else F.lit(False)
 
 
 def unseen_lines(lines: DataFrame, batch_id: int, *logs: HourlyLog) -> DataFrame:

@@ -1,8 +1,4 @@
-"""The health of each proxy's feed, hour by hour of arrival.
-
-Arrival times are nearly in order by nature, so this job keeps only the open hours, in the state store,
-and lets a watermark release the others.
-"""
+"""The health of each proxy's feed, hour by hour of arrival."""
 
 from __future__ import annotations
 
@@ -11,12 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tollbook.functions import fields
-from tollbook.functions.clock import DAY, MINUTE, month_of
+from tollbook.functions.clock import HOUR, MINUTE, month_of
 from tollbook.operators.parse import classify_lines
 from tollbook.sources.partitioned import PartitionedTable
 from tollbook.sources.tables import stream_table
 from tollbook.sources.workspace import output_folder
-from tollbook.streaming.batches import catch_up, upsert_writer
+from tollbook.streaming.batches import batch_writer, catch_up
 
 
 def proxy_health(spark: SparkSession, output_dir: str) -> PartitionedTable:
@@ -28,31 +24,31 @@ def proxy_health(spark: SparkSession, output_dir: str) -> PartitionedTable:
     return PartitionedTable(spark, f"{output_dir}/hours", schema, "month")
 
 
-def proxy_health_writer(
-    lines: DataFrame, output_dir: str, slack: int = MINUTE, disorder: int = DAY
-) -> DataStreamWriter:
+def proxy_health_writer(lines: DataFrame, output_dir: str, slack: int = MINUTE) -> DataStreamWriter:
     """Count all lines, rejected ones, 5xx answers, and those over ``slack`` seconds after or before their time.
 
     Late lines tell of a backlog, early ones of a wrong clock. Lines without a sender count for proxy ``-``.
-    An hour is closed, and takes no more rows, once arrival times are ``disorder`` seconds past its end.
+    The counts of batches add up, so the order in which rows are taken makes no difference.
     """
-    lag = F.unix_seconds("received_at") - F.col("ts")
-    hours = (
-        classify_lines(lines.fillna(fields.ABSENT, "proxy"))
-        .withWatermark("received_at", f"{disorder} seconds")
-        .groupBy("proxy", F.window("received_at", "1 hour"))
-        .agg(
-            F.count("*").alias("line_count"),
-            F.count("reason").alias("rejected_lines"),
-            F.count_if(lag > slack).alias("late_lines"),
-            F.count_if(lag < -slack).alias("early_lines"),
-            F.count_if(fields.status().between(500, 599)).alias("server_errors"),
+    arrival = F.unix_seconds("received_at")
+    counters = {
+        "line_count": F.count("*"),
+        "rejected_lines": F.count("reason"),
+        "late_lines": F.count_if(arrival - F.col("ts") > slack),
+        "early_lines": F.count_if(arrival - F.col("ts") < -slack),
+        "server_errors": F.count_if(fields.status().between(500, 599)),
+    }
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        hours = (
+            classify_lines(batch.fillna(fields.ABSENT, "proxy"))
+            .groupBy("proxy", (arrival - F.pmod(arrival, F.lit(HOUR))).alias("hour_start"))
+            .agg(*(counter.alias(name) for name, counter in counters.items()))
+            .withColumn("month", month_of("hour_start"))
         )
-        .withColumn("hour_start", F.unix_seconds("window.start"))
-        .withColumn("month", month_of("hour_start"))
-        .drop("window")
-    )
-    return upsert_writer(hours, output_dir, proxy_health, ["proxy", "hour_start"])
+        proxy_health(batch.sparkSession, output_dir).add(hours, batch_id, list(counters))
+
+    return batch_writer(lines.drop("line_id"), output_dir, handle)
 
 
 def stream_proxy_health(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -13,23 +13,24 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tollbook.functions import fields
-from tollbook.functions.clock import DAY, HOUR, MINUTE, date_of, day_of, slot_start
+from tollbook.functions.clock import DAY, MINUTE, date_of, day_of, slot_start
 from tollbook.operators.joins import having_keys
 from tollbook.operators.ordered import with_even_blocks, with_overlapping_blocks, with_running
 from tollbook.operators.records import dated
 from tollbook.operators.sessions import SESSION_GAP, as_spans, fold_slots, merge_sessions
+from tollbook.sources.layered import LayeredTable
 from tollbook.sources.partitioned import PartitionedTable
 from tollbook.sources.tables import stream_table
 from tollbook.sources.workspace import cached, materialize, output_folder
-from tollbook.streaming.batches import HourlyLog, batch_writer, catch_up
+from tollbook.streaming.batches import batch_writer, catch_up, is_among, times_in
 
 RETRY_WITHIN = 10
 
 _COUNTERS = ["requests", "bytes_count"]
 _SKIPPED_GAPS = 15
-_ATTEMPTS = "client_ip string, url string, ts double, user_name string"
+_ATTEMPTS = "period bigint, client_ip string, url string, ts double, user_name string"
 _PERIOD = 5 * MINUTE
-_EXCHANGE = ["client_ip", "url", "period"]
+_EXCHANGE = ["period", "client_ip", "url"]
 
 
 def user_sessions(spark: SparkSession, output_dir: str) -> PartitionedTable:
@@ -88,37 +89,34 @@ def stream_user_sessions(spark: SparkSession, data_dir: str, output_dir: str | N
     return user_sessions(spark, output_dir).read().drop("end_day")
 
 
-def login_challenges(spark: SparkSession, output_dir: str) -> PartitionedTable:
-    """Each login challenge with its answer so far, divided by day."""
-    schema = "client_ip string, url string, challenge_ts double, retry_ts double, user_name string, log_day date"
-    return PartitionedTable(spark, f"{output_dir}/challenges", schema, "log_day")
+def login_challenges(spark: SparkSession, output_dir: str) -> LayeredTable:
+    """Each login challenge with its earliest answer so far."""
+    schema = "client_ip string, url string, challenge_ts double, retry_ts double, user_name string"
+    earliest = F.min(F.when(F.isnotnull("retry_ts"), F.struct("retry_ts", "user_name")))
+    answer = [earliest[name].alias(name) for name in ("retry_ts", "user_name")]
+    return LayeredTable(spark, f"{output_dir}/challenges", schema, ["challenge_ts", "client_ip", "url"], answer)
 
 
 def login_retry_writer(records: DataFrame, output_dir: str) -> DataStreamWriter:
     """Pair each 407 with the client's earliest signed-in request for that URL in the next ten seconds.
 
-    Either may arrive first, so both are kept. Each batch pairs anew the challenges that lie in the
+    Either may arrive first, so both are kept, sorted by time. Each batch pairs anew the challenges that lie in the
     same few minutes as its own rows, for the same client and URL.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        log = HourlyLog(batch.sparkSession, f"{output_dir}/attempts", _ATTEMPTS)
-        new = log.append(batch, batch_id)
-        arrived, earlier = map(_in_periods, (new, log.earlier(new, batch_id, neighbours=True)))
+        arrived = materialize(_in_periods(batch))
+        kept = LayeredTable(batch.sparkSession, f"{output_dir}/attempts", _ATTEMPTS, arrived.columns)
+        earlier = kept.unfolded().where(is_among("period", times_in(arrived, "period")))
         answers = _pair_challenges(arrived.unionByName(having_keys(earlier, arrived, _EXCHANGE)))
-        login_challenges(batch.sparkSession, output_dir).upsert(answers, batch_id, ["client_ip", "url", "challenge_ts"])
+        login_challenges(batch.sparkSession, output_dir).add(answers, batch_id)
+        kept.add(arrived, batch_id)
 
     challenged = fields.status().eqNullSafe(HTTPStatus.PROXY_AUTHENTICATION_REQUIRED.value)
     attempts = (
         dated(records)
         .where(F.col("url").isNotNull() & (fields.signed_in_user().isNotNull() | challenged))
-        .select(
-            "client_ip",
-            "url",
-            "ts",
-            F.when(~challenged, F.col("user_name")).alias("user_name"),
-            slot_start("epoch_second", HOUR).alias("hour_start"),
-        )
+        .select("client_ip", "url", "ts", F.when(~challenged, F.col("user_name")).alias("user_name"))
     )
     return batch_writer(attempts, output_dir, handle)
 
@@ -146,7 +144,6 @@ def _pair_challenges(attempts: DataFrame) -> DataFrame:
             F.col("ts").alias("challenge_ts"),
             answer["ts"].alias("retry_ts"),
             answer["user_name"].alias("user_name"),
-            day_of(fields.epoch_second()).alias("log_day"),
         )
     )
 
@@ -155,4 +152,4 @@ def stream_login_retries(spark: SparkSession, data_dir: str, output_dir: str | N
     """Each proxy login challenge with the signed-in retry that followed it, or with none."""
     output_dir = output_folder(spark, output_dir, "login_retries")
     catch_up(spark, login_retry_writer(stream_table(spark, data_dir, "log_entries"), output_dir))
-    return login_challenges(spark, output_dir).read().drop("log_day")
+    return login_challenges(spark, output_dir).read()

@@ -1,121 +1,94 @@
 """Alerts for proxies that stop sending.
 
-Time here is the feed's own clock, the latest ``received_at`` seen, so working off a backlog gives the
-same alerts as running live. Arrival times are nearly in order by nature, which lets this job use a
-watermark and a few numbers of state per proxy. It cannot notice that the whole feed has stopped.
+Time here is the feed's own clock, the latest ``received_at`` seen, so the job cannot notice that the whole feed
+has stopped. It keeps each proxy's stretches of activity, a row or a few for each day, and the alerts are the gaps
+between them. Rows may come in any order: one that falls into a gap revises or withdraws that alert.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
 from functools import partial
 
-import pandas as pd
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from tollbook.functions.clock import MINUTE, day_of, slot_number
+from tollbook.functions.aggregates import sums
+from tollbook.functions.clock import MINUTE, day_of, month_of, slot_number
 from tollbook.sources.partitioned import PartitionedTable
 from tollbook.sources.tables import stream_table
-from tollbook.sources.workspace import output_folder
+from tollbook.sources.workspace import materialize, output_folder
 from tollbook.streaming.batches import batch_writer, catch_up
 
-_EVENTS = "proxy string, event string, last_heard_second bigint, event_second bigint"
-_STATE = "firsts array<bigint>, lasts array<bigint>, alerting boolean"
 
-
-def silence_events(lines: DataFrame, patience: int = 10 * MINUTE, disorder: int = MINUTE) -> DataFrame:
-    """A stream of ``raised`` events for proxies unheard for over ``patience`` seconds, and of ``cleared`` ones.
-
-    An alert is raised once the feed's clock is another ``disorder`` seconds on, to allow for rows that
-    are slightly out of order. Rows that are further behind the clock are ignored.
-    """
-    second = F.unix_seconds("received_at")
-    beats = lines.dropna(subset="proxy").select(
-        "proxy", slot_number(second, patience).alias("slot"), second.alias("second")
+def silence_alerts(spark: SparkSession, output_dir: str) -> PartitionedTable:
+    """One row for each alert, with a ``cleared_second`` once the proxy has resumed; divided by month."""
+    schema = (
+        "proxy string, last_heard_second bigint, raised_second bigint, cleared_second bigint, "
+        "standing bigint, month date"
     )
-    return (
-        beats.mapInArrow(_fold_beats, "proxy string, first bigint, last bigint")
-        .withColumn("heard_at", F.timestamp_seconds("last"))
-        .withWatermark("heard_at", f"{disorder} seconds")
-        .groupBy("proxy")
-        .applyInPandasWithState(
-            partial(_track_proxy, patience=patience), _EVENTS, _STATE, "append", GroupStateTimeout.EventTimeTimeout
-        )
-    )
-
-
-def _fold_beats(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Shrink each proxy's rows to a few spans before the shuffle; no aggregation may precede custom state."""
-    for batch in batches:
-        slots = pa.Table.from_batches([batch]).group_by(["proxy", "slot"], use_threads=False)
-        spans = slots.aggregate([("second", "min"), ("second", "max")]).select(["proxy", "second_min", "second_max"])
-        yield from spans.rename_columns(["proxy", "first", "last"]).to_batches()
+    return PartitionedTable(spark, f"{output_dir}/alerts", schema, "month")
 
 
-def _track_proxy(
-    key: tuple[str], frames: Iterable[pd.DataFrame], state: GroupState, patience: int
-) -> Iterator[pd.DataFrame]:
-    """The state is the spans of activity whose end is not yet settled: the latest, and any ahead of the clock."""
-    firsts, lasts, alerting = state.get if state.exists else ([], [], False)
-    heard = [span for frame in frames for span in zip(frame["first"].tolist(), frame["last"].tolist())]
-    spans: list[list[int]] = []
-    for first, last in sorted([*zip(firsts, lasts), *heard]):
-        if spans and first - spans[-1][1] <= patience and not (alerting and len(spans) == 1):
-            spans[-1][1] = max(spans[-1][1], last)
-        else:
-            spans.append([first, last])
+def silence_writer(
+    lines: DataFrame, output_dir: str, patience: int = 10 * MINUTE, disorder: int = MINUTE
+) -> DataStreamWriter:
+    """Alert on proxies unheard for over ``patience`` seconds, and rewrite the alerts that a batch changes.
 
-    events = []
-    while (spans[0][1] + patience) * 1000 < state.getCurrentWatermarkMs():
-        last_heard = spans[0][1]
-        if not alerting:
-            events.append((*key, "raised", last_heard, last_heard + patience))
-        alerting = len(spans) == 1
-        if alerting:
-            break
-        spans.pop(0)
-        events.append((*key, "cleared", last_heard, spans[0][0]))
+    An alert is raised once the feed's clock is another ``disorder`` seconds on, so that rows which are only
+    slightly out of order cause no false alarm.
+    """
 
-    state.update(([first for first, _ in spans], [last for _, last in spans], alerting))
-    if not alerting:
-        state.setTimeoutTimestamp((spans[0][1] + patience) * 1000)
-    if events:
-        yield pd.DataFrame(events, columns=["proxy", "event", "last_heard_second", "event_second"])
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        schema = "proxy string, first bigint, last bigint, day date"
+        activity = PartitionedTable(batch.sparkSession, f"{output_dir}/activity", schema, "day")
+        slots = batch.groupBy("proxy", day_of("second").alias("day"), slot_number("second", patience).alias("slot"))
+        heard = slots.agg(F.min("second").alias("first"), F.max("second").alias("last")).drop("slot")
+        activity.merge(heard, batch_id, partial(_join_stretches, patience=patience))
 
+        alerts = silence_alerts(batch.sparkSession, output_dir)
+        if not alerts.has_merged(batch_id):
+            due = _gaps(activity.read(), patience, disorder)
+            both = due.withColumn("standing", F.lit(1)).unionByName(alerts.read().withColumn("standing", F.lit(-1)))
+            changes = both.groupBy(due.columns).agg(*sums("standing")).where(F.col("standing") != 0)
+            alerts.add(materialize(changes), batch_id, ["standing"])
 
-def silence_log(spark: SparkSession, output_dir: str) -> PartitionedTable:
-    """Every raising and clearing of an alert, divided by day."""
-    return PartitionedTable(spark, f"{output_dir}/events", f"{_EVENTS}, day date, batch_id bigint", "day")
+    beats = lines.dropna(subset="proxy").select("proxy", F.unix_seconds("received_at").alias("second"))
+    return batch_writer(beats, output_dir, handle)
 
 
-def silence_writer(lines: DataFrame, output_dir: str) -> DataStreamWriter:
-    """Append each batch's raised and cleared alerts to the log."""
+def _join_stretches(stored: DataFrame, heard: DataFrame, patience: int) -> DataFrame:
+    """Merge a proxy's stretches of one day wherever no more than ``patience`` seconds lie between them."""
+    in_order = Window.partitionBy("proxy", "day").orderBy("first", "last")
+    reached = F.max("last").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        stored.unionByName(heard)
+        .withColumn("after_silence", F.col("first") - reached > patience)
+        .withColumn("stretch", F.count_if("after_silence").over(in_order))
+        .groupBy("proxy", "day", "stretch")
+        .agg(F.min("first").alias("first"), F.max("last").alias("last"))
+    )
 
-    def handle(events: DataFrame, batch_id: int) -> None:
-        silence_log(events.sparkSession, output_dir).append(events.withColumn("day", day_of("event_second")), batch_id)
 
-    return batch_writer(silence_events(lines), output_dir, handle)
+def _gaps(activity: DataFrame, patience: int, disorder: int) -> DataFrame:
+    clock = F.lit(activity.agg(F.max("last")).first()[0]).cast("bigint")
+    raised, cleared = F.col("raised_second"), F.col("cleared_second")
+    return activity.select(
+        "proxy",
+        F.col("last").alias("last_heard_second"),
+        (F.col("last") + patience).alias("raised_second"),
+        F.lead("first").over(Window.partitionBy("proxy").orderBy("first")).alias("cleared_second"),
+        month_of("last").alias("month"),
+    ).where((raised < clock - disorder) & (cleared.isNull() | (cleared > raised)))
 
 
 def stream_silent_proxy_alerts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """One alert for each time a proxy sent nothing for over ten minutes: ``open``, or ``cleared`` and when."""
     output_dir = output_folder(spark, output_dir, "silent_proxies")
     catch_up(spark, silence_writer(stream_table(spark, data_dir, "log_lines"), output_dir))
-    raised, cleared = (
-        F.max(F.when(F.col("event") == event, F.col("event_second"))) for event in ("raised", "cleared")
-    )
-    return (
-        silence_log(spark, output_dir)
-        .read()
-        .groupBy("proxy", "last_heard_second")
-        .agg(
-            raised.alias("raised_second"),
-            cleared.alias("cleared_second"),
-            (cleared - F.col("last_heard_second")).alias("silent_seconds"),
-            F.when(cleared.isNull(), "open").otherwise("cleared").alias("status"),
-        )
-    )
+    cleared = F.col("cleared_second")
+    outcome = {
+        "silent_seconds": cleared - F.col("last_heard_second"),
+        "status": F.when(cleared.isNull(), "open").otherwise("cleared"),
+    }
+    return silence_alerts(spark, output_dir).read().drop("standing", "month").withColumns(outcome)

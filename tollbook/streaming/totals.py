@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tollbook.functions.aggregates import traffic_totals
+from tollbook.functions.aggregates import latest_totals, sums, traffic_totals
 from tollbook.functions.clock import HOUR, month_of, slot_start
 from tollbook.operators.metrics import (
     METRIC_SCHEMA,
@@ -18,10 +18,11 @@ from tollbook.operators.metrics import (
 )
 from tollbook.operators.parse import parse_lines
 from tollbook.operators.records import dated
-from tollbook.sources.partitioned import PartitionedTable, bucket_of
+from tollbook.sources.layered import LayeredTable
+from tollbook.sources.partitioned import PartitionedTable
 from tollbook.sources.tables import stream_table
-from tollbook.sources.workspace import output_folder
-from tollbook.streaming.batches import HourlyLog, batch_writer, catch_up, upsert_writer
+from tollbook.sources.workspace import cached, output_folder
+from tollbook.streaming.batches import batch_writer, catch_up, is_among, times_in
 
 
 def second_series(spark: SparkSession, output_dir: str) -> PartitionedTable:
@@ -47,10 +48,11 @@ def stream_events_per_second(spark: SparkSession, data_dir: str, output_dir: str
     return second_series(spark, output_dir).read().drop("log_day")
 
 
-def client_totals(spark: SparkSession, output_dir: str) -> PartitionedTable:
-    """Each client's requests, bytes and latest request, divided by a hash of its address."""
-    schema = "client_ip string, requests bigint, bytes_count bigint, last_ts double, last_url string, bucket int"
-    return PartitionedTable(spark, f"{output_dir}/clients", schema, "bucket")
+def client_totals(spark: SparkSession, output_dir: str) -> LayeredTable:
+    """Each client's requests, bytes and latest request."""
+    schema = "client_ip string, requests bigint, bytes_count bigint, last_ts double, last_url string"
+    newest = latest_totals("requests", "bytes_count", "last_ts", "last_url")
+    return LayeredTable(spark, f"{output_dir}/clients", schema, ["client_ip"], newest)
 
 
 def client_totals_writer(lines: DataFrame, output_dir: str) -> DataStreamWriter:
@@ -63,9 +65,15 @@ def client_totals_writer(lines: DataFrame, output_dir: str) -> DataStreamWriter:
         parse_lines(lines)
         .groupBy("client_ip")
         .agg(*traffic_totals(), (-latest["age"]).alias("last_ts"), latest["url"].alias("last_url"))
-        .withColumn("bucket", bucket_of("client_ip"))
     )
-    return upsert_writer(totals, output_dir, client_totals, ["client_ip"])
+
+    def handle(changed: DataFrame, batch_id: int) -> None:
+        with cached(changed):
+            # State is saved only if the batch is read in full, also when a replay finds the table up to date.
+            if changed.count():
+                client_totals(changed.sparkSession, output_dir).add(changed, batch_id)
+
+    return batch_writer(totals, output_dir, handle).outputMode("update")
 
 
 def stream_client_totals(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -84,14 +92,16 @@ def hourly_report(spark: SparkSession, output_dir: str) -> PartitionedTable:
 
 
 def hourly_report_writer(records: DataFrame, output_dir: str) -> DataStreamWriter:
-    """Keep each batch's tallies, and summarize anew the hours that the batch has records in."""
+    """Add each batch to the stored tallies, and summarize anew the hours that the batch has records in."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        hour = ["hour_start"]
-        log = HourlyLog(batch.sparkSession, f"{output_dir}/tallies", TALLY_SCHEMA)
-        new = log.append(tally(dated(batch).withColumn("hour_start", slot_start("epoch_second", HOUR)), hour), batch_id)
-        tallies = merge_tallies(new.unionByName(log.earlier(new, batch_id)), hour)
-        revised = summarize(tallies, hour, totals=["requests"])
+        hour, schema = ["hour_start"], f"hour_start bigint, {TALLY_SCHEMA}"
+        key, totals = [*hour, "client_ip", "epoch_second"], sums("requests", "bytes_count")
+        tallies = LayeredTable(batch.sparkSession, f"{output_dir}/tallies", schema, key, totals)
+        with cached(tally(dated(batch).withColumn("hour_start", slot_start("epoch_second", HOUR)), hour)) as new:
+            tallies.add(new, batch_id)
+            touched = is_among("hour_start", times_in(new, "hour_start"))
+        revised = summarize(merge_tallies(tallies.unfolded().where(touched), hour), hour, totals=["requests"])
         by_month = revised.withColumn("month", month_of("hour_start"))
         hourly_report(batch.sparkSession, output_dir).upsert(by_month, batch_id, hour)
 
