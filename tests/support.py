@@ -5,8 +5,9 @@ from __future__ import annotations
 import datetime as dt
 import io
 import math
+import re
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from contextlib import contextmanager, redirect_stdout
+from contextlib import contextmanager, redirect_stdout, suppress
 from itertools import count
 from pathlib import Path
 
@@ -173,3 +174,25 @@ def interrupt_after_each_write(run: Callable[[], object]) -> int:
         except Exception as error:
             if _INTERRUPTION not in str(error):
                 raise
+
+
+def interrupt_at_every_step(run: Callable[[], object], *steps: tuple[object, str]) -> int:
+    """Stop ``run`` after each call of ``steps`` whose arguments are new, and start it again; count the stops."""
+    seen = set()
+
+    def stopping(original: Callable) -> Callable:
+        def call(owner, argument, **options):
+            original(owner, argument, **options)
+            if (key := re.sub(r"[0-9a-f]{32}|\d:\d\d:[\d.]+", "", argument)) not in seen:
+                seen.add(key)
+                raise Interrupted(_INTERRUPTION)
+
+        return call
+
+    with pytest.MonkeyPatch.context() as patch:
+        for owner, step in steps:
+            patch.setattr(owner, step, stopping(getattr(owner, step)))
+        while True:
+            with suppress(Interrupted):
+                run()
+                return len(seen)

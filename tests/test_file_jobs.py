@@ -6,9 +6,20 @@ from collections import defaultdict
 from itertools import combinations
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests import brute_force
-from tests.support import add_rows, assert_rows, at, interrupted_after, line, plan_of, table_rows, write_files
+from tests.support import (
+    add_rows,
+    assert_rows,
+    at,
+    interrupt_at_every_step,
+    interrupted_after,
+    line,
+    plan_of,
+    table_rows,
+    write_files,
+)
 from tollbook import OPERATIONS, analyze, list_files
 from tollbook.operators.metrics import METRIC_COLUMNS
 from tollbook.plans.quality.files import file_quality_audit, find_overlaps, overlapping_files
@@ -16,9 +27,10 @@ from tollbook.plans.reports.file_report import read_report
 from tollbook.plans.reports.request_batch import analyze_request_batch
 from tollbook.plans.upkeep.daily_table import DailyLogTable, load_daily_table
 from tollbook.plans.upkeep.running_report import FIRST_RUN_AT, RunningReport, incremental_report
-from tollbook.sources import partitioned
+from tollbook.sources.layered import LayeredTable
 from tollbook.sources.ledger import FileLedger
 from tollbook.sources.partitioned import PartitionedTable
+from tollbook.sources.storage import StoragePath
 from tollbook.sources.tables import read_table
 
 
@@ -152,9 +164,15 @@ def test_incremental_report(spark, data_dir):
     assert_rows(incremental_report(spark, data_dir), expected)
 
 
-@pytest.mark.parametrize(
-    "step", [(partitioned, "overwrite_partitions", 2), (PartitionedTable, "merge")], ids=["published", "merged"]
-)
+def test_the_three_runs_survive_a_stop_after_each_write(spark, awkward, tmp_path):
+    def restart():
+        return incremental_report(spark, awkward, tmp_path)
+
+    assert interrupt_at_every_step(restart, (DataFrameWriter, "parquet"), (StoragePath, "write_text")) > 10
+    assert_rows(restart(), incremental_report(spark, awkward).collect())
+
+
+@pytest.mark.parametrize("step", [(StoragePath, "write_text", 2), (LayeredTable, "add")], ids=["written", "added"])
 def test_a_running_report_neither_reads_old_files_nor_counts_a_stopped_run_twice(spark, tmp_path, step):
     texts, inbox = [line(1, "a"), line(1.5, "b"), line(10**6, "b")], tmp_path / "inbox"
     running = RunningReport(spark, str(tmp_path / "state"))

@@ -7,12 +7,14 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_matches_sql, assert_rows, interrupted_after
+from tests.support import add_rows, assert_matches_sql, assert_rows, interrupted_after, table_rows
+from tollbook.plans.estimates.distincts import approx_rolling_clients
 from tollbook.plans.upkeep.registry import client_registry_upsert
 from tollbook.plans.upkeep.restatement import DailyFigures, restate_late_days
 from tollbook.plans.upkeep.retention import TieredLog, compact_old_entries
 from tollbook.plans.upkeep.sampling import sample_clients, sample_whole_clients
-from tollbook.sources import partitioned
+from tollbook.sources import layered, partitioned
+from tollbook.sources.layered import LayeredTable
 from tollbook.sources.partitioned import PartitionedTable
 from tollbook.sources.storage import StoragePath
 from tollbook.sources.tables import read_table
@@ -75,6 +77,33 @@ def test_running_an_upkeep_job_again_changes_nothing(spark, awkward, tmp_path, j
     assert_matches_sql(job(spark, awkward, tmp_path), awkward, job.__name__)
 
 
+@pytest.mark.parametrize("same_folder", [True, False], ids=["further file", "other folder"])
+@pytest.mark.parametrize(
+    "job", [client_registry_upsert, restate_late_days, compact_old_entries, approx_rolling_clients]
+)
+def test_a_second_delivery_counts_once_beside_the_first(spark, awkward, tmp_path, job, same_folder):
+    def deliver(folder, part):
+        halves = {name: table_rows(awkward, name)[part::2] for name in ("log_entries", "log_lines")}
+        return add_rows(tmp_path / folder, **halves)
+
+    state = tmp_path / "state"
+    job(spark, deliver("first", 0), state)
+    second = deliver("first" if same_folder else "second", 1)
+    with interrupted_after(StoragePath, "write_text", 2):
+        job(spark, second, state)
+    job(spark, second, state)
+    assert_rows(job(spark, second, state).drop("merge_action"), job(spark, awkward).drop("merge_action").collect())
+
+
+def test_layers_fold_by_key_merge_as_they_pile_up_and_take_each_batch_once(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(layered, "LAYERS_PER_MERGE", 2)
+    totals = LayeredTable(spark, f"{tmp_path}/totals [1]", "name string, n bigint", ["name"], [F.sum("n").alias("n")])
+    for batch_id in (0, 1, 1, 2, 3, 0, 4, 5, 6, 5):
+        totals.add(spark.sql(f"SELECT * FROM VALUES ('own {batch_id}', 1L), (NULL, 1L) AS (name, n)"), batch_id)
+    assert_rows(totals.read(), [(None, 7), *((f"own {batch_id}", 1) for batch_id in range(7))])
+    assert totals.batch_count() == 7 and len(list(Path(totals.path).glob("*/_SUCCESS"))) == 3
+
+
 @pytest.mark.parametrize("earlier_cutoff", [dt.date(2024, 2, 10), dt.date(2024, 2, 28)])
 def test_another_cutoff_gives_new_tiers_and_leaves_the_old(spark, awkward, tmp_path, earlier_cutoff):
     earlier = compact_old_entries(spark, awkward, tmp_path, keep_from=earlier_cutoff).collect()

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tollbook.functions.aggregates import sums, task_group
 from tollbook.functions.fields import ABSENT
 from tollbook.operators.records import dated
+from tollbook.sources.ledger import FileLedger
 from tollbook.sources.partitioned import PartitionedTable
 from tollbook.sources.tables import read_table
 from tollbook.sources.workspace import output_folder
@@ -62,10 +63,15 @@ class DailyClientSketches:
     def __init__(self, spark: SparkSession, path: str):
         self.table = PartitionedTable(spark, f"{path}/days", "requests bigint, clients binary, log_day date", "log_day")
 
-    def store(self, records: DataFrame) -> None:
-        """Summarize whole days of records, in place of any earlier summaries of those days."""
+    def store(self, records: DataFrame, delivery: int) -> None:
+        """Merge records into the summaries of their days, once for each ``delivery`` number."""
+
+        def by_day(stored: DataFrame, parts: DataFrame) -> DataFrame:
+            days = stored.unionByName(parts).groupBy("log_day")
+            return days.agg(*sums("requests"), _union("clients").alias("clients"))
+
         parts = dated(records).groupBy("log_day", task_group()).agg(*_client_summary())
-        self.table.replace(parts.groupBy("log_day").agg(*sums("requests"), _union("clients").alias("clients")))
+        self.table.merge(parts.drop("task_group"), delivery, by_day)
 
     def rolling_clients(self) -> DataFrame:
         """For each stored day: the requests and clients of the last 7 days, and the clients of the last 28."""
@@ -86,7 +92,11 @@ class DailyClientSketches:
 
 
 def approx_rolling_clients(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Weekly and four-weekly active clients, estimated from stored daily summaries alone."""
-    sketches = DailyClientSketches(spark, output_folder(spark, output_dir, "client_sketches"))
-    sketches.store(read_table(spark, data_dir, "log_entries"))
+    """Weekly and four-weekly active clients, estimated from stored daily summaries alone.
+
+    With the same ``output_dir`` again, the files that are new are merged into the stored summaries.
+    """
+    output_dir = output_folder(spark, output_dir, "client_sketches")
+    sketches = DailyClientSketches(spark, output_dir)
+    FileLedger(spark, f"{output_dir}/files").take_new_rows(read_table(spark, data_dir, "log_entries"), sketches.store)
     return sketches.rolling_clients()

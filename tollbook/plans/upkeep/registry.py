@@ -8,65 +8,53 @@ from pyspark.sql import functions as F
 from tollbook.functions.aggregates import sums, traffic_totals
 from tollbook.operators.parse import parse_lines
 from tollbook.operators.records import dated
-from tollbook.sources.partitioned import PartitionedTable, bucket_of
+from tollbook.sources.layered import LayeredTable
+from tollbook.sources.ledger import FileLedger
 from tollbook.sources.tables import read_table
 from tollbook.sources.workspace import output_folder
 
+_BATCH = "struct<number: int, name: string>"
 _SCHEMA = (
     "client_ip string, first_second bigint, last_second bigint, requests bigint, bytes_count bigint, "
-    "inserted_by string, updated_by string, bucket int"
+    f"inserted_by {_BATCH}, updated_by {_BATCH}"
 )
 
 
 class ClientRegistry:
-    """When each client was first and last seen, its totals, and the batches that added and changed it."""
+    """When each client was first and last seen, its totals, and the batches that added and last changed it."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = PartitionedTable(spark, f"{path}/clients", _SCHEMA, "bucket")
+        earliest = [F.min(name).alias(name) for name in ("first_second", "inserted_by")]
+        latest = [F.max(name).alias(name) for name in ("last_second", "updated_by")]
+        folds = [*earliest, *latest, *sums("requests", "bytes_count")]
+        self.table = LayeredTable(spark, f"{path}/clients", _SCHEMA, ["client_ip"], folds)
 
     def upsert(self, records: DataFrame, batch: str) -> None:
         """Merge dated records into the registry. A ``batch`` name that was merged before is ignored."""
-        clients = (
-            dated(records)
-            .groupBy("client_ip")
-            .agg(
-                F.min("epoch_second").alias("first_second"),
-                F.max("epoch_second").alias("last_second"),
-                *traffic_totals(),
-            )
-        )
-        changes = clients.withColumns({"batch": F.lit(batch), "bucket": bucket_of("client_ip")})
-        self.table.merge(changes, batch, _combine)
+        stamp = F.struct(F.lit(self.table.batch_count()).alias("number"), F.lit(batch).alias("name"))
+        span = [F.min("epoch_second").alias("first_second"), F.max("epoch_second").alias("last_second")]
+        clients = dated(records).groupBy("client_ip").agg(*span, *traffic_totals())
+        self.table.add(clients.withColumns({"inserted_by": stamp, "updated_by": stamp}), batch)
 
     def effect_of(self, batch: str) -> DataFrame:
         """All clients with the ``merge_action`` of the latest batch: inserted, updated or unchanged."""
         action = (
-            F.when(F.col("inserted_by") == batch, "inserted")
-            .when(F.col("updated_by") == batch, "updated")
+            F.when(F.col("inserted_by.name") == batch, "inserted")
+            .when(F.col("updated_by.name") == batch, "updated")
             .otherwise("unchanged")
         )
-        return self.table.read().withColumn("merge_action", action).drop("inserted_by", "updated_by", "bucket")
-
+        return self.table.read().withColumn("merge_action", action).drop("inserted_by", "updated_by")
 
-def _combine(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    return (
-        stored.unionByName(changes, allowMissingColumns=True)
-        .groupBy("bucket", "client_ip")
-        .agg(
-            F.min("first_second").alias("first_second"),
-            F.max("last_second").alias("last_second"),
-            *sums("requests", "bytes_count"),
-            F.coalesce(F.max("inserted_by"), F.max("batch")).alias("inserted_by"),
-            F.coalesce(F.max("batch"), F.max("updated_by")).alias("updated_by"),
-        )
-    )
 
+def client_registry_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Build the client registry from the typed records, merge the feed into it, and show what changed.
 
-def client_registry_upsert(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, batch: str = "feed"
-) -> DataFrame:
-    """Build the client registry from the typed records, merge the feed into it, and show what changed."""
-    registry = ClientRegistry(spark, output_folder(spark, output_dir, "client_registry"))
-    registry.upsert(read_table(spark, data_dir, "log_entries"), "history")
-    registry.upsert(parse_lines(read_table(spark, data_dir, "log_lines")), batch)
-    return registry.effect_of(batch)
+    With the same ``output_dir`` again, only files that are new are merged, and the latest feed's effect is shown.
+    """
+    output_dir = output_folder(spark, output_dir, "client_registry")
+    registry = ClientRegistry(spark, output_dir)
+    history, feeds = (FileLedger(spark, f"{output_dir}/{name}") for name in ("history_files", "feed_files"))
+    records, lines = (read_table(spark, data_dir, name) for name in ("log_entries", "log_lines"))
+    history.take_new_rows(records, lambda new, number: registry.upsert(new, f"history-{number}"))
+    feeds.take_new_rows(lines, lambda new, number: registry.upsert(parse_lines(new), f"feed-{number}"))
+    return registry.effect_of(f"feed-{feeds.latest_intake()}")

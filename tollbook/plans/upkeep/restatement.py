@@ -10,12 +10,11 @@ from tollbook.functions.clock import DAY, HOUR, slot_start
 from tollbook.operators.metrics import traffic_per_second
 from tollbook.operators.parse import parse_lines
 from tollbook.operators.records import dated
+from tollbook.sources.ledger import FileLedger
 from tollbook.sources.partitioned import PartitionedTable
 from tollbook.sources.tables import read_table
 from tollbook.sources.workspace import materialize, output_folder
 
-FIRST_EDITION = 0
-
 _SECONDS = "epoch_second bigint, requests bigint, bytes_count bigint, log_day date, batch_id bigint"
 _FIGURES = (
     "log_day date, first_requests bigint, first_bytes bigint, first_eps_max bigint, "
@@ -36,7 +35,7 @@ class DailyFigures:
     def publish(self, seconds: DataFrame, edition: int) -> None:
         """Add traffic by ``log_day`` and second, and rewrite the figures of just the days that it touches.
 
-        Edition 0 holds the timely records; each later one a delivery of late records.
+        An even edition holds timely records and an odd one late records. Repeating an edition changes nothing.
         """
         days = self._seconds.partitions_of(seconds)
         self._seconds.append(seconds, edition)
@@ -44,7 +43,7 @@ class DailyFigures:
 
 
 def _figures(seconds: DataFrame) -> DataFrame:
-    timely = F.col("batch_id") == FIRST_EDITION
+    timely = F.col("batch_id") % 2 == 0
     per_second, per_day = [F.bool_or(~timely).alias("restated")], [F.bool_or("restated").alias("restated")]
     for stage, included in {"first": timely, "final": F.lit(True)}.items():
         requests, size = f"{stage}_requests", f"{stage}_bytes"
@@ -61,14 +60,18 @@ def restate_late_days(
 ) -> DataFrame:
     """Publish daily figures from timely lines, correct the days with late lines, and show both versions.
 
-    A line is late if it arrived ``grace`` seconds or more after the end of its day.
+    A line is late if it arrived ``grace`` seconds or more after the end of its day. With the same ``output_dir``
+    again, the files that are new are merged into the stored figures.
     """
-    closed_at = slot_start("epoch_second", DAY) + DAY + grace
-    records = dated(parse_lines(read_table(spark, data_dir, "log_lines")))
-    marked = records.withColumn("late", F.unix_seconds("received_at") >= closed_at)
-    seconds = materialize(traffic_per_second(marked, ["late", "log_day"]))
-
-    figures = DailyFigures(spark, output_folder(spark, output_dir, "daily_figures"))
-    figures.publish(seconds.where(~F.col("late")), FIRST_EDITION)
-    figures.publish(seconds.where("late"), FIRST_EDITION + 1)
+    output_dir = output_folder(spark, output_dir, "daily_figures")
+    figures = DailyFigures(spark, output_dir)
+    late = F.unix_seconds("received_at") >= slot_start("epoch_second", DAY) + DAY + grace
+
+    def publish(lines: DataFrame, delivery: int) -> None:
+        marked = dated(parse_lines(lines)).withColumn("late", late)
+        seconds = materialize(traffic_per_second(marked, ["late", "log_day"]))
+        figures.publish(seconds.where(~F.col("late")), 2 * delivery)
+        figures.publish(seconds.where("late"), 2 * delivery + 1)
+
+    FileLedger(spark, f"{output_dir}/files").take_new_rows(read_table(spark, data_dir, "log_lines"), publish)
     return figures.table.read()

@@ -11,6 +11,7 @@ from tollbook.functions import fields
 from tollbook.functions.aggregates import sums, traffic_totals
 from tollbook.functions.clock import day_of, is_dated, midnight
 from tollbook.operators.records import dated
+from tollbook.sources.ledger import FileLedger
 from tollbook.sources.partitioned import PartitionedTable
 from tollbook.sources.tables import RECORD_SCHEMA, read_table
 from tollbook.sources.workspace import output_folder
@@ -28,18 +29,20 @@ class TieredLog:
     """
 
     def __init__(self, spark: SparkSession, path: str, keep_from: dt.date):
+        folder, raw_schema = f"{path}/{keep_from}", f"{RECORD_SCHEMA}, log_day date, batch_id bigint"
         self._keep_from = keep_from
-        self.summaries = PartitionedTable(spark, f"{path}/{keep_from}/summary", _SUMMARIES, "log_day")
-        self.raw = PartitionedTable(spark, f"{path}/{keep_from}/raw", f"{RECORD_SCHEMA}, log_day date", "log_day")
+        self.ledger = FileLedger(spark, f"{folder}/files")
+        self.summaries = PartitionedTable(spark, f"{folder}/summary", _SUMMARIES, "log_day")
+        self.raw = PartitionedTable(spark, f"{folder}/raw", raw_schema, "log_day")
 
-    def compact(self, records: DataFrame) -> None:
-        """Store whole days of ``records`` in their tiers. Undated records stay raw."""
+    def compact(self, records: DataFrame, delivery: int) -> None:
+        """Add ``records`` to their tiers, once for each ``delivery`` number. Undated records stay raw."""
         ts = F.col("ts")
         expired = (ts >= 0) & (ts < midnight(self._keep_from))
         old = dated(records.where(expired)).groupBy("log_day", "client_ip").agg(*traffic_totals())
         by_day = records.withColumn("log_day", F.when(is_dated(ts), day_of(fields.epoch_second())))
-        self.summaries.replace(old)
-        self.raw.replace(by_day.where(~expired))
+        self.summaries.add(old, delivery, ["requests", "bytes_count"])
+        self.raw.append(by_day.where(~expired), delivery)
 
     def contents(self) -> DataFrame:
         """Stored rows, and the requests and bytes that they stand for, by ``tier`` and day."""
@@ -55,7 +58,10 @@ class TieredLog:
 def compact_old_entries(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, keep_from: dt.date = KEEP_FROM
 ) -> DataFrame:
-    """Store old records as daily counts per client and recent ones whole, and describe what is stored."""
+    """Store old records as daily counts per client and recent ones whole, and describe what is stored.
+
+    With the same ``output_dir`` again, the files that are new are added to the stored tiers.
+    """
     log = TieredLog(spark, output_folder(spark, output_dir, "tiered_log"), keep_from)
-    log.compact(read_table(spark, data_dir, "log_entries"))
+    log.ledger.take_new_rows(read_table(spark, data_dir, "log_entries"), log.compact)
     return log.contents()

@@ -4,15 +4,15 @@ from __future__ import annotations
 
 import datetime as dt
 import time
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tollbook.functions.clock import WEEK, is_dated, slot_number
-from tollbook.operators.metrics import OPERATIONS, TALLY_SCHEMA, summarize, tally
+from tollbook.functions.aggregates import or_zero, sums
+from tollbook.operators.metrics import METRIC_SCHEMA, OPERATIONS, TALLY_SCHEMA, summarize, tally
 from tollbook.operators.parse import parse_lines
 from tollbook.plans.reports.file_report import Report, read_report
+from tollbook.sources.layered import LayeredTable
 from tollbook.sources.ledger import FileLedger
 from tollbook.sources.partitioned import PartitionedTable
 from tollbook.sources.tables import read_table
@@ -24,44 +24,47 @@ FIRST_RUN_AT = dt.datetime(2024, 3, 11, tzinfo=dt.timezone.utc)
 class RunningReport:
     """A JSON report over all files seen so far, with the ledger and the tallies behind it.
 
-    Tallies of seconds are stored by week, so new files rewrite only the weeks they have records in.
+    An update writes only the tallies of its own files. The report then takes a scan of all tallies, since any
+    client may have become the least frequent.
     """
 
     def __init__(self, spark: SparkSession, path: str):
+        key, totals = ["epoch_second", "client_ip"], sums("requests", "bytes_count")
         self._spark = spark
-        self._ledger = FileLedger(spark, f"{path}/files")
-        self._tallies = PartitionedTable(spark, f"{path}/tallies", f"{TALLY_SCHEMA}, part string", "part")
+        self._tallies = LayeredTable(spark, f"{path}/tallies", TALLY_SCHEMA, key, totals)
+        self.ledger = FileLedger(spark, f"{path}/files")
         self.report_path = f"{path}/report.json"
 
     def update(self, files: DataFrame) -> int:
         """Take in the unseen files of a listing or an archive, rewrite the report, and count those files."""
         started = time.monotonic()
-        new_files = self._ledger.take_new(files, self._add)
+        new_files = self.ledger.take_new(files, self._add)
         metrics = summarize(self._tallies.read(), totals=["requests"]).first().asDict()
         report = Report.of_metrics(metrics, OPERATIONS, started, f"Took {new_files} new files.")
         report.write(self._spark, self.report_path)
         return new_files
 
     def _add(self, lines: DataFrame, intake_no: int) -> None:
-        second = F.col("epoch_second")
-        part = (
-            F.when(second.isNull(), "clients")
-            .when(is_dated(second), F.concat(F.lit("week-"), slot_number(second, WEEK)))
-            .otherwise("undated")
-        )
-        tallies = tally(parse_lines(lines)).withColumn("part", part)
-        self._tallies.add(tallies, intake_no, ["requests", "bytes_count"])
+        self._tallies.add(tally(parse_lines(lines)), intake_no)
 
 
 def incremental_report(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, first_run_at: dt.datetime = FIRST_RUN_AT
 ) -> DataFrame:
-    """Update the running report three times: as of ``first_run_at``, with all files, and with nothing new."""
-    files = read_table(spark, data_dir, "log_files")
-    running = RunningReport(spark, output_folder(spark, output_dir, "running_report"))
-    runs = []
-    for run_no, delivered in enumerate([files.where(F.col("delivered_at") < first_run_at), files, files], 1):
-        new_files = F.lit(running.update(delivered)).cast("bigint")
-        report = read_report(spark, running.report_path)
-        runs.append(report.select(F.lit(run_no).alias("run_no"), new_files.alias("new_files"), "*"))
-    return reduce(DataFrame.unionByName, runs)
+    """Update the running report three times: as of ``first_run_at``, with all files, and with nothing new.
+
+    Each finished run is recorded, so a job that was stopped resumes at the first run that is not. Once all three
+    are, the same ``output_dir`` gets a further run whenever there are new files.
+    """
+    files, output_dir = read_table(spark, data_dir, "log_files"), output_folder(spark, output_dir, "running_report")
+    running = RunningReport(spark, output_dir)
+    runs = PartitionedTable(spark, f"{output_dir}/runs", f"run_no int, new_files bigint, {METRIC_SCHEMA}", "run_no")
+    planned, finished = [files.where(F.col("delivered_at") < first_run_at), files, files], len(runs.partitions())
+    for run_no, delivered in enumerate(planned[finished:] or [files], finished + 1):
+        running.update(delivered)
+        # Counted from the ledger, as a stopped attempt at this run may have taken the files already.
+        new_files = running.ledger.taken().count() - runs.read().agg(or_zero(F.sum("new_files"))).first()[0]
+        if new_files or run_no <= len(planned):
+            numbers = {"run_no": F.lit(run_no), "new_files": F.lit(new_files).cast("bigint")}
+            runs.replace(read_report(spark, running.report_path).withColumns(numbers))
+    return runs.read()

@@ -1,4 +1,4 @@
-"""A stored record of the log files that a job has taken, so that each is processed exactly once."""
+"""A stored record of the files that a job has taken, so that each is processed exactly once."""
 
 from __future__ import annotations
 
@@ -11,10 +11,14 @@ from pyspark.sql import functions as F
 from tollbook.sources.log_files import file_lines
 from tollbook.sources.partitioned import PartitionedTable
 from tollbook.sources.storage import StoragePath
+from tollbook.sources.tables import source_file
+from tollbook.sources.workspace import materialize
+
+Process = Callable[[DataFrame, int], None]
 
 
 class FileLedger:
-    """Groups files into numbered intakes. A file is known by its path and must not change later.
+    """Groups files into numbered intakes, from 1.
 
     The files of an intake are fixed before any is processed. After a stop, the same files are
     processed again under the same number, which is all that a writer needs to be idempotent.
@@ -24,27 +28,63 @@ class FileLedger:
         self._files = PartitionedTable(spark, path, "file_path string, intake_no bigint", "intake_no")
         self._progress = StoragePath(spark, f"{path}/_progress.json")
 
-    def take_new(self, files: DataFrame, process: Callable[[DataFrame, int], None]) -> int:
-        """Call ``process(lines, intake_no)`` with the lines of the ``files`` not yet taken; count those."""
-        progress = {"intake_no": 0, "finished": True}
-        if self._progress.exists():
-            progress = json.loads(self._progress.read_text())
-        last = progress["intake_no"]
-        resumed = 0 if progress["finished"] else self._process(files, last, process)
+    def take_new(self, files: DataFrame, process: Process) -> int:
+        """Call ``process(lines, intake_no)`` with the lines of the log ``files`` not yet taken; count those.
+
+        A log file is known by its path and must not change later. An archive is read from the intake's first
+        delivery on, so the bytes of older files stay on disk.
+        """
+        delivered_at = F.col("delivered_at") if "delivered_at" in files.columns else F.timestamp_micros(F.lit(0))
+
+        def lines(since: int, only: DataFrame | None) -> DataFrame:
+            return file_lines(files.where(delivered_at >= F.timestamp_micros(F.lit(since))), only)
+
+        return self._take(files.select("file_path", F.unix_micros(delivered_at).alias("micros")), lines, process)
+
+    def take_new_rows(self, table: DataFrame, process: Process) -> int:
+        """Call ``process(rows, intake_no)`` with the rows of an input table's files not yet taken; count those.
+
+        A table's file is known by its path, size and time of change, so a delivery may be a further file, a
+        table in another folder, or a table written anew in the place of one that was taken.
+        """
+        changed_at = F.col("_metadata.file_modification_time")
 
-        known = self._files.read(range(1, last + 1))
-        unseen = files.select("file_path").join(known, "file_path", "left_anti")
+        def rows(since: int, only: DataFrame | None) -> DataFrame:
+            recent = table.where(changed_at >= F.timestamp_micros(F.lit(since)))
+            if only is None:
+                return recent
+            return recent.withColumn("file_path", source_file()).join(only, "file_path", "left_semi").drop("file_path")
+
+        files = table.select(source_file().alias("file_path"), F.unix_micros(changed_at).alias("micros"))
+        return self._take(materialize(files.distinct()), rows, process)
+
+    def latest_intake(self) -> int:
+        """The number of the last intake, or 0 before the first."""
+        return self._state()["intake_no"]
+
+    def taken(self) -> DataFrame:
+        """``(file_path, intake_no)`` of all intakes so far."""
+        return self._files.read(range(1, self.latest_intake() + 1))
+
+    def _take(self, offered: DataFrame, content: Callable[[int, DataFrame | None], DataFrame], process: Process) -> int:
+        def finish(intake_no: int) -> int:
+            count, since, only = self._locate(offered, intake_no)
+            process(content(since, only), intake_no)
+            self._note(intake_no, finished=True)
+            return count
+
+        last = self.latest_intake()
+        resumed = 0 if self._state()["finished"] else finish(last)
+        unseen = offered.select("file_path").join(self.taken(), "file_path", "left_anti")
         if unseen.isEmpty():
             return resumed
         self._files.replace(unseen.withColumn("intake_no", F.lit(last + 1)))
         self._note(last + 1, finished=False)
-        return resumed + self._process(files, last + 1, process)
+        return resumed + finish(last + 1)
 
-    def _process(self, files: DataFrame, intake_no: int, process: Callable[[DataFrame, int], None]) -> int:
-        """An archive is read from the intake's first delivery on, so the bytes of older files stay on disk."""
-        paths, taken = self._files.read([intake_no]), F.col("intake_no").isNotNull()
-        delivered_at = F.col("delivered_at") if "delivered_at" in files.columns else F.timestamp_micros(F.lit(0))
-        offered, delivery = files.select("file_path", F.unix_micros(delivered_at).alias("micros")), F.col("micros")
+    def _locate(self, offered: DataFrame, intake_no: int) -> tuple[int, int, DataFrame | None]:
+        """An intake's number of files, its first delivery, and its paths if that time does not single them out."""
+        paths, taken, delivery = self._files.read([intake_no]), F.col("intake_no").isNotNull(), F.col("micros")
         count, missing, since, others_until = (
             paths.join(offered, "file_path", "full")
             .agg(
@@ -57,11 +97,10 @@ class FileLedger:
         )
         if missing is not None:
             raise FileNotFoundError(f"{missing} belongs to an unfinished run but is no longer on offer")
-        recent = files.where(delivered_at >= F.timestamp_micros(F.lit(since)))
-        among_others = others_until is not None and others_until >= since
-        process(file_lines(recent, only=paths if among_others else None), intake_no)
-        self._note(intake_no, finished=True)
-        return count
+        return count, since, paths if others_until is not None and others_until >= since else None
+
+    def _state(self) -> dict:
+        return json.loads(self._progress.read_text()) if self._progress.exists() else {"intake_no": 0, "finished": True}
 
     def _note(self, intake_no: int, finished: bool) -> None:
         self._progress.write_text(json.dumps({"intake_no": intake_no, "finished": finished}))
