@@ -117,6 +117,14 @@ def test_the_forecast_keeps_the_level_of_a_thin_history(spark, times, total):
     assert forecast.agg(F.sum("predicted_requests")).first()[0] == pytest.approx(total)
 
 
+def test_a_history_of_long_ago_informs_the_forecast_but_stray_times_do_not(spark):
+    noons = [entry(START - 20 * WEEK + day * DAY + 12 * HOUR) for day in range(14) for _ in range(100)]
+    strays = [entry(week * WEEK) for week in range(30)]
+    predicted = dict(forecast_week(frame(spark, noons + strays), FORECAST_FROM).drop("actual_requests").collect())
+    assert sum(predicted.values()) == pytest.approx(700)
+    assert [predicted[START + hour * HOUR] for hour in (0, 11, 12)] == pytest.approx([0, 15, 70])
+
+
 def test_planted_departures_rank_first_with_their_reason(spark):
     def day_of_work(client_ip, day, requests=12, first_hour=9, site="usual"):
         return [
@@ -131,9 +139,10 @@ def test_planted_departures_rank_first_with_their_reason(spark):
     records += day_of_work("newcomer", 9, requests=900)
 
     ranked = rank_unusual_days(frame(spark, records))
-    leaders = ranked.where("place <= 3").select("client_ip", "main_reason", "log_day")
-    assert_rows(leaders, [(name, name, dt.date(2024, 2, 14)) for name in odd])
-    assert ranked.where("client_ip = 'newcomer' OR (place > 3 AND score > 0.2)").isEmpty()
+    leaders = ranked.where("place <= 4").select("client_ip", "main_reason", "baseline", "log_day")
+    planted = [*((name, name, "own") for name in odd), ("newcomer", "volume", "all_clients")]
+    assert_rows(leaders, [(*row, dt.date(2024, 2, 14)) for row in planted])
+    assert ranked.where("place > 4 AND score > 0.2").isEmpty()
 
 
 def test_a_surge_ranks_above_a_stray_timestamp(spark):
@@ -144,11 +153,11 @@ def test_a_surge_ranks_above_a_stray_timestamp(spark):
     assert_rows(rank_unusual_days(frame(spark, records)).where("place = 1").select("client_ip"), [("surge",)])
 
 
-def test_unusual_days_cover_every_day_of_the_clients_with_a_history(spark, data_dir):
+def test_unusual_days_cover_every_day_of_every_client(spark, data_dir):
     expected = []
     for client_ip, rows in by_client(data_dir).items():
         days = {row["log_day"] for row in rows}
-        for day in days if len(days) > 3 else ():
+        for day in days:
             counts = [sum(row["log_day"] == day for row in rows)]
             for habit in (lambda row: row["epoch_second"] // HOUR % 24, lambda row: row["host"]):
                 today = {habit(row) for row in rows if row["log_day"] == day} - {None}

@@ -14,6 +14,7 @@ from tollbook.functions.aggregates import or_zero
 from tollbook.functions.clock import HOUR, WEEK, day_of, hour_of_day, is_weekend, midnight, slot_start
 from tollbook.operators.records import dated
 from tollbook.sources.tables import read_table
+from tollbook.sources.workspace import materialize
 
 FORECAST_FROM = dt.date(2024, 2, 26)
 
@@ -21,6 +22,9 @@ FORECAST_FROM = dt.date(2024, 2, 26)
 _SMOOTHING = 0.15
 # How far the forecast week's total may lie from that of the week before, as a factor.
 _LARGEST_CHANGE = 1.25
+# What a week counts beside the next. The daily rhythm changes more slowly than the load.
+_LEVEL_FADING = 0.5
+_SHAPE_FADING = 0.9
 
 
 def flag_unusual_hours(records: DataFrame, deviations: int = 5) -> DataFrame:
@@ -59,40 +63,42 @@ def hourly_load_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     return flag_unusual_hours(read_table(spark, data_dir, "log_entries"))
 
 
-def forecast_week(records: DataFrame, first_day: dt.date, history_weeks: int = 8) -> DataFrame:
-    """Predicted and actual requests for the 168 hours from ``first_day``, learned from earlier ones only.
+def forecast_week(records: DataFrame, first_day: dt.date) -> DataFrame:
+    """Predicted and actual requests for the 168 hours from ``first_day``, learned from all earlier ones.
 
     The shape of the week is the winsorized mean of each hour of the day, apart for weekdays and
-    weekends, so that floods and outages leave no trace. Its level is the recent weeks' mean total, with
-    weights that halve each week back, held near the last week's. Weeks without records take no part.
+    weekends, so that floods and outages leave no trace. Its level is the weeks' mean total, held near the
+    latest week's. Older weeks count less and less for both, and weeks without records take no part.
     """
     start = midnight(first_day)
-    since, until = start - history_weeks * WEEK, start + WEEK
     hour, requests, age = F.col("hour_start"), F.col("requests"), F.col("weeks_back")
-    counts = (
-        dated(records.where((F.col("ts") >= since) & (F.col("ts") < until)))
+    counts = materialize(
+        dated(records.where(F.col("ts") < start + WEEK))
         .groupBy(slot_start("epoch_second", HOUR).alias("hour_start"))
         .agg(F.count("*").alias("requests"))
     )
+    weeks = counts.select(F.ceil((start - hour) / WEEK).alias("weeks_back")).union(records.sparkSession.range(1))
+    week_start = start - age * WEEK
     hours = (
-        records.sparkSession.range(since, until, HOUR, 1)
-        .toDF("hour_start")
+        weeks.distinct()
+        .withColumn("hour_start", F.explode(F.sequence(week_start, week_start + WEEK - HOUR, F.lit(HOUR))))
         .join(counts, "hour_start", "left")
         .fillna(0)
         .withColumns({"weekend": is_weekend(day_of(hour)), "hour_of_day": hour_of_day(hour)})
-        .withColumn("weeks_back", F.ceil((start - hour) / WEEK))
         .withColumn("week_total", F.sum(requests).over(Window.partitionBy(age)))
     )
 
-    history = (age > 0) & (F.col("week_total") > 0)
     peers, calendar = Window.partitionBy("weekend", "hour_of_day"), Window.partitionBy()
-    weight = F.when(history, 0.5**age)
+    past = F.when(age > 0, age)
+    for_level, for_shape = (fading ** F.col("behind_latest") for fading in (_LEVEL_FADING, _SHAPE_FADING))
+    votes = or_zero(F.floor(1e9 * for_shape))
     learned = (
-        hours.withColumn("quartiles", F.percentile(F.when(history, requests), [0.25, 0.75]).over(peers))
-        .withColumn("tamed", F.when(history, _clamp(requests, F.get("quartiles", 0), F.get("quartiles", 1))))
-        .withColumn("usual", F.avg("tamed").over(peers))
-        .withColumn("level", F.sum(weight * F.col("week_total")).over(calendar) / F.sum(weight).over(calendar))
-        .withColumn("latest", F.min_by("week_total", F.when(history, age)).over(calendar))
+        hours.withColumn("behind_latest", past - F.min(past).over(calendar))
+        .withColumn("quartiles", F.percentile(requests, [0.25, 0.75], votes).over(peers))
+        .withColumn("tamed", _clamp(requests, F.get("quartiles", 0), F.get("quartiles", 1)))
+        .withColumn("usual", F.try_divide(F.sum(for_shape * F.col("tamed")).over(peers), F.sum(for_shape).over(peers)))
+        .withColumn("level", F.sum(for_level * F.col("week_total")).over(calendar) / F.sum(for_level).over(calendar))
+        .withColumn("latest", F.min_by("week_total", past).over(calendar))
     )
 
     usual, latest = F.col("usual"), F.col("latest")

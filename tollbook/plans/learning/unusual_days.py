@@ -8,6 +8,9 @@ Each day is compared with the same client's other active days, so it never vouch
   hardly any requests is mostly a day off or a stray timestamp.
 * ``hours_score``: how much more than usual of its activity fell at times of day otherwise idle.
 * ``hosts_score``: how much more than usual of its hosts were not visited on any other day.
+
+A client with too few other days has no habits yet. Its volume is held against the days of all clients instead,
+its other two parts are 0, and its ``baseline`` says ``all_clients`` rather than ``own``.
 """
 
 from __future__ import annotations
@@ -19,6 +22,7 @@ from tollbook.functions.clock import hour_of_day
 from tollbook.operators.ordered import with_place
 from tollbook.operators.records import dated, with_host
 from tollbook.sources.tables import read_table
+from tollbook.sources.workspace import materialize
 
 # Every client is credited with one day of this variance, so that a steady or short history is not
 # taken for certainty. Likewise a day counts as having had this many further, ordinary hours or hosts.
@@ -51,20 +55,25 @@ def daily_habits(records: DataFrame) -> DataFrame:
 
 
 def rank_unusual_days(records: DataFrame, fewest_other_days: int = 3) -> DataFrame:
-    """All days of the clients with enough history, by falling ``score``, each with its ``main_reason``."""
+    """All days of all clients, by falling ``score``, each with its ``baseline`` and its ``main_reason``."""
+    habits, volume = materialize(daily_habits(records)), F.log("requests")
+    common_mean, common_variance = (value or 0.0 for value in habits.agg(F.avg(volume), F.var_pop(volume)).first())
     history = Window.partitionBy("client_ip")
-    others = F.col("other_days")
+    has_habits = F.col("other_days") >= max(fewest_other_days, 1)
+    others = F.when(has_habits, F.col("other_days"))
 
     def usual(value: Column) -> Column:
+        """The mean of the client's other days; null without habits."""
         return (F.sum(value).over(history) - value) / others
 
     def excess_share(part: str, whole: str) -> Column:
         share = F.col(part) / (F.col(whole) + _PRIOR_ITEMS)
         return F.greatest(share - usual(share), F.lit(0.0))
 
-    volume = F.log("requests")
-    variance = usual(volume * volume) - usual(volume) ** 2 + _PRIOR_VARIANCE / others
-    rise = (volume - usual(volume)) / F.sqrt(variance) / _STRIKING_DEVIATIONS
+    mean = F.coalesce(usual(volume), F.lit(common_mean))
+    own_variance = usual(volume * volume) - usual(volume) ** 2 + _PRIOR_VARIANCE / others
+    variance = F.coalesce(own_variance, F.lit(common_variance + _PRIOR_VARIANCE))
+    rise = (volume - mean) / F.sqrt(variance) / _STRIKING_DEVIATIONS
     parts = {
         "volume": F.abs(rise) * F.when(rise < 0, _DROP_WEIGHT).otherwise(1),
         "hours": excess_share("unusual_hours", "active_hours"),
@@ -74,10 +83,9 @@ def rank_unusual_days(records: DataFrame, fewest_other_days: int = 3) -> DataFra
     scores = {f"{name}_score": F.round(part, 6) for name, part in parts.items()}
     named = [F.struct(F.col(f"{name}_score").alias("score"), F.lit(name).alias("name")) for name in parts]
     scored = (
-        daily_habits(records)
-        .withColumn("other_days", F.count("*").over(history) - 1)
-        .where(others >= max(fewest_other_days, 1))
-        .withColumns({"usual_requests": F.round(F.exp(usual(volume)), 2), **scores})
+        habits.withColumn("other_days", F.count("*").over(history) - 1)
+        .withColumn("baseline", F.when(has_habits, "own").otherwise("all_clients"))
+        .withColumns({"usual_requests": F.round(F.exp(mean), 2), **scores})
         .withColumns({"score": F.round(sum(map(F.col, scores)), 6), "main_reason": F.greatest(*named)["name"]})
     )
     return with_place(scored, [F.desc("score"), "client_ip", "log_day"]).select("place", *scored.columns)
