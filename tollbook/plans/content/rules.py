@@ -30,24 +30,23 @@ def category_usage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def audit_rules(records: DataFrame, rules: DataFrame) -> DataFrame:
-    """Each rule with the hosts and requests that it governs, those denied, and a ``finding``.
+    """Each rule with the hosts and requests that it governs, those denied and those served, and a ``finding``.
 
     The finding is ``duplicate`` if an earlier rule for the same name always wins, ``unused`` if it
-    governs no request, ``leaking`` if it blocks but some request was not denied, and else ``sound``.
+    governs no request, ``leaking`` if it blocks but some request was served, and else ``sound``.
+    A request without a response code is neither denied nor served.
     """
-    hosts = (
-        having_host(records)
-        .groupBy("host")
-        .agg(F.count("*").alias("requests"), F.count_if(fields.was_denied()).alias("denied_requests"))
-        .withColumn("host_count", F.lit(1))
-    )
-    counters = ["host_count", "requests", "denied_requests"]
+    denied = fields.was_denied()
+    outcomes = [F.count_if(denied).alias("denied_requests"), F.count_if(~denied).alias("served_requests")]
+    totals = [F.lit(1).alias("host_count"), F.count("*").alias("requests")]
+    hosts = having_host(records).groupBy("host").agg(*totals, *outcomes)
+    counters = ["host_count", "requests", "denied_requests", "served_requests"]
     governed = with_domain_rule(hosts, rules).groupBy("rule_id").agg(*sums(*counters))
     first_of_name = F.min("rule_id").over(Window.partitionBy(F.lower("domain_name")))
     finding = (
         F.when(F.col("rule_id") > first_of_name, "duplicate")
         .when(F.col("requests") == 0, "unused")
-        .when(F.col("blocked") & (F.col("denied_requests") < F.col("requests")), "leaking")
+        .when(F.col("blocked") & (F.col("served_requests") > 0), "leaking")
         .otherwise("sound")
     )
     return rules.join(governed, "rule_id", "left").fillna(0, counters).withColumn("finding", finding)
