@@ -1,46 +1,55 @@
-"""Run jobs and print, as JSON, the most shuffled rows that a single task of each has read.
+"""Run jobs and print, as JSON, how many rows each run has moved and the most that one of its tasks has read.
 
-Usage: ``python -m tests.task_loads DATA_DIR LOG_DIR JOB...``. The figures come from Spark's event log,
-which can only be switched on for a new session; hence the separate process.
+Usage: ``python -m tests.task_loads LOG_DIR RUNS``, where ``RUNS`` is a JSON object that maps a label to a job's name,
+its arguments, session settings, and any rows to add to its tables first.
+The figures come from Spark's event log, which can only be switched on for a new session; hence the separate process.
 """
 
 import json
 import sys
 from pathlib import Path
 
+from tests.support import add_rows
 from tollbook.catalog import jobs
 from tollbook.session import get_session
 
 
-def largest_task_loads(data_dir: str, log_dir: str, *names: str) -> dict[str, int]:
+def measure(log_dir: str, runs: dict[str, tuple[str, list, dict, dict]]) -> dict[str, dict[str, int]]:
     spark = get_session(
         {
             "spark.master": "local[8]",
             "spark.driver.memory": "4g",
-            "spark.sql.shuffle.partitions": "32",
-            # Merging small partitions would hide how the rows are spread.
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
             "spark.eventLog.enabled": "true",
             "spark.eventLog.dir": log_dir,
             "spark.eventLog.compress": "false",
             "spark.eventLog.rolling.enabled": "false",
         }
     )
-    for name in names:
-        spark.sparkContext.setLocalProperty("measured_job", name)
-        jobs()[name](spark, data_dir).write.format("noop").mode("append").save()
+    for label, (name, arguments, settings, delivery) in runs.items():
+        spark.sparkContext.setLocalProperty("measured_run", label)
+        add_rows(arguments[0], **delivery)
+        for setting in settings.items():
+            spark.conf.set(*setting)
+        result = jobs()[name](spark, *arguments)
+        # A job with a folder for its state has done its work by now; its result would merely read the history.
+        if len(arguments) == 1:
+            result.write.format("noop").mode("append").save()
+        for setting in settings:
+            spark.conf.unset(setting)
     log = Path(log_dir, spark.sparkContext.applicationId)
     spark.stop()
 
-    loads, job_of_stage = dict.fromkeys(names, 0), {}
+    figures, run_of_stage = {label: {"largest_task": 0, "moved": 0} for label in runs}, {}
     for event in map(json.loads, log.read_text().splitlines()):
         if event["Event"] == "SparkListenerStageSubmitted":
-            job_of_stage[event["Stage Info"]["Stage ID"]] = event["Properties"]["measured_job"]
+            run_of_stage[event["Stage Info"]["Stage ID"]] = figures[event["Properties"]["measured_run"]]
         elif event["Event"] == "SparkListenerTaskEnd" and "Task Metrics" in event:
-            name = job_of_stage[event["Stage ID"]]
-            loads[name] = max(loads[name], event["Task Metrics"]["Shuffle Read Metrics"]["Total Records Read"])
-    return loads
+            run, task = run_of_stage[event["Stage ID"]], event["Task Metrics"]
+            shuffled = task["Shuffle Read Metrics"]["Total Records Read"]
+            run["largest_task"] = max(run["largest_task"], shuffled)
+            run["moved"] += shuffled + task["Output Metrics"]["Records Written"]
+    return figures
 
 
 if __name__ == "__main__":
-    print(json.dumps(largest_task_loads(*sys.argv[1:])))
+    print(json.dumps(measure(sys.argv[1], json.loads(sys.argv[2]))))

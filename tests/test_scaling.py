@@ -9,7 +9,7 @@ from pathlib import Path
 
 import pytest
 
-from tests.support import MONDAY, add_rows, at, entry, line, plan_of
+from tests.support import MONDAY, add_rows, entry, line, plan_of
 from tollbook.plans.clients.rankings import top_clients_per_day
 from tollbook.plans.reports.periods import daily_report
 from tollbook.plans.reports.totals import analyze_log_lines, most_frequent_ip
@@ -26,12 +26,21 @@ FLOODED_JOBS = [
     "host_transitions",
     "periodic_clients",
     "proxy_logging_gaps",
-    "shared_accounts",
     "stream_login_retries",
     "stream_parse_to_table",
     "stream_rate_alerts",
     "user_daily_usage",
 ]
+# These join tables that outgrow a broadcast, so they must spread a flood without one.
+UNBROADCAST_JOBS = ["malware_contact_distance", "shared_accounts", "traffic_bursts"]
+GROWING_JOBS = {
+    "client_registry_upsert": "log_lines",
+    "incremental_report": "log_files",
+    "stream_client_totals": "log_lines",
+    "stream_hourly_report": "log_entries",
+    "stream_login_retries": "log_entries",
+    "stream_rate_alerts": "log_lines",
+}
 
 
 def test_four_metrics_cost_one_scan_and_one_split_of_each_line(spark, realistic):
@@ -54,8 +63,7 @@ def test_leaders_are_picked_in_every_task_before_they_meet(spark, realistic):
     assert "row_number(), 10, Partial" in plan_of(top_clients_per_day(spark, realistic))
 
 
-@pytest.fixture(scope="module")
-def task_loads(tmp_path_factory):
+def flood(folder):
     """A quarter each: scattered requests, one gateway over weeks, that gateway in one second, and copies."""
     rng = random.Random(11)
 
@@ -65,17 +73,56 @@ def task_loads(tmp_path_factory):
     times = [MONDAY + rng.uniform(0, 28 * 86_400) for _ in range(PART)]
     records = [entry(ts, f"10.0.0.{n % 200}", url=f"http://h{n % 301}.test/") for n, ts in enumerate(times)]
     records += [*map(gateway, times), *(gateway(MONDAY + n / PART) for n in range(PART))]
-    lines = [
-        {"line_id": n, "proxy": "edge-1", "received_at": at(record["ts"]), "line": line(**record)}
-        for n, record in enumerate(records)
+    lines = as_feed(records)
+    return add_rows(folder, log_entries=records + records[-1:] * PART, log_lines=lines + lines[-1:] * PART)
+
+
+def as_feed(records, first_id=0):
+    return [
+        {"line_id": n, "proxy": "edge-1", "received_at": int(record["ts"] * 10**6), "line": line(**record)}
+        for n, record in enumerate(records, first_id)
     ]
-    data_dir = add_rows(
-        tmp_path_factory.mktemp("flood"), log_entries=records + records[-1:] * PART, log_lines=lines + lines[-1:] * PART
-    )
-    command = [sys.executable, "-m", "tests.task_loads", data_dir, tmp_path_factory.mktemp("events"), *FLOODED_JOBS]
+
+
+def as_table(name, records, first_id=0):
+    text = "\n".join(line(**record) for record in records)
+    file = {"file_path": f"{first_id}.log", "delivered_at": first_id, "file_bytes": text}
+    return {name: {"log_entries": records, "log_lines": as_feed(records, first_id), "log_files": [file]}[name]}
+
+
+@pytest.fixture(scope="module")
+def measured(tmp_path_factory):
+    # Merging small partitions would hide how the rows are spread.
+    spread = {"spark.sql.shuffle.partitions": "32", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    flooded = flood(tmp_path_factory.mktemp("flood"))
+    runs = {name: (name, [flooded], spread, {}) for name in FLOODED_JOBS}
+
+    infected = [entry(MONDAY + n, f"victim-{n}", url="http://bad.test/") for n in range(PART)]
+    infected += [entry(MONDAY + 60 * minute, f"desk-{n}", user_name="team") for minute in range(120) for n in range(40)]
+    rule = {"rule_id": 1, "domain_name": "bad.test", "category": "malware"}
+    crowded = add_rows(flood(tmp_path_factory.mktemp("crowd")), log_entries=infected, domain_rules=[rule])
+    unbroadcast = {**spread, "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    runs |= {name: (name, [crowded], unbroadcast, {}) for name in UNBROADCAST_JOBS}
+
+    history = [entry(MONDAY + 30 * n, f"client-{n}", response_code="407") for n in range(PART)]
+    for name, table in GROWING_JOBS.items():
+        folders = [
+            add_rows(tmp_path_factory.mktemp(name), **as_table(table, history)), str(tmp_path_factory.mktemp("state"))
+        ]
+        narrow = {"spark.sql.shuffle.partitions": "4"}
+        runs[f"{name} history"] = (name, folders, narrow, {})
+        runs[f"{name} batch"] = (name, folders, narrow, as_table(table, history[:: PART // 4], first_id=PART))
+
+    command = [sys.executable, "-m", "tests.task_loads", tmp_path_factory.mktemp("events"), json.dumps(runs)]
     return json.loads(subprocess.check_output(command, cwd=Path(__file__).parent.parent, timeout=900).splitlines()[-1])
 
 
-@pytest.mark.parametrize("name", FLOODED_JOBS)
-def test_no_task_gets_half_of_a_hot_key(task_loads, name):
-    assert 0 < task_loads[name] < PART / 2
+@pytest.mark.parametrize("name", FLOODED_JOBS + UNBROADCAST_JOBS)
+def test_no_task_gets_half_of_a_hot_key(measured, name):
+    assert 0 < measured[name]["largest_task"] < PART / 2
+
+
+@pytest.mark.parametrize("name", GROWING_JOBS)
+def test_a_few_late_rows_move_little_of_a_long_history(measured, name):
+    assert measured[f"{name} history"]["moved"] > PART
+    assert 0 < measured[f"{name} batch"]["moved"] < PART / 10

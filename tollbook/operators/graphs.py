@@ -12,10 +12,11 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tollbook.operators.joins import with_group_totals
-from tollbook.sources.workspace import LoopState, materialize
+from tollbook.operators.joins import TiledSide, with_group_totals
+from tollbook.sources.workspace import LoopState, cached, materialize
 
 _LAYERS_PER_UNION = 32
+_ARCS_PER_TILE = 2048
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -56,20 +57,23 @@ def hop_distances(edges: DataFrame, seeds: DataFrame) -> DataFrame:
     """``(node, hops)`` for each node that undirected ``(source, target)`` edges connect to a seed ``node``.
 
     In an undirected graph a layer's neighbours lie in the layer before, in itself or in the next, so
-    each step compares with two layers only, not with everything visited.
+    each step compares with two layers only, not with everything visited. The arcs are shuffled once and
+    cached, those of a hub in several tiles; a step shuffles only its frontier and what that reaches.
     """
     reverse = F.struct(F.col("target").alias("source"), F.col("source").alias("target"))
-    arcs = edges.select(F.inline(F.array(F.struct("source", "target"), reverse)))
+    both_ways = edges.select(F.inline(F.array(F.struct("source", "target"), reverse)))
+    arcs = TiledSide(both_ways, ["source"], _ARCS_PER_TILE)
     layers = [materialize(seeds.select("node", F.lit(0).alias("hops")).distinct())]
-    for hops in count(1):
-        if layers[-1].isEmpty():
-            return _union(layers)
-        reached = arcs.join(layers[-1], F.col("source") == F.col("node"), "left_semi")
-        nearby = _union([reached.select(F.col("target").alias("node"), F.lit(hops).alias("hops")), *layers[-2:]])
-        nearest = nearby.groupBy("node").agg(F.min("hops").alias("hops"))
-        layers.append(materialize(nearest.where(F.col("hops") == hops)))
-        if len(layers) > _LAYERS_PER_UNION:
-            layers[:-2] = [materialize(_union(layers[:-2]))]
+    with cached(arcs.rows):
+        for hops in count(1):
+            if layers[-1].isEmpty():
+                return _union(layers)
+            reached = arcs.join(layers[-1].select(F.col("node").alias("source")))
+            nearby = _union([reached.select(F.col("target").alias("node"), F.lit(hops).alias("hops")), *layers[-2:]])
+            nearest = nearby.groupBy("node").agg(F.min("hops").alias("hops"))
+            layers.append(materialize(nearest.where(F.col("hops") == hops)))
+            if len(layers) > _LAYERS_PER_UNION:
+                layers[:-2] = [materialize(_union(layers[:-2]))]
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:

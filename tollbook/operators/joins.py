@@ -7,13 +7,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tollbook.operators.ordered import Fold
 from tollbook.session import shuffle_width
 from tollbook.sources.workspace import materialize
 
+_TILES_PER_TASK = 256
+
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """An inner join on ``keys`` in which null equals null."""
@@ -41,25 +43,39 @@ def with_group_totals(rows: DataFrame, keys: Sequence[str], spread_by: str, **fo
     return salted.join(totals, [*keys, "_salt"]).drop("_salt")
 
 
-def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], tile_rows: int = 256) -> DataFrame:
-    """A many-to-many inner join that shares the matches of a crowded key among many tasks.
+class TiledSide:
+    """One side of a many-to-many inner join, dealt out so that many tasks share the matches of a crowded key.
 
-    The ``right`` rows of a key with more than ``tile_rows`` of them are cut into tiles, and only that
-    key's ``left`` rows are copied to each tile. Adaptive execution cannot do this, since it judges
-    skew by a join's input, not by its output. ``right`` is read twice, so it should be cheap to read.
+    The rows of a key with more than ``tile_rows`` of them are cut into tiles, and only that key's rows of the
+    other side are copied to each tile. Adaptive execution cannot do this, since it judges skew by a join's
+    input, not by its output. The side is read three times, so it should be cheap to read. Caching ``rows`` lets
+    several joins use one shuffle.
     """
-    sizes = right.groupBy(*keys).agg(F.ceil(F.count("*") / tile_rows).alias("_tiles"))
-    crowded = materialize(sizes.where(F.col("_tiles") > 1))
-    tiles = F.coalesce("_tiles", F.lit(1))
-    tasks = shuffle_width(left.sparkSession)
-
-    def spread(rows: DataFrame, tile) -> DataFrame:
-        tiled = rows.join(crowded, list(keys), "left").withColumn("_tile", tile).drop("_tiles")
-        return tiled.repartition(tasks, *keys, "_tile")
-
-    copied = spread(left, F.explode(F.sequence(F.lit(0), tiles - 1)))
-    cut = spread(right, F.pmod(F.xxhash64(*right.columns), tiles))
-    return copied.join(cut.hint("merge"), [*keys, "_tile"]).drop("_tile")
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str], tile_rows: int):
+        sizes = rows.groupBy(*keys).agg(F.ceil(F.count("*") / tile_rows).alias("_tiles"))
+        self._keys, self._crowded = list(keys), materialize(sizes.where(F.col("_tiles") > 1))
+        self._tasks = max(shuffle_width(rows.sparkSession), rows.count() // (tile_rows * _TILES_PER_TASK))
+        tile = F.pmod(F.xxhash64(*rows.columns), _tile_count())
+        self.rows = self._spread(rows, tile).sortWithinPartitions(*keys, "_tile")
+
+    def join(self, other: DataFrame) -> DataFrame:
+        """All matches, with the columns of ``other`` first."""
+        copied = self._spread(other, F.explode(F.sequence(F.lit(0), _tile_count() - 1)))
+        return copied.join(self.rows.hint("merge"), [*self._keys, "_tile"]).drop("_tile")
+
+    def _spread(self, rows: DataFrame, tile: Column) -> DataFrame:
+        tiled = rows.join(self._crowded, self._keys, "left").withColumn("_tile", tile).drop("_tiles")
+        return tiled.repartition(self._tasks, *self._keys, "_tile")
+
+
+def _tile_count() -> Column:
+    return F.coalesce("_tiles", F.lit(1))
+
+
+def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], tile_rows: int = 256) -> DataFrame:
+    """A many-to-many inner join in which ``right`` is a :class:`TiledSide`."""
+    return TiledSide(right, keys, tile_rows).join(left)
 
 
 def having_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:

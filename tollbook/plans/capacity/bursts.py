@@ -16,11 +16,11 @@ from tollbook.sources.workspace import materialize
 def find_bursts(records: DataFrame, factor: int = 2) -> DataFrame:
     """Maximal runs of seconds with over ``factor`` times the mean requests, each with its top client.
 
-    Bursts are found among the counts per second. Only records in hot seconds are then grouped by client.
+    Records are first counted by second and client, so a client's flood is one row in all that follows.
     """
-    records = dated(records)
     second = F.col("epoch_second")
-    seconds = materialize(records.groupBy(second).agg(F.count("*").alias("load")))
+    clients = materialize(dated(records).groupBy(second, "client_ip").agg(F.count("*").alias("requests")))
+    seconds = materialize(clients.groupBy(second).agg(F.sum("requests").alias("load")))
     total, occupied = seconds.agg(or_zero(F.sum("load")), F.count("*")).first()
     # A whole number exceeds a fraction exactly when it exceeds that fraction's floor.
     hot = seconds.where(F.col("load") > factor * total // max(occupied, 1))
@@ -31,9 +31,9 @@ def find_bursts(records: DataFrame, factor: int = 2) -> DataFrame:
     labelled = with_running(own, [], F.col("block"), [second], start_second=(F.max, F.col("opening")))
 
     return (
-        records.join(materialize(labelled.select(second, "load", "start_second")), "epoch_second")
+        clients.join(materialize(labelled.select(second, "load", "start_second")), "epoch_second")
         .groupBy("start_second", "client_ip")
-        .agg(F.max(second).alias("end_second"), F.count("*").alias("requests"), F.max("load").alias("load"))
+        .agg(F.max(second).alias("end_second"), *sums("requests"), F.max("load").alias("load"))
         .groupBy("start_second")
         .agg(
             F.max("end_second").alias("end_second"),

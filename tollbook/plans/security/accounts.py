@@ -6,9 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tollbook.functions.aggregates import sums
-from tollbook.functions.clock import MINUTE, slot_number
+from tollbook.functions.clock import HOUR, MINUTE, slot_number
 from tollbook.functions.fields import ABSENT
 from tollbook.operators.joins import tiled_join
+from tollbook.operators.ordered import with_overlapping_blocks
 from tollbook.operators.records import dated
 from tollbook.sources.tables import read_table
 from tollbook.sources.workspace import materialize
@@ -17,59 +18,50 @@ from tollbook.sources.workspace import materialize
 def find_concurrent_use(records: DataFrame) -> DataFrame:
     """Each user and two addresses that it was used from within a minute, with the closest such gap.
 
-    An address's use of an account in one clock minute is folded into one row, with its busy seconds as
-    a bit mask. Only rows of the same or of consecutive minutes meet, so the work follows the number of
-    addresses that really are in use together, not their requests or all addresses of the user.
+    An address's use of an account in one clock hour, and in the minute after it, is folded into one row. So two
+    addresses meet once in each hour in which both are in use, however many requests and minutes that holds.
+    A mask of their busy minutes spares most pairs the comparison of their seconds.
     """
-    second = F.col("epoch_second")
-    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), (second % MINUTE).cast("int"))
-    minutes = materialize(
-        dated(records)
-        .where((F.col("user_name") != ABSENT) & (F.col("client_ip") != ABSENT))
-        .groupBy("user_name", "client_ip", slot_number(second, MINUTE).alias("minute"))
+    named = dated(records).where((F.col("user_name") != ABSENT) & (F.col("client_ip") != ABSENT))
+    offset = (F.col("epoch_second") - F.col("block") * HOUR).cast("int")
+    minute_bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), slot_number(offset, MINUTE).cast("int"))
+    hours = materialize(
+        with_overlapping_blocks(named.groupBy("user_name", "client_ip", "epoch_second").count(), HOUR, -MINUTE)
+        .groupBy("user_name", "client_ip", "block")
         .agg(
-            F.min(second).alias("first"),
-            F.max(second).alias("last"),
-            F.bit_or(bit).alias("mask"),
-            F.count("*").alias("requests"),
+            F.collect_list(offset).alias("seconds"),
+            F.bit_or(minute_bit).alias("minutes"),
+            F.sum(F.when(~F.col("borrowed"), F.col("count"))).alias("requests"),
         )
     )
-    use, minute = F.struct("client_ip", "first", "last", "mask"), F.col("minute")
-    early = minutes.select("user_name", use.alias("a"), F.explode(F.array(minute, minute + 1)).alias("minute"))
-    late = minutes.select("user_name", use.alias("b"), minute)
+    use = F.struct("client_ip", "seconds", "minutes")
+    left, right = (hours.select("user_name", "block", use.alias(side)) for side in "ab")
     a, b = F.col("a"), F.col("b")
-    close = (a["client_ip"] != b["client_ip"]) & b["first"].between(a["first"], a["last"] + MINUTE)
-    addresses = [a["client_ip"], b["client_ip"]]
+    reach = a["minutes"].bitwiseOR(F.shiftleft(a["minutes"], 1)).bitwiseOR(F.shiftright(a["minutes"], 1))
     pairs = (
-        tiled_join(early, late, ["user_name", "minute"])
-        .where(close)
-        .select(
-            "user_name",
-            F.least(*addresses).alias("ip_a"),
-            F.greatest(*addresses).alias("ip_b"),
-            _closest_gap(a, b).alias("gap"),
-        )
-        .groupBy("user_name", "ip_a", "ip_b")
-        .agg(F.min("gap").alias("closest_gap"))
+        tiled_join(left, right, ["user_name", "block"])
+        .where((a["client_ip"] < b["client_ip"]) & (reach.bitwiseAND(b["minutes"]) != 0))
+        .groupBy("user_name", a["client_ip"].alias("ip_a"), b["client_ip"].alias("ip_b"))
+        .agg(F.min(_closest_gap(a["seconds"], b["seconds"])).cast("bigint").alias("closest_gap"))
+        .where(F.col("closest_gap") <= MINUTE)
     )
-    totals = minutes.groupBy("user_name", "client_ip").agg(*sums("requests"))
+    totals = hours.groupBy("user_name", "client_ip").agg(*sums("requests"))
     for side in "ab":
         pairs = pairs.join(totals.toDF("user_name", f"ip_{side}", f"requests_{side}"), ["user_name", f"ip_{side}"])
     return pairs.select("user_name", "ip_a", "ip_b", "closest_gap", "requests_a", "requests_b")
 
 
 def _closest_gap(a: Column, b: Column) -> Column:
-    """Between two uses, of which ``a`` starts first. If they interleave, shift the masks until they meet."""
+    """Between two sets of seconds. Sorted together, with the set in the lowest bit, the closest are neighbours."""
 
-    def meet(distance: Column) -> Column:
-        later, earlier = (F.call_function(shift, a["mask"], distance) for shift in ("shiftleft", "shiftright"))
-        return later.bitwiseOR(earlier).bitwiseAND(b["mask"]) != 0
+    def distance(one: Column, following: Column) -> Column:
+        return F.when((following - one) % 2 == 1, F.shiftright(following, 1) - F.shiftright(one, 1))
 
-    return (
-        F.when(b["first"] >= a["last"], b["first"] - a["last"])
-        .when(a["mask"].bitwiseAND(b["mask"]) != 0, 0)
-        .otherwise(F.array_min(F.filter(F.sequence(F.lit(1), F.lit(MINUTE // 2)), meet)))
-    )
+    def closest(merged: Column) -> Column:
+        return F.array_min(F.zip_with(merged, F.slice(merged, 2, F.size(merged)), distance))
+
+    marked = F.concat(F.transform(a, lambda second: 2 * second), F.transform(b, lambda second: 2 * second + 1))
+    return F.when(F.arrays_overlap(a, b), 0).otherwise(F.transform(F.array(F.sort_array(marked)), closest)[0])
 
 
 def shared_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
