@@ -95,6 +95,17 @@ def test_malformed_lines_can_be_kept(spark, logs, output, tmp_path):
     assert_rows(spark.read.parquet(str(tmp_path / "bad")), [(logs[0], "cut off", "too_few_fields")])
 
 
+def test_a_quarantine_that_exists_is_refused_before_any_log_is_opened(spark, output, tmp_path):
+    code, report = report_command(["missing.log"], output, "--eps", "--quarantine", str(tmp_path))
+    assert (code, report["status_code"]) == (1, 400) and "exists already" in report["message"]
+
+
+def test_options_without_a_command_ask_for_the_report_and_its_place_is_logged(logs, output, caplog):
+    assert main(["--input", *logs, "--output", str(output), "--mfip"]) == 0
+    assert json.loads(output.read_text())["result"] == {"MFIP": {"value": "a", "count": 2}}
+    assert str(output) in caplog.text
+
+
 def test_report_over_many_files_agrees_with_python(spark, data_dir, tmp_path, output):
     (folder := tmp_path / "logs").mkdir()
     write_files(folder, {row["file_path"]: row["file_bytes"] for row in table_rows(data_dir, "log_files")})

@@ -6,6 +6,7 @@ import argparse
 import datetime as dt
 import inspect
 import logging
+import sys
 from collections.abc import Callable, Sequence
 
 from py4j.protocol import Py4JJavaError
@@ -35,9 +36,13 @@ _SETTING_TYPES = {
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command and return its exit code."""
+    """Run one command and return its exit code. Options without a command are those of ``report``."""
     logging.basicConfig(format="%(levelname)s %(message)s")
-    arguments = _parser().parse_args(argv)
+    logging.getLogger("tollbook").setLevel(logging.INFO)
+    words = list(sys.argv[1:] if argv is None else argv)
+    if words and words[0].startswith("--") and words[0] != "--help":
+        words.insert(0, "report")
+    arguments = _parser().parse_args(words)
     return arguments.command(arguments)
 
 

@@ -94,10 +94,12 @@ def run_report(
     counts go to the log and into the report's message.
 
     Args:
-        quarantine: a new folder for the malformed lines themselves, which costs a second pass.
+        quarantine: a new folder for the malformed lines themselves, which costs a second pass. One that
+            exists makes a bad request, which is refused before any log is read.
     """
     report = _attempt(spark, paths, operations, quarantine)
     report.write(spark, output)
+    _log.info("Wrote the report, with status %d, to %s", report.status_code, output)
     return report
 
 
@@ -139,11 +141,14 @@ def _attempt(spark: SparkSession, paths: Paths, operations: Iterable[str], quara
         operations = choose_operations(operations)
         if not paths:
             raise ValueError("No input path was given.")
+        if quarantine and StoragePath(spark, quarantine).exists():
+            raise ValueError(f"The quarantine {quarantine} exists already; name a new folder.")
     except ValueError as error:
         _log.error("%s", error)
         return Report.of_failure(HTTPStatus.BAD_REQUEST, error, [], started)
 
     try:
+        _log.info("Computing %s", ", ".join(operations))
         lines = read_lines(spark, paths)
         # Rejected lines are tallied in second 0 of their reason's own group, so at most five rows result.
         tallies = tally(classify_lines(lines).fillna(0, "ts"), ["reason"], operations)
