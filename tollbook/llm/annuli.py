@@ -20,7 +20,7 @@ _LLOYD_STEPS = 4
 
 @dataclass(frozen=True)
 class Rings:
-    """Sets of vectors, each between an ``inner`` and an ``outer`` distance from its pivot and no longer than ``norm``."""
+    """Sets of vectors that lie between ``inner`` and ``outer`` from a pivot and are no longer than ``norm``."""
 
     pivots: np.ndarray
     inner: np.ndarray

@@ -159,7 +159,9 @@ def records_from_rows(rows: DataFrame, max_turns: int = 512) -> DataFrame:
     placed = blocked.withColumn("place", place).withColumn("piece", F.floor(F.col("place") / max_turns))
     in_order = F.sort_array(F.collect_list(F.struct("place", "said")))["said"]
     parts = placed.groupBy("conv_id", "block", "piece").agg(in_order.alias("turns"))
-    return parts.select("conv_id", F.struct("block", "piece").alias("part"), F.to_json(F.struct("turns")).alias("record"))
+    return parts.select(
+        "conv_id", F.struct("block", "piece").alias("part"), F.to_json(F.struct("turns")).alias("record")
+    )
 
 
 def field_paths(value: object) -> frozenset[str]:
@@ -213,7 +215,7 @@ def _before_list(path: str) -> str:
 
 
 def _text_at(value: Column, path: str) -> Column:
-    """The string at a path. Where the path runs through a list, its strings are joined; a plain one may stand for it."""
+    """The string at a path. The strings in a list on the way are joined, and a plain one may stand for the list."""
     outer, through_list, inner = path.partition("[].")
     text = reduce(getitem, outer.split("."), value)
     if not through_list:

@@ -30,9 +30,14 @@ _UNSEEN = frozenset(
 )
 # Elements that every page has, whether or not their tags are written.
 _IMPLIED = frozenset(("html", "head", "body"))
-# The open elements that a start tag ends, besides a paragraph, which every block ends.
-_ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}}
-_ENDS["tr"] = {"td", "th", "tr"}
+# The open elements that a start tag ends.
+_ENDS = {
+    **dict.fromkeys(_BLOCKS - {"button"}, {"p"}),
+    **dict.fromkeys(("dt", "dd"), {"p", "dt", "dd"}),
+    **dict.fromkeys(("td", "th"), {"p", "td", "th"}),
+    "tr": {"p", "td", "th", "tr"},
+    "li": {"p", "li"},
+}
 
 _NAMING = frozenset(("class", "id", "role", "itemprop", "aria-label"))
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
@@ -72,7 +77,9 @@ class Forest:
         for number, html in enumerate(pages):
             _TreeBuilder(nodes, number).read(html or "")
         page, parent, depth, tag, names, text, links = zip(*nodes)
-        return cls(np.array(page), np.array(parent), np.array(depth), np.array(tag, object), names, text, np.array(links))
+        return cls(
+            np.array(page), np.array(parent), np.array(depth), np.array(tag, object), names, text, np.array(links)
+        )
 
     @cached_property
     def is_text(self) -> np.ndarray:
@@ -131,8 +138,7 @@ class _TreeBuilder(HTMLParser):
         outer = self._stack[-1]
         if (tag in _BLOCKS or "-" in tag) and not outer.unseen:
             self._end_block()
-            ends_paragraph = tag in _BLOCKS and tag != "button"
-            while (block := self._stack[outer.block_place].tag) in _ENDS.get(tag, ()) or block == "p" and ends_paragraph:
+            while self._stack[outer.block_place].tag in _ENDS.get(tag, ()):
                 self._pop_to(outer.block_place)
                 outer = self._stack[-1]
             self._stack.append(_Open(tag, len(self._nodes), len(self._stack), outer.linked))

@@ -84,7 +84,8 @@ def _measures(forest: Forest, suspect: np.ndarray) -> list[np.ndarray]:
     root, title = roots[forest.page], first_title[forest.page]
 
     # The prose in a node's own paragraphs, as against that which lies deeper.
-    direct = np.bincount(parent, prose * ((forest.tag == "p") | forest.is_text & (forest.tag[parent] != "p")), len(nodes))
+    is_paragraph = (forest.tag == "p") | forest.is_text & (forest.tag[parent] != "p")
+    direct = np.bincount(parent, prose * is_paragraph, len(nodes))
     most_direct = np.maximum.reduceat(direct, roots)[forest.page]
 
     # Each node bears the suspicion of those above it, or else a hundred comments would outvote the name of their box.

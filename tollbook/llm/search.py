@@ -59,7 +59,9 @@ def top_k_search(
         max_pivots: the most pivots; there are about as many as the root of the number of vectors.
         pivot_sample: the most vectors on which pivots are fitted. Pivots affect the time taken, never the result.
     """
-    vectors, queries = (store(rows.groupBy("vec_id").agg(F.max("vector").alias("vector"))) for rows in (vectors, queries))
+    vectors, queries = (
+        store(rows.groupBy("vec_id").agg(F.max("vector").alias("vector"))) for rows in (vectors, queries)
+    )
     n_vectors = vectors.count()
     if not n_vectors:
         return _ranked(vectors.sparkSession.createDataFrame([], _HIT_SCHEMA), k)

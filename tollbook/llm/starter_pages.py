@@ -188,7 +188,8 @@ class _Site(random.Random):
         if self.style != "semantic":
             tag = "div"
         self_evident = self.style == "obscure" or kind == "frame" or tag not in ("div", "section")
-        return f"<{tag}>{inner}</{tag}>" if self_evident and self.odds(0.5) else f'<{tag} class="{name}">{inner}</{tag}>'
+        attributes = "" if self_evident and self.odds(0.5) else f' class="{name}"'
+        return f"<{tag}{attributes}>{inner}</{tag}>"
 
     def content(self, tag: str, text: str) -> str:
         self.main_text.append(text)
