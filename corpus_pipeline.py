@@ -7,6 +7,8 @@ are known by ``doc_id``: a verdict on one row holds for all rows with the same i
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from tollbook.llm.mixing import draw_mix, language_labels, mix_documents
 from tollbook.llm.near_duplicates import find_near_duplicates
 from tollbook.llm.quality import co_train
 from tollbook.llm.tables import read_corpus, store
+from tollbook.session import get_session
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -80,3 +83,11 @@ def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """The rejected ids are stored first, so that Spark knows their size and broadcasts them if they are few."""
     ids = store(rejected.select("doc_id"))
     return docs.join(ids, docs["doc_id"] == ids["doc_id"], "left_anti")
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data", help="the folder of the tables documents, labels and benchmark")
+    parser.add_argument("result", help="a new folder for the mix, as Parquet")
+    arguments = parser.parse_args()
+    run(get_session(), arguments.data).write.parquet(arguments.result)
