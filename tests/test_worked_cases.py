@@ -210,7 +210,8 @@ def test_unknown_is_a_value_and_null_a_subtotal(run):
 
 
 def test_a_host_is_the_same_in_any_case_and_on_any_port(run):
-    records = [entry(0, "b", url="A.test:443", response_code="TCP_HIT/200"), entry(0, "a", response_code=None), entry(0, url="/")]
+    records = [entry(0, "b", url="A.test:443", response_code="TCP_HIT/200")]
+    records += [entry(0, "a", response_code=None), entry(0, url="/")]
     assert_rows(run("host_report", log_entries=records), [("a.test", 2, 2, 202, 0.5, 101, "a", 1)])
     lines = feed(line(5, url="A.TEST:80"), line(7.1, "b", url="x.a.test"), line(7.9, "a", url="x.a.test"))
     assert_rows(run("newly_seen_hosts", log_entries=records, log_lines=lines), [("x.a.test", 7, "a", 2, 2)])
@@ -249,7 +250,8 @@ def test_the_most_specific_rule_gives_the_category_and_lifts_a_block(run):
 def test_a_request_without_a_code_does_not_make_a_rule_leak(run):
     listed = rules(("tight", None, True), ("loose", None, True), ("LOOSE", None, True), ("idle", None, True))
     answers = [("tight", "TCP_DENIED/403"), ("tight", None), ("loose", "TCP_DENIED/403"), ("loose", "TCP_MISS/200")]
-    audit = run("domain_rule_audit", log_entries=[visit(0, host, response_code=code) for host, code in answers], domain_rules=listed)
+    records = [visit(0, host, response_code=code) for host, code in answers]
+    audit = run("domain_rule_audit", log_entries=records, domain_rules=listed)
     assert_rows(
         audit.select("requests", "denied_requests", "served_requests", "finding"),
         [(2, 1, 0, "sound"), (2, 1, 1, "leaking"), (0, 0, 0, "duplicate"), (0, 0, 0, "unused")],

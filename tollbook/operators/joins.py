@@ -15,6 +15,7 @@ from tollbook.session import shuffle_width
 from tollbook.sources.workspace import materialize
 
 _TILES_PER_TASK = 256
+_BROADCAST_BYTES = 4 * 2**20
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -43,6 +44,16 @@ def with_group_totals(rows: DataFrame, keys: Sequence[str], spread_by: str, **fo
     return salted.join(totals, [*keys, "_salt"]).drop("_salt")
 
 
+def lookup_table(rows: DataFrame) -> DataFrame:
+    """``rows`` stored for joins with a side that has hot keys, and marked for broadcast if they measure little.
+
+    A larger table is joined by shuffle, in the shape in which adaptive execution splits hot keys.
+    """
+    stored = materialize(rows)
+    size = stored.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    return F.broadcast(stored) if size <= _BROADCAST_BYTES else stored
+
+
 class TiledSide:
     """One side of a many-to-many inner join, dealt out so that many tasks share the matches of a crowded key.
 
@@ -54,7 +65,7 @@ class TiledSide:
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], tile_rows: int):
         sizes = rows.groupBy(*keys).agg(F.ceil(F.count("*") / tile_rows).alias("_tiles"))
-        self._keys, self._crowded = list(keys), materialize(sizes.where(F.col("_tiles") > 1))
+        self._keys, self._crowded = list(keys), lookup_table(sizes.where(F.col("_tiles") > 1))
         self._tasks = max(shuffle_width(rows.sparkSession), rows.count() // (tile_rows * _TILES_PER_TASK))
         tile = F.pmod(F.xxhash64(*rows.columns), _tile_count())
         self.rows = self._spread(rows, tile).sortWithinPartitions(*keys, "_tile")

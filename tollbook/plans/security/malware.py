@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tollbook.functions.fields import ABSENT
 from tollbook.operators.domain_rules import with_domain_rule
 from tollbook.operators.graphs import hop_distances
+from tollbook.operators.joins import lookup_table
 from tollbook.operators.records import having_host
 from tollbook.sources.tables import read_table
 from tollbook.sources.workspace import materialize
@@ -24,15 +25,20 @@ def trace_contacts(
     contacts = materialize(
         having_host(records.where(F.col("client_ip") != ABSENT)).select("host", "client_ip").distinct()
     )
-    hosts = materialize(
-        with_domain_rule(contacts.groupBy("host").count(), rules)
-        .withColumn("seed", F.col("category").eqNullSafe(category))
-        .where(F.col("seed") | (F.col("count") <= rare_host_clients))
-        .select("host", "seed")
+    ruled = with_domain_rule(contacts.select("host").distinct(), rules)
+    seeds = lookup_table(ruled.where(F.col("category") == category).select("host"))
+    # Each task passes on only a host's first few clients, which is enough to tell whether it is rare.
+    of_host = Window.partitionBy("host")
+    rare = (
+        contacts.withColumn("place", F.row_number().over(of_host.orderBy("client_ip")))
+        .where(F.col("place") <= rare_host_clients + 1)
+        .withColumn("clients", F.count("*").over(of_host))
+        .where(F.col("clients") <= rare_host_clients)
     )
+    usable = materialize(rare.select(contacts.columns).union(contacts.join(seeds, "host", "left_semi")))
     host, client = _node("host", "host"), _node("client", "client_ip")
-    edges = materialize(contacts.join(hosts, "host", "left_semi")).select(host.alias("source"), client.alias("target"))
-    return hop_distances(edges, hosts.where("seed").select(host.alias("node"))).select("node.*", "hops")
+    edges = usable.select(host.alias("source"), client.alias("target"))
+    return hop_distances(edges, seeds.select(host.alias("node"))).select("node.*", "hops")
 
 
 def _node(kind: str, column: str) -> Column:

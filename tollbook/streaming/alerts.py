@@ -10,7 +10,6 @@ from tollbook.functions.aggregates import latest_totals, sums
 from tollbook.functions.clock import MINUTE, slot_number, slot_start
 from tollbook.functions.fields import record_bytes, was_denied
 from tollbook.operators.domain_rules import with_domain_rule
-from tollbook.operators.joins import having_keys
 from tollbook.operators.parse import parse_lines
 from tollbook.operators.records import dated, having_host
 from tollbook.sources.layered import LayeredTable
@@ -51,7 +50,7 @@ def rate_alert_writer(lines: DataFrame, output_dir: str, limit: int = 60) -> Dat
         seen.append(requests, batch_id)
         new = requests.select(*key, F.lit(1).alias("requests"), "bytes_count")
         slots.add(new, batch_id)
-        rate_alerts(spark, output_dir).add(_full_windows(_around(slots.unfolded(), new), new, limit), batch_id)
+        rate_alerts(spark, output_dir).add(_full_windows(slots.unfolded(), new, limit), batch_id)
 
     requests = dated(parse_lines(lines)).select(
         "line_id",
@@ -64,19 +63,26 @@ def rate_alert_writer(lines: DataFrame, output_dir: str, limit: int = 60) -> Dat
     return batch_writer(requests, output_dir, handle)
 
 
-def _around(slots: DataFrame, new: DataFrame) -> DataFrame:
-    """The same clients' slots in the minutes of the ``new`` requests and in those next to them."""
+def _with_neighbours(minutes: DataFrame) -> DataFrame:
+    """Each client's minutes and those next to them, which hold every window that reaches into one."""
     minute = F.col("minute")
-    reached = new.select("client_ip", F.explode(F.array(minute - 1, minute, minute + 1)).alias("minute"))
-    return having_keys(slots.where(is_among("minute", times_in(reached, "minute"))), reached, ["client_ip", "minute"])
+    return minutes.select("client_ip", F.explode(F.array(minute - 1, minute, minute + 1)).alias("minute"))
 
 
 def _full_windows(slots: DataFrame, new: DataFrame, limit: int) -> DataFrame:
-    """The windows with ``limit`` or more requests in ``slots`` that hold one of the ``new`` requests."""
-    marks = new.select("client_ip", "slot", F.lit(True).alias("changed"))
+    """The windows with ``limit`` or more requests in ``slots`` that hold one of the ``new`` requests.
+
+    Such a window reaches into a minute with half the limit, so only the slots around those are copied to windows.
+    """
+    key, reached = ["client_ip", "minute"], _with_neighbours(new)
+    near = slots.where(is_among("minute", times_in(reached, "minute")))
+    busy = near.groupBy(key).agg(*sums("requests")).where(2 * F.col("requests") >= limit)
+    around_busy = materialize(_with_neighbours(busy))
+    marks = new.select(*key, "slot", F.lit(True).alias("changed"))
     starts = F.array(*(F.col("slot") - earlier for earlier in range(0, WINDOW, SLIDE)))
     return (
-        slots.unionByName(marks, allowMissingColumns=True)
+        near.unionByName(marks, allowMissingColumns=True)
+        .join(around_busy, key, "left_semi")
         .withColumn("window_start", F.explode(starts))
         .groupBy("client_ip", "window_start")
         .agg(*sums(*_COUNTERS), F.bool_or("changed").alias("changed"))
