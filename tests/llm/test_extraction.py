@@ -62,13 +62,13 @@ def test_blocks_of_text(markup, blocks):
 def test_message_passing_equals_enumeration():
     forest, rng = Forest.parse(["<div><p>a</p>b</div><p>c</p>"]), np.random.default_rng(12)
     count = len(forest.parent)
-    unary, pairwise = rng.normal(size=(count, 3)), rng.normal(size=(2, 3, 3))
+    unary, pairwise = rng.normal(size=(count, 3)), rng.normal(size=(count, 3, 3))
     mass = np.zeros((count, 3))
     for states in map(np.array, product(range(3), repeat=count)):
         leading = np.bincount(forest.parent[1:], states[1:] != BOILERPLATE, count)
         if (leading[states == FRAME] != 1).any():
             continue
-        edges = pairwise[forest.is_text[1:].astype(int), states[forest.parent[1:]], states[1:]]
+        edges = pairwise[range(1, count), states[forest.parent[1:]], states[1:]]
         mass[range(count), states] += np.exp(unary[range(count), states].sum() + edges.sum())
     assert sum_product(forest, unary, pairwise)[0] == pytest.approx(mass / mass[0].sum())
 
@@ -78,6 +78,12 @@ def test_hand_written_layouts(model, layout):
     assert main_texts(model, [LAYOUTS[layout]]) == [f"A crossing\n{FIRST}\nLater\n{SECOND}\nRope\nFine."]
 
 
+def test_a_paragraph_that_is_nearly_the_whole_page_keeps_its_neighbours(model):
+    long = " ".join([FIRST] * 500)
+    page = f"<nav>{MENU}</nav><article><h1>A crossing</h1><p>{long}<p>Fine.</article>"
+    assert main_texts(model, [page]) == [f"A crossing\n{long}\nFine."]
+
+
 def test_accuracy_on_pages_that_were_held_out(model):
     pages, wanted = zip(*(starter_page(f"held out {number}") for number in range(300)))
     found, wanted = (

@@ -5,12 +5,15 @@ from __future__ import annotations
 import re
 import zlib
 from functools import cache
+from typing import NamedTuple
 
 import numpy as np
 
 from tollbook.llm.dom import Forest
 
 FEATURES = 2**15
+# A node's kind decides how closely it follows its parent.
+BOX, PROSE, WORDS, SUSPECT = KINDS = range(4)
 
 # Words that site builders put in classes, ids and roles, by what they suggest.
 _SUGGESTIONS = {
@@ -27,6 +30,7 @@ _SUGGESTIONS = {
     """,
 }
 _SUGGESTED = {word: suggestion for suggestion, words in _SUGGESTIONS.items() for word in words.split()}
+_PROSE_TAGS = frozenset("blockquote dd dt figcaption h1 h2 h3 h4 h5 h6 li p pre".split())
 _ASIDE_TAGS = frozenset(("aside", "button", "dialog", "footer", "form", "menu", "nav"))
 # In a name such as "has-sidebar" or "comments-open", the word beside one of these describes no part of the page.
 _STATE_BEFORE, _STATE_AFTER = frozenset(("has", "no", "with", "category", "tag")), frozenset(("open", "enabled"))
@@ -39,15 +43,25 @@ _BINS_PER_MEASURE = 8
 _MEASURE_FEATURES = 512
 
 
-def node_features(forest: Forest) -> tuple[np.ndarray, np.ndarray]:
-    """Two arrays of equal length that pair nodes with the numbers of their features."""
+class Evidence(NamedTuple):
+    """Pairs of a ``node`` and the number of a ``feature`` that it has, and the ``kind`` of each node."""
+
+    node: np.ndarray
+    feature: np.ndarray
+    kind: np.ndarray
+
+
+def evidence_of(forest: Forest) -> Evidence:
+    """What the model knows of the nodes of some pages."""
     named, suspect = zip(*map(cache(_named_features), forest.tag, forest.names))
     measures = np.column_stack(_measures(forest, np.array(suspect)))
+    is_prose = np.array([tag in _PROSE_TAGS for tag in forest.tag])
     slots = 2 * np.arange(measures.shape[1]) + forest.is_text[:, None]
     nodes = np.arange(len(named))
-    return (
+    return Evidence(
         np.concatenate([nodes.repeat(measures.shape[1]), nodes.repeat([len(own) for own in named])]),
         np.concatenate([(slots * _BINS_PER_MEASURE + measures).ravel(), [number for own in named for number in own]]),
+        np.select([suspect, forest.is_text, is_prose], [SUSPECT, WORDS, PROSE], BOX),
     )
 
 
@@ -101,8 +115,9 @@ def _measures(forest: Forest, suspect: np.ndarray) -> list[np.ndarray]:
         np.digitize(blocks, (1, 2, 3, 6)),
         share(links, chars),
         share(sentences, blocks),
-        share(prose, prose[root]),
-        share(direct, most_direct),
+        # A tiny share counts as a small one, since even the title is a tiny share of a long article.
+        np.maximum(share(prose, prose[root]), prose > 0),
+        np.maximum(share(direct, most_direct), direct > 0),
         titles + 2 * titles[parent] + 4 * titles[root],
         articles + 2 * articles[parent] + 4 * articles[root],
         np.where(titles | ~titles[root], 0, 1 + (nodes > title)),

@@ -15,12 +15,13 @@ import numpy as np
 
 from tollbook.llm.arrays import owners, run_bounds
 from tollbook.llm.dom import Forest
-from tollbook.llm.dom_features import FEATURES, node_features
+from tollbook.llm.dom_features import FEATURES, KINDS, PROSE, WORDS, Evidence, evidence_of
 
 FRAME, CONTENT, BOILERPLATE = STATES = range(3)
 
-# Which state a child can have under each state of its parent: first for an element, then for a block of text.
-_POSSIBLE = np.array([[[1, 1, 1], [0, 1, 1], [0, 0, 1]], [[0, 1, 1], [0, 1, 1], [0, 0, 1]]], bool)
+# Which states a child can have under each state of its parent.
+_POSSIBLE = np.array([[1, 1, 1], [0, 1, 1], [0, 0, 1]], bool)
+_UNLIKELY = -20.0
 _PAGES_PER_STEP = 25
 _LEARNING_RATE = 0.1
 _FORGETTING = 0.1
@@ -42,18 +43,20 @@ class ContentModel:
         steps = []
         for start in range(0, len(pages), _PAGES_PER_STEP):
             forest = Forest.parse(pages[start : start + _PAGES_PER_STEP])
-            states = _true_states(forest, main_texts[start : start + _PAGES_PER_STEP])
-            steps.append((forest, node_features(forest), np.eye(len(STATES))[states]))
-        model = cls(np.zeros((FEATURES, len(STATES))), np.zeros(_POSSIBLE.shape))
+            seen = evidence_of(forest)
+            states = _true_states(forest, seen.kind, main_texts[start : start + _PAGES_PER_STEP])
+            steps.append((forest, seen, np.eye(len(STATES))[states]))
+        model = cls(np.zeros((FEATURES, len(STATES))), np.zeros((len(KINDS), *_POSSIBLE.shape)))
+        # One paragraph is no article, however much of the page it is. Short examples would never teach that.
+        model.pairwise[[PROSE, WORDS], FRAME, CONTENT] = _UNLIKELY
         histories = [np.zeros_like(model.unary), np.zeros_like(model.pairwise)]
         rates = np.linspace(_LEARNING_RATE, 0, len(steps) * epochs, endpoint=False)
-        for rate, (forest, (node, feature), truth) in zip(rates, steps * epochs):
-            marginals, given_parent = model._infer(forest, node, feature)
+        for rate, (forest, seen, truth) in zip(rates, steps * epochs):
+            marginals, given_parent = model._infer(forest, seen)
             # The gradient is how often each potential is used in truth, less how often the model expects it.
-            unary = _totals(feature, (truth - marginals)[node], FEATURES)
+            unary = _totals(seen.feature, (truth - marginals)[seen.node], FEATURES)
             edges = truth[forest.parent, :, None] * truth[:, None, :] - marginals[forest.parent, :, None] * given_parent
-            kinds = ((forest.parent >= 0) & ~forest.is_text, forest.is_text)
-            pairwise = np.stack([edges[kind].sum(axis=0) for kind in kinds])
+            pairwise = np.stack([edges[(forest.parent >= 0) & (seen.kind == kind)].sum(axis=0) for kind in KINDS])
             for weights, gradient, history in zip((model.unary, model.pairwise), (unary, pairwise), histories):
                 history += _FORGETTING * (gradient**2 - history)
                 weights += rate * gradient / np.sqrt(history + 1)
@@ -61,16 +64,17 @@ class ContentModel:
 
     def marginals(self, forest: Forest) -> np.ndarray:
         """For each node, the probability of each state given its whole page."""
-        return self._infer(forest, *node_features(forest))[0]
+        return self._infer(forest, evidence_of(forest))[0]
 
-    def _infer(self, forest: Forest, node: np.ndarray, feature: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        unary = _totals(node, self.unary[feature], len(forest.parent))
-        return sum_product(forest, unary, np.where(_POSSIBLE, self.pairwise, -np.inf))
+    def _infer(self, forest: Forest, seen: Evidence) -> tuple[np.ndarray, np.ndarray]:
+        unary = _totals(seen.node, self.unary[seen.feature], len(forest.parent))
+        return sum_product(forest, unary, np.where(_POSSIBLE, self.pairwise, -np.inf)[seen.kind])
 
 
 def sum_product(forest: Forest, unary: np.ndarray, pairwise: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each node's marginals, and the probabilities of its states given each state of its parent.
 
+    ``unary`` and ``pairwise`` hold each node's own log-potentials and those of the edge to its parent.
     Messages go up one level of all pages at a time, and then the roots' beliefs come down again.
     """
     inside = unary.copy()
@@ -78,7 +82,7 @@ def sum_product(forest: Forest, unary: np.ndarray, pairwise: np.ndarray) -> tupl
     given_parent = np.zeros((len(unary), len(STATES), len(STATES)))
     for level in forest.levels[:0:-1]:
         siblings = run_bounds(forest.parent[level])
-        logits = inside[level, None, :] + pairwise[forest.is_text[level].astype(int)]
+        logits = inside[level, None, :] + pairwise[level]
         given_parent[level], messages = _normalise(logits)
 
         # Under a frame, exactly one of the siblings leads on to the article.
@@ -110,8 +114,8 @@ def _totals(keys: np.ndarray, rows: np.ndarray, count: int) -> np.ndarray:
     return np.column_stack([np.bincount(keys, rows[:, state], count) for state in STATES])
 
 
-def _true_states(forest: Forest, main_texts: Sequence[str]) -> np.ndarray:
-    """The states that main texts imply. The article is the lowest element that holds all their lines."""
+def _true_states(forest: Forest, kind: np.ndarray, main_texts: Sequence[str]) -> np.ndarray:
+    """The states that main texts imply. The article is the lowest box that holds all their lines."""
     wanted = np.zeros(len(forest.parent), bool)
     for page, main_text in enumerate(main_texts):
         blocks = np.flatnonzero(forest.is_text & (forest.page == page))
@@ -121,6 +125,6 @@ def _true_states(forest: Forest, main_texts: Sequence[str]) -> np.ndarray:
             wanted[blocks[start : start + length]] = True
     held = forest.subtree_sums(wanted)
     states = np.where(held > 0, CONTENT, BOILERPLATE)
-    holds_all = (held > 0) & (held == held[forest.levels[0]][forest.page]) & ~forest.is_text & (forest.parent >= 0)
-    states[forest.parent[holds_all]] = FRAME
+    holds_all = (held > 0) & (held == held[forest.levels[0]][forest.page]) & (forest.parent >= 0)
+    states[forest.parent[holds_all & ~np.isin(kind, [PROSE, WORDS])]] = FRAME
     return states
