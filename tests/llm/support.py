@@ -18,7 +18,8 @@ CORPUS_TABLES = ("documents", "labels", "benchmark", "embeddings", "pages", "con
 # Names that the operators use for their own columns.
 CLASHING = (
     "removed n_words n_removed lines covered firsts edition carried component bucket band tile count kept keep "
-    "rate copy copies domain word score matches vector pivot shard turns layout formatted loss_mask metadata quality"
+    "rate copy copies domain word score matches vector pivot shard turns layout formatted loss_mask metadata quality "
+    "row rows.doc_id"
 ).split()
 
 

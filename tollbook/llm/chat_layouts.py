@@ -134,12 +134,12 @@ def canonical_turns(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS, col
     either. Rows are converted one by one, and input columns with the names of the new ones are replaced.
     """
     recognise = F.arrow_udf(_recogniser(layouts), "fingerprint string, layout string")
-    others = [name for name in records.columns if name.lower() not in (column, "fingerprint", "layout", "turns")]
-    marked = records.select(*others, column, recognise(column).alias("layout"))
+    marked = records.drop("fingerprint", "turns").withColumn("layout", recognise(column))
     chosen = F.col("layout.layout")
     converted = [F.when(chosen == layout.name, layout.turns(F.col(column))) for layout in layouts]
     turns = F.coalesce(*converted, F.lit(None).cast(TURNS))
-    return marked.select(*others, "layout.fingerprint", chosen, turns.alias("turns"))
+    found = {"layout": chosen, "fingerprint": F.col("layout.fingerprint"), "turns": turns}
+    return marked.withColumns(found).drop(column)
 
 
 def records_from_rows(rows: DataFrame, max_turns: int = 512) -> DataFrame:
