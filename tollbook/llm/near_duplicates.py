@@ -3,9 +3,11 @@
 1. Documents with equal shingle sets collapse into one before any comparison.
 2. Near duplicates agree in several bands, so each document can leave its most crowded buckets and still meet
    every partner in another. That empties the buckets which mere boilerplate fills.
-3. Members are compared with the leaders of their buckets. This joins a large group of copies in linear time.
-4. In buckets that still hold several components, the members outside the largest are compared with all others.
-   No candidate is given up, so this step grows with the number of such outsiders times their bucket's size.
+3. Each bucket is led by its best-connected member, and the buckets of one leader make a circle. The many buckets
+   of a group of copies thus become one or two circles, and comparing each member with its leader joins most
+   of the group in linear time.
+4. In circles that still hold several components, the members outside the largest are compared with all others.
+   No candidate is given up, so this step grows with the number of such outsiders times their circle's size.
 
 Comparisons run in tiles of bounded size. Signatures go to a tile first, texts follow only for the survivors
 of the test, and what comes back is a spanning forest rather than all pairs.
@@ -33,7 +35,9 @@ _SHINGLES_PER_WEIGHT = 1000
 _PAIRS_PER_BLOCK = 20_000
 
 
-def find_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity(), tile_side: int = 512) -> DataFrame:
+def find_near_duplicates(
+    documents: DataFrame, similarity: Similarity = Similarity(), tile_side: int = 512
+) -> DataFrame:
     """``(doc_id, n_shingles, component_id, kept)`` for each row.
 
     Texts are compared as sets of word shingles, with A-Z lowered and words between ASCII white space. Documents
@@ -58,9 +62,9 @@ def find_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
     def components(tiles: DataFrame) -> DataFrame:
         return connected_components(store(_links(tiles, candidates, texts, similarity)))
 
-    members = _bucket_members(candidates)
-    led = components(_leader_tiles(members, tile_side))
-    rest = components(_outsider_tiles(_relabel(members, led), tile_side))
+    followers = store(_circles(candidates))
+    led = components(_leader_tiles(followers, tile_side))
+    rest = components(_outsider_tiles(_relabel(followers.withColumn("component", F.col("doc_id")), led), tile_side))
 
     classes = _relabel(_relabel(copies.select("doc_id", F.col("original").alias("component")), led), rest)
     component = F.coalesce("component", "doc_id")
@@ -101,26 +105,30 @@ def _with_open_bands(sketches: DataFrame, similarity: Similarity) -> DataFrame:
     """The sketches that may have a partner, with ``open_bands``: those in whose buckets to look for it.
 
     If two documents share m buckets, the smallest of these is not among the m - 1 largest of either.
+    ``reach`` adds up the sizes of all the buckets that a document shares.
     """
     bands = sketches.select("doc_id", F.posexplode("signature").alias("band", "value"))
     members = bands.select("doc_id", "band", F.xxhash64("band", "value").alias("bucket"))
     shared = store(members.groupBy("bucket").count().where(F.col("count") > 1))
     by_size = F.sort_array(F.collect_list(F.struct("count", "band")))["band"]
-    ranked = members.join(shared, "bucket").groupBy("doc_id").agg(by_size.alias("bands"))
+    ranked = members.join(shared, "bucket").groupBy("doc_id").agg(by_size.alias("bands"), F.sum("count").alias("reach"))
     n_open = F.size("bands") - (similarity.least_shared_bands() - 1)
-    opened = ranked.where(n_open > 0).select("doc_id", F.slice("bands", 1, n_open).alias("open_bands"))
+    opened = ranked.where(n_open > 0).select("doc_id", "reach", F.slice("bands", 1, n_open).alias("open_bands"))
     return sketches.join(opened, "doc_id")
 
 
-def _bucket_members(candidates: DataFrame) -> DataFrame:
-    """``(bucket, band, doc_id, weight, component)``; at first each document is a component of its own."""
-    return candidates.withColumn("band", F.explode("open_bands")).select(
+def _circles(candidates: DataFrame) -> DataFrame:
+    """``(leader, doc_id, weight)``, once for each document and each other one that leads any of its buckets."""
+    members = candidates.withColumn("band", F.explode("open_bands")).select(
         F.xxhash64("band", F.get("signature", F.col("band"))).alias("bucket"),
-        "band",
         "doc_id",
+        "reach",
         (1 + F.floor(F.col("n_shingles") / _SHINGLES_PER_WEIGHT)).alias("weight"),
-        F.col("doc_id").alias("component"),
     )
+    leader = F.min(F.struct(-F.col("reach"), "doc_id"))["doc_id"].alias("leader")
+    leaders = store(members.groupBy("bucket").agg(leader, F.count("*").alias("count")).where(F.col("count") > 1))
+    following = members.join(leaders, "bucket").where(F.col("doc_id") != F.col("leader"))
+    return following.select("leader", "doc_id", "weight").distinct()
 
 
 def _relabel(rows: DataFrame, roots: DataFrame) -> DataFrame:
@@ -129,19 +137,14 @@ def _relabel(rows: DataFrame, roots: DataFrame) -> DataFrame:
     return merged.withColumn("component", F.coalesce("root", "component")).drop("node", "root")
 
 
-def _leader_tiles(members: DataFrame, tile_side: int) -> DataFrame:
-    """Tiles that compare the first document of each bucket with the others."""
-    first = F.min("doc_id").alias("leader")
-    leaders = store(members.groupBy("bucket").agg(first, F.count("*").alias("count")).where(F.col("count") > 1))
-    following = members.join(leaders, "bucket").where(F.col("doc_id") != F.col("leader"))
-    followers = store(following.select("leader", "doc_id", "weight").distinct())
+def _leader_tiles(followers: DataFrame, tile_side: int) -> DataFrame:
+    """Tiles that compare each leader with its circle."""
     sizes = store(followers.groupBy("leader").agg(F.ceil(F.sum("weight") / tile_side).alias("parts")))
     heads = sizes.select("leader", F.col("leader").alias("doc_id"), _each_below(F.col("parts")).alias("part"))
     tails = followers.join(sizes, "leader").select("leader", "doc_id", _one_below(F.col("parts")).alias("part"))
     leads = F.col("doc_id") == F.col("leader")
     return heads.union(tails).select(
         F.xxhash64("leader", "part").alias("tile"),
-        F.lit(None).cast("int").alias("band"),
         "doc_id",
         F.col("doc_id").alias("component"),
         leads.alias("left"),
@@ -149,27 +152,24 @@ def _leader_tiles(members: DataFrame, tile_side: int) -> DataFrame:
     )
 
 
-def _outsider_tiles(members: DataFrame, tile_side: int) -> DataFrame:
-    """Tiles that compare each member outside its bucket's main component with all other members.
+def _outsider_tiles(followers: DataFrame, tile_side: int) -> DataFrame:
+    """Tiles that compare each follower outside its circle's main component with all other followers.
 
-    A bucket is cut into parts, those of outsiders first. A tile is two parts, at least one of them of outsiders.
+    A circle is cut into parts, those of outsiders first. A tile is two parts, at least one of them of outsiders.
     """
-    shares = members.groupBy("bucket", "component").agg(F.sum("weight").alias("weight"), F.count("*").alias("count"))
+    shares = followers.groupBy("leader", "component").agg(F.sum("weight").alias("weight"))
     main = F.max(F.struct("weight", "component"))
-    buckets = shares.groupBy("bucket").agg(
+    circles = shares.groupBy("leader").agg(
         main["component"].alias("main"),
         F.ceil(main["weight"] / tile_side).alias("inner"),
         F.ceil((F.sum("weight") - main["weight"]) / tile_side).alias("outer"),
-        F.sum("count").alias("count"),
     )
     inner, outer, part, other = F.col("inner"), F.col("outer"), F.col("part"), F.col("other")
-    # A bucket of two was settled when its leader was compared.
-    unsettled = members.join(store(buckets.where((outer > 0) & (F.col("count") > 2))), "bucket")
+    unsettled = followers.join(store(circles.where(outer > 0)), "leader")
     inside = F.col("component") == F.col("main")
     placed = unsettled.withColumn("part", F.when(inside, outer + _one_below(inner)).otherwise(_one_below(outer)))
     return placed.withColumn("other", _each_below(F.when(inside, outer).otherwise(outer + inner))).select(
-        F.xxhash64("bucket", F.least(part, other), F.greatest(part, other)).alias("tile"),
-        "band",
+        F.xxhash64("leader", F.least(part, other), F.greatest(part, other)).alias("tile"),
         "doc_id",
         "component",
         (part <= other).alias("left"),
@@ -193,7 +193,7 @@ def _links(tiles: DataFrame, candidates: DataFrame, texts: DataFrame, similarity
         return gathered.mapInArrow(lambda batches: map(partial(compare, similarity), _whole_tiles(batches)), schema)
 
     schema = "tile bigint, doc_id bigint, component bigint, partners array<bigint>"
-    screened = by_tile(tiles.join(candidates, "doc_id"), _screen, schema)
+    screened = by_tile(tiles.join(candidates.drop("open_bands", "reach"), "doc_id"), _screen, schema)
     return by_tile(screened.join(texts, "doc_id"), _confirm, "source bigint, target bigint")
 
 
@@ -212,17 +212,9 @@ def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _screen(similarity: Similarity, rows: pa.RecordBatch) -> pa.RecordBatch:
     """The rows that are in a pair which survives the Bayesian test. The left one lists the right as a partner."""
     signed = unnest(rows["signature"])[0].reshape(-1, similarity.bands)
-    open_bands, offsets = unnest(rows["open_bands"])
-    is_open = np.zeros(signed.shape, bool)
-    is_open[np.repeat(np.arange(len(rows)), np.diff(offsets)), open_bands] = True
-    # Two documents may share many buckets; they are compared in the tile of the first.
-    earlier = is_open & (np.arange(similarity.bands) < rows["band"].fill_null(0).to_numpy()[:, None])
-    schedule, found = similarity.pruning_schedule(), [np.zeros((2, 0), np.int64)]
-    for pairs in _tile_pairs(similarity, rows):
-        left, right = pairs = survivors(signed, pairs, schedule)
-        met_before = (earlier[left] & earlier[right] & (signed[left] == signed[right])).any(axis=1)
-        found.append(pairs[:, ~met_before])
-    left, right = np.concatenate(found, axis=1)
+    schedule = similarity.pruning_schedule()
+    found = [survivors(signed, pairs, schedule) for pairs in _tile_pairs(similarity, rows)]
+    left, right = np.concatenate([np.zeros((2, 0), np.int64), *found], axis=1)
     partners = nest(rows["doc_id"].take(right), offsets_of(np.bincount(left, minlength=len(rows))))
     listed = rows.select(["tile", "doc_id", "component"]).append_column("partners", partners)
     return listed.take(np.union1d(left, right))
