@@ -32,7 +32,7 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def remove_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut repeated runs of lines, and correct ``n_chars`` to match. A document that loses all its lines goes."""
-    cleaned = remove_repeated_lines(docs, carry=F.struct(*docs.drop("text").columns))
+    cleaned = remove_repeated_lines(docs, carry=F.struct(*(f"`{name}`" for name in docs.drop("text").columns)))
     changed = F.col("n_removed") > 0
     left = cleaned.where(~changed | (F.col("n_removed") < F.col("n_lines")))
     n_chars = F.when(changed, F.length("text")).otherwise(F.col("carried.n_chars"))
