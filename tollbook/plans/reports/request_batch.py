@@ -27,16 +27,20 @@ def answer_requests(requests: DataFrame, files: DataFrame) -> DataFrame:
     cannot be unpacked, else 200. A failed request has an empty result and does not affect the others.
 
     Each wanted file is unpacked and parsed once, however many requests name it. Requests then add up
-    the tallies of their files, weighted by how often they list each, and only the kinds they need.
+    the tallies of their files, weighted by how often they list each, and only the kinds they need. Of several
+    requests for the same files and metrics, only the first is worked out.
     """
     named = F.col("operations")
     chosen = F.array_intersect(F.lit(list(OPERATIONS)), named)
     all_known = F.size(chosen) == F.size(F.array_distinct(named))
     sound = F.coalesce((F.size("input_paths") > 0) & (F.size(named) > 0) & all_known, F.lit(False))
-    requests = requests.select("request_id", "input_paths", chosen.alias("operations"), sound.alias("sound"))
+    question = ["input_paths", "operations"]
+    requests = requests.select("request_id", F.sort_array("input_paths"), chosen, sound).toDF(
+        "asked_as", *question, "sound"
+    )
+    firsts = requests.where("sound").groupBy(question).agg(F.min("asked_as").alias("request_id"))
     uses = (
-        requests.where("sound")
-        .select("request_id", "operations", F.explode("input_paths").alias("file_path"))
+        firsts.select("request_id", "operations", F.explode("input_paths").alias("file_path"))
         .groupBy("request_id", "operations", "file_path")
         .agg(F.count("*").alias("times"))
     )
@@ -45,7 +49,8 @@ def answer_requests(requests: DataFrame, files: DataFrame) -> DataFrame:
 
     outcomes = _outcomes(uses, files, tallies)
     metrics = _frequency_metrics(uses, tallies.where(~F.col("unreadable")))
-    return _responses(requests.join(outcomes, "request_id", "left").join(metrics, "request_id", "left"))
+    answers = firsts.join(outcomes, "request_id").join(metrics, "request_id", "left")
+    return _responses(requests.join(answers, question, "left").withColumn("request_id", F.col("asked_as")))
 
 
 def analyze_request_batch(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
