@@ -129,7 +129,9 @@ def _listed_lines(files: DataFrame, volume: _Volume) -> DataFrame:
     def read(chosen: Column) -> DataFrame:
         starts = files.where(chosen & (size > 0)).withColumn("start", F.explode(F.sequence(F.lit(0), size - 1, step)))
         ranges = starts.select("file_path", "start", (F.col("start") + step).alias("end"))
-        return _decode(ranges.repartition(tasks), file_access.range_blocks, mark_unreadable=False)
+        # Unlike dealing in turn or by hash, this gives each task equally many ranges even when there are few.
+        dealt = ranges.repartitionByRange(tasks, F.xxhash64("file_path", "start"))
+        return _decode(dealt, file_access.range_blocks, mark_unreadable=False)
 
     if not volume.is_uneven(spark):
         return _split_blocks(read(F.lit(True)))
