@@ -1,4 +1,5 @@
 import random
+from unicodedata import normalize
 
 import pytest
 from hypothesis import given
@@ -69,6 +70,26 @@ def test_odd_rows(spark):
     )
 
 
+def test_case_typography_and_script_hide_no_item(spark):
+    # These questions are made up for the test.
+    german, chinese = "Wie heißt's größte Café über der Brücke für müde Gäste?", "北方山谷里最长的河流叫什么名字？"
+    copies = [
+        german.upper(),
+        normalize("NFD", german),
+        f"„{german}“".replace("'", "’").replace(" ", "\N{NO-BREAK SPACE}"),
+        german.replace("ü", "ü\N{SOFT HYPHEN}").replace("e", "\N{FULLWIDTH LATIN SMALL LETTER E}"),
+    ]
+    rows = [*enumerate(copies), (8, f"请回答{chinese.replace('长', '宽')}谢谢"), (9, "北方山谷里没有人住，也没有河流。")]
+    found = find_benchmark_items(corpus(spark, rows), corpus(spark, [(1, german), (2, chinese)], ITEMS))
+    assert_rows(found.drop("end_word"), [*((doc_id, 1, 0) for doc_id in range(len(copies))), (8, 2, 1)])
+
+
+def test_invalid_bytes_separate_words(spark):
+    # The text is corrupted on purpose.
+    raw = corpus(spark, [(1, QUESTION.encode().replace(b" ", b"\xff"))], "doc_id bigint, text binary")
+    assert_rows(find_benchmark_items(raw, corpus(spark, [(1, QUESTION)], ITEMS)), [(1, 1, 0, 12)])
+
+
 def test_empty_tables(spark):
     assert flag_contaminated(corpus(spark, []), corpus(spark, [(1, QUESTION)], ITEMS)).isEmpty()
     assert_rows(flag_contaminated(corpus(spark, [(1, QUESTION)]), corpus(spark, [], ITEMS)), [(1, False, 0, None, [])])

@@ -34,8 +34,9 @@ def find_benchmark_items(
 ) -> DataFrame:
     """``(doc_id, item_id, distance, end_word)`` for each document and each item that it holds.
 
-    Texts are compared word by word, ignoring ASCII case and punctuation. ``distance`` is the least number of words
-    to insert, delete or replace, and ``end_word`` the number of words up to the end of the first such passage.
+    Texts are compared word by word, ignoring case, punctuation and Unicode form in any script; in those without
+    spaces, such as Chinese, each character is a word. ``distance`` is the least number of words to insert, delete
+    or replace, and ``end_word`` the number of words up to the end of the first such passage.
     Null and wordless texts match nothing. Null ids are reported as they are, and repeated rows count once.
 
     Args:
@@ -110,7 +111,7 @@ def closest_passage(pattern: Sequence[int], text: Sequence[int]) -> tuple[int, i
 
 def _index_pieces(items: pa.Table, error_rate: float, min_words: int) -> dict:
     """The items' words and budgets, and their pieces in the order of their hashes."""
-    words = Words.alphanumeric(items["text"].combine_chunks())
+    words = Words.folded(items["text"].combine_chunks())
     hashes, length = words.hashes(), words.counts
     budget = np.where(length < min_words, 0, np.floor(length * error_rate + 1e-9)).astype(np.int64)
     offsets = offsets_of(np.minimum(budget + 1, length))
@@ -139,7 +140,7 @@ def _index_pieces(items: pa.Table, error_rate: float, min_words: int) -> dict:
 def _search(shard: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     index = shard.value
     for batch in text_slices(batches):
-        words = Words.alphanumeric(batch["text"])
+        words = Words.folded(batch["text"])
         hashes, best = words.hashes(), {}
         for text, item, start, end in _candidate_regions(index, words, hashes):
             pattern = index["words"][index["offsets"][item] : index["offsets"][item + 1]]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from unicodedata import normalize
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +16,12 @@ from tollbook.llm.arrays import offsets_of, owners
 _BASE = 0x9E3779B97F4A7C13
 # Lowers A-Z, keeps digits, a-z and everything beyond ASCII, and makes a space of the rest.
 _ALPHANUMERIC = bytes(code if code > 127 or chr(code).isalnum() else 32 for code in range(256)).lower()
+# Punctuation, symbols and spaces beyond ASCII.
+_WIDE_MARKS = r"[^\x00-\x7F\pL\pM\pN]+"
+# Characters that show nothing, such as soft hyphens and joiners.
+_INVISIBLE = r"\p{Cf}+"
+# A character of the scripts that put no spaces between words.
+_UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}]"
 
 
 @dataclass(frozen=True)
@@ -38,6 +45,17 @@ class Words:
         spaced = pa.array([text.translate(_ALPHANUMERIC) for text in raw], pa.binary())
         return cls.between_spaces(spaced.view(pa.string()))
 
+    @classmethod
+    def folded(cls, texts: pa.Array) -> Words:
+        """The runs of letters and digits of any script, the same whatever their case and Unicode form.
+
+        Invisible characters are ignored. In scripts without spaces, such as Chinese, each character is a word.
+        """
+        plain = pa.array(map(_fold, texts.fill_null("").cast(pa.binary()).to_pylist()), pa.string())
+        for pattern, replacement in ((_INVISIBLE, ""), (_WIDE_MARKS, " "), (_UNSPACED, r" \0 ")):
+            plain = pc.replace_substring_regex(plain, pattern, replacement)
+        return cls.alphanumeric(plain)
+
     @property
     def counts(self) -> np.ndarray:
         """The number of words of each text."""
@@ -73,5 +91,10 @@ class RollingHash:
         return (self._prefixes[width:] - self._prefixes[:-width]) * self._rewind[:-width]
 
 
+def _fold(raw: bytes) -> str:
+    """Folding the case can undo the normal form, hence the second pass. Invalid bytes read as U+FFFD."""
+    return normalize("NFKC", normalize("NFKC", raw.decode(errors="replace")).casefold())
+
+
 def _powers(base: int, count: int) -> np.ndarray:
     return np.cumprod(np.full(count, base, np.uint64))
