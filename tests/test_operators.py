@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from tests import brute_force
 from tests.support import assert_rows
-from tollbook.operators import graphs, page_rank
-from tollbook.operators.joins import having_keys, tiled_join, with_group_totals
+from tollbook.operators import graphs, joins, page_rank
+from tollbook.operators.joins import having_keys, split_join, tiled_join, with_group_totals
 from tollbook.operators.ordered import with_even_blocks, with_place, with_previous, with_running, with_sliding_sums
 from tollbook.operators.percentiles import exact_percentiles
 from tollbook.operators.sessions import merge_sessions
@@ -88,6 +88,31 @@ def test_a_tiled_join_gives_every_match_and_shares_out_a_crowded_key(rows):
     assert joined.select("key", F.spark_partition_id()).distinct().where("key = 'hot'").count() > 4
 
 
+@pytest.fixture
+def plain_shuffles(spark):
+    """Spark neither broadcasts nor splits anything of its own accord."""
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    for setting in settings.items():
+        spark.conf.set(*setting)
+    yield
+    for setting in settings:
+        spark.conf.unset(setting)
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+@pytest.mark.parametrize("hot_keys", [10, 1000])
+def test_a_split_join_gives_every_match_and_leaves_hot_keys_spread(spark, plain_shuffles, monkeypatch, how, hot_keys):
+    monkeypatch.setattr(joins, "_HOT_KEYS", hot_keys)
+    # A quarter each: a key with an entry, one without, null, and scattered keys.
+    key = "CASE id % 4 WHEN 0 THEN 7 WHEN 1 THEN -1 WHEN 2 THEN NULL ELSE id END AS key"
+    flood = spark.range(4000, numPartitions=8).selectExpr("id", key)
+    table = spark.range(500).selectExpr("id AS key", "-id AS entry")
+    joined = split_join(flood, table, "key", how)
+    assert_rows(joined, flood.join(table, "key", how).collect())
+    # No task ends with more rows than one of the input had; a shuffled hot key would give it twice as many.
+    assert max(row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()) <= 4000 / 8
+
+
 def test_exact_percentiles(spark):
     rng = random.Random(8)
     groups = {

@@ -32,7 +32,7 @@ FLOODED_JOBS = [
     "user_daily_usage",
 ]
 # These join tables that outgrow a broadcast, so they must spread a flood without one.
-UNBROADCAST_JOBS = ["malware_contact_distance", "shared_accounts", "traffic_bursts"]
+UNBROADCAST_JOBS = ["malware_contact_distance", "oversized_responses", "shared_accounts", "traffic_bursts"]
 GROWING_JOBS = {
     "client_registry_upsert": "log_lines",
     "incremental_report": "log_files",

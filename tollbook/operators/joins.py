@@ -16,6 +16,7 @@ from tollbook.sources.workspace import materialize
 
 _TILES_PER_TASK = 256
 _BROADCAST_BYTES = 4 * 2**20
+_HOT_KEYS = 4096
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -54,6 +55,27 @@ def lookup_table(rows: DataFrame) -> DataFrame:
     return F.broadcast(stored) if size <= _BROADCAST_BYTES else stored
 
 
+def split_join(
+    rows: DataFrame, table: DataFrame, key: str, how: str = "inner", sizes: DataFrame | None = None
+) -> DataFrame:
+    """An ``inner`` or ``left`` join with a ``table`` of one short row per ``key``, in which no hot key is shuffled.
+
+    A key is hot if it has more than one row in ``_HOT_KEYS``, so there are fewer such keys than that at any scale.
+    Their entries are broadcast and the rest are joined as usual; a table of no more entries is broadcast whole.
+    Both sides are read several times, so they should be cheap to read.
+
+    Args:
+        sizes: each ``key`` once with the ``count`` of its rows, if known already; small keys may be left out.
+    """
+    if table.count() <= _HOT_KEYS:
+        return rows.join(F.broadcast(table), key, how)
+    sizes = rows.groupBy(key).count() if sizes is None else sizes
+    large = sizes.where(F.col("count") > sizes.agg(F.sum("count") / _HOT_KEYS).scalar())
+    hot, same = F.broadcast(materialize(large.select(F.col(key).alias("_hot")))), F.col(key).eqNullSafe(F.col("_hot"))
+    in_place = rows.join(hot, same, "left_semi").join(F.broadcast(table.join(hot, same, "left_semi")), key, how)
+    return in_place.unionByName(rows.join(hot, same, "left_anti").join(table, key, how))
+
+
 class TiledSide:
     """One side of a many-to-many inner join, dealt out so that many tasks share the matches of a crowded key.
 

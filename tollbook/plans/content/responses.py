@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tollbook.functions import fields
 from tollbook.functions.aggregates import sums, traffic_totals
+from tollbook.operators.joins import split_join
 from tollbook.operators.percentiles import exact_percentiles
 from tollbook.operators.records import with_computed_once
 from tollbook.sources.tables import read_table
@@ -44,7 +45,9 @@ def find_oversized(records: DataFrame) -> DataFrame:
     typed = with_computed_once(records, "media_type", fields.media_type())
     sizes = materialize(typed.groupBy("media_type", "response_size").count())
     limits = materialize(exact_percentiles(sizes, ["media_type"], "response_size", F.col("count"), size_p99=99))
-    oversized = typed.join(limits, "media_type").where(F.col("response_size") > F.col("size_p99"))
+    per_type = sizes.groupBy("media_type").agg(*sums("count"))
+    limited = split_join(typed, limits, "media_type", sizes=per_type)
+    oversized = limited.where(F.col("response_size") > F.col("size_p99"))
     return oversized.select("ts", "client_ip", "url", "media_type", "response_size", "size_p99")
 
 
