@@ -10,6 +10,7 @@ from tests.llm.support import corpus, edited, prose, split_words
 from tests.support import assert_rows, table_rows
 from tollbook.llm.minhash import Similarity, shingle_sets, signatures, survivors
 from tollbook.llm.near_duplicates import find_near_duplicates, minhash_dedup
+from tollbook.operators import joins
 
 
 def brute_force(rows):
@@ -27,7 +28,9 @@ def brute_force(rows):
     return [(doc_id, len(sets[doc_id]), min(groups[doc_id]), doc_id == min(groups[doc_id])) for doc_id, _ in rows]
 
 
-def test_crowds_chains_and_odd_rows_against_brute_force(spark):
+@pytest.mark.parametrize("hot_keys", [4096, 8])
+def test_crowds_chains_and_odd_rows_against_brute_force(spark, monkeypatch, hot_keys):
+    monkeypatch.setattr(joins, "_HOT_KEYS", hot_keys)
     rng = random.Random(3)
     base, passage, drifting, long = prose(rng, 150), prose(rng, 90), prose(rng, 500), prose(rng, 40_000)
     texts = [edited(rng, base, rng.randint(1, 6)) for _ in range(150)] + [base] * 40

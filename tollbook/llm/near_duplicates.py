@@ -10,7 +10,8 @@
    No candidate is given up, so this step grows with the number of such outsiders times their circle's size.
 
 Comparisons run in tiles of bounded size. Signatures go to a tile first, texts follow only for the survivors
-of the test, and what comes back is a spanning forest rather than all pairs.
+of the test, and what comes back is a spanning forest rather than all pairs. Wherever documents look up
+something about their set, bucket, circle or component, those of a very large one are answered in place.
 """
 
 from __future__ import annotations
@@ -29,6 +30,7 @@ from tollbook.llm.arrays import nest, offsets_of, run_bounds, text_slices, unnes
 from tollbook.llm.minhash import Similarity, shingle_sets, signatures, survivors
 from tollbook.llm.tables import read_corpus, store, texts_of
 from tollbook.operators.graphs import connected_components
+from tollbook.operators.joins import split_join
 
 # In a tile, a document counts once more for every so many shingles.
 _SHINGLES_PER_WEIGHT = 1000
@@ -64,9 +66,11 @@ def find_near_duplicates(
 
     followers = store(_circles(candidates))
     led = components(_leader_tiles(followers, tile_side))
-    rest = components(_outsider_tiles(_relabel(followers.withColumn("component", F.col("doc_id")), led), tile_side))
+    rest = components(_outsider_tiles(followers, led, tile_side))
 
-    classes = _relabel(_relabel(copies.select("doc_id", F.col("original").alias("component")), led), rest)
+    classes = copies.select("doc_id", F.col("original").alias("component"))
+    for roots in (led, rest):
+        classes = _relabel(classes, roots)
     component = F.coalesce("component", "doc_id")
     kept = component.eqNullSafe(F.col("doc_id"))
     labelled = sketches.select("doc_id", "n_shingles").join(classes, "doc_id", "left")
@@ -96,8 +100,9 @@ def _equal_sets(sketches: DataFrame) -> DataFrame:
     """``(doc_id, set_id, original)``, where the original is the first document with that very set."""
     usable = sketches.where(F.isnotnull("doc_id") & (F.col("n_shingles") > 0))
     sets = usable.groupBy("doc_id").agg(F.max(F.struct("n_shingles", "set_id"))["set_id"].alias("set_id"))
-    firsts = sets.groupBy("set_id").agg(F.min("doc_id").alias("first"), F.count("*").alias("copies"))
-    copied = sets.join(store(firsts.where(F.col("copies") > 1)), "set_id", "left")
+    firsts = sets.groupBy("set_id").agg(F.min("doc_id").alias("first"), F.count("*").alias("count"))
+    repeated = store(firsts.where(F.col("count") > 1))
+    copied = split_join(sets, repeated, "set_id", "left", sizes=repeated)
     return copied.select("doc_id", "set_id", F.coalesce("first", "doc_id").alias("original"))
 
 
@@ -111,7 +116,8 @@ def _with_open_bands(sketches: DataFrame, similarity: Similarity) -> DataFrame:
     members = bands.select("doc_id", "band", F.xxhash64("band", "value").alias("bucket"))
     shared = store(members.groupBy("bucket").count().where(F.col("count") > 1))
     by_size = F.sort_array(F.collect_list(F.struct("count", "band")))["band"]
-    ranked = members.join(shared, "bucket").groupBy("doc_id").agg(by_size.alias("bands"), F.sum("count").alias("reach"))
+    sharing = split_join(members, shared, "bucket", sizes=shared)
+    ranked = sharing.groupBy("doc_id").agg(by_size.alias("bands"), F.sum("count").alias("reach"))
     n_open = F.size("bands") - (similarity.least_shared_bands() - 1)
     opened = ranked.where(n_open > 0).select("doc_id", "reach", F.slice("bands", 1, n_open).alias("open_bands"))
     return sketches.join(opened, "doc_id")
@@ -127,21 +133,23 @@ def _circles(candidates: DataFrame) -> DataFrame:
     )
     leader = F.min(F.struct(-F.col("reach"), "doc_id"))["doc_id"].alias("leader")
     leaders = store(members.groupBy("bucket").agg(leader, F.count("*").alias("count")).where(F.col("count") > 1))
-    following = members.join(leaders, "bucket").where(F.col("doc_id") != F.col("leader"))
+    following = split_join(members, leaders, "bucket", sizes=leaders).where(F.col("doc_id") != F.col("leader"))
     return following.select("leader", "doc_id", "weight").distinct()
 
 
 def _relabel(rows: DataFrame, roots: DataFrame) -> DataFrame:
     """Replace each ``component`` that has been merged into another by its root."""
-    merged = rows.join(roots, F.col("component") == F.col("node"), "left")
-    return merged.withColumn("component", F.coalesce("root", "component")).drop("node", "root")
+    merged = split_join(rows, roots.withColumnRenamed("node", "component"), "component", "left")
+    return merged.withColumn("component", F.coalesce("root", "component")).drop("root")
 
 
 def _leader_tiles(followers: DataFrame, tile_side: int) -> DataFrame:
     """Tiles that compare each leader with its circle."""
-    sizes = store(followers.groupBy("leader").agg(F.ceil(F.sum("weight") / tile_side).alias("parts")))
-    heads = sizes.select("leader", F.col("leader").alias("doc_id"), _each_below(F.col("parts")).alias("part"))
-    tails = followers.join(sizes, "leader").select("leader", "doc_id", _one_below(F.col("parts")).alias("part"))
+    sizes = store(followers.groupBy("leader").agg(F.sum("weight").alias("count")))
+    parts = F.ceil(F.col("count") / tile_side)
+    heads = sizes.select("leader", F.col("leader").alias("doc_id"), _each_below(parts).alias("part"))
+    sized = split_join(followers, sizes, "leader", sizes=sizes)
+    tails = sized.select("leader", "doc_id", _one_below(parts).alias("part"))
     leads = F.col("doc_id") == F.col("leader")
     return heads.union(tails).select(
         F.xxhash64("leader", "part").alias("tile"),
@@ -152,20 +160,24 @@ def _leader_tiles(followers: DataFrame, tile_side: int) -> DataFrame:
     )
 
 
-def _outsider_tiles(followers: DataFrame, tile_side: int) -> DataFrame:
+def _outsider_tiles(followers: DataFrame, roots: DataFrame, tile_side: int) -> DataFrame:
     """Tiles that compare each follower outside its circle's main component with all other followers.
 
     A circle is cut into parts, those of outsiders first. A tile is two parts, at least one of them of outsiders.
     """
-    shares = followers.groupBy("leader", "component").agg(F.sum("weight").alias("weight"))
+    rooted = followers.join(roots, F.col("doc_id") == F.col("node"), "left")
+    members = rooted.select(*followers.columns, F.coalesce("root", "doc_id").alias("component"))
+    shares = members.groupBy("leader", "component").agg(F.sum("weight").alias("weight"))
     main = F.max(F.struct("weight", "component"))
     circles = shares.groupBy("leader").agg(
         main["component"].alias("main"),
         F.ceil(main["weight"] / tile_side).alias("inner"),
         F.ceil((F.sum("weight") - main["weight"]) / tile_side).alias("outer"),
+        F.sum("weight").alias("count"),
     )
     inner, outer, part, other = F.col("inner"), F.col("outer"), F.col("part"), F.col("other")
-    unsettled = followers.join(store(circles.where(outer > 0)), "leader")
+    divided = store(circles.where(outer > 0))
+    unsettled = split_join(members, divided, "leader", sizes=divided)
     inside = F.col("component") == F.col("main")
     placed = unsettled.withColumn("part", F.when(inside, outer + _one_below(inner)).otherwise(_one_below(outer)))
     return placed.withColumn("other", _each_below(F.when(inside, outer).otherwise(outer + inner))).select(
