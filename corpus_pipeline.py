@@ -44,8 +44,9 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     """Keep one row of the first document of each group of near duplicates. Wordless texts and null ids all stay."""
     firsts = _without(docs, find_near_duplicates(docs).where(~F.col("kept")))
     copy = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.xxhash64("text", "lang", "source", "n_chars")))
-    numbered = firsts.select(F.struct("*").alias("row"), copy.alias("copy"))
-    return numbered.where((F.col("copy") == 1) | F.isnull("row.doc_id")).select("row.*")
+    # With a plain filter on the row number, each task drops its own repeats before the shuffle.
+    numbered = firsts.where(F.isnotnull("doc_id")).select(F.struct("*").alias("row"), copy.alias("copy"))
+    return numbered.where(F.col("copy") == 1).select("row.*").unionByName(docs.where(F.isnull("doc_id")))
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

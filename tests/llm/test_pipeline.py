@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.llm.support import corpus, edited
-from tests.support import table_rows
+from tests.support import assert_rows, plan_of, table_rows
 from tollbook.llm.tables import read_corpus, store
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
@@ -49,6 +49,14 @@ def test_each_stage_removes_what_was_planted_for_it(spark, realistic):
     assert mixed.join(filtered[-1], ["doc_id", "text"], "left_anti").isEmpty()
 
 
+def test_repeats_of_a_row_go_before_the_shuffle_and_rows_without_id_stay(spark, realistic):
+    row, nameless = (1, "the same row", "en", "a", 12), (None, "the same row", None, None, None)
+    docs = corpus(spark, [row] * 50 + [nameless] * 2, DOCUMENTS).repartition(3)
+    kept = corpus_pipeline.remove_near_duplicates(spark, docs, realistic)
+    assert "row_number(), 1, Partial" in plan_of(kept)
+    assert_rows(kept.select(docs.columns[:5]), [row, nameless, nameless])
+
+
 def test_the_whole_run_evens_out_the_languages(spark, realistic):
     def english_share(docs):
         sizes = Counter(dict(docs.groupBy("lang").agg(F.sum("n_chars")).collect()))
