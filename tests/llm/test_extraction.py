@@ -35,6 +35,14 @@ LAYOUTS = {
         <div class="x4"><h3>More</h3>{MENU}</div></div><form><p>{CHATTER}</p><input></form><div>&copy; Gazette</div>""",
     "table": f"<table><tr><td>{MENU}<td>{ARTICLE}<tr><td colspan=2>&copy; Gazette</table>",
     "bare": f"<nav>{MENU}</nav>{ARTICLE}<div style='display: none'>{CHATTER}</div><footer>{CHATTER}</footer>",
+    "glued names": f"""<div id="topnav">{MENU}</div><div id="maincontent">{ARTICLE}<div class="adbox">{CHATTER}</div>
+        <div id="commentlist"><p>{CHATTER}</p><p>{CHATTER}</p></div></div><div id="pagefooter">{CHATTER}</div>""",
+    "comments known by their heading": f"""<nav>{MENU}</nav><article>{ARTICLE}
+        <section><h2>3 comments</h2>{f'<div><p>{CHATTER}</p></div>' * 3}</section></article>""",
+    "much prose beside the article": f"<article>{ARTICLE}</article><div>{f'<p>{CHATTER}</p>' * 6}</div>",
+    "custom elements": f"<app-story>{ARTICLE}</app-story><app-comments>{f'<p>{CHATTER}</p>' * 6}</app-comments>",
+    "two titles": f"<header><h1>Gazette</h1><p>News of the isles.</p></header><div>{ARTICLE}</div><nav>{MENU}</nav>",
+    "flat": f'<p><a href="/">Home</a> | <a href="/news">News</a></p>{ARTICLE}<hr><p>&copy; Gazette</p>',
     "deep": f"{'<div>' * 12}<nav>{MENU}</nav><article>{ARTICLE}</article><div>&copy; Gazette</div>{'</div>' * 12}",
 }
 
@@ -51,6 +59,7 @@ def model(spark):
         ("<title>t</title><style>p{}</style><script>x='</p><p>no'</script><!-- no --><p>yes", ["yes"]),
         ("<p><b>one<br>two<p>three</b></i></p>four</p>five", ["one", "two", "three", "four", "five"]),
         ("<div>a<div>b</div>c<svg><text>no</text></svg><noscript><div>no</div></noscript></div>", ["a", "b", "c"]),
+        ("<p>a<span hidden>no<b>no</b></span> b<i style='display:none'>no<p><i class=hidden-xs>c", ["a b", "c"]),
         ("<![if x]>1 < 2 &#99999999999;<![nonsense]>", ["1 < 2 \ufffd"]),
         pytest.param(f"<p title='&#{'9' * 5000};'>a&#{'9' * 5000};", ["a\ufffd"], id="endless reference"),
     ],
@@ -84,6 +93,12 @@ def test_a_paragraph_that_is_nearly_the_whole_page_keeps_its_neighbours(model):
     assert main_texts(model, [page]) == [f"A crossing\n{long}\nFine."]
 
 
+def test_an_article_may_itself_be_commentary(model):
+    section = f"<section><h2>Comments on the timetable</h2><p>{SECOND}</p></section>"
+    page = f'<nav>{MENU}</nav><div class="commentary"><h1>A crossing</h1><p>{FIRST}</p>{section}</div>'
+    assert main_texts(model, [page]) == [f"A crossing\n{FIRST}\nComments on the timetable\n{SECOND}"]
+
+
 def test_accuracy_on_pages_that_were_held_out(model):
     pages, wanted = zip(*(starter_page(f"held out {number}") for number in range(300)))
     found, wanted = (

@@ -108,6 +108,7 @@ class _Open(NamedTuple):
     linked: bool = False
     unseen: bool = False
     inline_names: tuple[str, ...] = ()
+    inline_hidden: bool = False
 
 
 class _TreeBuilder(HTMLParser):
@@ -135,6 +136,9 @@ class _TreeBuilder(HTMLParser):
                 self._end_block()
             return
         names = tuple(word for name, value in attrs for word in _name_words(name, value)) if attrs else ()
+        if "-" in tag:
+            # A custom element is named by its tag, as in <user-comments>.
+            names += tuple(tag.split("-"))
         outer = self._stack[-1]
         if (tag in _BLOCKS or "-" in tag) and not outer.unseen:
             self._end_block()
@@ -146,7 +150,9 @@ class _TreeBuilder(HTMLParser):
         else:
             linked = outer.linked or tag == "a" and any(name == "href" for name, _ in attrs)
             unseen = outer.unseen or tag in _UNSEEN
-            self._stack.append(_Open(tag, outer.node, outer.block_place, linked, unseen, names or outer.inline_names))
+            hidden = outer.inline_hidden or "hidden" in names and any(_hides(*attribute) for attribute in attrs)
+            names = names or outer.inline_names
+            self._stack.append(_Open(tag, outer.node, outer.block_place, linked, unseen, names, hidden))
         self._n_open[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
@@ -161,8 +167,9 @@ class _TreeBuilder(HTMLParser):
             self._end_block()
 
     def handle_data(self, data: str) -> None:
-        if not self._stack[-1].unseen:
-            self._runs.append((data, self._stack[-1]))
+        within = self._stack[-1]
+        if not within.unseen and not within.inline_hidden:
+            self._runs.append((data, within))
 
     def _pop_to(self, place: int) -> None:
         if place <= self._stack[-1].block_place:
@@ -185,5 +192,8 @@ def _name_words(attribute: str, value: str | None) -> list[str]:
     """The words by which an attribute names its element; one that hides it names it ``hidden``."""
     if attribute in _NAMING:
         return [word.lower() for word in _NAME_WORD.findall(value or "")]
-    hides = attribute == "hidden" or attribute == "style" and _HIDING_STYLE.search(value or "")
-    return ["hidden"] if hides or (attribute, value) == ("aria-hidden", "true") else []
+    return ["hidden"] if _hides(attribute, value) or (attribute, value) == ("aria-hidden", "true") else []
+
+
+def _hides(attribute: str, value: str | None) -> bool:
+    return attribute == "hidden" or attribute == "style" and _HIDING_STYLE.search(value or "") is not None

@@ -19,17 +19,22 @@ BOX, PROSE, WORDS, SUSPECT = KINDS = range(4)
 _SUGGESTIONS = {
     "content": "article blog body content entry main post prose story text",
     "frame": "app container grid inner layout outer page row site wrap wrapper",
-    "edge": "bottom head header top",
+    "edge": "bottom brand head header logo top",
     "aside": """
         ad ads adsbygoogle advert advertisement advertising alert announcement author banner breadcrumb breadcrumbs
         byline comment comments complementary consent contentinfo cookie cookies copyright cta dialog disclaimer
         discussion disqus feedback foot footer gdpr hidden legal login masthead menu meta modal nav navbar
-        navigation newsletter notice overlay pager pagination paywall popular popup promo promotion rail
+        navigation newsletter notice overlay pager pagination paywall popular popup promo promotion rail reactions
         recommended related replies reply respond responses search share sharing side sidebar signup skip social
         sponsor sponsored subscribe tags teaser toolbar topbar trending widget
     """,
 }
 _SUGGESTED = {word: suggestion for suggestion, words in _SUGGESTIONS.items() for word in words.split()}
+# Words that suggest nothing alone, but are glued to those that do, as in "adbox" or "commentlist".
+_FILLERS = "area bar block box form item left links list panel right section slot unit user".split()
+_NAME_PART = "|".join([*_SUGGESTED, *_FILLERS])
+_GLUED = re.compile(f"({_NAME_PART})({_NAME_PART})")
+_SUBHEADINGS = frozenset(("h2", "h3", "h4", "h5", "h6"))
 _PROSE_TAGS = frozenset("blockquote dd dt figcaption h1 h2 h3 h4 h5 h6 li p pre".split())
 _ASIDE_TAGS = frozenset(("aside", "button", "dialog", "footer", "form", "menu", "nav"))
 # In a name such as "has-sidebar" or "comments-open", the word beside one of these describes no part of the page.
@@ -37,6 +42,12 @@ _STATE_BEFORE, _STATE_AFTER = frozenset(("has", "no", "with", "category", "tag")
 
 _NOTICE = re.compile(r"©|[Cc]opyright|[Cc]ookies|Advertisement|Sponsored|Subscribe|Privacy")
 _NOTICE_CHARS = 200
+# Whole headings that announce something beside the article, in English, French, German and Spanish.
+_CAPTION = re.compile(
+    r"(\d+ |reader |user )?(comments?|commentaires?|kommentare?|comentarios?)[ :()\d]*|\d+ (replies|responses)"
+    r"|leave a (comment|reply)|related (articles|posts|stories)|advertisement|sponsored",
+    re.IGNORECASE,
+)
 
 _SHARES = (0.01, 0.1, 0.3, 0.5, 0.7, 0.9, 0.99)
 _BINS_PER_MEASURE = 8
@@ -54,7 +65,8 @@ class Evidence(NamedTuple):
 def evidence_of(forest: Forest) -> Evidence:
     """What the model knows of the nodes of some pages."""
     named, suspect = zip(*map(cache(_named_features), forest.tag, forest.names))
-    measures = np.column_stack(_measures(forest, np.array(suspect)))
+    suspect = np.array(suspect) | _captioned(forest)
+    measures = np.column_stack(_measures(forest, suspect))
     is_prose = np.array([tag in _PROSE_TAGS for tag in forest.tag])
     slots = 2 * np.arange(measures.shape[1]) + forest.is_text[:, None]
     nodes = np.arange(len(named))
@@ -70,8 +82,9 @@ def _named_features(tag: str, names: tuple[str, ...]) -> tuple[list[int], bool]:
     padded = ("", *names, "")
     words = [
         word
-        for before, word, after in zip(padded, names, padded[2:])
+        for before, name, after in zip(padded, names, padded[2:])
         if before not in _STATE_BEFORE and after not in _STATE_AFTER
+        for word in _unglued(name)
     ]
     suggested = {_SUGGESTED[word] for word in words if word in _SUGGESTED}
     # A "comment-body" is a comment, however much it is a body.
@@ -81,6 +94,32 @@ def _named_features(tag: str, names: tuple[str, ...]) -> tuple[list[int], bool]:
     return numbers, "aside" in suggested
 
 
+def _unglued(name: str) -> tuple[str, ...]:
+    parts = _GLUED.fullmatch(name)
+    return parts.groups() if parts and name not in _SUGGESTED else (name,)
+
+
+def _captioned(forest: Forest) -> np.ndarray:
+    """Which nodes are boxes that open with a heading such as "3 comments", or such a heading that opens none."""
+    found = np.zeros(len(forest.page), bool)
+    blocks = forest.subtree_sums(forest.is_text)
+    for node, above in enumerate(forest.tag[forest.parent]):
+        if above in _SUBHEADINGS and _CAPTION.fullmatch(forest.text[node]):
+            box = node
+            while blocks[box] == 1 and forest.depth[box] > 1 and forest.parent[box] == box - 1:
+                box -= 1
+            found[box] = True
+    return found
+
+
+def _relation(forest: Forest, landmarks: np.ndarray) -> np.ndarray:
+    """3 for a landmark and all in it, 2 for what holds one, 1 for what lies beside; 0 on a page without any."""
+    holds, within = forest.subtree_sums(landmarks) > 0, landmarks.copy()
+    for level in forest.levels[1:]:
+        within[level] |= within[forest.parent[level]]
+    return np.select([within, holds, holds[forest.levels[0]][forest.page]], [3, 2, 1], 0)
+
+
 def _measures(forest: Forest, suspect: np.ndarray) -> list[np.ndarray]:
     """Whole numbers below ``_BINS_PER_MEASURE`` for each node."""
     nodes, roots = np.arange(len(forest.page)), forest.levels[0]
@@ -107,6 +146,10 @@ def _measures(forest: Forest, suspect: np.ndarray) -> list[np.ndarray]:
     for level in forest.levels[1:]:
         suspicion[level] = np.maximum(suspicion[level], suspicion[parent[level]])
 
+    # Where no tag marks out the article, the title with the most prose beside it does; a site's name has little.
+    beside_title = direct * (np.isin(nodes, parent[is_title]) & ~suspect & (forest.tag != "header"))
+    headed = (beside_title > 0) & (beside_title == np.maximum.reduceat(beside_title, roots)[forest.page])
+
     def share(part: np.ndarray, whole: np.ndarray) -> np.ndarray:
         return np.digitize(part / np.maximum(whole, 1), _SHARES)
 
@@ -121,6 +164,9 @@ def _measures(forest: Forest, suspect: np.ndarray) -> list[np.ndarray]:
         titles + 2 * titles[parent] + 4 * titles[root],
         articles + 2 * articles[parent] + 4 * articles[root],
         np.where(titles | ~titles[root], 0, 1 + (nodes > title)),
+        *(_relation(forest, (forest.tag == tag) & titles) for tag in ("article", "main", "td")),
+        _relation(forest, headed),
         suspicion,
         np.array([len(text) < _NOTICE_CHARS and _NOTICE.search(text) is not None for text in forest.text]),
+        np.array([text.startswith("©") for text in forest.text]),
     ]

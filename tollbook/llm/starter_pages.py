@@ -1,7 +1,8 @@
 """Labelled pages to train a first content model on, composed from the layouts that are common on the web.
 
 Their words are nonsense, as the model looks at structure and not at language. A site is written with semantic
-tags, with named divisions or with meaningless names. Pages labelled by hand can be added or used instead.
+tags, with named divisions, or with meaningless names and at most a few telling tags. Pages labelled by hand can
+be added or used instead.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ _PARTS = {
     "main": ("main", "main content main-content primary page-body"),
     "article": ("article", "post article entry story content blog-post main-content article-body"),
     "headline": ("header", "entry-header post-head article-header title headline"),
+    "byline": ("div", "byline meta entry-meta post-meta author"),
     "body": ("div", "entry-content post-body article-text story-body prose text"),
     "section": ("section", "section chapter block part"),
     "header": ("header", "header site-header masthead top topbar banner"),
@@ -33,6 +35,7 @@ _PARTS = {
     "comment": ("article", "comment comment-body comment-content reply item"),
     "footer": ("footer", "footer site-footer bottom legal copyright"),
 }
+_PARAGRAPHS = {"p": "<p>{}</p>", "div": "<div>{}</div>", "br": "{}<br>", "boxed": "<div><div><p>{}</p></div></div>"}
 
 
 def starter_pages(spark: SparkSession, count: int = 1500, seed: int = 0) -> DataFrame:
@@ -55,17 +58,21 @@ def starter_page(seed: str) -> tuple[str, str]:
 class _Site(random.Random):
     def __init__(self, seed: str):
         super().__init__(seed)
-        self.style = self.choice(["semantic", "semantic", "named", "named", "obscure"])
+        self.style = self.choice(["semantic", "semantic", "named", "named", "obscure", "obscure"])
+        self.landmarks = self.choice([(), (), ("article",), ("main",), ("article", "main", "menu", "footer")])
         self.main_text: list[str] = []
         self.vocabulary = ["".join(self.choices(string.ascii_lowercase, k=self.randint(2, 9))) for _ in range(60)]
         self.full_stops = self.choice([0.1, 0.9, 1, 1])
         self.wordiness = self.choice([6, 20, 40, 70])
 
     def page(self) -> str:
+        if self.odds(0.04):
+            return self.flat_page()
         main = self.some(0.15, self.menu, self.advert) + (self.article() if self.odds(0.97) else self.related())
         main += self.some(0.25, self.share, self.related, self.advert, self.comments, self.form)
         if self.odds(0.06):
-            return f"<table><tr><td>{self.header()}<tr><td>{self.links(2)}<td>{main}<tr><td>{self.imprint()}</table>"
+            row = f"<td>{self.links(2)}<td>{main}" + self.some(0.5, lambda: f"<td>{self.blurb()}")
+            return f"<table><tr><td>{self.header()}<tr>{row}<tr><td>{self.imprint()}</table>"
         main = self.part("main", main) if self.odds(0.5) else main
         middle = self.some(0.15, self.sidebar) + main + self.some(0.3, self.sidebar, self.comments)
         middle = self.part("frame", middle) if self.odds(0.4) else middle
@@ -75,9 +82,16 @@ class _Site(random.Random):
             page = f"<form>{page}</form>" if self.odds(0.04) else self.part("frame", page)
         return f"<html><body>{page}</body></html>"
 
+    def flat_page(self) -> str:
+        menu = self.many(7, lambda: f'<a href="/">{self.line(2, 0)}</a> | ')
+        article = self.content("h1", self.line(12, 0.2)) + self.passages(12)
+        return f"<p>{menu}</p>{article}<hr>{self.imprint()}"
+
     def article(self) -> str:
         title = self.content(self.choice(["h1"] * 6 + ["h2"]), self.line(12, 0.2)) if self.odds(0.85) else ""
-        title = self.part("headline", title) if title and self.odds(0.2) else title
+        if title and self.style != "obscure" and self.odds(0.25):
+            title += self.part("byline", self.line(8, 0.2))
+        title = self.part("headline", title) if title and self.odds(0.3) else title
         byline = self.some(0.15, self.share, self.advert)
         if self.odds(0.15):
             body = "".join(self.part("section", self.passages(4)) for _ in range(self.randint(2, 4)))
@@ -90,7 +104,7 @@ class _Site(random.Random):
 
     def passages(self, most: int) -> str:
         variety = self.choice([0, 0.2, 0.4])
-        tag = self.choice(["p"] * 7 + ["div", "br"])
+        tag = self.choice(["p"] * 7 + ["div", "br", "boxed"])
         rest = (self.inset() if self.odds(variety) else self.paragraph(tag) for _ in range(self.randint(1, most) - 1))
         return self.paragraph(tag) + "".join(rest)
 
@@ -99,7 +113,7 @@ class _Site(random.Random):
         self.main_text.append(text)
         first, _, rest = text.partition(" ")
         markup = f'<a href="/">{first}</a> {rest}' if rest and self.odds(0.2) else text
-        return f"{markup}<br>" if tag == "br" else f"<{tag}>{markup}</{tag}>"
+        return _PARAGRAPHS[tag].format(markup)
 
     def inset(self) -> str:
         kind = self.choice(["h2", "h2", "h3", "pre", "list", "quote", "table", "figure", "aside", "aside", "aside"])
@@ -122,8 +136,9 @@ class _Site(random.Random):
         return self.content(self.choice(["td", "td", "th"]), self.line(4, 0.1))
 
     def header(self) -> str:
-        name = self.choice(['<h1><a href="/">{}</a></h1>', '<a href="/">{}</a>', "<div>{}</div>", "<h1>{}</h1>"])
-        return self.part("header", name.format(self.line(3, 0)) + self.some(0.4, self.blurb, self.menu, self.form))
+        name = self.choice(['<h1><a href="/">{}</a></h1>', '<a href="/">{}</a>', "<div>{}</div>", *["<h1>{}</h1>"] * 2])
+        brand = name.format(self.line(3, 0)) + self.some(0.5, lambda: f"<p>{self.line(12, 0.5)}</p>")
+        return self.part("header", brand + self.some(0.3, self.blurb, self.menu, self.form))
 
     def menu(self) -> str:
         return self.part("menu", self.links(2))
@@ -139,6 +154,8 @@ class _Site(random.Random):
         return self.part("sidebar", boxes or self.blurb())
 
     def advert(self) -> str:
+        if self.odds(0.1):
+            return f'<ins class="{self.choice(_PARTS["advert"][1].split())}">{self.line(30, 0.8)}</ins><br>'
         wording = self.choice(["{}", "{}", "<p>{}</p>", '<a href="/">{}</a>'])
         return self.part("advert", wording.format(self.line(30, 0.8)))
 
@@ -158,7 +175,12 @@ class _Site(random.Random):
             said = signature.format(self.line(3, 0)) + self.many(2, lambda: f"<p>{self.line(70, 0.9)}</p>")
             return self.part("comment", said) if boxed else said
 
-        return self.part("comments", self.some(0.6, self.heading) + self.many(self.choice([2, 5, 5, 25]), comment))
+        heading = "<h3>Comments</h3>" if self.odds(0.4) else self.some(0.5, self.heading)
+        most = self.choice([2, 5, 5, 25])
+        if self.odds(0.25):
+            listed = f"<ul>{self.many(most, lambda: f'<li>{self.line(70, 0.7)}</li>')}</ul>"
+            return self.part("comments", heading + listed)
+        return self.part("comments", heading + self.many(most, comment))
 
     def footer(self) -> str:
         if self.odds(0.15):
@@ -185,7 +207,7 @@ class _Site(random.Random):
     def part(self, kind: str, inner: str) -> str:
         tag, names = _PARTS[kind]
         name = self.choice(self.vocabulary if self.style == "obscure" else names.split())
-        if self.style != "semantic":
+        if self.style != "semantic" and kind not in self.landmarks:
             tag = "div"
         self_evident = self.style == "obscure" or kind == "frame" or tag not in ("div", "section")
         attributes = "" if self_evident and self.odds(0.5) else f' class="{name}"'
