@@ -1,4 +1,5 @@
 import random
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -7,9 +8,11 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from tests.llm.support import assert_matches_statement, corpus, prose, split_words
-from tests.support import assert_rows
+from tests.support import assert_rows, plan_of
+from tollbook.llm import substrings
 from tollbook.llm.parcels import PARCEL_SCHEMA, Route
-from tollbook.llm.substrings import remove_repeated_passages, substring_dedup
+from tollbook.llm.substrings import remove_repeated_passages, repeated_intervals, substring_dedup
+from tollbook.llm.tables import store
 from tollbook.llm.words import RollingHash, Words
 from tollbook.plain_sql import statement
 
@@ -74,6 +77,38 @@ def test_against_brute_force(spark, window, bucket_bytes):
         assert all(before.end < after.start for before, after in zip(row.removed, row.removed[1:]))
 
 
+@pytest.mark.parametrize("fan_out", [4096, 5])
+def test_less_than_one_copy_of_the_windows_is_shuffled_between_releases(spark, monkeypatch, fan_out):
+    rng = random.Random(2)
+    common = prose(rng, 30)
+    rows = [(doc_id, " ".join(prose(rng, 200) + common[doc_id % 12 :])) for doc_id in range(60)]
+    windows = sum(len(split_words(text)) - 19 for _, text in rows)
+    shuffled, held = spark.sparkContext.accumulator(0), []
+
+    class CountingRoute(Route):
+        def pack(self, records):
+            shuffled.add(records.shape[1] * len(self._spans()))
+            return super().pack(records)
+
+    def store_and_count(frame):
+        before, stored = shuffled.value, store(frame)
+        held.append(shuffled.value - before)
+        return stored
+
+    monkeypatch.setattr(substrings, "Route", partial(CountingRoute, fan_out=fan_out))
+    monkeypatch.setattr(substrings, "store", store_and_count)
+    found = store_and_count(repeated_intervals(corpus(spark, rows), bucket_bytes=4000)).collect()
+
+    assert max(held) < 0.8 * windows and sum(held) >= windows
+    covered = {doc_id: [place for start, end in removed for place in range(start, end)] for doc_id, removed in found}
+    assert covered == {doc_id: sorted(gone) for doc_id, gone in covered_by_brute_force(rows, 20).items() if gone}
+
+
+def test_intervals_are_not_broadcast_however_small_their_files(spark):
+    plan = plan_of(remove_repeated_passages(corpus(spark, [(1, "a b c"), (2, "a b c")]), window=3))
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_odd_rows(spark):
     rows = [
         (1, "a b c"), (1, "a b c"), (2, "x\n a\tb c  y\n"), (3, None), (4, ""), (5, " "), (None, "a b c"), (6, "A b c")

@@ -36,6 +36,11 @@ class Route:
     fields: int
     fan_out: int = 4096
 
+    @property
+    def shuffles(self) -> int:
+        """How many times :meth:`deliver` shuffles each record."""
+        return len(self._spans())
+
     def pack(self, records: np.ndarray) -> pa.Table:
         """Rows of :data:`PARCEL_SCHEMA` for :meth:`deliver`."""
         return _pack(records, self._spans()[0])

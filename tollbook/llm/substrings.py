@@ -4,12 +4,18 @@ Each window of consecutive words gets two Rabin-Karp hashes. One chooses its buc
 from the rest of that bucket. As buckets multiply with the corpus, the chance that a given window is taken for
 another stays near 1e-13 at every size. Windows that repeat within a slice of text are settled there, so even a
 passage in a third of all documents sends only one record per slice to its bucket.
+
+The records of all windows are larger than the corpus, and each shuffle on their way keeps a copy on disk. So the
+buckets are worked off in passes over the corpus, and a pass releases its shuffles before the next begins.
 """
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Iterator
+from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -29,11 +35,21 @@ _WORD_AND_GAP = re.compile(rb"\s*\S+\s*")
 _SETTLED = 0
 
 
+@dataclass(frozen=True)
+class _Share:
+    """The windows that pass ``number`` of ``passes`` deals to its own ``buckets``. Equal windows share a pass."""
+
+    number: int
+    passes: int
+    buckets: int
+
+
 def repeated_intervals(documents: DataFrame, window: int = WINDOW_WORDS, bucket_bytes: int = SLICE_BYTES) -> DataFrame:
     """``(doc_id, removed)`` for the documents in which a window repeats an earlier one.
 
     Earlier means a smaller ``doc_id``, or the same document and a smaller start. ``removed`` lists, in order,
-    the maximal intervals ``[start, end)`` of words that such windows cover.
+    the maximal intervals ``[start, end)`` of words that such windows cover. ``documents`` is read several
+    times, so it should be cheap to read.
 
     Args:
         window: the number of words in a window; shorter passages are never removed.
@@ -41,19 +57,11 @@ def repeated_intervals(documents: DataFrame, window: int = WINDOW_WORDS, bucket_
     """
     texts = texts_of(documents).dropna()
     buckets = 1 + (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // bucket_bytes
-    by_window, by_document = Route(buckets, fields=4), Route(buckets, fields=3)
-
-    def hash_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, size=bucket_bytes):
-            yield from by_window.pack(_window_records(batch, window, buckets)).to_batches()
-
-    def find_repeats(records: np.ndarray) -> pa.Table:
-        doc_id, start = records[2:, _is_repeat(*records[1:])]
-        return by_document.pack(np.stack([_bucket(doc_id, buckets), doc_id, start]))
-
-    repeats = by_window.deliver(texts.mapInArrow(hash_windows, PARCEL_SCHEMA), find_repeats, PARCEL_SCHEMA)
-    schema = f"doc_id bigint, removed {_INTERVALS}"
-    return by_document.deliver(repeats, lambda records: _merge_windows(*records[1:], window), schema)
+    # With more passes than shuffles, the disk holds less than one copy of the records at any size.
+    passes = Route(buckets, fields=4).shuffles + 1
+    shares = (_Share(number, passes, math.ceil(buckets / passes)) for number in range(passes))
+    found = [store(_intervals_of_share(texts, window, bucket_bytes, share)) for share in shares]
+    return _unite_intervals(reduce(DataFrame.union, found))
 
 
 def remove_repeated_passages(
@@ -66,7 +74,8 @@ def remove_repeated_passages(
     Rows that share a ``doc_id`` count as one document: each comes back, and all lose the same intervals.
     """
     intervals = store(repeated_intervals(documents, window, bucket_bytes))
-    marked = texts_of(documents).join(intervals, "doc_id", "left")
+    # Spark would choose a broadcast by the size of the stored intervals, which take many times that in memory.
+    marked = texts_of(documents).join(intervals.hint("merge"), "doc_id", "left")
     marked = marked.withColumn("removed", F.coalesce("removed", F.array().cast(_INTERVALS)))
     schema = f"doc_id bigint, text string, n_words bigint, n_removed bigint, removed {_INTERVALS}"
     return marked.mapInArrow(lambda batches: map(_cut_intervals, text_slices(batches)), schema)
@@ -80,17 +89,49 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned.select("doc_id", "n_words", "n_removed", digest.alias("kept_sha256"), "removed")
 
 
-def _window_records(batch: pa.RecordBatch, window: int, buckets: int) -> np.ndarray:
-    """Bucket, fingerprint, document and start of every window."""
+def _intervals_of_share(texts: DataFrame, window: int, bucket_bytes: int, share: _Share) -> DataFrame:
+    """Like :func:`repeated_intervals`, for the windows of one pass."""
+    by_window, by_document = Route(share.buckets, fields=4), Route(share.buckets, fields=3)
+
+    def hash_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches, size=bucket_bytes):
+            yield from by_window.pack(_window_records(batch, window, share)).to_batches()
+
+    def find_repeats(records: np.ndarray) -> pa.Table:
+        doc_id, start = records[2:, _is_repeat(*records[1:])]
+        return by_document.pack(np.stack([_bucket(doc_id, share.buckets), doc_id, start]))
+
+    repeats = by_window.deliver(texts.mapInArrow(hash_windows, PARCEL_SCHEMA), find_repeats, PARCEL_SCHEMA)
+    schema = f"doc_id bigint, removed {_INTERVALS}"
+    return by_document.deliver(repeats, lambda records: _merge_windows(*records[1:], window), schema)
+
+
+def _unite_intervals(found: DataFrame) -> DataFrame:
+    """One row for each document, with the intervals of its rows merged wherever they overlap or touch.
+
+    With starts and ends each sorted, a gap lies wherever a start exceeds the end before it.
+    """
+    starts, ends = (F.sort_array(F.flatten(F.collect_list(f"removed.{edge}"))) for edge in ("start", "end"))
+    edges = found.groupBy("doc_id").agg(starts.alias("starts"), ends.alias("ends"))
+    opens = F.filter("starts", lambda start, n: (n == 0) | (start > F.get("ends", n - 1)))
+    closes = F.filter("ends", lambda end, n: (n == F.size("ends") - 1) | (F.get("starts", n + 1) > end))
+    return edges.select("doc_id", F.arrays_zip(opens, closes).cast(_INTERVALS).alias("removed"))
+
+
+def _window_records(batch: pa.RecordBatch, window: int, share: _Share) -> np.ndarray:
+    """Bucket, fingerprint, document and start of every window of ``share``."""
     words = Words.between_spaces(batch["text"])
     hashes = words.hashes()
     text, start = words.windows(window)
+    routing = RollingHash(scramble(hashes)).of(words.offsets[text] + start, window)
+    bucket = _bucket(routing, share.passes * share.buckets) - share.number * share.buckets
+    taken = np.flatnonzero((bucket >= 0) & (bucket < share.buckets))
+    bucket, text, start = bucket[taken], text[taken], start[taken]
     place, doc_id = words.offsets[text] + start, batch["doc_id"].to_numpy()[text]
     fingerprint = np.maximum(RollingHash(hashes).of(place, window), _SETTLED + 1).view(np.int64)
-    routing = RollingHash(scramble(hashes)).of(place, window).view(np.int64)
     settled = _is_repeat(fingerprint, doc_id, start)
-    fingerprint[settled], routing[settled] = _SETTLED, doc_id[settled]
-    return np.stack([_bucket(routing, buckets), fingerprint, doc_id, start])
+    fingerprint[settled], bucket[settled] = _SETTLED, _bucket(doc_id[settled], share.buckets)
+    return np.stack([bucket, fingerprint, doc_id, start])
 
 
 def _bucket(keys: np.ndarray, buckets: int) -> np.ndarray:
