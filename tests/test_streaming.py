@@ -9,6 +9,7 @@ import os
 import random
 import time
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests import brute_force
@@ -26,12 +27,13 @@ from tests.support import (
     write_files,
 )
 from tollbook.cli import main
-from tollbook.session import SHUFFLE_PARTITIONS
+from tollbook.session import SHUFFLE_PARTITIONS, temporary_settings
 from tollbook.sources import tables
 from tollbook.sources.layered import LayeredTable
 from tollbook.sources.storage import StoragePath
 from tollbook.sources.workspace import shared_root
 from tollbook.streaming.alerts import stream_blocked_requests, stream_rate_alerts
+from tollbook.streaming.batches import TASK_BYTES, batch_writer, catch_up
 from tollbook.streaming.folder import folder_report_writer, report_on_folder, watch_folder
 from tollbook.streaming.health import stream_proxy_health
 from tollbook.streaming.ingest import stream_parse_to_table
@@ -95,6 +97,37 @@ def test_state_has_one_partition_per_core_if_the_session_names_no_number(spark,
     assert len(list(tmp_path.glob("checkpoint/state/0/[0-9]*"))) == spark.sparkContext.defaultParallelism
 
 
+def test_a_larger_backlog_is_stored_by_more_tasks_and_not_by_larger_ones(spark, tmp_path):
+    def most_rows_of_a_task(files):
+        for part in range(files):
+            line_ids = range(400 * part, 400 * (part + 1))
+            rows = [{"line_id": n, "received_at": at(MONDAY), "line": line(MONDAY + n)} for n in (0, *line_ids)]
+            feed = add_rows(tmp_path / f"feed-{files}", log_lines=rows)
+        state = tmp_path / f"state-{files}"
+        assert_rows(stream_parse_to_table(spark, feed, state), [(None, "loaded", 400 * files, 101 * 400 * files)])
+        return max(pq.read_metadata(file).num_rows for file in state.glob("lines/**/*.parquet"))
+
+    # Each file fills a task, and merging small partitions would hide how the rows are spread.
+    spread = {"spark.sql.files.openCostInBytes": "1g", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with temporary_settings(spark, spread):
+        assert most_rows_of_a_task(24) < 1.5 * most_rows_of_a_task(4)
+
+
+def test_task_sizes_hold_only_while_catching_up_and_yield_to_the_session(spark, awkward, tmp_path):
+    names, seen = ("spark.sql.files.maxPartitionBytes", "spark.sql.adaptive.advisoryPartitionSizeInBytes"), set()
+
+    def sizes(session):
+        return tuple(session.conf.get(name, None) for name in names)
+
+    def handle(batch, batch_id):
+        seen.update([sizes(spark), sizes(batch.sparkSession)])
+
+    with temporary_settings(spark, {names[1]: "5m"}):
+        catch_up(spark, batch_writer(tables.stream_table(spark, awkward, "log_lines"), str(tmp_path), handle))
+        assert sizes(spark) == (None, "5m")
+    assert seen == {(str(TASK_BYTES), "5m")}
+
+
 def test_a_late_record_joins_two_sessions_and_leaves_no_outdated_row(spark, tmp_path):
     def deliver(*times):
         feed = add_rows(tmp_path / "feed", log_entries=[entry(MONDAY + ts, user_name="ann") for ts in times])

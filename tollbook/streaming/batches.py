@@ -10,19 +10,28 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tollbook.functions.clock import HOUR, date_of, day_of, slot_start
 from tollbook.operators.joins import without_keys
-from tollbook.session import SHUFFLE_PARTITIONS, shuffle_width
+from tollbook.session import SHUFFLE_PARTITIONS, shuffle_width, temporary_settings
 from tollbook.sources.partitioned import PartitionedTable
 from tollbook.sources.workspace import cached, short_lived_results
 
+# What one task takes of a backlog, in compressed bytes. Sorting and parsing make 10 to 20 times as much of them.
+TASK_BYTES = 32 * 2**20
+_TASK_SIZES = ("spark.sql.files.maxPartitionBytes", "spark.sql.adaptive.advisoryPartitionSizeInBytes")
+# Rows take about twice the room in a shuffle that they take in Parquet.
+_SHUFFLE_GROWTH = 2
+
 
 def batch_writer(stream: DataFrame, output_dir: str, handle: Callable[[DataFrame, int], None]) -> DataStreamWriter:
     """A writer that calls ``handle(batch, batch_id)`` and then drops that batch's intermediate results.
 
+    The shuffles of ``handle`` widen with the batch, so a larger batch makes more tasks rather than larger ones.
     The checkpoint lies beside the tables, since their batch numbers mean nothing without it.
     """
 
     def handle_and_tidy(batch: DataFrame, batch_id: int) -> None:
-        with short_lived_results():
+        spark = batch.sparkSession
+        width = max(int(spark.conf.get(SHUFFLE_PARTITIONS)), _SHUFFLE_GROWTH * batch.rdd.getNumPartitions())
+        with temporary_settings(spark, {SHUFFLE_PARTITIONS: width}), short_lived_results():
             handle(batch, batch_id)
 
     return stream.writeStream.foreachBatch(handle_and_tidy).option("checkpointLocation", f"{output_dir}/checkpoint")
@@ -33,22 +42,23 @@ def start(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
 
     Adaptive execution cannot merge partitions of state, and each of them writes files in every batch.
     """
-    if spark.conf.get(SHUFFLE_PARTITIONS, None):
-        return writer.start()
-    spark.conf.set(SHUFFLE_PARTITIONS, shuffle_width(spark))
-    try:
+    with temporary_settings(spark, {SHUFFLE_PARTITIONS: shuffle_width(spark)}):
         return writer.start()
-    finally:
-        spark.conf.unset(SHUFFLE_PARTITIONS)
 
 
 def catch_up(spark: SparkSession, writer: DataStreamWriter) -> None:
-    """Process all that has arrived since the last run, then stop."""
-    query = start(spark, writer.trigger(availableNow=True))
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
+    """Process all that has arrived since the last run, then stop.
+
+    Tasks take about :data:`TASK_BYTES` of files or of a shuffle each, unless the session names other sizes.
+    """
+    sizes = {name: TASK_BYTES for name in _TASK_SIZES if not spark.conf.get(name, None)}
+    # A file source splits each batch by the settings of the session that made it, so they must last the whole run.
+    with temporary_settings(spark, sizes):
+        query = start(spark, writer.trigger(availableNow=True))
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
 
 
 class HourlyLog:
