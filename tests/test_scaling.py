@@ -11,6 +11,7 @@ import pytest
 
 from tests.support import MONDAY, add_rows, entry, line, plan_of
 from tollbook.plans.clients.rankings import top_clients_per_day
+from tollbook.plans.quality.repeats import deduplicated_report
 from tollbook.plans.reports.periods import daily_report
 from tollbook.plans.reports.totals import analyze_log_lines, most_frequent_ip
 
@@ -63,6 +64,14 @@ def test_leaders_are_picked_in_every_task_before_they_meet(spark, realistic):
     assert "row_number(), 10, Partial" in plan_of(top_clients_per_day(spark, realistic))
 
 
+def shuffled_columns(result):
+    return re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan_of(result))
+
+
+def test_the_digests_of_lines_are_shuffled_once(spark, realistic):
+    assert sum("digest" in columns for columns in shuffled_columns(deduplicated_report(spark, realistic))) == 1
+
+
 def flood(folder):
     """A quarter each: scattered requests, one gateway over weeks, that gateway in one second, and copies."""
     rng = random.Random(11)
@@ -104,6 +113,9 @@ def measured(tmp_path_factory):
     unbroadcast = {**spread, "spark.sql.autoBroadcastJoinThreshold": "-1"}
     runs |= {name: (name, [crowded], unbroadcast, {}) for name in UNBROADCAST_JOBS}
 
+    replayed = add_rows(tmp_path_factory.mktemp("replayed"), log_lines=as_feed([entry(MONDAY)] * PART))
+    runs["replayed text"] = ("deduplicated_report", [replayed], {"spark.sql.shuffle.partitions": "32"}, {})
+
     history = [entry(MONDAY + 30 * n, f"client-{n}", response_code="407") for n in range(PART)]
     for name, table in GROWING_JOBS.items():
         folders = [
@@ -122,6 +134,10 @@ def test_no_task_gets_half_of_a_hot_key(measured, name):
     assert 0 < measured[name]["largest_task"] < PART / 2
 
 
+def test_replays_of_one_text_stay_spread_though_their_partitions_are_small(measured):
+    assert 0 < measured["replayed text"]["largest_task"] < PART / 2
+
+
 @pytest.mark.parametrize("name", GROWING_JOBS)
 def test_a_few_late_rows_move_little_of_a_long_history(measured, name):
     assert measured[f"{name} history"]["moved"] > PART

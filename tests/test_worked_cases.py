@@ -78,6 +78,20 @@ def test_resent_and_replayed_lines(run):
     assert_rows(stored, [(None, "loaded", 2, 202), ("p", "loaded", 1, 101), ("p", "too_few_fields", 1, None)])
 
 
+@pytest.mark.parametrize("replays", [5, 5000])
+def test_odd_repeats_count_the_same_in_a_flood(run, replays):
+    looping = line(7, "a")
+    rows = [arrival(line_id, looping) for line_id in [*range(replays), 0, None, None]]
+    rows += [arrival(0, looping, proxy=None), arrival(0, looping, proxy=""), arrival(0, looping + " ")]
+    rows += [arrival(line_id, line(8, "b"), proxy=None) for line_id in (None, 1, 1, 2)]
+    rows += [arrival(1, None), arrival(2, ""), arrival(3, "7.0 cut off")]
+    counts = {"all": (replays + 6, 4), "line_id": (replays + 3, 2), "text": (4, 1)}
+    assert_rows(
+        run("deduplicated_report", log_lines=rows),
+        [(basis, a + b, "a", a, "b", b, a, (a + b) / 2, b, 101 * (a + b)) for basis, (a, b) in counts.items()],
+    )
+
+
 def test_a_profile_sets_nulls_and_dashes_apart(run):
     records = [entry(0, user_name=name, url=None) for name in (None, "-", "-", "ann", "Ann", "bo", "bo")]
     profile = run("field_profile", log_entries=records).where("field_name IN ('user_name', 'url')")
