@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tests import brute_force
 from tests.support import assert_rows
 from tollbook.operators import graphs, joins, page_rank
+from tollbook.operators.floods import divert_floods
 from tollbook.operators.joins import having_keys, split_join, tiled_join, with_group_totals
 from tollbook.operators.ordered import with_even_blocks, with_place, with_previous, with_running, with_sliding_sums
 from tollbook.operators.percentiles import exact_percentiles
@@ -166,3 +167,14 @@ def test_page_rank_with_a_sharded_hub_dead_ends_and_a_closed_loop(spark, monkeyp
     edges = [(0, n, n) for n in range(1, 40)] + [(n, n + 1, 1) for n in range(20, 41)] + [(41, 40, 3), (5, 0, 2)]
     scores = page_rank.page_rank(spark.createDataFrame(edges, "source int, target int, weight int"))
     assert dict(scores.collect()) == pytest.approx(brute_force.exact_page_rank(edges), rel=0.01)
+
+
+def test_only_a_flood_is_diverted_and_no_row_is_lost(spark):
+    def counted(step):
+        return lambda rows: rows.groupBy("key").count().withColumn("step", F.lit(step))
+
+    data = spark.createDataFrame([("large",)] * 5000 + [(None,)] * 5000 + [("small",)] * 7, "key string")
+    settings = spark.conf.getAll
+    result = divert_floods(data, ["key"], usual=counted("usual"), flooded=counted("flooded"))
+    assert_rows(result, [("large", 5000, "flooded"), (None, 5000, "usual"), ("small", 7, "usual")])
+    assert spark.conf.getAll == settings

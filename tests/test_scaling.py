@@ -14,6 +14,7 @@ from tollbook.plans.clients.rankings import top_clients_per_day
 from tollbook.plans.quality.repeats import deduplicated_report
 from tollbook.plans.reports.periods import daily_report
 from tollbook.plans.reports.totals import analyze_log_lines, most_frequent_ip
+from tollbook.plans.security.beacons import periodic_clients
 
 PART = 20_000
 FLOODED_JOBS = [
@@ -72,6 +73,10 @@ def test_the_digests_of_lines_are_shuffled_once(spark, realistic):
     assert sum("digest" in columns for columns in shuffled_columns(deduplicated_report(spark, realistic))) == 1
 
 
+def test_the_calls_of_ordinary_clients_are_shuffled_once(spark, realistic):
+    assert len(shuffled_columns(periodic_clients(spark, realistic))) == 1
+
+
 def flood(folder):
     """A quarter each: scattered requests, one gateway over weeks, that gateway in one second, and copies."""
     rng = random.Random(11)

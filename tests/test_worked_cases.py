@@ -209,6 +209,17 @@ def test_four_fifths_of_the_gaps_must_be_within_a_tenth(run):
     assert_rows(run("periodic_clients", log_entries=records), [(IP, "steady", 10, 10, 8)])
 
 
+@pytest.mark.parametrize("copies", [1, 5000])
+def test_a_beat_holds_across_days_repeats_and_odd_rows_even_in_a_flood(run, copies):
+    records = [visit(DAY - 35 + 10 * n + late, "midnight") for n in range(12) for late in (0, 0.5)]
+    records += [visit(2 * DAY * n, "slow", client) for n in range(11) for client in (IP, "other", None)]
+    records += [visit(DAY + 5, "midnight")] * copies + [visit(10 * n, "few") for n in range(10)] * 2
+    records += [visit(ts, "slow") for ts in (-0.5, -2 * DAY, 1e15, "nan")] + [{**visit(0, "slow"), "ts": None}]
+    records += [entry(10 * n, url=url) for n in range(11) for url in (None, "", "-")]
+    slow = [(client, "slow", 10, 2 * DAY, 10) for client in (IP, "other", None)]
+    assert_rows(run("periodic_clients", log_entries=records), [(IP, "midnight", 11, 10, 11), *slow])
+
+
 def test_an_account_is_shared_within_a_minute_even_across_hours(run):
     uses = [
         (HOUR - 1, "b"), (HOUR + 59, "a"), (HOUR + 120, "c"), (0, "a"), (9000, "c"), (9020, "c"), (9013, "d"), (0, "-")

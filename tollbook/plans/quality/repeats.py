@@ -6,19 +6,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tollbook.functions import fields
+from tollbook.operators.floods import divert_floods
 from tollbook.operators.metrics import summarize
 from tollbook.operators.parse import parse_lines
 from tollbook.operators.records import with_computed_once
-from tollbook.session import SHUFFLE_PARTITIONS, temporary_settings
 from tollbook.sources.tables import read_table
-from tollbook.sources.workspace import materialize
 
 _BASES = ("all", "line_id", "text")
 # The whole part of a line's timestamp. It only steers how lines are shuffled, not what they count for.
 _STAMP = r"\A\s*+([+-]?+[0-9]++)(?:\.[0-9]*+)?+[eE\s]"
-_BUCKETS_PER_TASK = 16
-# So many lines burden no task, whatever their share of the feed.
-_FEW_LINES = 4096
 
 
 def metrics_with_and_without_repeats(lines: DataFrame) -> DataFrame:
@@ -27,7 +23,8 @@ def metrics_with_and_without_repeats(lines: DataFrame) -> DataFrame:
     Each line is parsed once. Equal texts are known by their SHA-256 digest, each record gets a weight
     for each basis, and the three reports are tallied side by side.
     """
-    records = _weighted_records(lines)
+    stamped = with_computed_once(lines, "stamp", F.nullif(F.regexp_extract("line", _STAMP, 1), F.lit("")))
+    records = divert_floods(stamped, ["stamp"], usual=_mark_repeats, flooded=_fold_repeats)
     weighted = [
         F.struct(
             F.lit(basis).alias("basis"),
@@ -46,29 +43,6 @@ def metrics_with_and_without_repeats(lines: DataFrame) -> DataFrame:
     return reports.fillna(0, ["requests", "eps_max", "eps_mean", "eps_min", "bytes_count"])
 
 
-def _weighted_records(lines: DataFrame) -> DataFrame:
-    """``client_ip``, ``epoch_second`` and ``bytes`` of the valid lines, with how often they count on each basis.
-
-    A first pass over the timestamps counts the lines in a few buckets of seconds for each task. A bucket
-    with over half of a task's share is a flood, which is too large to be shuffled by second.
-    """
-    spark = lines.sparkSession
-    tasks = int(spark.conf.get(SHUFFLE_PARTITIONS))
-    stamped = with_computed_once(lines, "stamp", F.regexp_extract("line", _STAMP, 1))
-    bucket = F.pmod(F.xxhash64("stamp"), F.lit(_BUCKETS_PER_TASK * tasks))
-    sizes = dict(stamped.where(F.col("stamp") != "").groupBy(bucket).count().collect())
-    most = max(sum(sizes.values()) / (2 * tasks), _FEW_LINES)
-    floods = [number for number, size in sizes.items() if size > most]
-    if not floods:
-        return _mark_repeats(_digested(lines))
-
-    flooded = bucket.isin(floods)
-    # Replays of one text compress so well that adaptive execution would merge them all into one task.
-    with temporary_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        folded = materialize(_fold_repeats(_digested(stamped.where(flooded))))
-    return _mark_repeats(_digested(stamped.where(~flooded))).unionByName(folded)
-
-
 def _digested(lines: DataFrame) -> DataFrame:
     return parse_lines(lines).select(
         "line_id",
@@ -80,18 +54,18 @@ def _digested(lines: DataFrame) -> DataFrame:
     )
 
 
-def _mark_repeats(records: DataFrame) -> DataFrame:
+def _mark_repeats(lines: DataFrame) -> DataFrame:
     """Weigh repeats with 0. Equal texts share their second, so one shuffle serves them and the seconds' tallies."""
     same_text = Window.partitionBy("epoch_second", "digest", "proxy").orderBy(F.asc_nulls_first("line_id"))
     resent = F.lag("line_id").over(same_text).eqNullSafe(F.col("line_id"))
     first = F.row_number().over(same_text) == 1
     weights = {"all": F.lit(1), "line_id": (~resent).cast("int"), "text": first.cast("int")}
-    return records.repartition("epoch_second").withColumns(weights).drop("proxy", "digest")
+    return _digested(lines).repartition("epoch_second").withColumns(weights).drop("proxy", "digest")
 
 
-def _fold_repeats(records: DataFrame) -> DataFrame:
+def _fold_repeats(lines: DataFrame) -> DataFrame:
     """Fold equal texts into one row. This takes two shuffles, but spreads any second or text over all tasks."""
-    texts = records.groupBy("proxy", "digest", "client_ip", "epoch_second", "bytes").agg(
+    texts = _digested(lines).groupBy("proxy", "digest", "client_ip", "epoch_second", "bytes").agg(
         F.count("*").alias("all"), F.count_distinct("line_id").alias("line_id"), F.lit(1).alias("text")
     )
     return texts.drop("proxy", "digest")

Shuffle the calls of ordinary clients once in periodic_clients

Symptom: periodic_clients wrote and read 76 MB of shuffle for 0.03 GB of records.
Evidence: Every call went through three shuffles (25, 27 and 24 MB): to drop repeated seconds, to order each day, and to bring the days together. The first two only protect against very busy clients; 841,451 rows still reached the third, of 947,430 in the first.
Fix: Send ordinary clients' calls straight to the shuffle by client and host, and finish there with windows. Only clients too busy for one task are condensed by day first. The routing comes from deduplicated_report, which now shares it as divert_floods.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 315 -> 302 s, shuffle 0.84 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.58 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 369 -> 172 MB; at 6 GB of input CPU 795 -> 659 s, shuffle 5.00 -> 1.41 GB, spill 0.00 -> 0.00 GB, read 1.10 -> 3.44 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 839 -> 554 MB; with hot keys, at 1 GB of input CPU 271 -> 250 s, shuffle 0.84 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.58 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 369 -> 172 MB.

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tollbook.operators.floods import divert_floods
 from tollbook.operators.percentiles import nearest_rank
 from tollbook.operators.records import dated, having_host
 from tollbook.sources.tables import read_table
@@ -15,43 +16,65 @@ _PAIR = ["client_ip", "host"]
 def find_steady_callers(records: DataFrame, fewest_gaps: int = 10, shortest_beat: int = 10) -> DataFrame:
     """Each client and host where four fifths of the gaps between calls are within a tenth of their median.
 
-    The median is exact, and comes from a histogram of gap lengths.
+    The median is exact, and comes from a histogram of gap lengths. The steady gaps are counted in the same order.
     """
     gap, median, gaps = F.col("gap"), F.col("median_gap"), Window.partitionBy(*_PAIR)
     past_middle = F.col("position") >= nearest_rank(50, F.col("gap_count"))
     return (
-        _gap_histogram(having_host(dated(records)))
-        .withColumn("position", F.sum("count").over(gaps.orderBy(gap)))
+        _gap_histogram(records)
         .withColumn("gap_count", F.sum("count").over(gaps))
         .where(F.col("gap_count") >= fewest_gaps)
+        .withColumn("position", F.sum("count").over(gaps.orderBy(gap)))
         .withColumn("median_gap", F.min(F.when(past_middle, gap)).over(gaps))
         .where((median >= shortest_beat) & (10 * F.abs(gap - median) <= median))
-        .groupBy(*_PAIR, "gap_count", median)
-        .agg(F.sum("count").alias("steady_gaps"))
-        .where(5 * F.col("steady_gaps") >= 4 * F.col("gap_count"))
+        .withColumn("steady_gaps", F.sum("count").over(gaps))
+        .withColumn("place", F.row_number().over(gaps.orderBy(gap)))
+        .where((F.col("place") == 1) & (5 * F.col("steady_gaps") >= 4 * F.col("gap_count")))
+        .select(*_PAIR, "gap_count", median, "steady_gaps")
     )
 
 
-def _gap_histogram(calls: DataFrame) -> DataFrame:
+def _gap_histogram(records: DataFrame) -> DataFrame:
     """How often each ``gap`` lies between a client's distinct seconds at a host; a length may have several rows.
 
+    Most calls are shuffled once, by client and host, which also serves the median. Only those of a
+    client too busy for one task are condensed first. A repeated second leaves a gap of 0, which is dropped.
+    """
+    return (
+        divert_floods(records, ["client_ip"], usual=_single_calls, flooded=_daily_gaps)
+        .select(*_PAIR, F.coalesce("gap", _gap_within(*_PAIR)).alias("gap"), "count")
+        .where(F.col("gap") > 0)
+    )
+
+
+def _single_calls(records: DataFrame) -> DataFrame:
+    """Each call as a row whose ``gap`` is still to be found."""
+    unknown = F.lit(None).cast("bigint")
+    return having_host(dated(records)).select(*_PAIR, "epoch_second", unknown.alias("gap"), F.lit(1).alias("count"))
+
+
+def _daily_gaps(records: DataFrame) -> DataFrame:
+    """The ``count`` of each ``gap`` within a day, with the last ``epoch_second`` at which one ends.
+
     Each day is put in order by itself. Its different gaps add up to a day at most, so it leaves fewer
     than 420 rows, and only those meet the other days to find the gap before its first call.
     """
-    second = F.col("epoch_second")
-    previous = F.lag(second).over(Window.partitionBy(*_PAIR, "log_day").orderBy(second))
-    before = Window.partitionBy(*_PAIR).orderBy("first").rowsBetween(Window.unboundedPreceding, -1)
     return (
-        calls.select(*_PAIR, "log_day", second)
+        having_host(dated(records))
+        .select(*_PAIR, "log_day", "epoch_second")
         .distinct()
-        .withColumn("gap", second - previous)
+        .withColumn("gap", _gap_within(*_PAIR, "log_day"))
         .groupBy(*_PAIR, "log_day", "gap")
-        .agg(F.count("*").alias("count"), F.min(second).alias("first"), F.max(second).alias("last"))
-        .select(*_PAIR, F.coalesce("gap", F.col("first") - F.max("last").over(before)).alias("gap"), "count")
-        .dropna(subset="gap")
+        .agg(F.count("*").alias("count"), F.max("epoch_second").alias("epoch_second"))
+        .drop("log_day")
     )
 
 
+def _gap_within(*keys: str) -> Column:
+    second = F.col("epoch_second")
+    return second - F.lag(second).over(Window.partitionBy(*keys).orderBy(second))
+
+
 def periodic_clients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clients that call one host at a steady beat, as pollers and malware do."""
     return find_steady_callers(read_table(spark, data_dir, "log_entries"))
