@@ -11,6 +11,7 @@ import pytest
 
 from tests.support import MONDAY, add_rows, entry, line, plan_of
 from tollbook.plans.clients.rankings import top_clients_per_day
+from tollbook.plans.content.responses import traffic_breakdown
 from tollbook.plans.quality.repeats import deduplicated_report
 from tollbook.plans.reports.periods import daily_report
 from tollbook.plans.reports.totals import analyze_log_lines, most_frequent_ip
@@ -31,6 +32,7 @@ FLOODED_JOBS = [
     "stream_login_retries",
     "stream_parse_to_table",
     "stream_rate_alerts",
+    "traffic_breakdown",
     "user_daily_usage",
 ]
 # These join tables that outgrow a broadcast, so they must spread a flood without one.
@@ -77,6 +79,13 @@ def test_the_calls_of_ordinary_clients_are_shuffled_once(spark, realistic):
     assert len(shuffled_columns(periodic_clients(spark, realistic))) == 1
 
 
+def test_clients_are_not_shuffled_again_for_each_subtotal(spark, realistic):
+    shuffles = shuffled_columns(traffic_breakdown(spark, realistic))
+    of_clients = [columns for columns in shuffles if "client_ip" in columns]
+    assert len(of_clients) == 2
+    assert not any("spark_grouping_id" in columns for columns in of_clients)
+
+
 def flood(folder):
     """A quarter each: scattered requests, one gateway over weeks, that gateway in one second, and copies."""
     rng = random.Random(11)

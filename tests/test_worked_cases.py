@@ -4,10 +4,11 @@ The users and the malformed lines are made up for the tests. A record of ``entry
 """
 
 import datetime as dt
+from itertools import combinations, product
 
 import pytest
 
-from tests.support import add_rows, assert_rows, at, entry, line
+from tests.support import add_rows, assert_matches_sql, assert_rows, at, entry, line
 from tollbook.catalog import jobs
 from tollbook.functions.clock import DAY, HOUR, WEEK
 
@@ -234,6 +235,21 @@ def test_unknown_is_a_value_and_null_a_subtotal(run):
     assert_rows(run("traffic_breakdown", log_entries=records), cells)
 
 
+def test_a_client_counts_once_in_every_subtotal_and_a_null_address_in_none(spark, tmp_path):
+    kinds = product(["GET", None], ["200", "TCP_MISS/404"], ["text/html", "-"])
+    records = [
+        entry(0, f"client-{number}", http_method=method, response_code=code, response_type=media)
+        for number, own in enumerate(list(combinations(kinds, 3))[::3])
+        for method, code, media in own * 2
+    ]
+    records += [entry(0, None), entry(0, ""), entry(0, None, http_method="put", header_size=None)]
+    data_dir = add_rows(tmp_path, log_entries=records)
+    result = JOBS["traffic_breakdown"](spark, data_dir)
+    assert_matches_sql(result, data_dir, "traffic_breakdown")
+    cells = [("PUT", status, media, 1, 0, 0) for status in ("2xx", None) for media in ("text/html", None)]
+    assert_rows(result.where("http_method = 'PUT'"), cells)
+
+
 def test_a_host_is_the_same_in_any_case_and_on_any_port(run):
     records = [entry(0, "b", url="A.test:443", response_code="TCP_HIT/200")]
     records += [entry(0, "a", response_code=None), entry(0, url="/")]

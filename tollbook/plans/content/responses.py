Count the clients of traffic_breakdown before the cube

Symptom: traffic_breakdown wrote and read 72 MB of shuffle for 0.03 GB of records.
Evidence: The distinct count inside the cube shuffled each client again for every subtotal it belongs to: 1,630,580 rows and 58 MB, for a result of 322 rows.
Fix: Bring each client's folded rows together once and mark its first row in each subtotal. The marks add up to the exact distinct counts, so the cube runs on one row per combination of values.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 195 -> 181 s, shuffle 0.80 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 277 -> 160 MB; at 6 GB of input CPU 1107 -> 426 s, shuffle 3.68 -> 1.42 GB, spill 1.77 -> 0.00 GB, read 0.47 -> 0.47 GB, longest task 60 -> 13 s, peak JVM execution memory of a task 1342 -> 705 MB; with hot keys, at 1 GB of input CPU 203 -> 182 s, shuffle 0.80 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 277 -> 160 MB.

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tollbook.functions import fields
-from tollbook.functions.aggregates import sums, traffic_totals
+from tollbook.functions.aggregates import or_zero, sums, traffic_totals
 from tollbook.operators.joins import split_join
 from tollbook.operators.percentiles import exact_percentiles
 from tollbook.operators.records import with_computed_once
@@ -17,8 +17,8 @@ from tollbook.sources.workspace import materialize
 def break_down(records: DataFrame) -> DataFrame:
     """Requests, distinct clients and bytes by method, status class and media type, with all subtotals.
 
-    A null in one of the three means that it is summed over. Records are folded by client before the
-    cube multiplies the rows by eight.
+    A null in one of the three means that it is summed over. Records are folded by client, and each client
+    is counted at its first row in a subtotal. Those counts add up, so the cube needs no rows of clients.
     """
     unknown = F.lit("unknown")
     dimensions = {
@@ -26,15 +26,46 @@ def break_down(records: DataFrame) -> DataFrame:
         "status_class": F.coalesce(F.concat(F.floor(fields.status() / 100), F.lit("xx")), unknown),
         "media_type": fields.media_type(),
     }
+    firsts = _firsts_of_client(*dimensions)
+    clients = F.array(*(F.count(F.when(F.col(first), F.col("client_ip"))) for first in firsts))
+    client_count = or_zero(F.sum(F.col("clients")[F.grouping_id()]))
     return (
         records.withColumns(dimensions)
         .groupBy(*dimensions, "client_ip")
         .agg(*traffic_totals())
+        .withColumns(firsts)
+        .groupBy(*dimensions)
+        .agg(*sums("requests", "bytes_count"), clients.alias("clients"))
         .cube(*dimensions)
-        .agg(*sums("requests"), F.count_distinct("client_ip").alias("client_count"), *sums("bytes_count"))
+        .agg(*sums("requests"), client_count.alias("client_count"), *sums("bytes_count"))
     )
 
 
+def _firsts_of_client(method: str, status: str, media: str) -> dict[str, Column]:
+    """Whether a row is its client's first in each of its eight subtotals, in the order of their ``grouping_id``.
+
+    However busy a client is, it has at most one row for each combination of the three columns.
+    """
+    client = Window.partitionBy("client_ip")
+    by_method = client.orderBy(method, status)
+    by_status = client.orderBy(status, media)
+    by_media = client.orderBy(media, method)
+    return {
+        "first_of_combination": F.lit(True),
+        "first_of_method_and_status": _changes(method, by_method) | _changes(status, by_method),
+        "first_of_method_and_media": _changes(media, by_media) | _changes(method, by_media),
+        "first_of_method": _changes(method, by_method),
+        "first_of_status_and_media": _changes(status, by_status) | _changes(media, by_status),
+        "first_of_status": _changes(status, by_status),
+        "first_of_media": _changes(media, by_media),
+        "first_of_all": F.row_number().over(by_method) == 1,
+    }
+
+
+def _changes(name: str, order: WindowSpec) -> Column:
+    return ~F.lag(name).over(order).eqNullSafe(F.col(name))
+
+
 def traffic_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests, clients and bytes by method, status class and media type, with all subtotals."""
     return break_down(read_table(spark, data_dir, "log_entries"))
