@@ -9,7 +9,7 @@ from pathlib import Path
 
 import pytest
 
-from tests.support import MONDAY, add_rows, entry, line, plan_of
+from tests.support import MONDAY, add_rows, assert_rows, entry, line, plan_of
 from tollbook.plans.clients.rankings import top_clients_per_day
 from tollbook.plans.content.responses import traffic_breakdown
 from tollbook.plans.quality.repeats import deduplicated_report
@@ -79,6 +79,14 @@ def test_the_calls_of_ordinary_clients_are_shuffled_once(spark, realistic):
     assert len(shuffled_columns(periodic_clients(spark, realistic))) == 1
 
 
+def test_a_log_of_page_loads_loses_its_repeated_seconds_before_it_is_sorted(spark, tmp_path):
+    loads = [entry(10 * n + part / 10, url=f"http://a.test/{part}") for n in range(11) for part in range(5)]
+    result = periodic_clients(spark, add_rows(tmp_path, log_entries=loads))
+    assert "HashAggregate" in plan_of(result)
+    assert len(shuffled_columns(result)) == 2
+    assert_rows(result, [("10.0.0.1", "a.test", 10, 10, 10)])
+
+
 def test_clients_are_not_shuffled_again_for_each_subtotal(spark, realistic):
     shuffles = shuffled_columns(traffic_breakdown(spark, realistic))
     of_clients = [columns for columns in shuffles if "client_ip" in columns]

Keep the sorts of periodic_clients small on logs full of page loads

Symptom: With many requests to one host in the same second, periodic_clients needed more memory per task once its calls were shuffled only once.
Evidence: Repeated seconds compress to almost nothing in the shuffle, so adaptive execution packs many of them into a task, which sorts them all before it drops them.
Fix: Estimate the share of repeats, and drop them in a shuffle of their own where they are over half of the records. The estimate only picks the plan. The notes now give the figures and costs of the shuffle changes.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 315 -> 302 s, shuffle 0.84 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.58 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 369 -> 172 MB; at 6 GB of input CPU 795 -> 659 s, shuffle 5.00 -> 1.41 GB, spill 0.00 -> 0.00 GB, read 1.10 -> 3.44 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 839 -> 554 MB; with hot keys, at 1 GB of input CPU 271 -> 250 s, shuffle 0.84 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.58 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 369 -> 172 MB.

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tollbook.functions import fields
 from tollbook.operators.floods import divert_floods
 from tollbook.operators.percentiles import nearest_rank
 from tollbook.operators.records import dated, having_host
@@ -49,8 +50,17 @@ def _gap_histogram(records: DataFrame) -> DataFrame:
 
 def _single_calls(records: DataFrame) -> DataFrame:
     """Each call as a row whose ``gap`` is still to be found."""
-    unknown = F.lit(None).cast("bigint")
-    return having_host(dated(records)).select(*_PAIR, "epoch_second", unknown.alias("gap"), F.lit(1).alias("count"))
+    calls = having_host(dated(records)).select(*_PAIR, "epoch_second")
+    # One more shuffle is worth it where a task would otherwise sort mostly repeats.
+    calls = calls.distinct() if _mostly_repeats(records) else calls
+    return calls.withColumns({"gap": F.lit(None).cast("bigint"), "count": F.lit(1)})
+
+
+def _mostly_repeats(records: DataFrame) -> bool:
+    """An estimate of whether over half of the records repeat a client's second at a site; no result depends on it."""
+    call = F.xxhash64("client_ip", F.substring_index("url", "/", 3), fields.epoch_second())
+    total, different = records.agg(F.count("*"), F.approx_count_distinct(call)).first()
+    return total > 2 * different
 
 
 def _daily_gaps(records: DataFrame) -> DataFrame:
